@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
+SUNDAY, SATURDAY = 0, 6
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -41,10 +42,19 @@ def days_between(start: str, end: str) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Wall-clock microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Wall-clock microseconds from ``start`` to ``end``. ``timestamp_diff`` would be off where clocks change."""
+    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
+def month_number(month: Column | str) -> Column:
+    """Months since the year 0, so that subtracting two of them gives calendar months."""
+    return F.year(month) * 12 + F.month(month)
 
 
 def weekday_from_sunday(day: Column) -> Column:
     """Day of the week from 0 for Sunday to 6 for Saturday."""
     return (F.dayofweek(day) - 1).cast("long")
+
+
+def is_weekend(weekday: Column) -> Column:
+    return weekday.isin(SATURDAY, SUNDAY)

@@ -25,9 +25,9 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 
-def cents(amount: Column) -> Column:
-    """An amount as a whole number of cents."""
-    return (amount * 100).cast("long")
+def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
+    """Exact integer division, cut towards zero. Dividing with ``/`` would go through a double."""
+    return F.call_function("div", numerator, F.lit(denominator))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -44,7 +44,7 @@ def rounded_ratio(numerator: Column, count: Column, places: int, half_even: bool
     """
     scaled = numerator.cast(MONEY) * 10 ** (places + 1)
     divisor = F.nullif(count, F.lit(0))
-    cut = F.call_function("div", scaled, divisor) * F.lit(Decimal(1).scaleb(-places - 1))
+    cut = whole_quotient(scaled, divisor) * F.lit(Decimal(1).scaleb(-places - 1))
     if half_even:
         return F.when(scaled % divisor == 0, F.bround(cut, places)).otherwise(F.round(cut, places))
     return F.round(cut, places)

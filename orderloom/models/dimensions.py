@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import day_of, weekday_from_sunday
-
-WEEKEND = (0, 6)
+from orderloom.functions.dates import day_of, is_weekend, weekday_from_sunday
 
 PRODUCT_COLUMNS = (
     "product_id",
@@ -72,5 +70,5 @@ def date_dimension(orders: DataFrame) -> DataFrame:
         weekday_from_sunday(day).alias("day_of_week"),
         F.date_format(day, "yyyy-MM").alias("year_month"),
         F.date_format(day, "MMMM").alias("month_name"),
-        weekday_from_sunday(day).isin(*WEEKEND).alias("is_weekend"),
+        is_weekend(weekday_from_sunday(day)).alias("is_weekend"),
     )

@@ -1,7 +1,8 @@
 """The fact tables at line and order grain, and the joins they share with the analyses.
 
 Overlapping extracts can deliver an order several times, always as an exact copy. The line fact keeps
-such repeats, so that the data tests see them; order-grain results count an order once.
+such repeats, so that the data tests see them, and revenue counts a line once per copy of its order. The
+analyses get the same totals without multiplying rows: they join each order once and weigh by ``n_copies``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import days_between, month_of
 from orderloom.functions.money import MONEY, total
 from orderloom.models.staging import UNKNOWN_CATEGORY
-from orderloom.operators.frames import lookup_join
+from orderloom.models.statuses import delivered
+from orderloom.operators.joins import lookup_join
 
 LINE_FACT_COLUMNS = (
     "order_id",
@@ -81,20 +83,28 @@ def dated(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_purchase_ts").isNotNull())
 
 
-def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line with its order's columns and measures. Lines of unknown orders drop out."""
-    return items.withColumn("item_total_value", line_value()).join(with_order_measures(orders), "order_id")
+def sales(orders: DataFrame) -> DataFrame:
+    """One row per delivered order, with its measures and ``n_copies``."""
+    return with_order_measures(each_order_once(delivered(orders)))
 
 
-def order_values(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order that has lines, with the ``order_value`` that its ``order_lines`` add up to.
+def per_copy(amount: Column | str) -> Column:
+    """An amount counted once for every copy of its order."""
+    return (F.col(amount) if isinstance(amount, str) else amount) * F.col("n_copies")
 
-    Lines are summed before the join and copies of an order become a factor, so the join is one to one
-    however many lines or copies an order has.
+
+def with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each line with its ``item_total_value`` and its order's columns. Lines of other orders drop out."""
+    return lookup_join(items.withColumn("item_total_value", line_value()), orders, "order_id")
+
+
+def with_order_value(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Keep the orders that have lines and add the ``order_value`` those come to, counted per copy.
+
+    Lines are summed before the join, so the join is one to one however many lines an order has.
     """
     line_totals = items.groupBy("order_id").agg(F.sum(line_value()).alias("order_value"))
-    joined = with_order_measures(each_order_once(orders)).join(line_totals, "order_id")
-    return joined.withColumn("order_value", (F.col("order_value") * F.col("n_copies")).cast(MONEY))
+    return line_totals.join(orders, "order_id").withColumn("order_value", per_copy("order_value").cast(MONEY))
 
 
 def line_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
@@ -104,8 +114,8 @@ def line_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customer
     one join only. ``order_total_payment_value`` repeats on each line of an order and must not be summed.
     """
     payments = payments.withColumnRenamed("total_payment_value", "order_total_payment_value")
-    headers = with_account(lookup_join(orders, payments, ["order_id"], "left"), customers)
-    return order_lines(items, headers).select(*LINE_FACT_COLUMNS)
+    headers = with_account(lookup_join(orders, payments, "order_id", "left"), customers)
+    return with_lines(with_order_measures(headers), items).select(*LINE_FACT_COLUMNS)
 
 
 def order_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The three reporting marts, rolled up from order lines.
+"""The three reporting marts.
 
-Each takes the stored line fact or any frame with the columns it needs. Orders are counted exactly by
-collapsing to one row per order first; that step also spreads a dominant month, state or category over
-all tasks. Money stays decimal, so that totals built on the marts are exact at any size.
+Each has one definition and two ways in: from the stored line fact, as in a warehouse build, or straight from
+staging when only the mart is wanted. Orders are counted exactly by collapsing to one row per order first;
+that step also spreads a dominant month, state or category over all tasks. Money stays decimal, so that
+totals built on the marts are exact at any size.
 """
 
 from __future__ import annotations
@@ -11,33 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import rounded_ratio, total
-from orderloom.models.facts import with_category
+from orderloom.models.facts import per_copy, sales, with_account, with_category, with_lines, with_order_value
+from orderloom.models.staging import Staged
 from orderloom.models.statuses import delivered
 
 
-def monthly_revenue(lines: DataFrame) -> DataFrame:
-    """Delivered orders, their revenue with freight and the average order value per purchase month."""
-    orders = delivered(lines).groupBy("order_id", "order_month").agg(F.sum("item_total_value").alias("order_value"))
-    return with_average_order_value(monthly_totals(orders))
-
-
-def monthly_totals(order_values: DataFrame) -> DataFrame:
-    """Orders and revenue per month, from one row per order."""
-    return order_values.groupBy("order_month").agg(
+def monthly_revenue(orders: DataFrame) -> DataFrame:
+    """Orders, revenue with freight and average order value per purchase month, from one row per valued order."""
+    months = orders.groupBy("order_month").agg(
         F.count("order_id").alias("n_orders"), total("order_value").alias("total_revenue")
     )
+    return months.withColumn("avg_order_value", rounded_ratio(F.col("total_revenue"), F.col("n_orders"), 2))
 
 
-def with_average_order_value(months: DataFrame) -> DataFrame:
-    return months.withColumn("avg_order_value", rounded_ratio(F.col("total_revenue"), F.col("n_orders"), 2))
+def monthly_revenue_from_fact(fact: DataFrame) -> DataFrame:
+    orders = delivered(fact).groupBy("order_id", "order_month").agg(F.sum("item_total_value").alias("order_value"))
+    return monthly_revenue(orders)
 
 
-def category_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Delivered items, orders, revenue without freight and mean price per category."""
-    per_order = (
-        with_category(delivered(lines), products)
-        .groupBy("category", "order_id")
-        .agg(F.count("*").alias("n_lines"), F.count("item_price").alias("n_priced"), F.sum("item_price").alias("revenue"))
+def monthly_revenue_from_staging(staged: Staged) -> DataFrame:
+    return monthly_revenue(with_order_value(sales(staged.orders), staged.items))
+
+
+def category_performance(lines: DataFrame) -> DataFrame:
+    """Items, orders, revenue without freight and mean price per category, from lines with ``n_copies``."""
+    per_order = lines.groupBy("category", "order_id").agg(
+        F.sum("n_copies").alias("n_lines"),
+        F.sum(F.when(F.col("item_price").isNotNull(), F.col("n_copies"))).alias("n_priced"),
+        F.sum(per_copy("item_price")).alias("revenue"),
     )
     return per_order.groupBy("category").agg(
         F.sum("n_lines").alias("n_items_sold"),
@@ -47,21 +49,38 @@ def category_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def timed_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivered order whose delivery time is known."""
-    timed = delivered(lines).where(F.col("delivery_days").isNotNull())
-    return timed.select("order_id", "customer_state", "delivery_days", "is_late_delivery").distinct()
+def category_performance_from_fact(fact: DataFrame, products: DataFrame) -> DataFrame:
+    return category_performance(with_category(delivered(fact), products).withColumn("n_copies", F.lit(1)))
+
+
+def category_performance_from_staging(staged: Staged) -> DataFrame:
+    return category_performance(with_lines(sales(staged.orders), with_category(staged.items, staged.products)))
 
 
-def delivery_performance(lines: DataFrame) -> DataFrame:
-    """Mean days to delivery and percentage of late orders per state. No estimate means on time."""
+def delivery_performance(deliveries: DataFrame) -> DataFrame:
+    """Mean days to delivery and percentage late per state, from one row per order. No estimate means on time."""
     n_orders = F.count("*")
-    return (
-        timed_deliveries(lines)
-        .groupBy("customer_state")
-        .agg(
-            n_orders.alias("n_orders"),
-            rounded_ratio(F.sum("delivery_days"), n_orders, 1).alias("avg_delivery_days"),
-            rounded_ratio(F.count_if("is_late_delivery") * 100, n_orders, 2).alias("pct_late_deliveries"),
-        )
+    return deliveries.groupBy("customer_state").agg(
+        n_orders.alias("n_orders"),
+        rounded_ratio(F.sum("delivery_days"), n_orders, 1).alias("avg_delivery_days"),
+        rounded_ratio(F.count_if("is_late_delivery") * 100, n_orders, 2).alias("pct_late_deliveries"),
     )
+
+
+def delivery_performance_from_fact(fact: DataFrame) -> DataFrame:
+    return delivery_performance(_timed(delivered(fact)).distinct())
+
+
+def delivery_performance_from_staging(staged: Staged) -> DataFrame:
+    return delivery_performance(timed_deliveries(staged.orders, staged.items, staged.customers))
+
+
+def timed_deliveries(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per delivered order that has a line and a known delivery time: the orders behind the delivery mart."""
+    shipped = sales(orders).join(items.select("order_id").distinct(), "order_id", "left_semi")
+    return _timed(with_account(shipped, customers))
+
+
+def _timed(rows: DataFrame) -> DataFrame:
+    known = rows.where(F.col("delivery_days").isNotNull())
+    return known.select("order_id", "customer_state", "delivery_days", "is_late_delivery")

@@ -12,7 +12,9 @@ from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources import catalog
 from orderloom.sources.inputs import read_input
+from orderloom.sources.warehouse import Warehouse
 
 UNKNOWN_CATEGORY = "unknown"
 
@@ -32,6 +34,17 @@ class StagingView:
         """The view's rows for these raw tables, given in the order the query reads them."""
         return tables[0].sparkSession.sql(self.query, **dict(zip(self.sources, tables, strict=True)))
 
+    def stored(self, warehouse: Warehouse, schema: str = "raw") -> DataFrame:
+        """The view's rows for the tables in a schema of the warehouse."""
+        return self.over(*(warehouse.read(f"{schema}.{table}") for table in self.sources))
+
+    def publish(self, warehouse: Warehouse, schema: str = "raw") -> DataFrame:
+        """Create or replace the view in the staging schema and return its rows."""
+        tables = {table: warehouse.table(f"{schema}.{table}").publish() for table in self.sources}
+        name = warehouse.catalog_name(f"staging.{self.name}")
+        catalog.publish_view(warehouse.spark, name, self.query.format(**tables))
+        return warehouse.spark.table(name)
+
 
 # Staging names of an order's five timestamps, by their raw names.
 ORDER_TIMESTAMPS = {
@@ -90,7 +103,7 @@ PAYMENTS = StagingView(
     """,
 )
 
-VIEWS = (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS, PAYMENTS)
+VIEWS = {view.name: view for view in (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS, PAYMENTS)}
 
 
 class Staged:
@@ -103,25 +116,25 @@ class Staged:
     def raw(self, table: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, table)
 
+    def view(self, view: StagingView) -> DataFrame:
+        return view.over(*map(self.raw, view.sources))
+
     @cached_property
     def orders(self) -> DataFrame:
-        return self._view(ORDERS)
+        return self.view(ORDERS)
 
     @cached_property
     def items(self) -> DataFrame:
-        return self._view(ORDER_ITEMS)
+        return self.view(ORDER_ITEMS)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._view(CUSTOMERS)
+        return self.view(CUSTOMERS)
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._view(PRODUCTS)
+        return self.view(PRODUCTS)
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._view(PAYMENTS)
-
-    def _view(self, view: StagingView) -> DataFrame:
-        return view.over(*map(self.raw, view.sources))
+        return self.view(PAYMENTS)

@@ -1,4 +1,4 @@
-"""Building blocks for combining and reusing DataFrames."""
+"""Building blocks for stacking, thinning out and multiplying rows."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.session import fresh_folder
-
-_COPIES_PER_TASK = 100_000
+_NUMBERS_PER_CHUNK = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,28 +16,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from the cluster's shared folder.
-
-    Unlike a cache this survives the loss of executors. Unlike ``checkpoint`` it leaves Spark with the
-    true size of the rows and lets later steps skip columns.
-    """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may have a hot key to a table that was just aggregated by that key.
-
-    Adaptive execution only splits a skewed join whose two sides both come straight from a shuffle. An
-    aggregate is already partitioned by its key and skips that shuffle, which would leave all rows of the
-    hot key to one task. Joining on the key's hash as well brings the shuffle back. A lookup that turns
-    out to be small is still broadcast. The key columns must have the same types on both sides.
-    """
-    route = F.xxhash64(*on)
-    return rows.withColumn("_route", route).join(lookup.withColumn("_route", route), ["_route", *on], how).drop("_route")
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """Combine frames of at most one row each into exactly one row, without a join."""
+    stacked = union_all(summaries)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -52,11 +32,13 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return latest.select(*key, "_latest.*").select(rows.columns)
 
 
-def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Each row as many times as its ``count`` column says, with very large counts spread over tasks."""
-    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_TASK))
-    chunks = rows.where(F.col(count) > 0).withColumn("_start", F.explode(starts))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = F.least(F.col(count) - F.col("_start"), F.lit(_COPIES_PER_TASK))
-    copies = chunks.repartition(partitions).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-    return copies.drop(count, "_start", "_copy")
+def count_up_to(rows: DataFrame, limit: Column, number: str) -> DataFrame:
+    """Each row once for every ``number`` from 1 to its ``limit``, with very large limits spread over tasks."""
+    chunks = rows.where(limit > 0).withColumn("_from", F.explode(F.sequence(F.lit(1), limit, F.lit(_NUMBERS_PER_CHUNK))))
+    numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + (_NUMBERS_PER_CHUNK - 1), limit))
+    return chunks.repartition(task_count(rows)).withColumn(number, F.explode(numbers)).drop("_from")
+
+
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,9 +1,7 @@
-"""Spark session settings and the shared folder that jobs write their working data to."""
+"""Spark session settings, and running independent jobs side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -14,8 +12,6 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 # Settings that Spark only accepts before it starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,7 +43,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that nobody has chosen a value for."""
     defaults = dict(RUNTIME_DEFAULTS)
-    if _is_single_machine(spark):
+    if is_single_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
@@ -55,35 +51,13 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session without that setting falls back to a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not _is_single_machine(spark):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on storage that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
-    return context.getCheckpointDir()
-
-
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that no other job has used."""
-    return f"{shared_folder(spark)}/orderloom-{label}-{uuid.uuid4().hex}"
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item side by side, so that small tables do not queue behind large ones."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
-
-
-def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"

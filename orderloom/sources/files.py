@@ -4,46 +4,54 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system expects it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.isFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system and, if it was relative, the working directory spelled out."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
-def names_matching(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names of the folder's entries that start with ``prefix``, in order."""
-    filesystem, location = _locate(spark, folder)
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if name.startswith(prefix))
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when files under the path are added, removed or replaced."""
+    filesystem, location = locate(spark, path)
+    content, status = filesystem.getContentSummary(location), filesystem.getFileStatus(location)
+    return f"{path} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of a folder's entries, in order."""
+    filesystem, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The name that sorts last in a folder, or None if the folder is missing or empty."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return None
-    statuses = filesystem.listStatus(location)
-    if not len(statuses):
-        return None
-    _java_class(spark, "java.util.Arrays").sort(statuses)
-    return statuses[-1].getPath().getName()
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Of the names that match a glob pattern, the one that sorts last. Hadoop returns them sorted."""
+    filesystem, location = locate(spark, pattern)
+    statuses = filesystem.globStatus(location)
+    return statuses[-1].getPath().getName() if statuses else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -53,7 +61,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, or replace its content."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -65,15 +73,6 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears with all of its content at once. The name must be new."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     write_text(spark, draft, text)
-    filesystem, location = _locate(spark, path)
-    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
+    filesystem, location = locate(spark, path)
+    if filesystem.exists(location) or not filesystem.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"Another job has already written {path}.")
-
-
-def _locate(spark: SparkSession, path: str):
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)

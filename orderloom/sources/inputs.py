@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from orderloom.session import apply_defaults
 from orderloom.sources import files
-from orderloom.sources.schemas import INPUT_TABLES, RAW_TABLES
+from orderloom.sources.schemas import INPUT_TABLES
 
-# Input read per micro-batch. It also bounds the rows that one hot key can send to one stateful task.
+# Input read per micro-batch, so that a long backlog is worked off in steps that can each be restarted.
 BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -26,9 +26,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return apply_defaults(spark).read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six raw tables the warehouse is built from, by name."""
-    return {table: read_input(spark, data_dir, table) for table in RAW_TABLES}
+def read_inputs(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """Several input tables, by name."""
+    return {table: read_input(spark, data_dir, table) for table in tables}
 
 
 def stream_input(

@@ -1,29 +1,31 @@
-"""Parquet tables whose changes appear all at once or not at all.
+"""Parquet tables that are written first and published afterwards.
 
-Every write goes to a folder of its own. It only counts once a small numbered version file lists it, so
-a job that stops midway leaves the table as it was, and readers of an earlier version are not disturbed.
-Nothing is ever overwritten or deleted. A table has one writing job at a time.
+Overwriting Parquet in place destroys the old rows before the new ones are complete. Here every write goes
+to a new folder, and the table moves to that folder only when a small numbered file names it. A job that
+stops midway leaves the table as it was, and a job can read the table it is about to replace.
+A table has one writing job at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
-from functools import reduce
-from operator import and_
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from orderloom.sources import files
+from orderloom.sources import catalog, files
 from orderloom.sources.inputs import report_frame
 
-WRITE_ID = "write_id"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+if TYPE_CHECKING:
+    from orderloom.sources.warehouse import Warehouse
+
+BATCH_ID = "batch_id"
+WHOLE_TABLE = "*"
 
 
 class MissingTableError(FileNotFoundError):
@@ -32,138 +34,147 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of at one point in time."""
+    """What a table consists of: a folder for each partition value, and notes left by the job that wrote it."""
 
     columns: dict
-    folders: list[str]
+    folders: dict[str, str]
     partition_by: str | None = None
-    key: list[str] = field(default_factory=list)
-    properties: dict = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
-    @property
-    def partitions(self) -> dict[str, str]:
-        """The folder of each partition, by the partition's value as text."""
-        return {folder.rpartition("=")[2]: folder for folder in self.folders}
-
 
 class Table:
-    """A table under ``path``. ``properties`` given to a change are recorded in the same step as its rows."""
+    """The table ``schema.table`` of a warehouse. Notes given with a change are recorded in the same step."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.name = name
+        self.path = warehouse.path(name)
 
     def exists(self) -> bool:
-        return self._version_number() > 0
+        return self.version_number() > 0
+
+    def version_number(self) -> int:
+        """How often the table has been published."""
+        name = files.last_match(self.spark, f"{self.path}/_versions/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def current(self) -> Version:
-        number = self._version_number()
+        number = self.version_number()
         if not number:
-            raise MissingTableError(f"There is no table at {self.path}. Run the job that builds it first.")
+            raise MissingTableError(f"{self.name} is missing from {self.warehouse.root}. Build it first.")
         return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
 
-    def properties(self) -> dict:
-        """What the last writer recorded, such as the batch it got to. Empty before the first write."""
-        return self.current().properties if self.exists() else {}
+    def notes(self) -> dict:
+        """What the last writer recorded, such as a row count. Empty before the first write."""
+        return self.current().notes if self.exists() else {}
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table's rows. They stay readable whatever is written later."""
-        version = version or self.current()
-        if not version.key or len(version.folders) < 2:
-            return self._scan(version, version.folders).select(version.schema.names)
-        # The first folder holds the bulk of an upserted table, so only the later ones are aggregated.
-        values = F.max_by(F.struct(*version.schema.names), WRITE_ID).alias("newest")
-        upserts = self._scan(version, version.folders[1:], with_write_id=True)
-        newest = upserts.groupBy(*version.key).agg(values).select("newest.*")
-        base = self._scan(version, version.folders[:1])
-        same_key = reduce(and_, (base[name].eqNullSafe(newest[name]) for name in version.key))
-        return base.join(newest, same_key, "left_anti").unionByName(newest)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the whole table or of some partitions. They stay readable whatever is written later."""
+        version = self.current()
+        folders = [folder for value, folder in version.folders.items() if partitions is None or value in partitions]
+        if not folders:
+            return report_frame(self.spark, [], version.schema)
+        reader = self.spark.read.schema(version.schema)
+        if version.partition_by in version.schema.names:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).to(version.schema)
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: object) -> Table:
+        return self.commit(self.write(rows, partition_by), **notes)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes: object) -> Table:
+        """Replace these partitions by ``rows``. One that gets no rows disappears; the others are not touched."""
+        stored = self.current()
+        written = self.write(rows.select(stored.schema.names), stored.partition_by).folders
+        if written.keys() - set(partitions):
+            raise ValueError(f"Some rows lie outside the partitions to replace in {self.name}.")
+        kept = {value: folder for value, folder in stored.folders.items() if value not in partitions}
+        return self.commit(replace(stored, folders=kept | written), **notes)
+
+    def link(self, path: str, schema: StructType) -> Table:
+        """Let the table stand for Parquet data that is kept elsewhere, without copying it."""
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(f"There is no Parquet data at {path}.")
+        return self.commit(Version(schema.jsonValue(), {WHOLE_TABLE: files.qualified(self.spark, path)}))
+
+    def append(self, rows: DataFrame, batch_id: int) -> Table:
+        """Add rows as a numbered batch; see ``take_batch``."""
+        return self.take_batch(batch_id, self.write(rows).folders[WHOLE_TABLE], rows.schema)
+
+    def take_batch(self, batch_id: int, folder: str | None, schema: StructType) -> Table:
+        """Make a written folder the table's latest batch, after those with lower numbers.
+
+        Taking a number again replaces that batch, so a job that repeats its last step doubles nothing.
+        Batch 0 therefore replaces the whole table. A batch without rows has no folder.
+        """
+        folders = {}
+        if batch_id and self.exists():
+            stored = self.current()
+            if stored.partition_by != BATCH_ID:
+                raise ValueError(f"{self.name} was not loaded in batches and cannot be appended to.")
+            folders = {number: path for number, path in stored.folders.items() if int(number) < batch_id}
+        if folder:
+            folders[str(batch_id)] = folder
+        return self.commit(Version(schema.toNullable().jsonValue(), folders, BATCH_ID))
 
     def write(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write rows without making them part of the table yet; ``commit`` does that."""
-        folder = f"{self.path}/{WRITE_ID}=w{self._version_number() + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/write_id=w{uuid.uuid4().hex}"
+        columns = rows.schema.toNullable().jsonValue()
         if partition_by is None:
             rows.write.parquet(folder)
-            return Version(rows.schema.jsonValue(), [folder])
+            return Version(columns, {WHOLE_TABLE: folder})
         # Rebalancing gives each partition few, well-sized files and still splits a large one over tasks.
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
-        names = files.names_matching(self.spark, folder, f"{partition_by}=")
-        return Version(rows.schema.jsonValue(), [f"{folder}/{name}" for name in names], partition_by)
+        return Version(columns, partition_folders(self.spark, folder, partition_by), partition_by)
 
-    def commit(self, version: Version, properties: Mapping | None = None) -> Version:
+    def commit(self, version: Version, **notes: object) -> Table:
         """Make ``version`` the table's content."""
-        version = replace(version, properties={**version.properties, **(properties or {})})
-        path = self._version_path(self._version_number() + 1)
-        files.publish_text(self.spark, path, json.dumps(asdict(version), indent=1))
-        return version
+        self._record(version, notes)
+        self.publish(version)
+        return self
 
-    def link(self, path: str, schema: StructType) -> Version:
-        """Let the table stand for Parquet data that is kept elsewhere, without copying it."""
-        if not files.exists(self.spark, path):
-            raise FileNotFoundError(f"There is no Parquet data at {path}.")
-        return self.commit(Version(schema.jsonValue(), [files.qualified(self.spark, path)]))
-
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, properties: Mapping | None = None
-    ) -> Version:
-        return self.commit(self.write(rows, partition_by), properties)
-
-    def append(self, rows: DataFrame, properties: Mapping | None = None) -> Version:
-        return self.upsert(rows, key=(), properties=properties)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], properties: Mapping | None = None) -> Version:
-        """Insert rows, or replace the stored rows with their key. Only the given rows are written."""
-        written = replace(self.write(rows), key=list(key))
-        if not self.exists():
-            return self.commit(written, properties)
-        stored = self.current()
-        if stored.partition_by or stored.schema.names != written.schema.names:
-            raise ValueError(f"The rows do not fit the columns or the layout of the table at {self.path}.")
-        return self.commit(replace(stored, folders=stored.folders + written.folders, key=written.key), properties)
-
-    def replace_partitions(
-        self, rows: DataFrame, values: Collection[date | None], properties: Mapping | None = None
-    ) -> Version:
-        """Replace the partitions with these values by ``rows``. One that gets no rows ends up empty."""
-        stored = self.current()
-        replaced = {partition_text(value) for value in values}
-        kept = {value: folder for value, folder in stored.partitions.items() if value not in replaced}
-        written = self.write(rows.select(stored.schema.names), stored.partition_by).partitions if values else {}
-        if written.keys() - replaced:
-            raise ValueError(f"Some rows lie outside the partitions to replace in {self.path}.")
-        return self.commit(replace(stored, folders=[*kept.values(), *written.values()]), properties)
-
-    def compact(self) -> Version:
-        """Fold the folders left by appends and upserts into one, so that reading stays cheap."""
-        stored = self.current()
-        if stored.partition_by or len(stored.folders) < 2:
-            return stored
-        return self.commit(replace(stored, folders=self.write(self.read(stored).hint("rebalance")).folders))
+    def annotate(self, **notes: object) -> None:
+        """Add notes without changing the rows."""
+        self._record(self.current(), notes)
 
-    def _scan(self, version: Version, folders: list[str], with_write_id: bool = False) -> DataFrame:
-        if not folders:
-            return report_frame(self.spark, [], version.schema)
-        reader = self.spark.read.schema(version.schema)
-        if version.partition_by or with_write_id:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders)
-
-    def _version_number(self) -> int:
-        name = files.last_name(self.spark, f"{self.path}/_versions") or ""
-        return int(name.removesuffix(".json")) if name.endswith(".json") else 0
+    def publish(self, version: Version | None = None) -> str:
+        """Point the catalog at the table's folders and return the name to use in SQL."""
+        version = version or self.current()
+        name, schema = self.warehouse.catalog_name(self.name), version.schema
+        if version.partition_by is None:
+            catalog.publish_table(self.spark, name, schema, version.folders[WHOLE_TABLE])
+            return name
+        if version.partition_by == BATCH_ID:
+            schema = StructType([*schema, StructField(BATCH_ID, LongType())])
+        catalog.publish_partitioned_table(self.spark, name, schema, self.path, version.partition_by, version.folders)
+        return name
+
+    def _record(self, version: Version, notes: Mapping) -> None:
+        text = json.dumps(asdict(replace(version, notes={**version.notes, **notes})), indent=1)
+        files.publish_text(self.spark, self._version_path(self.version_number() + 1), text)
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
-def partition_text(value: date | None) -> str:
-    """A partition's value as Spark spells it in folder names."""
-    return NULL_PARTITION if value is None else value.isoformat()
+def partition_of(column: str) -> Column:
+    """A row's partition value, spelled as in folder names. For dates, numbers and plain words."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(catalog.NULL_PARTITION))
+
+
+def partitions_in(rows: DataFrame, column: str) -> set[str]:
+    """The partitions that rows belong to. A table has few enough of them to list."""
+    return {value for (value,) in rows.select(column).distinct().select(partition_of(column)).collect()}
 
 
-def partition_value(text: str) -> date | None:
-    return None if text == NULL_PARTITION else date.fromisoformat(text)
+def partition_folders(spark: SparkSession, folder: str, column: str) -> Mapping[str, str]:
+    """The subfolders that a write partitioned by ``column`` made, by partition value."""
+    prefix = f"{column}="
+    names = (name for name in files.names_in(spark, folder) if name.startswith(prefix))
+    return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from orderloom.session import apply_defaults, fresh_folder, run_concurrently
-from orderloom.sources import files
+from orderloom.session import apply_defaults, run_concurrently
+from orderloom.sources import catalog, files
 from orderloom.sources.inputs import input_path
-from orderloom.sources.schemas import RAW_TABLES
-from orderloom.sources.tables import NULL_PARTITION, WRITE_ID, Table, Version
+from orderloom.sources.schemas import INPUT_TABLES, RAW_TABLES
+from orderloom.sources.scratch import fresh_folder
+from orderloom.sources.tables import Table, partition_folders
 
 
 class Warehouse:
@@ -26,8 +27,7 @@ class Warehouse:
         self.spark = apply_defaults(spark)
         self.root = files.qualified(spark, root)
         self.schema_prefix = schema_prefix
-        self._schemas: set[str] = set()
-        self._schemas_lock = threading.Lock()
+        self._known_schemas: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -39,85 +39,51 @@ class Warehouse:
         return cls(spark, fresh_folder(spark, "warehouse"), "" if is_private else f"run_{uuid.uuid4().hex[:8]}_")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+        return Table(self, name)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def catalog_name(self, name: str) -> str:
-        return f"{self.schema_prefix}{name}"
+        """What a table or view is called in SQL. Its schema is created if it is missing."""
+        schema = name.partition(".")[0]
+        if schema not in self._known_schemas:
+            catalog.create_schema(self.spark, self.schema_prefix + schema, self.path(schema))
+            self._known_schemas.add(schema)
+        return self.schema_prefix + name
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, properties: Mapping | None = None
-    ) -> DataFrame:
-        """Store ``rows`` as the table's new content, publish it and return the stored rows."""
-        table = self.table(name)
-        version = table.replace(rows, partition_by, properties)
-        self.publish(name, version)
-        return table.read(version)
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store ``rows`` as the table's new content and return the stored rows."""
+        return self.table(name).replace(rows, partition_by).read()
 
-    def link_raw_tables(self, data_dir: str) -> Warehouse:
-        """Use the six Parquet tables in ``data_dir`` as the raw schema, in place."""
+    def link_raw_tables(self, data_dir: str, tables: Sequence[str] = tuple(RAW_TABLES)) -> Warehouse:
+        """Use the Parquet tables in ``data_dir`` as the raw schema, in place."""
 
         def link(table: str) -> None:
-            self.table(f"raw.{table}").link(input_path(data_dir, table), RAW_TABLES[table])
+            self.table(f"raw.{table}").link(input_path(data_dir, table), INPUT_TABLES[table])
 
-        run_concurrently(self.spark, link, RAW_TABLES)
+        run_concurrently(self.spark, link, tables)
         return self
 
-    def publish(self, name: str, version: Version | None = None) -> str:
-        """Point the catalog at the table's current folders and return the name to use in SQL."""
-        version = version or self.table(name).current()
-        if version.key and len(version.folders) > 1:
-            raise ValueError(f"Compact {name} first: SQL readers would see the rows that upserts replaced.")
-        target = self._claim(name)
-        self._drop_external_table(target)
-        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in version.schema)
-        if version.partition_by is None and len(version.folders) == 1:
-            self.spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet LOCATION {_text(version.folders[0])}")
-            return target
-        # A table spread over several folders is published with one catalog partition for each.
-        partition_by = version.partition_by or WRITE_ID
-        columns += "" if version.partition_by else f", {WRITE_ID} string"
-        self.spark.sql(
-            f"CREATE TABLE {target} ({columns}) USING parquet "
-            f"PARTITIONED BY ({partition_by}) LOCATION {_text(self.path(name))}"
-        )
-        partitions = " ".join(
-            f"PARTITION ({partition_by} = {'NULL' if value == NULL_PARTITION else _text(value)}) LOCATION {_text(folder)}"
-            for value, folder in version.partitions.items()
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {target} ADD {partitions}")
-        return target
-
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a catalog view and return its rows."""
-        target = self._claim(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {target} AS {query}")
-        return self.spark.table(target)
-
-    def _claim(self, name: str) -> str:
-        """The catalog name of a table, with its schema created if it is missing."""
-        schema = name.partition(".")[0]
-        with self._schemas_lock:
-            if schema not in self._schemas:
-                location = _text(self.path(schema))
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_name(schema)} LOCATION {location}")
-                self._schemas.add(schema)
-        return self.catalog_name(name)
-
-    def _drop_external_table(self, target: str) -> None:
-        """Forget an earlier publication. Dropping a managed table would delete somebody's files."""
-        if not self.spark.catalog.tableExists(target):
-            return
-        if self.spark.catalog.getTable(target).tableType != "EXTERNAL":
-            raise ValueError(f"{target} belongs to something else. Give the warehouse a schema prefix.")
-        self.spark.sql(f"DROP TABLE {target}")
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def distribute(
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]], batch_id: int = 0
+    ) -> DataFrame:
+        """Write rows to several tables in a single pass, and return everything that was written.
+
+        ``destination`` gives each row the name of its table, and ``columns`` says which columns each table
+        shows. The rows become batch ``batch_id`` of their tables: batch 0 replaces them, later ones append.
+        """
+        folder = f"{self.root}/_batches/{uuid.uuid4().hex}"
+        routed = rows.withColumn("destination", destination)
+        routed.write.partitionBy("destination").parquet(folder)
+        folders = partition_folders(self.spark, folder, "destination")
+
+        def hand_over(name: str) -> None:
+            schema = StructType([routed.schema[column] for column in columns[name]])
+            self.table(name).take_batch(batch_id, folders.get(name), schema)
+
+        run_concurrently(self.spark, hand_over, columns)
+        return self.spark.read.schema(routed.schema).parquet(folder).drop("destination")
