@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.operators.frames import union_all
+from orderloom.quality.profiles import exact_profile
 from orderloom.session import run_concurrently
 from orderloom.sources import files
 from orderloom.sources.schemas import EXTRACTS, RAW_TABLES
@@ -84,3 +85,8 @@ def record_row_counts(warehouse: Warehouse) -> DataFrame:
         for name in RAW_TABLES
     )
     return warehouse.replace(ROW_COUNTS_TABLE, counts.coalesce(1))
+
+
+def arrival_audit(warehouse: Warehouse) -> DataFrame:
+    """Exact figures for every column of the raw tables, to hold against those of the system that sent them."""
+    return exact_profile({name: warehouse.read(f"raw.{name}") for name in RAW_TABLES})
