@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.money import as_doubles
 from orderloom.incremental import customers, history, orders, restatement
-from orderloom.models import facts, marts, staging
+from orderloom.models import facts
 from orderloom.models.staging import Staged
 from orderloom.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def mart_monthly_revenue_incremental(spark: SparkSession, data_dir: str) -> Data
     """The monthly mart before and after the change feed was applied to it, showing the restated months."""
     staged = Staged(spark, data_dir)
     mart = Warehouse.fresh(spark).table("marts.mart_monthly_revenue")
-    before = mart.replace(marts.monthly_revenue_from_staging(staged)).read()
+    before = mart.replace(restatement.monthly_revenue_of(staged.orders, staged.items)).read()
     changed = orders.winning_changes(staged.raw("raw_order_changes"))
     after = restatement.update_monthly_mart(mart, changed, staged.orders, staged.items).read()
     return restatement.compare_months(before, after)

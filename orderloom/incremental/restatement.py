@@ -44,7 +44,12 @@ def update_monthly_mart(mart: Table, changed_orders: DataFrame, snapshot: DataFr
     staying = lookup_join(snapshot, changed_orders, "order_id", "left_anti")
     months = partitions_in(with_order_measures(delivered(leaving.unionByName(entering))), "order_month")
     current = with_order_measures(staying.unionByName(entering)).where(_in_months(months))
-    return restate_months(mart, months, monthly_revenue(with_order_value(sales(current), items)))
+    return restate_months(mart, months, monthly_revenue_of(current, items))
+
+
+def monthly_revenue_of(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The monthly mart with every order counted once, as in a table that is merged by order id."""
+    return monthly_revenue(with_order_value(sales(orders).withColumn("n_copies", F.lit(1)), items))
 
 
 def restate_months(mart: Table, months: Collection[str], figures: DataFrame, **notes: object) -> Table:
