@@ -1,51 +1,70 @@
 """Strict reading of CSV records that are held in a string column.
 
-Spark's ``from_csv`` repairs stray quotes and pads short records without saying so. A loader that has
-to set broken records aside needs the grammar of RFC 4180 applied to the letter.
+Spark's ``from_csv`` repairs stray quotes and pads short records without saying so. A loader that has to set
+broken records aside needs RFC 4180 applied to the letter, so a record is first matched against a pattern made
+from its schema. One that matches can be split and cast without anything going wrong.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 # Possessive repeats keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_UNQUOTED = r'[^",\r\n]*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
+_NEXT_FIELD = rf'\G"?+((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?+,'
+_NOT_EMPTY = r'(?!(?:"")?(?:,|\z))'
+
+# A day that exists in the calendar, and a time of day.
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
+_OTHER_DAY = r"(?!0000)\d{4}-(?!02-(?:29|30)|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+TIMESTAMP_FORM = rf"(?:{_OTHER_DAY}|{_LEAP_DAY}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+# The text form that a field of each type must have.
+_FORMS = {
+    IntegerType: r"-?\d{1,9}",
+    LongType: r"-?\d{1,9}",
+    DecimalType: r"-?\d{1,8}(?:\.\d{1,2})?",
+    TimestampNTZType: TIMESTAMP_FORM,
+}
+
+
+def has_form(text: Column, form: str) -> Column:
+    """Whether the whole text matches a pattern."""
+    return text.rlike(rf"\A{form}\z")
+
 
-# The text forms that typed fields must have.
-INTEGER_FORM = r"\A-?[0-9]{1,9}\z"
-DECIMAL_FORM = r"\A-?[0-9]{1,8}(?:\.[0-9]{1,2})?\z"
-TIMESTAMP_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+def is_well_formed(record: Column, n_fields: int | None = None) -> Column:
+    """Whether a record's quoting is sound and, if a number is given, it has that many fields."""
+    further_fields = "*" if n_fields is None else f"{{{n_fields - 1}}}"
+    return has_form(record, f"{_FIELD}(?:,{_FIELD}){further_fields}+")
 
 
-def split_record(text: Column) -> Column:
-    """The record's fields, still quoted, or null when its quoting is broken."""
-    return F.when(text.rlike(r'\A[^"\r\n]*+\z'), F.split(text, ",")).when(
-        text.rlike(_RECORD), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    )
+def fits_schema(record: Column, schema: StructType, required: Collection[str] = ()) -> Column:
+    """Whether a record is well formed and each field is of its column's type, or empty unless it is required."""
 
+    def field(column: StructField) -> str:
+        presence = _NOT_EMPTY if column.name in required else ""
+        if isinstance(column.dataType, StringType):
+            return presence + _FIELD
+        value = f"(?:{_FORMS[type(column.dataType)]})?+"
+        return f'{presence}(?:"{value}"|{value})'
 
-def unquote(field: Column) -> Column:
-    """A field's value. An empty field, quoted or not, is null."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    return has_form(record, ",".join(map(field, schema)))
 
 
-def parse_value(value: Column, data_type: DataType) -> Column:
-    """The typed value of a field, or null when the text does not have the type's form."""
-    if isinstance(data_type, StringType):
-        return value
-    return F.when(value.rlike(_form_of(data_type)), value.try_cast(data_type))
+def split_record(record: Column) -> Column:
+    """The fields of a well-formed record without their outer quotes. ``field_value`` finishes each."""
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 
-def _form_of(data_type: DataType) -> str:
-    if isinstance(data_type, IntegralType):
-        return INTEGER_FORM
-    if isinstance(data_type, DecimalType):
-        return DECIMAL_FORM
-    if isinstance(data_type, TimestampNTZType):
-        return TIMESTAMP_FORM
-    raise TypeError(f"No text form is defined for {data_type.simpleString()}.")
+def field_value(field: str) -> Column:
+    """The text of a field, given as a SQL expression. An empty field, quoted or not, is null."""
+    return F.expr(f"""replace(nullif({field}, ''), '""', '"')""")

@@ -38,7 +38,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def rounded_ratio(numerator: Column, count: Column, places: int, half_even: bool = False) -> Column:
     """The exact quotient of an amount and a count, rounded once. Null when the count is zero.
 
-    Spark's decimal division rounds to as few as six places, and rounding that result again moves
+    Spark's decimal division keeps as few as six places, and rounding that result again moves
     quotients just under a half. Cutting off after one extra digit with integer division cannot.
     Halves go away from zero, or to the even digit with ``half_even``.
     """

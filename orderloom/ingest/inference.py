@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from orderloom.functions.csv_text import parse_value, split_record, unquote
+from orderloom.functions.csv_text import TIMESTAMP_FORM, field_value, has_form, is_well_formed, split_record
 from orderloom.ingest.records import is_header
 
-# A leading zero marks a code, such as a zip code, rather than a number.
-_WHOLE_PART = r"-?(?:0|[1-9][0-9]{0,17})"
-BIGINT_FORM = rf"\A{_WHOLE_PART}\z"
-DOUBLE_FORM = rf"\A{_WHOLE_PART}(?:\.[0-9]++)?\z"
+# The text form of each type, narrowest first. A leading zero marks a code, such as a zip code, rather than a number.
+_WHOLE_NUMBER = r"-?(?:0|[1-9]\d{0,17})"
+TYPE_FORMS = {"bigint": _WHOLE_NUMBER, "double": rf"{_WHOLE_NUMBER}(?:\.\d++)?", "timestamp": TIMESTAMP_FORM}
 
 
 def infer_column_types(landed: DataFrame) -> DataFrame:
@@ -23,17 +21,9 @@ def infer_column_types(landed: DataFrame) -> DataFrame:
     """
     place = ["file_name", "n_fields", "position"]
     value = F.col("value")
-    fits = {
-        "bigint": value.rlike(BIGINT_FORM),
-        "double": value.rlike(DOUBLE_FORM),
-        "timestamp": F.when(value.isNotNull(), parse_value(value, TimestampNTZType()).isNotNull()),
-    }
-    columns = (
-        _fields(landed.where(~is_header()))
-        .groupBy(place)
-        .agg(F.count(value).alias("n_values"), *(F.bool_and(fit).alias(name) for name, fit in fits.items()))
-    )
-    narrowest = F.coalesce(*(F.when(F.col(name), name) for name in fits), F.lit("string"))
+    all_fit = (F.bool_and(has_form(value, form)).alias(name) for name, form in TYPE_FORMS.items())
+    columns = _fields(landed.where(~is_header())).groupBy(place).agg(F.count(value).alias("n_values"), *all_fit)
+    narrowest = F.coalesce(*(F.when(F.col(name), name) for name in TYPE_FORMS), F.lit("string"))
     return (
         _fields(landed.where(is_header()))
         .join(columns, place, "left")
@@ -49,9 +39,10 @@ def infer_column_types(landed: DataFrame) -> DataFrame:
 
 def _fields(landed: DataFrame) -> DataFrame:
     records = landed.select("file_name", "record_no", "record_text").distinct()
+    text = F.col("record_text")
     return (
-        records.select("file_name", split_record(F.col("record_text")).alias("fields"))
+        records.select("file_name", F.when(is_well_formed(text), split_record(text)).alias("fields"))
         .select("file_name", F.array_size("fields").alias("n_fields"), F.posexplode_outer("fields"))
         .where(F.col("pos").isNotNull())
-        .select("file_name", "n_fields", F.col("pos").alias("position"), unquote(F.col("col")).alias("value"))
+        .select("file_name", "n_fields", F.col("pos").alias("position"), field_value("col").alias("value"))
     )

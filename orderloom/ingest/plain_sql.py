@@ -45,7 +45,7 @@ def _verdict(extract: str) -> str:
     return f"WHEN {is_complete} THEN if({all_fit}, NULL, 'bad_value')"
 
 
-JUDGED_RECORDS = f"""
+SCREENED_RECORDS = f"""
 SELECT *, CASE {" ".join(map(_verdict, EXTRACTS))} ELSE 'malformed' END AS reject_reason
 FROM ({_SPLIT_RECORDS})
 WHERE record_no <> 0
@@ -57,7 +57,7 @@ def typed_records(extract: str) -> str:
     values = ", ".join(_typed(*field) for field in enumerate(EXTRACTS[extract], 1))
     return f"""
     SELECT file_name, record_no, landed_at, {values}, reject_reason
-    FROM (SELECT * REPLACE (if(reject_reason IS NULL, fields, NULL) AS fields) FROM ({JUDGED_RECORDS}))
+    FROM (SELECT * REPLACE (if(reject_reason IS NULL, fields, NULL) AS fields) FROM ({SCREENED_RECORDS}))
     WHERE extract_name = '{extract}'
     """
 
@@ -71,7 +71,7 @@ LANDED_FILES_LOAD = f"""
 SELECT file_name, extract_name, count(*) AS n_records, count(*) FILTER (reject_reason IS NULL) AS n_loaded,
        count(*) FILTER (reject_reason = 'malformed') AS n_malformed,
        count(*) FILTER (reject_reason = 'bad_value') AS n_bad_value
-FROM ({JUDGED_RECORDS})
+FROM ({SCREENED_RECORDS})
 GROUP BY ALL
 """
 

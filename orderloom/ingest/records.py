@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from orderloom.functions.csv_text import parse_value, split_record, unquote
+from orderloom.functions.csv_text import field_value, fits_schema, is_well_formed, split_record
 from orderloom.sources.schemas import EXTRACTS
 
-MALFORMED, BAD_VALUE, MISSING_VALUE = "malformed", "bad_value", "missing_value"
+MALFORMED, BAD_VALUE = "malformed", "bad_value"
 
 REJECTS_TABLE = "quarantine.landed_records"
 ORIGIN_COLUMNS = ("file_name", "record_no", "extract_name", "landed_at")
@@ -39,46 +36,35 @@ def parse_records(
 ) -> DataFrame:
     """Each record with its origin, a ``reject_reason`` and the columns of all ``extracts``, in a single pass.
 
-    A record is 'malformed' if its extract is unknown or its quoting or number of fields is wrong,
-    'bad_value' if a field does not have its type's form, and 'missing_value' if a ``required`` one is empty.
-    A rejected record keeps its ``record_text`` and has no values; an accepted one has the values of its own
-    extract and no text.
+    A record is 'malformed' if its extract is unknown or its quoting or number of fields is wrong. It has a
+    'bad_value' if a field is not of its column's type or a ``required`` one is empty. A rejected record keeps
+    its ``record_text`` and has no values; an accepted one has the values of its own extract and no text.
     """
-    schemas = {name: EXTRACTS[name] for name in extracts}
-    types = {column.name: column.dataType for schema in schemas.values() for column in schema}
-    typed = [name for name, data_type in types.items() if data_type != StringType()]
-
-    def field(column: str) -> Column:
-        places = {name: schema.names.index(column) for name, schema in schemas.items() if column in schema.names}
-        return F.get("fields", _by_extract(places))
-
-    n_expected = _by_extract({name: len(schema) for name, schema in schemas.items()})
-    reason = (
-        F.when(~F.coalesce(F.array_size("fields") == n_expected, F.lit(False)), MALFORMED)
-        .when(_any(F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in typed), BAD_VALUE)
-        .when(_any(F.col(name).isNull() for name in required), MISSING_VALUE)
-    )
-    parsed = (
-        records.withColumn("fields", split_record(F.col("record_text")))
-        .withColumns({name: field(name) for name in types})
-        .withColumns({name: unquote(F.col(name)) for name in types})
-        .withColumnsRenamed({name: f"{name}_text" for name in typed})
-        .withColumns({name: parse_value(F.col(f"{name}_text"), types[name]) for name in typed})
-        .withColumn("reject_reason", reason)
-    )
-    rejected = is_rejected()
-    return parsed.select(
-        *ORIGIN_COLUMNS,
-        F.when(rejected, F.col("record_text")).alias("record_text"),
-        "reject_reason",
-        *(F.when(~rejected, F.col(name)).alias(name) for name in types),
+    text = F.col("record_text")
+    types = {column.name: column.dataType for name in extracts for column in EXTRACTS[name]}
+    return (
+        records.withColumn("reject_reason", _reject_reason(text, extracts, required))
+        .withColumn("fields", F.when(~is_rejected(), split_record(text)))
+        .select(
+            *ORIGIN_COLUMNS,
+            F.when(is_rejected(), text).alias("record_text"),
+            "reject_reason",
+            *(field_value(_field_of(name, extracts)).cast(data_type).alias(name) for name, data_type in types.items()),
+        )
     )
 
 
-def _by_extract(numbers: Mapping[str, int]) -> Column:
-    cases = " ".join(f"WHEN '{name}' THEN {number}" for name, number in numbers.items())
-    return F.expr(f"CASE extract_name {cases} END")
+def _reject_reason(text: Column, extracts: Sequence[str], required: Sequence[str]) -> Column:
+    reason = F.when(~F.col("extract_name").isin(*extracts), MALFORMED)
+    for name in extracts:
+        is_this_extract, schema = F.col("extract_name") == name, EXTRACTS[name]
+        reason = reason.when(is_this_extract & fits_schema(text, schema, required), None)
+        reason = reason.when(is_this_extract & is_well_formed(text, len(schema)), BAD_VALUE)
+    return reason.otherwise(MALFORMED)
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+def _field_of(column: str, extracts: Sequence[str]) -> str:
+    """SQL for the field that holds a column, whose place depends on the record's extract."""
+    places = {name: EXTRACTS[name].names.index(column) for name in extracts if column in EXTRACTS[name].names}
+    cases = " ".join(f"WHEN '{name}' THEN get(fields, {place})" for name, place in places.items())
+    return f"CASE extract_name {cases} END"

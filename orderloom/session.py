@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which is several times slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams drop no late row, so their state keeps growing and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
