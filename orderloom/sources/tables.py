@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import TYPE_CHECKING
 
@@ -84,6 +84,10 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*folders).to(version.schema)
 
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows that were appended under these numbers."""
+        return self.read(set(map(str, batch_ids)))
+
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: object) -> Table:
         return self.commit(self.write(rows, partition_by), **notes)
 

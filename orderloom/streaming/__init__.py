@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-None of them uses a watermark, because no row may be dropped for being late; their state lives in RocksDB.
-Each checkpoints under its warehouse, and each write can be repeated without effect, so a job that is started
-again after a stop neither loses nor doubles a row.
+None of them uses a watermark, because no row may be dropped for being late. Running aggregates live in
+RocksDB. What would need an entry for every row of a large table lives in Parquet tables instead, of which a
+batch reads only the period it touches. Each job checkpoints under its warehouse and each write can be repeated
+without effect, so a job that is started again after a stop neither loses nor doubles a row.
 """

@@ -15,7 +15,8 @@ from orderloom.quality.data_tests import ACCEPTED_STATUS, DELIVERED_HAS_DATE, ER
 from orderloom.sources.merge import merge_into
 from orderloom.sources.scratch import materialized
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.runner import each_once, start, start_upserts
+from orderloom.streaming.redeliveries import each_once
+from orderloom.streaming.runner import start, start_upserts
 
 ORDER_STATES_TABLE = "live.order_states"
 HOURLY_COUNTS_TABLE = "live.hourly_status_counts"
@@ -110,20 +111,22 @@ def monitor_change_quality(warehouse: Warehouse, changes: DataFrame, every: str
     }
     finding = F.when(~F.col("is_deleted"), F.coalesce(*(F.when(F.expr(test), name) for name, test in tests.items())))
     staged_names = {staged: F.col(raw) for raw, staged in ORDER_TIMESTAMPS.items()}
-    judged = changes.withColumns(staged_names).select(*changes.columns, finding.alias("finding"))
+    screened = changes.withColumns(staged_names).select(*changes.columns, finding.alias("finding"))
     is_error = F.col("finding").isin("null_status", "bad_status")
     destination = F.when(is_error, QUARANTINED_CHANGES_TABLE).otherwise(CLEAN_CHANGES_TABLE)
-    tables = {CLEAN_CHANGES_TABLE: changes.columns, QUARANTINED_CHANGES_TABLE: judged.columns}
+    tables = {CLEAN_CHANGES_TABLE: changes.columns, QUARANTINED_CHANGES_TABLE: screened.columns}
     counts = warehouse.table(TEST_COUNTS_TABLE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        days = warehouse.distribute(batch, destination, tables, batch_id).groupBy(day_of("received_at").alias("received_day"))
-        findings = (F.count_if(F.col("finding") == name).alias(f"n_{name}") for name in tests)
-        counts.append(
-            days.agg(F.count("*").alias("n_rows"), F.count_if("is_deleted").alias("n_deletes"), *findings), batch_id
+        stored = warehouse.distribute(batch, destination, tables, batch_id)
+        days = stored.groupBy(day_of("received_at").alias("received_day")).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_deleted").alias("n_deletes"),
+            *(F.count_if(F.col("finding") == name).alias(f"n_{name}") for name in tests),
         )
+        counts.append(days, batch_id)
 
-    return start(counts, judged, "append", store, every)
+    return start(counts, screened, "append", store, every)
 
 
 def change_quality_by_day(warehouse: Warehouse) -> DataFrame:
@@ -131,4 +134,5 @@ def change_quality_by_day(warehouse: Warehouse) -> DataFrame:
     batches = warehouse.read(TEST_COUNTS_TABLE)
     days = batches.groupBy("received_day").agg(*(F.sum(name).alias(name) for name in batches.columns[1:]))
     has_errors = F.col("n_null_status") + F.col("n_bad_status") > 0
-    return days.withColumn("status", F.when(has_errors, ERROR).when(F.col("n_delivered_without_date") > 0, WARN).otherwise(PASS))
+    has_warnings = F.col("n_delivered_without_date") > 0
+    return days.withColumn("status", F.when(has_errors, ERROR).when(has_warnings, WARN).otherwise(PASS))

@@ -8,36 +8,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import day_of
 from orderloom.ingest.landed import store_records
-from orderloom.ingest.records import is_header, is_rejected
+from orderloom.ingest.records import ORIGIN_COLUMNS, is_header, is_rejected
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.runner import each_once, start
+from orderloom.streaming.redeliveries import first_arrivals
+from orderloom.streaming.runner import start
 
-PROGRESS_TABLE = "audit.streamed_files"
+RECEIPTS_TABLE = "audit.streamed_records"
 
 
 def load_records(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each arriving record once to its typed raw table, or with a reason to the quarantine."""
-    progress = warehouse.table(PROGRESS_TABLE)
-
-    def store(records: DataFrame, batch_id: int) -> None:
-        per_file = (
-            store_records(warehouse, records, batch_id)
-            .groupBy("extract_name", day_of("landed_at").alias("landed_day"), "file_name")
-            .agg(F.count_if(~is_rejected()).alias("n_loaded"), F.count_if(is_rejected()).alias("n_rejected"))
-        )
-        progress.append(per_file, batch_id)
+    """Append each arriving record once to its typed raw table, or with a reason to the quarantine.
+
+    Every record leaves a receipt, by which it is recognized when a retried transfer brings it again.
+    """
+    receipts = warehouse.table(RECEIPTS_TABLE)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        records = first_arrivals(receipts, batch, batch_id, ["file_name", "record_no"], "landed_at")
+        stored = store_records(warehouse, records, batch_id)
+        receipts.append(stored.select(*ORIGIN_COLUMNS, "reject_reason"), batch_id)
 
-    return start(progress, each_once(landed.where(~is_header()), ["file_name", "record_no"]), "append", store, every)
+    return start(receipts, landed.where(~is_header()), "append", store, every)
 
 
 def load_progress(warehouse: Warehouse) -> DataFrame:
     """Files, loaded records and rejected records so far, per extract and day of landing."""
     return (
-        warehouse.read(PROGRESS_TABLE)
-        .groupBy("extract_name", "landed_day")
+        warehouse.read(RECEIPTS_TABLE)
+        .groupBy("extract_name", day_of("landed_at").alias("landed_day"))
         .agg(
             F.count_distinct("file_name").alias("n_files"),
-            F.sum("n_loaded").alias("n_loaded"),
-            F.sum("n_rejected").alias("n_rejected"),
+            F.count_if(~is_rejected()).alias("n_loaded"),
+            F.count_if(is_rejected()).alias("n_rejected"),
         )
     )

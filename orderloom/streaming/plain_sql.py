@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from orderloom.incremental.plain_sql import WINNING_CHANGES
-from orderloom.ingest.plain_sql import JUDGED_RECORDS
+from orderloom.ingest.plain_sql import SCREENED_RECORDS
 from orderloom.models.plain_sql import DELIVERED_ORDERS, ORDERS, STG_CUSTOMERS
 from orderloom.quality.plain_sql import IS_ACCEPTED
 
 LOAD_PROGRESS = f"""
 SELECT extract_name, landed_at::date AS landed_day, count(DISTINCT file_name) AS n_files,
        count(*) - count(reject_reason) AS n_loaded, count(reject_reason) AS n_rejected
-FROM ({JUDGED_RECORDS})
+FROM ({SCREENED_RECORDS})
 GROUP BY ALL
 """
 

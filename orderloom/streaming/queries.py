@@ -1,6 +1,7 @@
 """Each stream run over the Parquet tables in ``data_dir`` until it has caught up, returning the table it keeps.
 
 Given the ``warehouse`` of an earlier run, a stream continues from there and reads only the files added since.
+Given an interval in ``every``, it keeps looking for new files until it is stopped.
 """
 
 from __future__ import annotations
@@ -15,61 +16,81 @@ from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import changes, landing, revenue, reviews, sessions
 
 
-def stream_raw_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_raw_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Load landed records into the typed raw tables, each once, and report per extract and day."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    landing.load_records(warehouse, stream_input(spark, data_dir, "landed_records")).awaitTermination()
+    landing.load_records(warehouse, stream_input(spark, data_dir, "landed_records"), every).awaitTermination()
     return landing.load_progress(warehouse)
 
 
-def stream_orders_current(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_orders_current(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """The current state of every order in the change feed."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    changes.track_order_states(warehouse, stream_input(spark, data_dir, "raw_order_changes")).awaitTermination()
+    changes.track_order_states(warehouse, _change_feed(spark, data_dir), every).awaitTermination()
     return warehouse.read(changes.ORDER_STATES_TABLE).drop("month")
 
 
-def stream_hourly_status_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_hourly_status_counts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Order changes per hour and status, with redelivered ones counted once."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    changes.count_hourly_statuses(warehouse, stream_input(spark, data_dir, "raw_order_changes")).awaitTermination()
+    changes.count_hourly_statuses(warehouse, _change_feed(spark, data_dir), every).awaitTermination()
     return warehouse.read(changes.HOURLY_COUNTS_TABLE).drop("month")
 
 
-def stream_late_delivery_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_late_delivery_alerts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """One alert for each order that the change feed shows to have missed its promise."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    feed = stream_input(spark, data_dir, "raw_order_changes")
-    changes.alert_on_late_deliveries(warehouse, feed, Staged(spark, data_dir).customers).awaitTermination()
+    feed = _change_feed(spark, data_dir)
+    changes.alert_on_late_deliveries(warehouse, feed, Staged(spark, data_dir).customers, every).awaitTermination()
     return warehouse.read(changes.ALERTS_TABLE).drop("month")
 
 
-def stream_order_quality_monitor(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_order_quality_monitor(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Split the change feed into clean and quarantined rows, and count test failures per day of arrival."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    changes.monitor_change_quality(warehouse, stream_input(spark, data_dir, "raw_order_changes")).awaitTermination()
+    changes.monitor_change_quality(warehouse, _change_feed(spark, data_dir), every).awaitTermination()
     return changes.change_quality_by_day(warehouse)
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """The monthly revenue mart, kept current from the stream of order lines."""
     warehouse = warehouse or Warehouse.fresh(spark)
     items = staging.ORDER_ITEMS.over(stream_input(spark, data_dir, "raw_order_items"))
-    revenue.track_monthly_revenue(warehouse, items, Staged(spark, data_dir).orders).awaitTermination()
+    revenue.track_monthly_revenue(warehouse, items, Staged(spark, data_dir).orders, every).awaitTermination()
     return as_doubles(warehouse.read(revenue.MONTHLY_REVENUE_TABLE), "total_revenue", "avg_order_value")
 
 
-def stream_delivery_review_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_delivery_review_match(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Deliveries paired with the reviews answered within a week."""
     warehouse = warehouse or Warehouse.fresh(spark)
     orders = staging.ORDERS.over(stream_input(spark, data_dir, "raw_orders"))
-    reviews.match_reviews(warehouse, orders, stream_input(spark, data_dir, "raw_reviews")).awaitTermination()
+    reviews.match_reviews(warehouse, orders, stream_input(spark, data_dir, "raw_reviews"), every).awaitTermination()
     return warehouse.read(reviews.MATCHES_TABLE)
 
 
-def stream_checkout_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_checkout_sessions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Each person's orders grouped into sessions with at most an hour between one order and the next."""
     warehouse = warehouse or Warehouse.fresh(spark)
     orders = staging.ORDERS.over(stream_input(spark, data_dir, "raw_orders"))
-    sessions.track_sessions(warehouse, orders, Staged(spark, data_dir).customers).awaitTermination()
+    sessions.track_sessions(warehouse, orders, Staged(spark, data_dir).customers, every).awaitTermination()
     return warehouse.read(sessions.SESSIONS_TABLE).drop("month")
+
+
+def _change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_input(spark, data_dir, "raw_order_changes")

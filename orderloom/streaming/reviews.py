@@ -1,4 +1,9 @@
-"""Pairing deliveries with the reviews answered soon after, as both arrive on streams of their own."""
+"""Pairing deliveries with the reviews answered soon after, as both arrive on streams of their own.
+
+Without a watermark, a join of two streams would hold both of them in its state for ever, with all reviews of one
+order in one task. So both streams are appended to one table of events, and each batch is matched by an ordinary
+join with the events near it in time, which Spark can split.
+"""
 
 from __future__ import annotations
 
@@ -8,42 +13,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.models.facts import with_order_measures
 from orderloom.models.statuses import delivered
+from orderloom.operators.frames import union_all
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.runner import each_once, start
+from orderloom.streaming.redeliveries import first_arrivals, in_period_of
+from orderloom.streaming.runner import start
 
+EVENTS_TABLE = "live.deliveries_and_answers"
 MATCHES_TABLE = "live.delivery_reviews"
 
 
 def match_reviews(
-    warehouse: Warehouse,
-    orders: DataFrame,
-    reviews: DataFrame,
-    every: str | None = None,
-    within_hours: int = 168,
-    lanes: int = 4,
+    warehouse: Warehouse, orders: DataFrame, reviews: DataFrame, every: str | None = None, within_hours: int = 168
 ) -> StreamingQuery:
     """Append each distinct review that was answered within so many hours of its order's delivery.
 
-    Either side may come first and waits in the join's state. Adaptive execution cannot split a hot key of a
-    stateful join, so an order's reviews are dealt into ``lanes`` and the delivery waits in each of them.
-    The number of lanes must stay the same for the life of a checkpoint.
+    Either side may come first. A match belongs to the batch that brings the later of the two.
     """
     deliveries = with_order_measures(delivered(orders)).select(
-        "order_id", F.col("order_delivered_customer_ts").alias("delivered_ts"), "is_late_delivery"
+        "order_id", F.col("order_delivered_customer_ts").alias("happened_at"), "is_late_delivery"
+    )
+    answers = reviews.select(
+        "order_id", F.col("review_answer_timestamp").alias("happened_at"), "review_id", "review_score"
+    )
+    sides = [deliveries.withColumn("is_delivery", F.lit(True)), answers.withColumn("is_delivery", F.lit(False))]
+    events, matches = warehouse.table(EVENTS_TABLE), warehouse.table(MATCHES_TABLE)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(events, batch, batch_id, batch.columns, "happened_at")
+        events.append(new.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
+        near = events.read().where(in_period_of(events.read_batches([batch_id]), "happened_at", within_hours))
+        matches.append(_matches_completed_by(batch_id, near, within_hours), batch_id)
+
+    return start(matches, union_all(sides).dropna(subset="happened_at"), "append", store, every)
+
+
+def _matches_completed_by(batch_id: int, events: DataFrame, within_hours: int) -> DataFrame:
+    time, is_new = F.col("happened_at"), F.col("arrived_in") == batch_id
+    deliveries = events.where("is_delivery").select(
+        "order_id", time.alias("delivered_ts"), "is_late_delivery", is_new.alias("is_new_delivery")
+    )
+    answers = events.where("NOT is_delivery").select(
+        "order_id", "review_id", time.alias("answered_ts"), "review_score", is_new.alias("is_new_answer")
     )
-    answers = reviews.select("order_id", "review_id", F.col("review_answer_timestamp").alias("answered_ts"), "review_score")
     deadline = F.col("delivered_ts") + F.make_dt_interval(hours=F.lit(within_hours))
-    matches = (
-        each_once(answers.dropna(subset="answered_ts"), answers.columns)
-        .withColumn("lane", F.pmod(F.hash(*answers.columns), F.lit(lanes)))
-        .join(
-            each_once(deliveries.dropna(subset="delivered_ts"), ["order_id"]).withColumn(
-                "lane", F.explode(F.lit(list(range(lanes))))
-            ),
-            ["order_id", "lane"],
-        )
+    return (
+        answers.join(deliveries, "order_id")
         .where(F.col("answered_ts").between(F.col("delivered_ts"), deadline))
-        .drop("lane")
+        .where("is_new_delivery OR is_new_answer")
+        .drop("is_new_delivery", "is_new_answer")
     )
-    table = warehouse.table(MATCHES_TABLE)
-    return start(table, matches, "append", table.append, every)

@@ -1,21 +1,16 @@
-"""What the streams share: starting from a checkpoint, dropping redeliveries and upserting batches."""
+"""What the streams share: starting from a checkpoint, and upserting batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.sources.merge import merge_into
 from orderloom.sources.scratch import materialized
 from orderloom.sources.tables import Table
 
-# Over how many tasks the rows of one key are spread before they reach state that is kept per key.
-# A checkpoint does not depend on it.
-REDELIVERY_LANES = 64
-
 
 def start(
     table: Table, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], object], every: str | None
@@ -40,13 +35,3 @@ def start_upserts(
             merge_into(table, rows, key, partition_by)
 
     return start(table, updates, "update", upsert, every)
-
-
-def each_once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first arrival of each key, however far apart its copies come.
-
-    A stream's ``dropDuplicates`` does not thin rows out before its shuffle, so a message that is redelivered
-    over and over would flood one task. A first pass per lane lets only a few copies of a key through.
-    """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % REDELIVERY_LANES)
-    return in_lanes.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(list(key))

@@ -18,8 +18,10 @@ from orderloom.sources.merge import merge_into
 from orderloom.sources.scratch import materialized
 from orderloom.sources.tables import Table
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.runner import each_once, start
+from orderloom.streaming.redeliveries import first_arrivals
+from orderloom.streaming.runner import start
 
+CHECKOUTS_TABLE = "live.checkouts"
 SESSIONS_TABLE = "live.checkout_sessions"
 PERSON = "customer_unique_id"
 
@@ -31,15 +33,16 @@ def track_sessions(
 
     Adding a batch twice would count its orders twice, so the table notes the last batch it has taken in.
     """
-    table = warehouse.table(SESSIONS_TABLE)
+    checkouts, sessions = warehouse.table(CHECKOUTS_TABLE), warehouse.table(SESSIONS_TABLE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with materialized(table.spark, batch) as new_orders:
-            if table.notes().get("batch_id") != batch_id:
-                _add_spans(table, _spans(with_person(new_orders, customers), gap_minutes), gap_minutes, batch_id)
+        if sessions.notes().get("batch_id") == batch_id:
+            return
+        checkouts.append(first_arrivals(checkouts, batch, batch_id, ["order_id"], "order_purchase_ts"), batch_id)
+        new_orders = with_person(checkouts.read_batches([batch_id]), customers)
+        _add_spans(sessions, _spans(new_orders, gap_minutes), gap_minutes, batch_id)
 
-    checkouts = each_once(dated(orders).select("order_id", "customer_id", "order_purchase_ts"), ["order_id"])
-    return start(table, checkouts, "append", store, every)
+    return start(sessions, dated(orders).select("order_id", "customer_id", "order_purchase_ts"), "append", store, every)
 
 
 def _spans(orders: DataFrame, gap_minutes: int) -> DataFrame:
