@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import ratio
 from orderloom.models.facts import with_category
+from orderloom.operators.centrality import centrality
 from orderloom.operators.components import connected_components
-from orderloom.operators.cooccurrence import Baskets, centrality, recurring_pairs
+from orderloom.operators.cooccurrence import Baskets, recurring_pairs
 from orderloom.operators.frames import task_count
 from orderloom.operators.joins import lookup_join
 from orderloom.sources.inputs import report_frame
@@ -46,7 +47,8 @@ def copurchase_groups(baskets: Baskets, min_shared: int = 2, min_percent: int =
     """
     pairs = recurring_pairs(baskets, min_shared)
     links = materialize(pairs.where(F.col("n_both") * 100 >= F.greatest("n_a", "n_b") * min_percent).select("a", "b"))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count("*").alias("n_links"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("item"))
+    degrees = ends.groupBy("item").agg(F.count("*").alias("n_links"))
     members = connected_components(links, "a", "b").toDF("item", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     linked = lookup_join(members, sizes, "group_id").join(degrees, "item")
@@ -78,7 +80,7 @@ def frequent_category_sets(
     n_kept = baskets.count()
     if not n_kept:
         return report_frame(items.sparkSession, [], "itemset string, set_size int, n_baskets bigint, support double")
-    # FP-growth rounds its share up to a count; aiming half a basket lower keeps that clear of floating-point error.
+    # FP-growth turns its share into the next greater count; half a basket less avoids floating-point error.
     miner = FPGrowth(minSupport=(needed - 0.5) / n_kept, numPartitions=task_count(baskets))
     return miner.fit(baskets).freqItemsets.select(
         F.array_join(F.sort_array("items"), "|").alias("itemset"),

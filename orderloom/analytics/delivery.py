@@ -11,6 +11,7 @@ from orderloom.models.dimensions import purchase_period
 from orderloom.models.facts import dated, each_order_once, sales, with_account, with_order_measures
 from orderloom.models.statuses import DELIVERED, LOST_STATUSES, OPEN_STATUSES
 from orderloom.operators.ordered import percentiles
+from orderloom.sources.scratch import materialize
 
 # Each stage of a delivery, with the times at which it starts and ends.
 STAGES = {
@@ -44,12 +45,8 @@ def fulfilment_funnel(orders: DataFrame) -> DataFrame:
 def stage_percentiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact median and tail hours of each delivery stage per state. Stages that run backwards are left out."""
     spans = (micros_between(F.col(start), F.col(end)).alias(stage) for stage, (start, end) in STAGES.items())
-    durations = (
-        with_account(sales(orders), customers)
-        .select("customer_state", *spans)
-        .unpivot("customer_state", list(STAGES), "stage", "micros")
-        .where(F.col("micros") >= 0)
-    )
+    per_order = materialize(with_account(sales(orders), customers).select("customer_state", *spans))
+    durations = per_order.unpivot("customer_state", list(STAGES), "stage", "micros").where(F.col("micros") >= 0)
     return percentiles(durations, ["customer_state", "stage"], "micros", STAGE_PERCENTS).select(
         "customer_state",
         "stage",
@@ -71,8 +68,9 @@ def open_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     def steps(start: Column, is_overdue: bool) -> list[Column]:
         happens = start.isNotNull() & (arrival.isNull() | (arrival > start))
+        kind = F.lit(is_overdue).alias("is_overdue")
         return [
-            F.struct(F.when(happens, day).alias("day"), F.lit(step).alias("step"), F.lit(is_overdue).alias("is_overdue"))
+            F.struct(F.when(happens, day).alias("day"), F.lit(step).alias("step"), kind)
             for day, step in ((start, 1), (arrival, -1))
         ]
 

@@ -55,9 +55,9 @@ def active_buyers(orders: DataFrame, customers: DataFrame, spans: Sequence[int]
     The calendar is cut into periods as long as the span. A trailing span is then the tail of one period and
     the head of the next, so it takes two running unions of daily sketches instead of one per day it covers.
     """
-    purchases = with_person(each_order_once(dated(orders)), customers).withColumn("date_day", day_of("order_purchase_ts"))
+    purchases = with_person(each_order_once(dated(orders)), customers)
     days = (
-        union_all([purchases, purchase_days(orders)])
+        union_all([purchases.withColumn("date_day", day_of("order_purchase_ts")), purchase_days(orders)])
         .groupBy("date_day")
         .agg(F.count("order_id").alias("n_orders"), distinct_sketch("customer_unique_id").alias("buyers"))
     )
@@ -100,15 +100,14 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float = 0.
     No value is shuffled, only frequent-items summaries. With the default, their error cannot hide a value
     with 0.5% of the rows nor let one with less than 0.4% in.
     """
-    tracked = F.lit(_TRACKED_VALUES)
     summaries = (
         rows.unpivot([], list(columns), "key_column", "value")
         .where(F.col("value").isNotNull())
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("key_column", "merge_group")
-        .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("summary"))
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS summary"))
         .groupBy("key_column")
-        .agg(F.sum("n").alias("n_total"), F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"))
+        .agg(F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(summary, {_TRACKED_VALUES}) AS summary"))
     )
     most_that_can_qualify = F.lit(math.ceil(1 / min_share))
     top = F.call_function("approx_top_k_estimate", F.col("summary"), most_that_can_qualify)

@@ -38,7 +38,8 @@ WITH months AS (
     WHERE item_price IS NOT NULL AND order_month IS NOT NULL
     GROUP BY ALL
 )
-SELECT this.*, this.item_revenue / nullif(sum(this.item_revenue) OVER (PARTITION BY this.order_month), 0) AS month_share,
+SELECT this.*,
+       this.item_revenue / nullif(sum(this.item_revenue) OVER (PARTITION BY this.order_month), 0) AS month_share,
        (this.item_revenue - mom.item_revenue) / nullif(mom.item_revenue, 0) AS growth_mom,
        (this.item_revenue - yoy.item_revenue) / nullif(yoy.item_revenue, 0) AS growth_yoy
 FROM months AS this

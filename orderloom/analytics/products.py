@@ -41,7 +41,7 @@ def top_products(orders: DataFrame, items: DataFrame, products: DataFrame, top_n
 
 
 def abc_classes(orders: DataFrame, items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The whole catalog ranked by revenue and classed by cumulative share. Products that brought nothing are unranked."""
+    """The whole catalog ranked by revenue and classed by cumulative share. Those without revenue are unranked."""
     revenue = F.col("item_revenue")
     listed = catalog.select("product_id").join(product_sales(orders, items), "product_id", "left")
     order = [revenue.desc(), F.col("product_id")]

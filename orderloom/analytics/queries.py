@@ -93,7 +93,8 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_customer_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores by category and by seller, stored in the marts schema."""
     staged = Staged(spark, data_dir)
-    scores = satisfaction.satisfaction_by_member(staged.raw("raw_reviews"), staged.orders, staged.items, staged.products)
+    reviews = staged.raw("raw_reviews")
+    scores = satisfaction.satisfaction_by_member(reviews, staged.orders, staged.items, staged.products)
     return Warehouse.fresh(spark).replace("marts.mart_customer_satisfaction", scores)
 
 

@@ -64,8 +64,8 @@ def revenue_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
         .groupBy("order_month", "customer_state", "category", "without_category")
         .agg(F.count("*").alias("n_orders"), *(F.sum(per_copy(name)).alias(name) for name in amounts))
     )
-    always = ["category", "without_category"]
-    subsets = [["order_month", "customer_state", *always], ["order_month", *always], ["customer_state", *always], always]
+    additive = (["order_month", "customer_state"], ["order_month"], ["customer_state"], [])
+    subsets = [[*subset, "category", "without_category"] for subset in additive]
     level = F.grouping("order_month") * 4 + F.grouping("customer_state") * 2 + F.col("without_category")
     cube = cells.groupingSets(subsets, *subsets[0]).agg(
         level.cast("int").alias("grouping_level"),

@@ -35,7 +35,8 @@ def upsert_customers(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     values, stored = F.struct(*CUSTOMER_COLUMNS), F.col("stored")
     compared = winners.join(target.read().select("customer_id", values.alias("stored")), "customer_id", "left")
     action = F.when(stored.isNull(), "inserted").otherwise("updated").alias("merge_action")
-    changes = warehouse.replace(CHANGES_TABLE, compared.where(~values.eqNullSafe(stored)).select(*CUSTOMER_COLUMNS, action))
+    differing = compared.where(~values.eqNullSafe(stored))
+    changes = warehouse.replace(CHANGES_TABLE, differing.select(*CUSTOMER_COLUMNS, action))
     if not changes.isEmpty():
         merge_into(target, changes.select(CUSTOMER_COLUMNS), ["customer_id"])
     actions = changes.select("customer_id", "merge_action")

@@ -24,9 +24,12 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """Each changed order as its latest change left it, with ``last_change_id``, ``last_changed_at`` and ``is_deleted``."""
+    """Each changed order as its latest change left it, with that change's number and time and ``is_deleted``."""
     return latest_per_key(changes.drop("received_at"), ["order_id"], CHANGE_ORDER).select(
-        *ORDER_COLUMNS, F.col("change_id").alias("last_change_id"), F.col("changed_at").alias("last_changed_at"), "is_deleted"
+        *ORDER_COLUMNS,
+        F.col("change_id").alias("last_change_id"),
+        F.col("changed_at").alias("last_changed_at"),
+        "is_deleted",
     )
 
 

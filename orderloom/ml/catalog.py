@@ -1,6 +1,6 @@
 """Suggesting product categories from size, weight and price, with Gaussian naive Bayes.
 
-Products are dealt into folds by id, and each fold is judged by a model of the other folds. So a product's own
+Products are dealt into folds by id, and each fold is classified by a model of the other folds. So a product's own
 category never informs its prediction, and a mismatch is a true second opinion. The model is a few sums per
 category, which makes training all folds one aggregation and lets a product with missing measures use the rest.
 """
@@ -36,20 +36,21 @@ def suggest_categories(products: DataFrame, items: DataFrame) -> DataFrame:
         )
     )
     classes = materialize(_classes_by_fold(described))
-    misfits = (
-        F.coalesce((F.col(name) - F.col(f"{name}_mean")) ** 2 / F.col(f"{name}_variance") + F.col(f"{name}_log_variance"), F.lit(0))
-        for name in MEASURES
-    )
-    likelihood = F.col("log_prior") - sum(misfits) / 2 - F.col("class_number") * _TIE_BREAK
+    likelihood = F.col("log_prior") - sum(map(_misfit, MEASURES)) / 2 - F.col("class_number") * _TIE_BREAK
     best = (
         described.join(classes, "fold", "left")
         .groupBy("product_id", "known_category", "fold")
         .agg(F.max_by("class_number", likelihood).alias("class_number"))
         .join(classes.select("fold", "class_number", "category"), ["fold", "class_number"], "left")
     )
-    return best.select(
-        "product_id", "known_category", F.coalesce("category", _any_other_category(described)).alias("predicted_category")
-    )
+    predicted = F.coalesce("category", _any_other_category(described))
+    return best.select("product_id", "known_category", predicted.alias("predicted_category"))
+
+
+def _misfit(measure: str) -> Column:
+    """Twice the negative log-likelihood of a product's measure in a category, 0 if the measure is missing."""
+    distance = F.col(measure) - F.col(f"{measure}_mean")
+    return F.coalesce(distance * distance / F.col(f"{measure}_variance") + F.col(f"{measure}_log_variance"), F.lit(0))
 
 
 def _classes_by_fold(described: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def _any_other_category(described: DataFrame) -> Column:
     known = described.where(F.col("known_category").isNotNull()).orderBy("product_id").take(2)
     if not known:
         return F.lit(None)
-    return F.when(F.col("product_id") == known[0].product_id, known[-1].known_category).otherwise(known[0].known_category)
+    first, second = known[0], known[-1]
+    return F.when(F.col("product_id") == first.product_id, second.known_category).otherwise(first.known_category)
 
 
 def _scaled_log(measure: str) -> Column:

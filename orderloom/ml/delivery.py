@@ -88,7 +88,8 @@ def train_late_risk(deliveries: DataFrame, items: DataFrame) -> DeliveryModel:
 
 
 def with_late_probability(model: DeliveryModel, orders: DataFrame, items: DataFrame) -> DataFrame:
-    return model.with_features(orders, items).select(*orders.columns, model.linear.probability().alias("late_probability"))
+    probability = model.linear.probability().alias("late_probability")
+    return model.with_features(orders, items).select(*orders.columns, probability)
 
 
 def train_delivery_days(deliveries: DataFrame, items: DataFrame) -> DeliveryModel:
@@ -102,7 +103,10 @@ def with_predicted_days(model: DeliveryModel, orders: DataFrame, items: DataFram
 
 
 def _train(
-    deliveries: DataFrame, items: DataFrame, fit: Callable[[DataFrame, Sequence[str], Column], LinearModel], label: Column
+    deliveries: DataFrame,
+    items: DataFrame,
+    fit: Callable[[DataFrame, Sequence[str], Column], LinearModel],
+    label: Column,
 ) -> DeliveryModel:
     needed = deliveries.select(
         "order_id",

@@ -20,7 +20,8 @@ def freight_tariffs(orders: DataFrame, items: DataFrame, customers: DataFrame, c
     weights = catalog.where(F.col("product_weight_g") > 0).select(
         "product_id", F.col("product_weight_g").cast("decimal(10,0)").alias("x")
     )
-    charged = items.where(F.col("freight_value") > 0).withColumn("y", (F.col("freight_value") * _CENTS).cast("decimal(10,0)"))
+    freight = F.col("freight_value")
+    charged = items.where(freight > 0).withColumn("y", (freight * _CENTS).cast("decimal(10,0)"))
     lines = with_lines(with_account(sales(orders), customers), charged.join(weights, "product_id"))
     x, y, n = F.col("x"), F.col("y"), F.sum("n_copies")
 

@@ -35,7 +35,8 @@ def delivery_days_prediction(spark: SparkSession, data_dir: str, cutoff: datetim
     """The days that each order bought since the cutoff was expected, at purchase, to take."""
     staged = Staged(spark, data_dir)
     model, later = _train_and_store(staged, "delivery_days", delivery.train_delivery_days, cutoff)
-    return delivery.with_predicted_days(model, later, staged.items).select("order_id", "delivery_days", "predicted_days")
+    scored = delivery.with_predicted_days(model, later, staged.items)
+    return scored.select("order_id", "delivery_days", "predicted_days")
 
 
 def daily_orders_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 1, 15)) -> DataFrame:

@@ -55,9 +55,11 @@ def recommend(purchases: DataFrame, n_products: int = 5, n_companions: int = 10)
 def _companions(baskets: Baskets, n_companions: int) -> DataFrame:
     def direction(product: str, companion: str) -> Column:
         confidence = whole_quotient(F.col("n_both") * _SCORE_SCALE, F.col(f"n_{product}") + _PRIOR_BASKETS)
-        return F.struct(F.col(product).alias("product_id"), F.col(companion).alias("companion"), confidence.alias("score"))
+        ends = F.col(product).alias("product_id"), F.col(companion).alias("companion")
+        return F.struct(*ends, confidence.alias("score"))
 
-    directed = recurring_pairs(baskets, min_shared=2).select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+    pairs = recurring_pairs(baskets, min_shared=2)
+    directed = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
     return _best(directed, "product_id", "companion", n_companions)
 
 

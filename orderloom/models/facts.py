@@ -120,13 +120,7 @@ def line_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customer
 
 def order_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order, so that order values and payments can be summed without being multiplied."""
-    contents = items.groupBy("order_id").agg(
-        F.count("*").alias("n_lines"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.count_distinct("seller_id").alias("n_sellers"),
-        total(line_value()).alias("order_value"),
-    )
-    joined = each_order_once(orders).join(contents, "order_id", "left").join(payments, "order_id", "left")
+    joined = each_order_once(orders).join(_contents(items), "order_id", "left").join(payments, "order_id", "left")
     return with_order_measures(with_account(joined, customers)).select(
         "order_id",
         "order_status",
@@ -139,3 +133,21 @@ def order_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, custome
         "delivery_days",
         "is_late_delivery",
     )
+
+
+def _contents(items: DataFrame) -> DataFrame:
+    """Each order's lines, distinct products, distinct sellers and value.
+
+    Two distinct counts beside plain sums would shuffle three rows per line. Here the sums ride with the products.
+    """
+    is_product = F.grouping("product_id") == 0
+    sets = [["order_id", "product_id"], ["order_id", "seller_id"]]
+    members = items.groupingSets(sets, "order_id", "product_id", "seller_id").agg(
+        F.when(is_product, F.count("*")).alias("n_lines"), F.when(is_product, F.sum(line_value())).alias("value")
+    )
+    return members.groupBy("order_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.count("product_id").alias("n_products"),
+        F.count("seller_id").alias("n_sellers"),
+        total("value").alias("order_value"),
+    )

@@ -7,22 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.money import as_doubles
 from orderloom.models import dimensions, facts, marts, registry, staging
 from orderloom.models.staging import Staged, StagingView
-from orderloom.session import run_concurrently
 from orderloom.sources.warehouse import Warehouse
 
 
-def warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A fresh warehouse that holds just these tables of the marts schema."""
-    warehouse = Warehouse.fresh(spark)
-
-    def store(name: str) -> None:
-        model = registry.TABLES[name]
-        warehouse.table(model.table_name).replace(registry.evaluate(name, Staged(spark, data_dir)), model.partition_by)
-
-    run_concurrently(spark, store, names)
-    return warehouse
-
-
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order row, with its five lifecycle timestamps under their staging names."""
     return _view(Warehouse.fresh(spark), data_dir, staging.ORDERS)
@@ -115,4 +102,4 @@ def _view(warehouse: Warehouse, data_dir: str, view: StagingView) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return warehouse_with(spark, data_dir, name).read(f"marts.{name}")
+    return registry.warehouse_with(spark, data_dir, name).read(f"marts.{name}")

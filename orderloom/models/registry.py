@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models import dimensions, facts, marts
 from orderloom.models.staging import VIEWS, Staged
+from orderloom.session import run_concurrently
+from orderloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -79,3 +81,15 @@ def evaluate(name: str, staged: Staged) -> DataFrame:
     if model.shortcut:
         return model.shortcut(staged)
     return model.derive(*(evaluate(need, staged) for need in model.needs))
+
+
+def warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A fresh warehouse that holds just these tables of the marts schema."""
+    warehouse = Warehouse.fresh(spark)
+
+    def store(name: str) -> None:
+        model = TABLES[name]
+        warehouse.table(model.table_name).replace(evaluate(name, Staged(spark, data_dir)), model.partition_by)
+
+    run_concurrently(spark, store, names)
+    return warehouse

@@ -96,8 +96,8 @@ PAYMENTS = StagingView(
     """
     SELECT order_id, sum(payment_value) AS total_payment_value, max(payment_installments) AS max_installments,
            count(*) AS payment_row_count,
-           max(if(payment_value IS NULL OR payment_type IS NULL, NULL, struct(payment_value, payment_type))).payment_type
-               AS primary_payment_type
+           max(if(payment_value IS NULL OR payment_type IS NULL, NULL, struct(payment_value, payment_type)))
+               .payment_type AS primary_payment_type
     FROM {raw_payments}
     GROUP BY order_id
     """,

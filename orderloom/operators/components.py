@@ -37,7 +37,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return lookup_join(links, smallest, "node").select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
+    return lookup_join(links, smallest, "node").select(child, "smallest").toDF("node", "parent").distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

@@ -6,7 +6,7 @@ are therefore split by size. A small one is paired up, at a bounded cost per row
 
 * ``recurring_pairs`` looks candidate pairs up in the large baskets;
 * ``partner_counts`` adds up the sizes of groups of items that are in the same large baskets;
-* ``page_rank`` passes scores from items to a basket and back.
+* ``centrality`` passes scores from items to a basket and back.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from orderloom.operators.joins import lookup_join
 from orderloom.sources.scratch import materialize
 
 SMALL_BASKET_SIZE = 256
-_ITERATIONS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,7 @@ class Baskets:
 def recurring_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     """Items ``a`` < ``b`` that share ``n_both`` >= ``min_shared`` baskets, with their own counts ``n_a``, ``n_b``."""
     counts = materialize(baskets.item_counts().where(F.col("n_baskets") >= min_shared))
-    pairs = _small_basket_pairs(baskets.small.join(counts, "item", "left_semi"))
+    pairs = small_basket_pairs(baskets.small.join(counts, "item", "left_semi"))
     if baskets.large is not None:
         candidates = union_all([pairs, _large_basket_candidates(baskets.large, min_shared)])
         candidates = materialize(candidates.groupBy("a", "b").agg(F.sum("n_both").alias("n_both")))
@@ -67,54 +66,16 @@ def recurring_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     )
 
 
-def centrality(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
-    """Each ``item`` that shares a basket with another: its ``n_partners`` and its PageRank ``score``."""
-    pairs = materialize(_small_basket_pairs(baskets.small))
-    return partner_counts(pairs, baskets.large).join(page_rank(pairs, baskets.large, iterations, damping), "item")
-
-
 def partner_counts(pairs: DataFrame, large: DataFrame | None) -> DataFrame:
     """How many different items each item shares a basket with, given the ``pairs`` of the small baskets."""
     if large is None:
-        return _both_ways(pairs).groupBy("item").agg(F.count("*").alias("n_partners"))
+        return both_ways(pairs).groupBy("item").agg(F.count("*").alias("n_partners"))
     only_in_small = pairs.join(_in_same_large_basket(pairs, large).distinct(), ["a", "b"], "left_anti")
-    counted = union_all([_both_ways(only_in_small).withColumn("n", F.lit(1)), _large_basket_partners(large)])
+    counted = union_all([both_ways(only_in_small).withColumn("n", F.lit(1)), _large_basket_partners(large)])
     return counted.groupBy("item").agg(F.sum("n").alias("n_partners"))
 
 
-def page_rank(pairs: DataFrame, large: DataFrame | None, iterations: int, damping: float) -> DataFrame:
-    """PageRank over items, where a link weighs as much as the number of baskets its two items share.
-
-    Through a large basket an item receives what all members send into it, less its own share.
-    """
-    links = _both_ways(pairs)
-    weights = [links]
-    if large is not None:
-        weights.append(large.select("item", (F.col("size") - 1).alias("weight")))
-        own_share = large.groupBy("item").agg(F.col("item").alias("partner"), (-F.count("*")).alias("weight"))
-        links = links.unionByName(own_share)
-    items = materialize(union_all(weights).groupBy("item").agg(F.sum("weight").alias("strength")))
-    n_items = max(items.count(), 1)
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    links = materialize(links.join(items, "item").select("item", "partner", share))
-    members = None if large is None else materialize(large.join(items, "item").select("basket", "item", "strength"))
-
-    scores = items.select("item", F.lit(1 / n_items).alias("score"))
-    for iteration in range(1, iterations + 1):
-        flows = lookup_join(links, scores, "item").select(
-            F.col("partner").alias("item"), (F.col("score") * F.col("share")).alias("flow")
-        )
-        if members is not None:
-            sent = lookup_join(members, scores, "item")
-            pooled = sent.groupBy("basket").agg(F.sum(F.col("score") / F.col("strength")).alias("flow"))
-            flows = flows.unionByName(lookup_join(members, pooled, "basket").select("item", "flow"))
-        scores = flows.groupBy("item").agg(((1 - damping) / n_items + damping * F.sum("flow")).alias("score"))
-        if members is not None or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores
-
-
-def _small_basket_pairs(small: DataFrame) -> DataFrame:
+def small_basket_pairs(small: DataFrame) -> DataFrame:
     """Items ``a`` < ``b`` with the number of small baskets they share. Only baskets of bounded size get here."""
     return (
         small.groupBy("basket")
@@ -126,7 +87,8 @@ def _small_basket_pairs(small: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as two links from an ``item`` to its ``partner``, with the shared baskets as their ``weight``."""
     ends = F.array(*(F.struct(F.col(one).alias("item"), F.col(other).alias("partner")) for one, other in ("ab", "ba")))
     return pairs.select(F.inline(ends), F.col("n_both").alias("weight"))
 
@@ -137,7 +99,8 @@ def _in_same_large_basket(pairs: DataFrame, large: DataFrame) -> DataFrame:
     The baskets of whichever item is in fewer are looked through, so a bestseller's are not read per partner.
     """
     counts = large.groupBy("item").agg(F.count("*"))
-    counted = lookup_join(lookup_join(pairs.select("a", "b"), counts.toDF("a", "n_a"), "a"), counts.toDF("b", "n_b"), "b")
+    counted = lookup_join(pairs.select("a", "b"), counts.toDF("a", "n_a"), "a")
+    counted = lookup_join(counted, counts.toDF("b", "n_b"), "b")
     a_is_rarer = F.col("n_a") <= F.col("n_b")
     members = large.select("basket", "item")
     return (

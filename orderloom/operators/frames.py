@@ -34,7 +34,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 def count_up_to(rows: DataFrame, limit: Column, number: str) -> DataFrame:
     """Each row once for every ``number`` from 1 to its ``limit``, with very large limits spread over tasks."""
-    chunks = rows.where(limit > 0).withColumn("_from", F.explode(F.sequence(F.lit(1), limit, F.lit(_NUMBERS_PER_CHUNK))))
+    chunk_starts = F.sequence(F.lit(1), limit, F.lit(_NUMBERS_PER_CHUNK))
+    chunks = rows.where(limit > 0).withColumn("_from", F.explode(chunk_starts))
     numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + (_NUMBERS_PER_CHUNK - 1), limit))
     return chunks.repartition(task_count(rows)).withColumn(number, F.explode(numbers)).drop("_from")
 

@@ -8,6 +8,8 @@ came before it.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -86,16 +88,28 @@ def order_statistics(
     """Per group, the values found at given positions of its sorted non-null values, and ``n_values``.
 
     ``positions`` maps each result column to a function from the group's size to a position, counted from 0.
+    ``rows`` is read twice: to count each block's values, and to sort the few blocks that hold a position.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_equal"))
-    placed = running_totals(histogram, {"n": F.col("_equal")}, [F.col(value)], magnitude_block(F.col(value)), group)
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when((position - F.col("n_before")).between(0, F.col("_equal") - 1), F.col(value)))
-
-    return placed.groupBy(*group).agg(
-        F.sum("_equal").alias("n_values"),
-        *(value_at(position(F.col("n_overall"))).alias(name) for name, position in positions.items()),
+    holds = {
+        name: (position(F.col("n_values")) - F.col("_before")).between(0, F.col("count") - 1)
+        for name, position in positions.items()
+    }
+    blocked = rows.select(*group, value, magnitude_block(F.col(value)).alias("_block")).dropna(subset=value)
+    blocks = (
+        blocked.groupBy(*group, "_block")
+        .count()
+        .withColumn("_before", _sum_before(F.col("count"), Window.partitionBy(*group).orderBy("_block")))
+        .withColumn("n_values", F.sum("count").over(Window.partitionBy(*group)))
+    )
+    wanted = materialize(blocks.where(reduce(or_, holds.values())).drop("count"))
+    within_block = Window.partitionBy(*group, "_block").orderBy(value)
+    return (
+        null_safe_join(blocked, wanted, [*group, "_block"])
+        .groupBy(*wanted.columns, value)
+        .count()
+        .withColumn("_before", F.col("_before") + _sum_before(F.col("count"), within_block))
+        .groupBy(*group, "n_values")
+        .agg(*(F.max(F.when(holds[name], F.col(value))).alias(name) for name in positions))
     )
 
 

@@ -27,12 +27,13 @@ def state_intervals(
     state, ``valid_from``, ``valid_to`` (null while the interval is open), ``is_current`` and ``n_events``.
     """
     present = F.lit(True) if is_gap is None else ~is_gap
+    values = (F.when(present, F.col(name)).alias(name) for name in state)
     within_hour = Window.partitionBy(key, "hour").orderBy("time")
     marked = events.select(
         key,
         F.col(time).alias("time"),
         F.coalesce(F.unix_date(day_of(time)) * 24 + F.hour(time), F.lit(_BEFORE_ALL_HOURS)).alias("hour"),
-        F.struct(present.alias("present"), *(F.when(present, F.col(name)).alias(name) for name in state)).alias("state"),
+        F.struct(present.alias("present"), *values).alias("state"),
     ).withColumns(
         {
             "position": F.row_number().over(within_hour).cast("long"),

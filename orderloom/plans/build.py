@@ -72,11 +72,11 @@ class BuildResult:
         return report_frame(spark, rows, "model_name string, status string, n_rows bigint, n_failed_tests bigint")
 
 
-def build(warehouse: Warehouse, source_schema: str = "raw") -> BuildResult:
-    """Build and test every model. A failed error-level test skips what depends on it; other branches go on.
+def build(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES, source_schema: str = "raw") -> BuildResult:
+    """Build and test models, and those they need. A failed error-level test skips what depends on it.
 
-    Skipped tables keep their earlier content. Failures are reported in the result rather than raised, and
-    every test that ran is stored in ``quality.test_results``.
+    Other branches go on, and skipped tables keep their earlier content. Failures are reported in the result
+    rather than raised, and every test that ran is stored in ``quality.test_results``.
     """
 
     def build_and_test(name: str, needed: list[ModelResult]) -> ModelResult:
@@ -88,19 +88,19 @@ def build(warehouse: Warehouse, source_schema: str = "raw") -> BuildResult:
         logger.log(logging.WARNING if result.blocks else logging.INFO, "%s: %s", name, result.status)
         return result
 
-    models = _in_dependency_order(warehouse.spark, registry.MODEL_NAMES, build_and_test)
+    models = _in_dependency_order(warehouse.spark, names, build_and_test)
     results = [test[:-1] for model in models.values() for test in model.tests]
     stored = report_frame(warehouse.spark, results, data_tests.RESULT_COLUMNS).coalesce(1)
     warehouse.table(TEST_RESULTS_TABLE).replace(stored)
     return BuildResult(models)
 
 
-def build_quarantined(warehouse: Warehouse) -> BuildResult:
+def build_quarantined(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES) -> BuildResult:
     """Set the rows aside that would block a build, then build and test the warehouse on the rest."""
     quarantine.quarantine_raw_tables(warehouse)
     for name in RAW_TABLES.keys() - set(quarantine.SCREENED_TABLES):
         warehouse.table(f"{quarantine.CLEAN_SCHEMA}.{name}").commit(warehouse.table(f"raw.{name}").current())
-    return build(warehouse, quarantine.CLEAN_SCHEMA)
+    return build(warehouse, names, quarantine.CLEAN_SCHEMA)
 
 
 def refresh(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES, resume: bool = False) -> None:
@@ -129,18 +129,33 @@ def refresh(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES, r
     _in_dependency_order(warehouse.spark, names, rebuild)
 
 
-def _publish(warehouse: Warehouse, name: str, needed: list[DataFrame], source_schema: str, **notes: object) -> DataFrame:
+def source_schema_of(warehouse: Warehouse) -> str:
+    """The schema that the stored fact was built from: the raw one, or the clean one after a quarantine."""
+    return warehouse.table("marts.fct_order_items").current().notes["source_schema"]
+
+
+def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The rows of all models of a built warehouse."""
+    source_schema = source_schema_of(warehouse)
+    views = {name: view.stored(warehouse, source_schema) for name, view in VIEWS.items()}
+    return views | {name: warehouse.read(model.table_name) for name, model in registry.TABLES.items()}
+
+
+def _publish(
+    warehouse: Warehouse, name: str, needed: list[DataFrame], source_schema: str, **notes: object
+) -> DataFrame:
     """Publish one model from the published rows of those it needs, and return its own."""
     if name in VIEWS:
         return VIEWS[name].publish(warehouse, source_schema)
     model = registry.TABLES[name]
-    return warehouse.table(model.table_name).replace(model.derive(*needed), model.partition_by, **notes).read()
+    table = warehouse.table(model.table_name)
+    return table.replace(model.derive(*needed), model.partition_by, source_schema=source_schema, **notes).read()
 
 
 def _in_dependency_order(
     spark: SparkSession, names: Sequence[str], job: Callable[[str, list[Result]], Result]
 ) -> dict[str, Result]:
-    """Run ``job`` for each model as soon as it has the results of the models that one needs."""
+    """Run ``job`` for these models and all they need, each as soon as the results of those it needs are there."""
     started: dict[str, Future] = {}
 
     def run_when_ready(name: str, needed: list[Future]) -> Result:
@@ -153,5 +168,6 @@ def _in_dependency_order(
         return started[name]
 
     with ThreadPoolExecutor(max_workers=len(registry.MODEL_NAMES)) as pool:
-        futures = {name: start(name) for name in names}
-        return {name: future.result() for name, future in futures.items()}
+        for name in names:
+            start(name)
+        return {name: future.result() for name, future in started.items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ CONTROL_AMOUNTS = {
 }
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(warehouse: Warehouse, names: Iterable[str] = registry.MODEL_NAMES) -> DataFrame:
     """Each published model with its row count and, where it holds money, its total."""
 
     def figures(name: str) -> DataFrame:
@@ -34,7 +36,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             amount.alias("amount"),
         )
 
-    return union_all(map(figures, registry.MODEL_NAMES))
+    return union_all(map(figures, names))
 
 
 def refresh_record(warehouse: Warehouse) -> DataFrame:

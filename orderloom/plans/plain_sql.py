@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from orderloom.incremental.plain_sql import WINNING_CHANGES
 from orderloom.ingest.plain_sql import LOADED_TABLES
 from orderloom.models.plain_sql import MODELS, over
-from orderloom.quality.plain_sql import DECLARED_TEST_REPORT, JUDGED_TABLES
+from orderloom.quality.plain_sql import DECLARED_TEST_REPORT, SCREENED_TABLES
 from orderloom.reporting.plain_sql import HEADLINE_METRICS
 
 _AMOUNTS = {
@@ -31,6 +32,14 @@ FROM ({WAREHOUSE_FULL_REFRESH})
 WHERE schema_name = 'marts'
 """
 
+WAREHOUSE_INCREMENTAL_UPDATE = over(
+    f"FROM ({WAREHOUSE_FULL_REFRESH}) WHERE schema_name = 'marts'",
+    raw_orders=f"""
+    FROM raw_orders ANTI JOIN raw_order_changes USING (order_id)
+    UNION ALL BY NAME FROM ({WINNING_CHANGES}) WHERE NOT is_deleted
+    """,
+)
+
 # Everything that a model needs, directly or through others.
 _BEHIND_FACT = ["stg_orders", "stg_order_items", "stg_customers", "stg_payments"]
 _UPSTREAM = {
@@ -62,7 +71,7 @@ FROM tested JOIN ({WAREHOUSE_FULL_REFRESH}) USING (model_name) LEFT JOIN blocked
 
 WAREHOUSE_BUILD_QUARANTINED = over(
     WAREHOUSE_BUILD,
-    **{name: f"SELECT * FROM ({judged}) WHERE outcome = 'kept'" for name, judged in JUDGED_TABLES.items()},
+    **{name: f"SELECT * FROM ({screened}) WHERE outcome = 'kept'" for name, screened in SCREENED_TABLES.items()},
 )
 
 WAREHOUSE_AUDIT = over(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models import marts, registry
-from orderloom.plans import build, end_to_end, inventory, sampling
+from orderloom.plans import build, end_to_end, inventory, sampling, update
 from orderloom.quality.audit import audit
 from orderloom.sources.inputs import read_input, read_inputs
 from orderloom.sources.schemas import RAW_TABLES
@@ -52,6 +52,13 @@ def warehouse_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.refresh_record(restarted)
 
 
+def warehouse_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the change feed through a built warehouse, and report the rows and control totals of its tables."""
+    warehouse = _refreshed(spark, data_dir)
+    update.apply_order_changes(warehouse, read_input(spark, data_dir, "raw_order_changes"))
+    return inventory.control_totals(warehouse, registry.TABLES)
+
+
 def dev_warehouse_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a repeatable tenth of the orders with all they refer to, and report what each order brought along."""
     sample = Warehouse.fresh(spark)

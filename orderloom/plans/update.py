@@ -7,51 +7,50 @@ from pyspark.sql import DataFrame
 from orderloom.incremental import orders, restatement
 from orderloom.models import dimensions, marts, staging
 from orderloom.operators.joins import lookup_join
+from orderloom.plans.build import source_schema_of
 from orderloom.session import run_concurrently
+from orderloom.sources.tables import Table
 from orderloom.sources.warehouse import Warehouse
 
 
-def apply_order_changes(warehouse: Warehouse, changes: DataFrame, source_schema: str = "raw") -> None:
+def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge any part of the change feed into the orders, and bring the fact, the marts and the calendar in line.
 
-    The parts may overlap and come in any order. After a stop, run the same part again.
+    The parts may overlap and come in any order. After a stop, run the same part again. A full build goes
+    back to the raw snapshot, so the first update after one starts the orders table afresh.
     """
-    fact, current = warehouse.table("marts.fct_order_items"), warehouse.table(orders.ORDERS_TABLE)
-    _note_months_behind_mart(warehouse)
-    if not current.exists():
-        orders.store_snapshot(current, warehouse.read(f"{source_schema}.raw_orders"))
-    merged = orders.merge_changes(current, changes).read()
+    schema = source_schema_of(warehouse)
+    current = warehouse.table(orders.ORDERS_TABLE)
+    fact, monthly = warehouse.table("marts.fct_order_items"), warehouse.table("marts.mart_monthly_revenue")
+    is_fresh_from_build = "fact_folders" not in monthly.current().notes
+    if is_fresh_from_build:
+        orders.store_snapshot(current, warehouse.read(f"{schema}.raw_orders"))
+        monthly.annotate(fact_folders=fact.current().folders)
 
+    merged = orders.merge_changes(current, changes).read()
     changed = lookup_join(merged, changes.select("order_id").distinct(), "order_id", "left_semi")
-    views = (staging.ORDER_ITEMS, staging.PAYMENTS, staging.CUSTOMERS)
-    lines = restatement.update_line_fact(fact, changed, *(view.stored(warehouse, source_schema) for view in views)).read()
+    items, payments, customers = (
+        view.stored(warehouse, schema) for view in (staging.ORDER_ITEMS, staging.PAYMENTS, staging.CUSTOMERS)
+    )
+    lines = restatement.update_line_fact(fact, changed, items, payments, customers).read()
+    _restate_rewritten_months(fact, monthly)
 
-    _restate_rewritten_months(warehouse)
     # Any change can move a category's or a state's figures, so these are derived again from the updated fact.
+    products = warehouse.read("marts.dim_products")
     derived = {
-        "marts.mart_category_performance": marts.category_performance_from_fact(
-            lines, warehouse.read("marts.dim_products")
-        ),
+        "marts.mart_category_performance": marts.category_performance_from_fact(lines, products),
         "marts.mart_delivery_performance": marts.delivery_performance_from_fact(lines),
         "marts.dim_date": dimensions.date_dimension(staging.ORDERS.over(orders.live(merged))),
     }
     run_concurrently(warehouse.spark, lambda name: warehouse.table(name).replace(derived[name]), derived)
 
 
-def _note_months_behind_mart(warehouse: Warehouse) -> None:
-    """A mart fresh from a build agrees with the fact as it is now."""
-    mart = warehouse.table("marts.mart_monthly_revenue")
-    if "fact_folders" not in mart.current().notes:
-        mart.annotate(fact_folders=warehouse.table("marts.fct_order_items").current().folders)
-
-
-def _restate_rewritten_months(warehouse: Warehouse) -> None:
+def _restate_rewritten_months(fact: Table, monthly: Table) -> None:
     """Redo the months whose fact folder is not the one the mart was computed from.
 
     Comparing folders rather than remembering the changed orders also catches months that were rewritten by
     a run that stopped before it reached the mart.
     """
-    fact, mart = warehouse.table("marts.fct_order_items"), warehouse.table("marts.mart_monthly_revenue")
-    now, then = fact.current().folders, mart.notes()["fact_folders"]
+    now, then = fact.current().folders, monthly.notes()["fact_folders"]
     months = {month for month in now.keys() | then.keys() if now.get(month) != then.get(month)}
-    restatement.restate_months(mart, months, marts.monthly_revenue_from_fact(fact.read(months)), fact_folders=now)
+    restatement.restate_months(monthly, months, marts.monthly_revenue_from_fact(fact.read(months)), fact_folders=now)

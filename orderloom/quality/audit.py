@@ -18,10 +18,16 @@ from orderloom.reporting.metrics import average_order_value
 from orderloom.sources.tables import MissingTableError
 from orderloom.sources.warehouse import Warehouse
 
+AUDIT_TABLE = "quality.audit_results"
+
+MIN_ORDER_ROWS = 90_000
+MAX_ORDER_VALUE = 10_000
 REVENUE_TOLERANCE = Decimal("0.01")
 
 
-def audit(warehouse: Warehouse, min_order_rows: int = 90_000, max_order_value: int = 10_000) -> DataFrame:
+def audit(
+    warehouse: Warehouse, min_order_rows: int = MIN_ORDER_ROWS, max_order_value: int = MAX_ORDER_VALUE
+) -> DataFrame:
     """One row per invariant with what was ``observed`` and whether it ``passed``.
 
     Only a missing table raises. The revenue check totals the fact anew from prices and freight, so it shares
@@ -39,7 +45,10 @@ def audit(warehouse: Warehouse, min_order_rows: int = 90_000, max_order_value: i
         [
             _check("raw_order_rows", orders, n_rows, lambda rows: rows > min_order_rows),
             _check(
-                "average_order_value", months, average_order_value(), lambda value: (value > 0) & (value < max_order_value)
+                "average_order_value",
+                months,
+                average_order_value(),
+                lambda value: (value > 0) & (value < max_order_value),
             ),
             _check("revenue_gap", both_revenues, F.abs(total_or_zero("amount")), lambda gap: gap < REVENUE_TOLERANCE),
             _check("fact_orphans", _unknown_orders(fact, orders), F.coalesce(F.sum("n_lines"), F.lit(0))),

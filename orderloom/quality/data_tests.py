@@ -22,7 +22,9 @@ logger = logging.getLogger(__name__)
 PASS, WARN, ERROR = "pass", "warn", "error"
 LOG_LEVELS = {PASS: logging.INFO, WARN: logging.WARNING, ERROR: logging.ERROR}
 
-RESULT_COLUMNS = "model_name string, column_name string, test_name string, severity string, n_failing bigint, status string"
+RESULT_COLUMNS = (
+    "model_name string, column_name string, test_name string, severity string, n_failing bigint, status string"
+)
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,8 @@ def measure(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     row_tests = {f"failing_{number}": test for number, test in enumerate(tests) if not test.per_value}
     key_tests = [test for test in tests if not test.offends][:1]
     per_key = rows.groupBy(*(test.column for test in key_tests)).agg(
-        F.count("*").alias("n_rows"), *(F.expr(f"count_if({test.offends}) AS {name}") for name, test in row_tests.items())
+        F.count("*").alias("n_rows"),
+        *(F.expr(f"count_if({test.offends}) AS {name}") for name, test in row_tests.items()),
     )
     counts = {test: f"coalesce(sum({name}), 0)" for name, test in row_tests.items()}
     counts |= {test: f"count_if({test.column} IS NOT NULL AND n_rows > 1)" for test in key_tests}
@@ -121,6 +124,11 @@ def measure(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     return results.select(*results.columns[:-1], status.alias("status"), "n_rows")
 
 
+def report(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of every test that is declared on these models."""
+    return union_all(measure(rows, declared_on(name)) for name, rows in models.items()).drop("n_rows")
+
+
 def report_failures(warehouse: Warehouse, test: DataTest, failures: DataFrame) -> tuple[str, DataFrame]:
     """Store a test's findings in the quality schema, log them at its severity and return the status and the rows."""
     table = warehouse.table(f"quality.{test.model}_{test.column}_{test.name}").replace(failures)

@@ -11,6 +11,8 @@ from orderloom.functions.money import MONEY, total, total_or_zero
 from orderloom.models.facts import each_order_once, line_value, per_copy, with_order_measures
 from orderloom.models.statuses import DELIVERED
 from orderloom.operators.frames import union_all
+from orderloom.session import run_concurrently
+from orderloom.sources.scratch import materialize
 
 # What identifies a row of a table: a text key and, for lines, a number.
 GRAINS = {
@@ -43,16 +45,20 @@ LIFECYCLE = {
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys held by several rows of a table. ``n_versions`` is 1 for plain copies and more for conflicts."""
+    """Keys held by several rows of a table. ``n_versions`` is 1 for plain copies and more for conflicts.
 
-    def repeats(name: str) -> DataFrame:
-        rows, grain = tables[name], GRAINS[name]
-        versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-        keys = versions.groupBy(*grain).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
-        named = keys.withColumnsRenamed(dict(zip(grain, ("key_value", "line_number"))))
-        return named.where(F.col("n_rows") > 1).withColumn("table_name", F.lit(name))
+    Repeated keys are found first, from the key columns alone, so only their rows are compared in full.
+    """
 
-    return union_all(map(repeats, GRAINS)).select("table_name", "key_value", "line_number", "n_rows", "n_versions")
+    def repeats(name: str) -> DataFrame:
+        rows, grain = tables[name], list(GRAINS[name])
+        repeated = materialize(rows.groupBy(grain).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
+        keys = rows.join(repeated, grain).distinct().groupBy(*grain, "n_rows").agg(F.count("*").alias("n_versions"))
+        named = keys.withColumnsRenamed(dict(zip(grain, ("key_value", "line_number"), strict=False)))
+        return named.withColumn("table_name", F.lit(name))
+
+    found = run_concurrently(tables["raw_orders"].sparkSession, repeats, GRAINS)
+    return union_all(found).select("table_name", "key_value", "line_number", "n_rows", "n_versions")
 
 
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

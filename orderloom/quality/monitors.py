@@ -40,11 +40,11 @@ def source_freshness(
             F.count_if(time.isNull()).alias("n_undated"),
         ]
 
-    extracts = landed.groupBy(F.concat(F.lit("landed:"), "extract_name").alias("source_name"))
     sources = [
-        *(tables[name].agg(F.lit(name).alias("source_name"), *figures(F.col(time))) for name, time in SOURCE_TIMES.items()),
-        extracts.agg(*figures(F.col("landed_at"))),
+        tables[name].agg(F.lit(name).alias("source_name"), *figures(F.col(time))) for name, time in SOURCE_TIMES.items()
     ]
+    extracts = landed.groupBy(F.concat(F.lit("landed:"), "extract_name").alias("source_name"))
+    sources.append(extracts.agg(*figures(F.col("landed_at"))))
     age = whole_quotient(micros_between(F.col("latest_ts"), now), MICROS_PER_HOUR)
     status = F.when(age.isNull() | (age >= error_hours), ERROR).when(age >= warn_hours, WARN).otherwise(PASS)
     return union_all(sources).select(
@@ -93,7 +93,9 @@ def price_drift(
         )
     )
     month_before = Window.partitionBy("category").orderBy(month_number("order_month")).rangeBetween(-1, -1)
-    compared = months.withColumns({f"{name}_before": F.first(name).over(month_before) for name in ("n_lines", "shares")})
+    compared = months.withColumns(
+        {f"{name}_before": F.first(name).over(month_before) for name in ("n_lines", "shares")}
+    )
     now, before = F.col("shares"), F.col("shares_before")
     index = sum((now[number] - before[number]) * F.log(now[number] / before[number]) for number in bands)
     return compared.where(before.isNotNull()).select(
@@ -106,7 +108,9 @@ def price_outliers(items: DataFrame, factor: int = 10, min_lines: int = 5) -> Da
     priced = items.dropna(subset=["product_id", "item_price"])
     middle = {"lower": lambda size: whole_quotient(size - 1, 2), "upper": lambda size: whole_quotient(size, 2)}
     medians = order_statistics(priced, ["product_id"], "item_price", middle).select(
-        "product_id", ((F.col("lower") + F.col("upper")) / 2).alias("median"), F.col("n_values").alias("n_product_lines")
+        "product_id",
+        ((F.col("lower") + F.col("upper")) / 2).alias("median"),
+        F.col("n_values").alias("n_product_lines"),
     )
     price, median = F.col("item_price"), F.col("median")
     usual = medians.where((F.col("n_product_lines") >= min_lines) & (median > 0))

@@ -103,20 +103,20 @@ ORPHAN_KEYS = " UNION ALL ".join(
     )
 )
 
-_JUDGED_CUSTOMERS = """
+_SCREENED_CUSTOMERS = """
 SELECT *, if(customer_unique_id IS NULL OR customer_state IS NULL, 'null_value', 'kept') AS outcome FROM raw_customers
 """
-_JUDGED_ORDERS = f"""
+_SCREENED_ORDERS = f"""
 SELECT *, CASE
     WHEN row_number() OVER (PARTITION BY order_id) > 1 THEN 'duplicate'
     WHEN ({IS_ACCEPTED}) IS NOT TRUE THEN 'bad_status'
     WHEN order_purchase_timestamp IS NULL THEN 'null_value'
-    WHEN customer_id IN (SELECT customer_id FROM ({_JUDGED_CUSTOMERS}) WHERE outcome = 'kept') THEN 'kept'
+    WHEN customer_id IN (SELECT customer_id FROM ({_SCREENED_CUSTOMERS}) WHERE outcome = 'kept') THEN 'kept'
     ELSE 'orphan' END AS outcome
 FROM raw_orders
 """
-_HAS_KEPT_ORDER = f"order_id IN (SELECT order_id FROM ({_JUDGED_ORDERS}) WHERE outcome = 'kept')"
-_JUDGED_ITEMS = f"""
+_HAS_KEPT_ORDER = f"order_id IN (SELECT order_id FROM ({_SCREENED_ORDERS}) WHERE outcome = 'kept')"
+_SCREENED_ITEMS = f"""
 SELECT *, CASE
     WHEN product_id IS NULL OR price + freight_value IS NULL THEN 'null_value'
     WHEN least(price, freight_value) < 0 THEN 'negative'
@@ -124,23 +124,23 @@ SELECT *, CASE
     ELSE 'orphan' END AS outcome
 FROM raw_order_items
 """
-_JUDGED_PAYMENTS = f"""
+_SCREENED_PAYMENTS = f"""
 SELECT *, CASE WHEN payment_value IS NULL THEN 'null_value' WHEN {_HAS_KEPT_ORDER} THEN 'kept' ELSE 'orphan' END
     AS outcome
 FROM raw_payments
 """
 
 # Each screened table with the outcome of every row.
-JUDGED_TABLES = {
-    "raw_customers": _JUDGED_CUSTOMERS,
-    "raw_orders": _JUDGED_ORDERS,
-    "raw_order_items": _JUDGED_ITEMS,
-    "raw_payments": _JUDGED_PAYMENTS,
+SCREENED_TABLES = {
+    "raw_customers": _SCREENED_CUSTOMERS,
+    "raw_orders": _SCREENED_ORDERS,
+    "raw_order_items": _SCREENED_ITEMS,
+    "raw_payments": _SCREENED_PAYMENTS,
 }
 
 QUARANTINE_OUTCOMES = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, outcome, count(*) AS n_rows FROM ({judged}) GROUP BY ALL"
-    for table, judged in JUDGED_TABLES.items()
+    f"SELECT '{table}' AS table_name, outcome, count(*) AS n_rows FROM ({screened}) GROUP BY ALL"
+    for table, screened in SCREENED_TABLES.items()
 )
 
 PAYMENT_RECONCILIATION = f"""

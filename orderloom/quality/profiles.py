@@ -29,8 +29,9 @@ def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, longest text and estimated distinct values of every column, in one scan of each table."""
 
     def figures(column: StructField) -> str:
-        text_figures = _TEXT_FIGURES if isinstance(column.dataType, StringType) else dict.fromkeys(_TEXT_FIGURES, "NULL")
-        fields = (f"bigint({figure.format(column.name)}) AS {name}" for name, figure in (_FIGURES | text_figures).items())
+        is_text = isinstance(column.dataType, StringType)
+        wanted = _FIGURES | (_TEXT_FIGURES if is_text else dict.fromkeys(_TEXT_FIGURES, "NULL"))
+        fields = (f"bigint({figure.format(column.name)}) AS {name}" for name, figure in wanted.items())
         return f"struct('{column.name}' AS column_name, {', '.join(fields)})"
 
     def profile(name: str) -> DataFrame:
@@ -50,7 +51,7 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [(name, column) for name, rows in tables.items() for column in rows.schema]
 
     def cells(name: str) -> DataFrame:
-        pairs = [f"{number}, string(`{column.name}`)" for number, (table, column) in enumerate(columns) if table == name]
+        pairs = [f"{columns.index((name, column))}, string(`{column.name}`)" for column in tables[name].schema]
         return tables[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_number, text)")
 
     values = union_all(map(cells, tables)).groupBy("column_number", "text").agg(F.count("*").alias("n"))

@@ -22,49 +22,51 @@ REASON = "quarantine_reason"
 def quarantine_raw_tables(warehouse: Warehouse) -> DataFrame:
     """Split the four screened tables, replacing earlier results, and return the rows per table and outcome."""
 
-    def split(name: str, judged: DataFrame) -> DataFrame:
+    def split(name: str, screened: DataFrame) -> DataFrame:
         columns = warehouse.read(f"raw.{name}").columns
         kept, set_aside = f"{CLEAN_SCHEMA}.{name}", f"quarantine.{name}"
         destination = F.when(F.col(REASON).isNull(), kept).otherwise(set_aside)
         tables = {kept: columns, set_aside: [*columns, REASON]}
-        written = warehouse.distribute(judged.select(*columns, REASON), destination, tables)
+        written = warehouse.distribute(screened.select(*columns, REASON), destination, tables)
         return written.select(F.lit(name).alias("table_name"), F.coalesce(REASON, F.lit("kept")).alias("outcome"))
 
     def split_by_order(name: str) -> DataFrame:
-        judge = {"raw_order_items": judge_items, "raw_payments": judge_payments}[name]
-        return split(name, judge(warehouse.read(f"raw.{name}"), warehouse.read(f"{CLEAN_SCHEMA}.raw_orders")))
+        screen = {"raw_order_items": screen_items, "raw_payments": screen_payments}[name]
+        return split(name, screen(warehouse.read(f"raw.{name}"), warehouse.read(f"{CLEAN_SCHEMA}.raw_orders")))
 
-    customers = split("raw_customers", judge_customers(warehouse.read("raw.raw_customers")))
+    customers = split("raw_customers", screen_customers(warehouse.read("raw.raw_customers")))
     kept_customers = warehouse.read(f"{CLEAN_SCHEMA}.raw_customers")
-    orders = split("raw_orders", judge_orders(warehouse.read("raw.raw_orders"), kept_customers))
+    orders = split("raw_orders", screen_orders(warehouse.read("raw.raw_orders"), kept_customers))
     children = run_concurrently(warehouse.spark, split_by_order, ["raw_order_items", "raw_payments"])
     return union_all([customers, orders, *children]).groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
-def judge_customers(customers: DataFrame) -> DataFrame:
+def screen_customers(customers: DataFrame) -> DataFrame:
     """Add the reason to quarantine each account, null for one that is kept. The same goes for the other tables."""
     return customers.withColumn(REASON, F.when(_lacks("customer_unique_id", "customer_state"), "null_value"))
 
 
-def judge_orders(orders: DataFrame, kept_customers: DataFrame) -> DataFrame:
+def screen_orders(orders: DataFrame, kept_customers: DataFrame) -> DataFrame:
     """All but one row of an order are duplicates.
 
     Copies are counted rather than numbered and written out again afterwards, so the window only sees the
     different versions of an order, however often it was repeated.
     """
     is_first = F.row_number().over(Window.partitionBy("order_id").orderBy(*orders.columns)) == 1
-    versions = orders.groupBy(*orders.columns).agg(F.count("*").alias("n_copies")).withColumn("is_first", is_first)
-    duplicates = count_up_to(versions, F.col("n_copies") - F.col("is_first").cast("long"), "copy")
+    versions = orders.groupBy(*orders.columns).agg(F.count("*").alias("n_copies"))
+    versions = versions.withColumn("n_duplicates", F.col("n_copies") - is_first.cast("long"))
+    duplicates = count_up_to(versions, F.col("n_duplicates"), "copy")
     reason = (
         F.when(_lacks("order_status") | ~F.col("order_status").isin(*ACCEPTED_STATUSES), "bad_status")
         .when(_lacks("order_purchase_timestamp"), "null_value")
         .when(_lacks("has_parent"), "orphan")
     )
-    firsts = _with_parent(versions.where("is_first"), kept_customers, "customer_id").withColumn(REASON, reason)
-    return union_all([firsts, duplicates.withColumn(REASON, F.lit("duplicate"))]).select(*orders.columns, REASON)
+    firsts = _with_parent(versions.where("n_duplicates < n_copies"), kept_customers, "customer_id")
+    screened = [firsts.withColumn(REASON, reason), duplicates.withColumn(REASON, F.lit("duplicate"))]
+    return union_all(screened).select(*orders.columns, REASON)
 
 
-def judge_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
+def screen_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
     reason = (
         F.when(_lacks("product_id", "price", "freight_value"), "null_value")
         .when(F.least("price", "freight_value") < 0, "negative")
@@ -73,7 +75,7 @@ def judge_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
     return _with_parent(items, kept_orders, "order_id").select(*items.columns, reason.alias(REASON))
 
 
-def judge_payments(payments: DataFrame, kept_orders: DataFrame) -> DataFrame:
+def screen_payments(payments: DataFrame, kept_orders: DataFrame) -> DataFrame:
     reason = F.when(_lacks("payment_value"), "null_value").when(_lacks("has_parent"), "orphan")
     return _with_parent(payments, kept_orders, "order_id").select(*payments.columns, reason.alias(REASON))
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models import registry
-from orderloom.models.facts import with_account
+from orderloom.models.facts import with_lines
 from orderloom.models.staging import Staged
-from orderloom.operators.frames import union_all
 from orderloom.quality import data_tests, integrity, monitors, profiles, quarantine
 from orderloom.quality.data_tests import DataTest
 from orderloom.sources.inputs import read_input, read_inputs
@@ -22,10 +21,9 @@ def declared_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of all 34 declared tests, as one query over models that are neither stored nor gated."""
     staged = Staged(spark, data_dir)
     models = {name: registry.evaluate(name, staged) for name in registry.MODEL_NAMES if name != "fct_order_items"}
-    # The fact's tests read no payment column, and joining the payment summary never adds or drops a line.
-    models["fct_order_items"] = staged.items.join(with_account(staged.orders, staged.customers), "order_id")
-    results = (data_tests.measure(rows, data_tests.declared_on(name)) for name, rows in models.items())
-    return union_all(results).drop("n_rows")
+    # The fact's tests read only columns of the line, and neither payments nor accounts add or drop a line.
+    models["fct_order_items"] = with_lines(staged.orders, staged.items)
+    return data_tests.report(models)
 
 
 def unaccepted_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.models.queries import warehouse_with
+from orderloom.models.registry import warehouse_with
 from orderloom.reporting import feeds, metrics
 from orderloom.sources.inputs import report_frame
 

@@ -43,6 +43,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    filesystem, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Of the names that match a glob pattern, the one that sorts last. Hadoop returns them sorted."""
     filesystem, location = locate(spark, pattern)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -33,10 +34,12 @@ class Warehouse:
     def fresh(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the cluster's shared folder, for running one job on its own.
 
-        In a metastore that other people use, it takes schema names of its own.
+        It takes schema names of its own where others use the same catalog: in a metastore, and when the job
+        runs in a thread beside other jobs.
         """
-        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return cls(spark, fresh_folder(spark, "warehouse"), "" if is_private else f"run_{uuid.uuid4().hex[:8]}_")
+        has_metastore = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        is_shared = has_metastore or threading.current_thread() is not threading.main_thread()
+        return cls(spark, fresh_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:8]}_" if is_shared else "")
 
     def table(self, name: str) -> Table:
         return Table(self, name)
@@ -87,3 +90,18 @@ class Warehouse:
 
         run_concurrently(self.spark, hand_over, columns)
         return self.spark.read.schema(routed.schema).parquet(folder).drop("destination")
+
+    def unused_folders(self) -> list[str]:
+        """Written folders that are part of no table: earlier versions, and what stopped jobs left behind.
+
+        The warehouse never removes one, as a reader may still be at it. A write in progress is listed too.
+        """
+        paths = files.matches(self.spark, f"{self.root}/*/*/_versions")
+        tables = [self.table(".".join(path.split("/")[-3:-1])) for path in paths]
+        in_use = {folder for table in tables if table.exists() for folder in table.current().folders.values()}
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        unused = []
+        for folder in files.matches(self.spark, f"{self.root}/{{*/*/write_id=*,_batches/*}}"):
+            parts = files.matches(self.spark, f"{folder}/*=*") if folder in partly_in_use else [folder]
+            unused += [part for part in parts if part not in in_use]
+        return unused

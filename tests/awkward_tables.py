@@ -17,7 +17,7 @@ STATUSES = ["delivered"] * 16 + ["shipped", "created", "canceled", "unavailable"
 STATES = ["XA", "XA", "xa", "Xb", "xa ", "ß", "", None]
 CATEGORIES = ["livros", "casa", "Casa", "jogos", "moda", "flores", "", "unknown", None]
 TRANSLATIONS = {"livros": "books", "casa": "home", "jogos": "home", "moda": None, "unused": "spare"}
-AMOUNTS = [None, *map(Decimal, ["-5.00", "0.00", "0.01", "10.00", "10.00", "25.00", "49.99", "100.00", "400.00", "2500"])]
+AMOUNTS = [None, *map(Decimal, ["-5.00", "0", "0.01", "10.00", "10.0", "25.00", "49.99", "100", "400", "2500"])]
 PAYMENT_TYPES = ["credit_card", "voucher", "Voucher", "", *ODD_TEXTS[-2:], None]
 
 # Around month ends, a leap day, the day that predictions start from, and nights on which clocks change.

@@ -54,13 +54,13 @@ def sql_rows(data_dir: str, query: str) -> list[tuple]:
     return rows_of(run_sql(data_dir, query))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     expected = run_sql(data_dir, query)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, rows_of(expected))
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Only floating-point numbers may differ, in their last digits."""
     found, wanted = (sorted(rows, key=_sort_key) for rows in (rows_of(result), expected))
     for row, wanted_row in zip(found, wanted, strict=False):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.analytics import plain_sql as analytics_sql
@@ -31,6 +33,7 @@ STATED_IN_SQL = {
     plans.warehouse_refresh_resume: plans_sql.WAREHOUSE_REFRESH_RESUME,
     plans.warehouse_audit: plans_sql.WAREHOUSE_AUDIT,
     plans.warehouse_build_quarantined: plans_sql.WAREHOUSE_BUILD_QUARANTINED,
+    plans.warehouse_incremental_update: plans_sql.WAREHOUSE_INCREMENTAL_UPDATE,
     ingest.landed_files_load: ingest_sql.LANDED_FILES_LOAD,
     ingest.landed_files_load_resume: ingest_sql.LANDED_FILES_LOAD_RESUME,
     ingest.landed_schema_inference: ingest_sql.LANDED_SCHEMA_INFERENCE,
@@ -107,6 +110,18 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results. On small tables Spark mostly waits, so several are computed at a time."""
+    selected = (test.callspec.params["query"] for test in request.session.items if "results" in test.fixturenames)
+
+    def compute(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(compute, query) for query in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+def test_query_matches_its_sql(results, data_dir, query):
+    assert_matches_sql(results[query].result(), data_dir, STATED_IN_SQL[query])
