@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of
 from orderloom.functions.sketches import distinct_estimate, distinct_sketch
-from orderloom.models.dimensions import purchase_days
+from orderloom.models.dimensions import purchase_period
 from orderloom.models.facts import (
     dated,
     each_order_once,
@@ -55,19 +55,13 @@ def active_buyers(orders: DataFrame, customers: DataFrame, spans: Sequence[int]
     The calendar is cut into periods as long as the span. A trailing span is then the tail of one period and
     the head of the next, so it takes two running unions of daily sketches instead of one per day it covers.
     """
-    purchases = with_person(each_order_once(dated(orders)), customers)
-    days = (
-        union_all([purchases.withColumn("date_day", day_of("order_purchase_ts")), purchase_days(orders)])
-        .groupBy("date_day")
-        .agg(F.count("order_id").alias("n_orders"), distinct_sketch("customer_unique_id").alias("buyers"))
-    )
     day, span = F.col("date_day"), F.col("span")
     period = Window.partitionBy(span, F.floor(F.unix_date(day) / span))
-    running = days.withColumn("span", F.explode(F.lit(list(spans)))).withColumns(
-        {
-            "head": F.hll_union_agg("buyers").over(period.orderBy(day)),
-            "tail": F.hll_union_agg("buyers").over(period.orderBy(day.desc())),
-        }
+    running = (
+        _daily_buyers(orders, customers, lead_days=max(spans))
+        .withColumn("span", F.explode(F.lit(list(spans))))
+        .withColumn("head", F.hll_union_agg("buyers").over(period.orderBy(day)))
+        .withColumn("tail", F.hll_union_agg("buyers").over(period.orderBy(day.desc())))
     )
 
     def part(ends_on: Column, sketch: str, n_orders: Column) -> Column:
@@ -79,6 +73,23 @@ def active_buyers(orders: DataFrame, customers: DataFrame, spans: Sequence[int]
     return combined.where(F.col("n_orders").isNotNull())
 
 
+def _daily_buyers(orders: DataFrame, customers: DataFrame, lead_days: int) -> DataFrame:
+    """Each day's ``n_orders`` and a sketch of its ``buyers``.
+
+    The first spans begin before the first purchase, so ``lead_days`` empty days come first. Their count is null.
+    """
+    purchases = with_person(each_order_once(dated(orders)), customers)
+    calendar = purchase_period(orders).withColumn(
+        "date_day", F.explode(F.sequence(F.date_sub("first_day", lead_days), "last_day"))
+    )
+    n_orders = F.when(F.col("date_day") >= F.max("first_day"), F.count("order_id"))
+    return (
+        union_all([purchases.withColumn("date_day", day_of("order_purchase_ts")), calendar])
+        .groupBy("date_day")
+        .agg(n_orders.alias("n_orders"), distinct_sketch("customer_unique_id").alias("buyers"))
+    )
+
+
 def order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The estimated median and upper quantiles of order value per month. Each is the value of a real order."""
     shares = [percent / 100 for percent in ORDER_VALUE_PERCENTS]

@@ -183,6 +183,7 @@ def _parser() -> ArgumentParser:
     option([refresh], "--resume", "keep finished tables whose inputs have not changed", action="store_true")
     option([audit], "--min-order-rows", "orders there must be more than", type=int, default=audits.MIN_ORDER_ROWS)
     option([dashboard], "--top-n", "how many categories to show", type=int, default=10)
+    option([stream], "--every", "keep running and look for new files this often, such as '5 minutes'")
     option([run, export, query], "--to", "folder to write the result to")
     return parser
 

@@ -65,5 +65,7 @@ def with_segments(persons: DataFrame, n_segments: int = 5, seed: int = 2024) ->
     if not point:
         return persons.withColumn("segment", F.lit(0))
     points = persons.withColumn("features", array_to_vector(F.array(*point)))
-    clustering = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    # MLlib fails when it is asked for more clusters than there are different points.
+    n_clusters = persons.select(*point).distinct().limit(n_segments).count()
+    clustering = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")

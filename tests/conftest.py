@@ -9,6 +9,7 @@ import pytest
 from orderloom.session import get_session
 from orderloom.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
+from tests.shop import shop_tables
 from tests.support import sample_dir, write_tables
 
 
@@ -41,6 +42,11 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def shop(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("shop"), **shop_tables())
+
+
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

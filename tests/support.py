@@ -1,21 +1,26 @@
-"""Building input tables, running plain SQL over them, and comparing rows."""
+"""Building input tables, stopping jobs midway, running plain SQL, and comparing rows."""
 
 from __future__ import annotations
 
 import math
 import os
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom.sources.schemas import INPUT_TABLES
+from orderloom.sources.tables import Table
 
 
 def sample_dir(size: str) -> str:
@@ -37,6 +42,25 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect a job to be cut off after it has written a table's files but before the table points at them."""
+    commit = Table.commit
+
+    def commit_or_stop(table: Table, *arguments: object, **notes: object) -> Table:
+        if table.name == table_name:
+            raise Stopped("stopped on purpose")
+        return commit(table, *arguments, **notes)
+
+    with patch.object(Table, "commit", commit_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
