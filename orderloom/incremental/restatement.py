@@ -18,9 +18,10 @@ from orderloom.models.marts import monthly_revenue
 from orderloom.models.statuses import delivered
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join
+from orderloom.sources.catalog import NULL_PARTITION
 from orderloom.sources.merge import merge_into
 from orderloom.sources.scratch import materialized
-from orderloom.sources.tables import Table, partition_of, partitions_in
+from orderloom.sources.tables import Table, partitions_in
 
 
 def update_line_fact(
@@ -31,8 +32,12 @@ def update_line_fact(
     ``changed_orders`` has the present state of each changed order: its raw columns and ``is_deleted``.
     """
     with materialized(fact.spark, changed_orders) as changed:
-        their_payments = payments.join(changed.select("order_id"), "order_id", "left_semi")
-        lines = line_fact(items, staging.ORDERS.over(live(changed)), their_payments, customers)
+        # While the changes are few, this thins the large tables out as they are read, before any shuffle.
+        items, payments, customers = (
+            rows.join(changed.select(key), key, "left_semi")
+            for rows, key in ((items, "order_id"), (payments, "order_id"), (customers, "customer_id"))
+        )
+        lines = line_fact(items, staging.ORDERS.over(live(changed)), payments, customers)
         with materialized(fact.spark, lines) as new_lines:
             return merge_into(fact, new_lines, ["order_id"], "order_month", remove=changed)
 
@@ -43,7 +48,7 @@ def update_monthly_mart(mart: Table, changed_orders: DataFrame, snapshot: DataFr
     leaving = lookup_join(snapshot, changed_orders, "order_id", "left_semi")
     staying = lookup_join(snapshot, changed_orders, "order_id", "left_anti")
     months = partitions_in(with_order_measures(delivered(leaving.unionByName(entering))), "order_month")
-    current = with_order_measures(staying.unionByName(entering)).where(_in_months(months))
+    current = with_order_measures(staying.unionByName(entering)).where(in_months(months))
     return restate_months(mart, months, monthly_revenue_of(current, items))
 
 
@@ -54,7 +59,7 @@ def monthly_revenue_of(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def restate_months(mart: Table, months: Collection[str], figures: DataFrame, **notes: object) -> Table:
     """Replace these months of the monthly mart by ``figures``. One that has no figures any more is removed."""
-    untouched = mart.read().where(~_in_months(months)) if mart.exists() else figures.limit(0)
+    untouched = mart.read().where(~in_months(months)) if mart.exists() else figures.limit(0)
     return mart.replace(untouched.unionByName(figures), **notes)
 
 
@@ -67,5 +72,8 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.withColumn("is_restated", is_restated).fillna({"n_orders": 0, "n_orders_before": 0})
 
 
-def _in_months(months: Collection[str]) -> Column:
-    return partition_of("order_month").isin(*months)
+def in_months(months: Collection[str]) -> Column:
+    """A filter for months that are spelled as partition values. It compares dates, so a scan can skip files."""
+    month = F.col("order_month")
+    is_listed = month.isin([F.lit(value).cast("date") for value in months if value != NULL_PARTITION])
+    return month.isNull() | is_listed if NULL_PARTITION in months else month.isNotNull() & is_listed

@@ -1,7 +1,7 @@
 """Full refresh of the raw schema from a folder of CSV extracts, without changing a value.
 
-An extract is ``<name>.csv``: one file, or a folder of files with the same header. A quoted field may hold a
-line break, so Spark cannot split a file; large extracts should come as many files.
+An extract is ``<name>.csv``: one file, or a folder of files with the same header. Large files are split
+over tasks. Only if a quoted field holds a line break must each file of that extract be read from its start.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ ROW_COUNTS_TABLE = "audit.raw_row_counts"
 # RFC 4180 with nothing trimmed. By default Spark escapes with backslashes and strips white space.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# From this size on, splitting an extract's files is worth the scan that shows whether it is safe.
+SPLIT_FROM_BYTES = 256 * 2**20
+
 
 def extract_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.csv"
@@ -38,12 +41,13 @@ def write_extract(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, schema: StructType, split_from: int = SPLIT_FROM_BYTES) -> DataFrame:
     """An extract with its declared types. Columns are found by their header, and further ones are kept as text.
 
     A record that does not fit fails the read, since a full refresh must not lose rows silently.
     """
-    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    can_split = files.size_of(spark, path) >= split_from and _has_one_record_per_line(spark, path)
+    options = {**_DIALECT, "multiLine": not can_split, "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns or schema.names
     missing = [name for name in schema.names if name not in header]
     if missing:
@@ -90,3 +94,9 @@ def record_row_counts(warehouse: Warehouse) -> DataFrame:
 def arrival_audit(warehouse: Warehouse) -> DataFrame:
     """Exact figures for every column of the raw tables, to hold against those of the system that sent them."""
     return exact_profile({name: warehouse.read(f"raw.{name}") for name in RAW_TABLES})
+
+
+def _has_one_record_per_line(spark: SparkSession, path: str) -> bool:
+    """A record that goes on in the next line leaves a quote open, so its first line has an odd number of them."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()

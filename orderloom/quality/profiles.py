@@ -10,61 +10,57 @@ from pyspark.sql.types import StringType, StructField
 
 from orderloom.functions.sketches import SKETCH_BITS
 from orderloom.operators.frames import union_all
-from orderloom.sources.inputs import report_frame
 
-# SQL aggregates of a column ``{0}``: those for every column, then those that only text has.
-_FIGURES = {
+# The figures of each profile, as SQL aggregates of a column ``{0}``.
+_ESTIMATED_FIGURES = {
     "n_rows": "count(*)",
     "n_null": "count(*) - count({0})",
-    "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_BITS}))",
-}
-_TEXT_FIGURES = {
     "n_padded": "count_if(startswith({0}, ' ') OR endswith({0}, ' '))",
     "n_empty": "count_if({0} = '')",
     "max_length": "max(length({0}))",
+    "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_BITS}))",
 }
+_EXACT_FIGURES = {
+    "n_rows": "coalesce(sum(_n_rows), 0)",
+    "n_null": "coalesce(sum(_n_rows - nvl2({0}, _n_equal, 0)), 0)",
+    "n_distinct": "count({0})",
+    "n_chars": "coalesce(sum(length({0}) * _n_equal), 0)",
+}
+_TEXT_ONLY = {"n_padded", "n_empty", "max_length", "n_chars"}
 
 
 def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, longest text and estimated distinct values of every column, in one scan of each table."""
+    return union_all(_profile(name, rows, list(rows.schema), _ESTIMATED_FIGURES) for name, rows in tables.items())
 
-    def figures(column: StructField) -> str:
-        is_text = isinstance(column.dataType, StringType)
-        wanted = _FIGURES | (_TEXT_FIGURES if is_text else dict.fromkeys(_TEXT_FIGURES, "NULL"))
-        fields = (f"bigint({figure.format(column.name)}) AS {name}" for name, figure in wanted.items())
-        return f"struct('{column.name}' AS column_name, {', '.join(fields)})"
-
-    def profile(name: str) -> DataFrame:
-        columns = tables[name].selectExpr(f"array({', '.join(map(figures, tables[name].schema))}) AS columns")
-        return columns.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
-    return union_all(map(profile, tables)).select(
-        "table_name", "column_name", "n_rows", "n_null", *_TEXT_FIGURES, "approx_distinct"
+def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, exact distinct values and characters of every column, to prove that a load changed nothing."""
+    return union_all(
+        _profile(name, _value_counts(rows), list(rows.schema), _EXACT_FIGURES) for name, rows in tables.items()
     )
 
 
-def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, exact distinct values and characters of every column, to prove that a load changed nothing.
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """One row per column and value, with the other columns null and the rows that have the value in ``_n_equal``.
 
-    Every cell becomes a (column, text) row, so a single aggregation counts the values of all columns.
+    ``_n_rows`` repeats that count for the first column only, so that it adds up to the size of the table.
     """
-    columns = [(name, column) for name, rows in tables.items() for column in rows.schema]
-
-    def cells(name: str) -> DataFrame:
-        pairs = [f"{columns.index((name, column))}, string(`{column.name}`)" for column in tables[name].schema]
-        return tables[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_number, text)")
-
-    values = union_all(map(cells, tables)).groupBy("column_number", "text").agg(F.count("*").alias("n"))
-    figures = values.groupBy("column_number").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("text").isNull(), F.col("n"))).alias("n_null"),
-        F.count("text").alias("n_distinct"),
-        F.sum(F.length("text") * F.col("n")).alias("n_chars"),
-    )
-    names = report_frame(
-        values.sparkSession,
-        [(number, name, column.name, column.dataType == StringType()) for number, (name, column) in enumerate(columns)],
-        "column_number int, table_name string, column_name string, is_text boolean",
+    is_first_column = F.grouping(rows.columns[0]) == 0
+    return rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
+        F.count("*").alias("_n_equal"), F.when(is_first_column, F.count("*")).otherwise(0).alias("_n_rows")
     )
-    profile = names.join(figures, "column_number", "left").fillna(0)
-    return profile.withColumn("n_chars", F.when(F.col("is_text"), F.col("n_chars"))).drop("column_number", "is_text")
+
+
+def _profile(table: str, rows: DataFrame, columns: list[StructField], figures: Mapping[str, str]) -> DataFrame:
+    """One row of figures per column, from a single aggregation. An empty table gets its rows too."""
+
+    def figures_of(column: StructField) -> str:
+        fields = [f"'{column.name}' AS column_name"]
+        for name, aggregate in figures.items():
+            applies = name not in _TEXT_ONLY or isinstance(column.dataType, StringType)
+            fields.append(f"bigint({aggregate.format(f'`{column.name}`') if applies else 'NULL'}) AS {name}")
+        return f"struct({', '.join(fields)})"
+
+    summary = rows.selectExpr(f"array({', '.join(map(figures_of, columns))}) AS columns")
+    return summary.select(F.lit(table).alias("table_name"), F.inline("columns"))

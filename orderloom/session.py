@@ -33,6 +33,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark's own 200 shuffle partitions would leave most of a large cluster idle. It merges those that turn out small.
+_PARTITIONS_PER_CORE, _MIN_PARTITIONS = 4, 200
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -44,10 +47,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that nobody has chosen a value for."""
-    defaults = dict(RUNTIME_DEFAULTS)
-    if is_single_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
+    n_cores = spark.sparkContext.defaultParallelism
+    n_partitions = n_cores if is_single_machine(spark) else max(n_cores * _PARTITIONS_PER_CORE, _MIN_PARTITIONS)
+    for name, value in {**RUNTIME_DEFAULTS, "spark.sql.shuffle.partitions": str(n_partitions)}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -30,6 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files under the path are added, removed or replaced."""
     filesystem, location = locate(spark, path)

@@ -14,7 +14,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -167,14 +167,10 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
-def partition_of(column: str) -> Column:
-    """A row's partition value, spelled as in folder names. For dates, numbers and plain words."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(catalog.NULL_PARTITION))
-
-
 def partitions_in(rows: DataFrame, column: str) -> set[str]:
-    """The partitions that rows belong to. A table has few enough of them to list."""
-    return {value for (value,) in rows.select(column).distinct().select(partition_of(column)).collect()}
+    """The partitions that rows belong to, spelled as in folder names. A table has few enough of them to list."""
+    values = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return {value or catalog.NULL_PARTITION for (value,) in values.collect()}
 
 
 def partition_folders(spark: SparkSession, folder: str, column: str) -> Mapping[str, str]:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.incremental.restatement import restate_months
+from orderloom.incremental.restatement import in_months, restate_months
 from orderloom.models.facts import sales, with_order_value
 from orderloom.models.marts import monthly_revenue
-from orderloom.sources.merge import merge_into
-from orderloom.sources.scratch import materialized
 from orderloom.sources.tables import partitions_in
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import start
@@ -23,16 +22,16 @@ def track_monthly_revenue(
 ) -> StreamingQuery:
     """After each batch of ``items``, restate the months whose orders got lines. ``orders`` is a static table.
 
-    A stream cannot count distinct values exactly, so its state is one running total per order. These are
-    upserted into a table by month, from which a month's orders are a plain count.
+    A streaming aggregation cannot count distinct orders exactly. So each batch appends what it adds to each
+    order, and a month's figures come from summing those parts per order.
     """
     values, mart = warehouse.table(ORDER_VALUES_TABLE), warehouse.table(MONTHLY_REVENUE_TABLE)
 
-    def store(batch: DataFrame, _: int) -> None:
-        with materialized(warehouse.spark, batch) as updated:
-            merge_into(values, updated, ["order_month", "order_id"], "order_month")
-            months = partitions_in(updated, "order_month")
-        restate_months(mart, months, monthly_revenue(values.read(months)))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        values.append(with_order_value(sales(orders), batch).select("order_id", "order_month", "order_value"), batch_id)
+        months = partitions_in(values.read_batches([batch_id]), "order_month")
+        parts = values.read().where(in_months(months))
+        per_order = parts.groupBy("order_id", "order_month").agg(F.sum("order_value").alias("order_value"))
+        restate_months(mart, months, monthly_revenue(per_order))
 
-    running_values = with_order_value(sales(orders), items).select("order_id", "order_value", "order_month")
-    return start(mart, running_values, "update", store, every)
+    return start(mart, items.select("order_id", "item_price", "freight_value"), "append", store, every)

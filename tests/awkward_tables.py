@@ -11,8 +11,9 @@ from random import Random
 
 from orderloom.sources.schemas import EXTRACTS
 
-# The last two sort one way by code point and the other way as UTF-16.
-ODD_TEXTS = ["", " ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\", "é", "é", "～", "\U0001f600"]
+# An accent composed and decomposed, then two characters that sort one way by code point and the other as UTF-16.
+UNICODE_TEXTS = ["\u00e9", "e\u0301", "\uff5e", "\U0001f600"]
+ODD_TEXTS = ["", " ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\", *UNICODE_TEXTS]
 STATUSES = ["delivered"] * 16 + ["shipped", "created", "canceled", "unavailable", "Delivered", "delivered ", "", None]
 STATES = ["XA", "XA", "xa", "Xb", "xa ", "ß", "", None]
 CATEGORIES = ["livros", "casa", "Casa", "jogos", "moda", "flores", "", "unknown", None]

@@ -14,6 +14,7 @@ from orderloom.functions import csv_text
 from orderloom.ingest import extracts, landed, plain_sql, records
 from orderloom.sources.inputs import read_input, report_frame
 from orderloom.sources.schemas import EXTRACTS, RAW_TABLES
+from tests.awkward_tables import csv_record
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows, stopped_before_publishing
 
 
@@ -86,13 +87,25 @@ def test_every_value_but_empty_text_survives_a_csv_load(spark, warehouse, data_d
 
 def test_columns_are_found_by_their_header(spark, tmp_path):
     path = tmp_path / "payments.csv"
-    path.write_text("﻿payment_value,note,order_id,payment_installments,payment_type\r\n5,007,o1,2,wallet\r\n")
+    path.write_text("\ufeffpayment_value,note,order_id,payment_installments,payment_type\r\n5,007,o1,2,wallet\r\n")
     loaded = extracts.read_extract(spark, str(path), EXTRACTS["payments"])
     assert rows_of(loaded.select(*EXTRACTS["payments"].names, "note")) == [("o1", "wallet", 2, 5, "007")]
     with pytest.raises(ValueError, match="lacks the columns customer_id"):
         extracts.read_extract(spark, str(path), EXTRACTS["orders"])
 
 
+@pytest.mark.parametrize(("payment_type", "is_split"), [('a "gift", card', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, payment_type, is_split):
+    rows = [(f"o{number}", payment_type if number == 900 else "wallet", 1, number) for number in range(1000)]
+    path = tmp_path / "payments.csv"
+    path.write_text("\n".join(map(csv_record, [EXTRACTS["payments"].names, *rows])))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    loaded = extracts.read_extract(session, str(path), EXTRACTS["payments"], split_from=4096)
+    assert (loaded.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(loaded, rows)
+
+
 def test_a_missing_or_unreadable_extract_changes_no_table(spark, warehouse, shop, tmp_path):
     folder = write_extracts(spark, shop, tmp_path, EXTRACTS.keys() - {"payments"})
     with pytest.raises(FileNotFoundError, match="payments.csv"):
