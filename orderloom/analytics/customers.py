@@ -69,6 +69,37 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(purchases: DataFrame) -> DataFrame:
+    """Each month's buyers as new, retained from the month before or returned after a pause, and those who lapsed.
+
+    A month's buyers are always those of the month before, plus the new and the returned, less the lapsed.
+    """
+    month = F.col("order_month")
+    months_away = month_number(month) - F.lag(month_number(month)).over(Window.partitionBy(PERSON).orderBy(month))
+    active = (
+        purchases.select(PERSON, month)
+        .distinct()
+        .withColumn("months_away", months_away)
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("n_active"),
+            F.count_if(F.col("months_away").isNull()).alias("n_new"),
+            F.count_if(F.col("months_away") == 1).alias("n_retained"),
+            F.count_if(F.col("months_away") > 1).alias("n_returned"),
+        )
+    )
+    # These windows see one row per month. A month without buyers gets a row too, since everybody lapses in it.
+    in_time = Window.orderBy(month)
+    last_before_next = F.coalesce(F.add_months(F.lead(month).over(in_time), -1), month)
+    counts = active.columns[1:]
+    months = (
+        active.withColumn("months", F.sequence(month, last_before_next, F.expr("INTERVAL 1 MONTH")))
+        .select(*counts, F.posexplode("months").alias("months_later", "order_month"))
+        .select(month, *(F.when(F.col("months_later") == 0, F.col(name)).otherwise(0).alias(name) for name in counts))
+    )
+    return months.withColumn("n_lapsed", F.lag("n_active", 1, 0).over(in_time) - F.col("n_retained"))
+
+
 def recency_frequency_spending(purchases: DataFrame) -> DataFrame:
     """Per person: days from their last purchase to the last of anyone, their orders and their revenue."""
     persons = materialize(

@@ -82,6 +82,22 @@ SELECT cohort_month, months_since, cohort_size, n_active, n_active / cohort_size
 FROM cells JOIN (SELECT cohort_month, n_active AS cohort_size FROM cells WHERE months_since = 0) USING (cohort_month)
 """
 
+CUSTOMER_GROWTH_ACCOUNTING = f"""
+WITH active AS (
+    SELECT DISTINCT customer_unique_id, order_month,
+           order_month = min(order_month) OVER (PARTITION BY customer_unique_id) AS is_new
+    FROM ({BUYER_LINES})
+), expected AS (SELECT customer_unique_id, (order_month + INTERVAL 1 MONTH)::date AS order_month, 1 AS due FROM active)
+SELECT order_month, count(is_new) AS n_active, count(*) FILTER (is_new) AS n_new,
+       count(due) FILTER (NOT is_new) AS n_retained, n_active - n_new - n_retained AS n_returned,
+       count(due) FILTER (is_new IS NULL) AS n_lapsed
+FROM (
+    SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::date AS order_month
+    FROM active
+) LEFT JOIN (FROM active FULL JOIN expected USING (customer_unique_id, order_month)) USING (order_month)
+GROUP BY order_month
+"""
+
 RECENCY_FREQUENCY_SPENDING = f"""
 SELECT customer_unique_id, max(max(order_purchase_ts::date)) OVER () - max(order_purchase_ts::date) AS recency_days,
        count(DISTINCT order_id) AS n_orders, coalesce(sum(item_total_value), 0) AS revenue

@@ -49,6 +49,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(customers.buyer_purchases(Staged(spark, data_dir)))
 
 
+def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the number of buyers moved from month to month: new, retained, returned and lapsed ones."""
+    return customers.growth_accounting(customers.buyer_purchases(Staged(spark, data_dir)))
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer scored from 1 to 5 on recency, frequency and spending."""
     return customers.rfm_scores(customers.buyer_purchases(Staged(spark, data_dir)))

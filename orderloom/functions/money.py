@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
+CENT = Decimal("0.01")
 
 
 def total(amount: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from orderloom.ingest.plain_sql import typed_records
 from orderloom.models.plain_sql import FCT_ORDER_ITEMS, MART_MONTHLY_REVENUE, ORDERS, over
+from orderloom.sources.schemas import EXTRACTS
 
 WINNING_CHANGES = """
 FROM raw_order_changes
@@ -18,6 +19,24 @@ FROM ({WINNING_CHANGES})
 WHERE NOT is_deleted
 """
 
+ORDERS_CHANGE_IMPACT = f"""
+WITH snapshot AS (SELECT DISTINCT COLUMNS(*)::varchar FROM raw_orders),
+     merged AS (SELECT COLUMNS(* EXCLUDE (last_change_id))::varchar FROM ({ORDERS_CHANGE_MERGE})),
+     earlier AS (FROM snapshot UNPIVOT INCLUDE NULLS (was FOR column_name IN (COLUMNS(* EXCLUDE (order_id))))),
+     later AS (FROM merged UNPIVOT INCLUDE NULLS (became FOR column_name IN (COLUMNS(* EXCLUDE (order_id)))))
+SELECT column_name, count(*) FILTER (fate = 'added') AS n_added, count(*) FILTER (fate = 'removed') AS n_removed,
+       count(*) FILTER (fate = 'filled') AS n_filled, count(*) FILTER (fate = 'emptied') AS n_emptied,
+       count(*) FILTER (fate = 'changed') AS n_changed, count(*) FILTER (fate = 'same') AS n_same
+FROM (SELECT unnest({EXTRACTS["orders"].names[1:]}) AS column_name) LEFT JOIN (
+    SELECT column_name, CASE
+        WHEN earlier.order_id IS NULL THEN 'added' WHEN later.order_id IS NULL THEN 'removed'
+        WHEN was IS NOT DISTINCT FROM became THEN 'same'
+        WHEN was IS NULL THEN 'filled' WHEN became IS NULL THEN 'emptied' ELSE 'changed' END AS fate
+    FROM earlier FULL JOIN later USING (order_id, column_name)
+) USING (column_name)
+GROUP BY column_name
+"""
+
 FCT_ORDER_ITEMS_INCREMENTAL = over(FCT_ORDER_ITEMS, raw_orders=ORDERS_CHANGE_MERGE)
 
 MART_MONTHLY_REVENUE_INCREMENTAL = f"""

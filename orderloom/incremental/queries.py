@@ -8,6 +8,7 @@ from orderloom.functions.money import as_doubles
 from orderloom.incremental import customers, history, orders, restatement
 from orderloom.models import facts
 from orderloom.models.staging import Staged
+from orderloom.quality.comparison import compare_tables
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -19,6 +20,15 @@ def orders_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.live(merged).select(*orders.ORDER_COLUMNS, "last_change_id")
 
 
+def orders_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the change feed did to the orders: how many rows it filled, emptied or changed in each column."""
+    staged = Staged(spark, data_dir)
+    table = orders.store_snapshot(Warehouse.fresh(spark).table(orders.ORDERS_TABLE), staged.raw("raw_orders"))
+    before = table.read().select(orders.ORDER_COLUMNS)
+    after = orders.live(orders.merge_changes(table, staged.raw("raw_order_changes")).read())
+    return compare_tables(before, after, ["order_id"])
+
+
 def fct_order_items_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact of the snapshot, brought up to date from the change feed."""
     staged = Staged(spark, data_dir)

@@ -1,4 +1,4 @@
-"""The fact tables at line and order grain, and the joins they share with the analyses.
+"""The fact tables at line, order and seller grain, and the joins they share with the analyses.
 
 Overlapping extracts can deliver an order several times, always as an exact copy. The line fact keeps
 such repeats, so that the data tests see them, and revenue counts a line once per copy of its order. The
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between, month_of
-from orderloom.functions.money import MONEY, total
+from orderloom.functions.money import CENT, MONEY, total, whole_quotient
 from orderloom.models.staging import UNKNOWN_CATEGORY
 from orderloom.models.statuses import delivered
 from orderloom.operators.joins import lookup_join
+from orderloom.sources.scratch import materialize
 
 LINE_FACT_COLUMNS = (
     "order_id",
@@ -135,6 +136,29 @@ def order_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, custome
     )
 
 
+def seller_payment_fact(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order's payments shared among its sellers by the value of their lines, so that they can be summed.
+
+    Shares are cut down to whole cents and the largest seller gets what is left over, so an order's shares add
+    up to exactly what was paid. Only lines with a positive value take part.
+    """
+    valued = items.where(line_value() > 0)
+    sellers = valued.groupBy("order_id", "seller_id").agg(total(line_value()).alias("seller_value"))
+    values = valued.groupBy("order_id").agg(total(line_value()).alias("order_value"))
+    paid = values.join(payments.select("order_id", F.col("total_payment_value").alias("paid")).dropna(), "order_id")
+    cents = whole_quotient(F.col("paid") * F.col("seller_value") * 100, F.col("order_value"))
+    shares = materialize(lookup_join(sellers, paid, "order_id").withColumn("share", cents * F.lit(CENT)))
+
+    standing = F.struct("seller_value", "seller_id")
+    leftovers = shares.groupBy("order_id").agg(
+        F.max(standing).alias("largest"), (F.max("paid") - F.sum("share")).alias("leftover")
+    )
+    payment = F.col("share") + F.when(standing == F.col("largest"), F.col("leftover")).otherwise(0)
+    return lookup_join(shares, leftovers, "order_id").select(
+        "order_id", "seller_id", "seller_value", payment.cast(MONEY).alias("seller_payment")
+    )
+
+
 def _contents(items: DataFrame) -> DataFrame:
     """Each order's lines, distinct products, distinct sellers and value.
 

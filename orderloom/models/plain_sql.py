@@ -120,6 +120,22 @@ FROM ({ORDERS}) LEFT JOIN ({LINES}) USING (order_id) LEFT JOIN ({STG_PAYMENTS})
 GROUP BY ALL
 """
 
+FCT_SELLER_PAYMENTS = f"""
+WITH shares AS (
+    SELECT order_id, seller_id, sum(item_total_value) AS seller_value, (total_payment_value * 100)::hugeint AS paid,
+           paid * (seller_value * 100)::hugeint // (sum(seller_value) OVER (PARTITION BY order_id) * 100)::hugeint
+               AS cents
+    FROM ({LINES}) JOIN ({STG_PAYMENTS}) USING (order_id)
+    WHERE item_total_value > 0 AND total_payment_value IS NOT NULL
+    GROUP BY order_id, seller_id, total_payment_value
+)
+SELECT order_id, seller_id, seller_value, 0.01 * (cents + if(
+    row_number() OVER (PARTITION BY order_id ORDER BY seller_value DESC, seller_id DESC NULLS LAST) = 1,
+    paid - sum(cents) OVER (PARTITION BY order_id), 0
+))::decimal(30, 0) AS seller_payment
+FROM shares
+"""
+
 MART_MONTHLY_REVENUE = f"""
 SELECT order_month, count(DISTINCT order_id) AS n_orders, sum(item_total_value) AS total_revenue,
        {rounded("total_revenue", "n_orders", 2)} AS avg_order_value

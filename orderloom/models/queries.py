@@ -64,6 +64,13 @@ def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.fresh(spark).replace("marts.fct_orders", orders, partition_by="order_month")
 
 
+def fct_seller_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payments shared among its sellers, exact to the cent."""
+    staged = Staged(spark, data_dir)
+    shares = facts.seller_payment_fact(staged.items, staged.payments)
+    return Warehouse.fresh(spark).replace("marts.fct_seller_payments", shares)
+
+
 def mart_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, their revenue with freight and the average order value per purchase month."""
     return as_doubles(_table(spark, data_dir, "mart_monthly_revenue"), "total_revenue", "avg_order_value")

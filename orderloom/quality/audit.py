@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import total_or_zero
+from orderloom.functions.money import CENT, total_or_zero
 from orderloom.models.facts import line_value
 from orderloom.models.registry import TABLES
 from orderloom.models.statuses import delivered
@@ -22,7 +21,6 @@ AUDIT_TABLE = "quality.audit_results"
 
 MIN_ORDER_ROWS = 90_000
 MAX_ORDER_VALUE = 10_000
-REVENUE_TOLERANCE = Decimal("0.01")
 
 
 def audit(
@@ -50,7 +48,7 @@ def audit(
                 average_order_value(),
                 lambda value: (value > 0) & (value < max_order_value),
             ),
-            _check("revenue_gap", both_revenues, F.abs(total_or_zero("amount")), lambda gap: gap < REVENUE_TOLERANCE),
+            _check("revenue_gap", both_revenues, F.abs(total_or_zero("amount")), lambda gap: gap < CENT),
             _check("fact_orphans", _unknown_orders(fact, orders), F.coalesce(F.sum("n_lines"), F.lit(0))),
             _check("fact_negative_prices", fact.where(NO_NEGATIVE_PRICES.offends), n_rows),
             _check("nonpositive_months", months, F.count_if(~is_positive_month)),

@@ -1,4 +1,4 @@
-"""Monitors for data that is valid but suspicious: stale sources, unusual volumes and moving prices."""
+"""Monitors for data that is valid but suspicious: stale sources, unusual volumes, moving prices, odd spellings."""
 
 from __future__ import annotations
 
@@ -24,6 +24,15 @@ SOURCE_TIMES = {
     "raw_order_changes": "received_at",
 }
 
+# Text columns that reports group or filter by, with their tables.
+LABEL_COLUMNS = {
+    "order_status": "raw_orders",
+    "customer_state": "raw_customers",
+    "customer_city": "raw_customers",
+    "product_category_name": "raw_products",
+    "payment_type": "raw_payments",
+}
+
 PRICE_BAND_CUTS = (25, 50, 100, 200, 400)
 
 
@@ -125,3 +134,24 @@ def price_outliers(items: DataFrame, factor: int = 10, min_lines: int = 5) -> Da
         "n_product_lines",
         "direction",
     )
+
+
+def spelling_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Labels that differ from a more usual one only in case or outer spaces. Ties go to the greater spelling.
+
+    Labels compare exactly everywhere, so each of these splits a report's row or slips through a filter.
+    """
+    labels = union_all(
+        tables[table].selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", f"{column} AS spelling")
+        for column, table in LABEL_COLUMNS.items()
+    )
+    spellings = labels.dropna().groupBy(labels.columns).agg(F.count("*").alias("n_rows"))
+    spellings = spellings.withColumn("label", F.struct("column_name", F.lower(F.trim("spelling"))))
+    usual = spellings.groupBy("label").agg(F.max(F.struct("n_rows", "spelling")).alias("usual"))
+    variants = lookup_join(spellings, usual, "label").where(F.col("spelling") != F.col("usual.spelling"))
+    return variants.select(
+        *labels.columns,
+        "n_rows",
+        F.col("usual.spelling").alias("usual_spelling"),
+        F.col("usual.n_rows").alias("n_usual_rows"),
+    )

@@ -235,3 +235,17 @@ SELECT order_id, order_item_id, product_id, price AS item_price, cents / 100 AS
 FROM raw_order_items JOIN usual USING (product_id)
 WHERE direction IS NOT NULL
 """
+
+SPELLING_VARIANTS = """
+WITH labels(table_name, column_name, spelling) AS (
+    SELECT 'raw_orders', 'order_status', order_status FROM raw_orders
+    UNION ALL SELECT 'raw_customers', 'customer_state', customer_state FROM raw_customers
+    UNION ALL SELECT 'raw_customers', 'customer_city', customer_city FROM raw_customers
+    UNION ALL SELECT 'raw_products', 'product_category_name', product_category_name FROM raw_products
+    UNION ALL SELECT 'raw_payments', 'payment_type', payment_type FROM raw_payments
+)
+SELECT *, first(spelling) OVER alike AS usual_spelling, first(n_rows) OVER alike AS n_usual_rows
+FROM (SELECT *, count(*) AS n_rows FROM labels GROUP BY ALL)
+WINDOW alike AS (PARTITION BY column_name, lower(trim(spelling, ' ')) ORDER BY n_rows DESC, spelling DESC)
+QUALIFY spelling <> usual_spelling
+"""

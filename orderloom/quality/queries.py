@@ -107,6 +107,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.price_outliers(Staged(spark, data_dir).items)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, places, categories and payment types that differ from the usual spelling only in case or spaces."""
+    return monitors.spelling_variants(read_inputs(spark, data_dir, monitors.LABEL_COLUMNS.values()))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the six raw tables, with estimated distinct counts."""
     return profiles.estimated_profile(read_inputs(spark, data_dir, RAW_TABLES))

@@ -51,6 +51,7 @@ STATED_IN_SQL = {
     models.mart_category_performance: models_sql.MART_CATEGORY_PERFORMANCE,
     models.mart_delivery_performance: models_sql.MART_DELIVERY_PERFORMANCE,
     models.fct_orders: models_sql.FCT_ORDERS,
+    models.fct_seller_payments: models_sql.FCT_SELLER_PAYMENTS,
     models.stg_products: models_sql.DIM_PRODUCTS,
     models.order_values: models_sql.ORDER_VALUES,
     models.order_delivery_days: models_sql.ORDER_DELIVERY_DAYS,
@@ -69,12 +70,14 @@ STATED_IN_SQL = {
     quality.daily_volume: quality_sql.DAILY_VOLUME,
     quality.price_drift: quality_sql.PRICE_DRIFT,
     quality.price_outliers: quality_sql.PRICE_OUTLIERS,
+    quality.spelling_variants: quality_sql.SPELLING_VARIANTS,
     reporting.metrics_export: reporting_sql.HEADLINE_METRICS,
     reporting.dashboard_kpis: reporting_sql.DASHBOARD_KPIS,
     reporting.feed_monthly_revenue: reporting_sql.FEED_MONTHLY_REVENUE,
     reporting.top_categories: reporting_sql.TOP_CATEGORIES,
     reporting.feed_delivery_by_state: reporting_sql.FEED_DELIVERY_BY_STATE,
     incremental.orders_change_merge: incremental_sql.ORDERS_CHANGE_MERGE,
+    incremental.orders_change_impact: incremental_sql.ORDERS_CHANGE_IMPACT,
     incremental.fct_order_items_incremental: incremental_sql.FCT_ORDER_ITEMS_INCREMENTAL,
     incremental.mart_monthly_revenue_incremental: incremental_sql.MART_MONTHLY_REVENUE_INCREMENTAL,
     incremental.order_status_history: incremental_sql.ORDER_STATUS_HISTORY,
@@ -93,6 +96,7 @@ STATED_IN_SQL = {
     analytics.open_order_backlog: analytics_sql.OPEN_ORDER_BACKLOG,
     analytics.customer_lifetime_value: analytics_sql.CUSTOMER_LIFETIME_VALUE,
     analytics.customer_cohort_retention: analytics_sql.CUSTOMER_COHORT_RETENTION,
+    analytics.customer_growth_accounting: analytics_sql.CUSTOMER_GROWTH_ACCOUNTING,
     analytics.customer_rfm_scores: analytics_sql.CUSTOMER_RFM_SCORES,
     analytics.top_products_per_category: analytics_sql.TOP_PRODUCTS_PER_CATEGORY,
     analytics.product_abc_classes: analytics_sql.PRODUCT_ABC_CLASSES,
