@@ -37,14 +37,15 @@ def extract_path(folder: str, name: str) -> str:
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
-    """Write rows as an extract that ``read_extract`` restores. Only empty text does not survive: it becomes null."""
+    """Write rows as an extract that ``read_extract`` restores."""
     rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType, split_from: int = SPLIT_FROM_BYTES) -> DataFrame:
     """An extract with its declared types. Columns are found by their header, and further ones are kept as text.
 
-    A record that does not fit fails the read, since a full refresh must not lose rows silently.
+    A record that does not fit fails the read, since a full refresh must not lose rows silently. Empty text becomes
+    null, and Spark's CSV reader may drop a NUL character from a field that also holds a quote or a line break.
     """
     can_split = files.size_of(spark, path) >= split_from and _has_one_record_per_line(spark, path)
     options = {**_DIALECT, "multiLine": not can_split, "mode": "FAILFAST", "enforceSchema": False}
