@@ -88,8 +88,8 @@ def refresh(options: Namespace) -> None:
 def test(options: Namespace) -> int:
     """Run the declared data tests on the models as they are stored."""
     warehouse = _warehouse(options)
-    results = warehouse.replace(builds.TEST_RESULTS_TABLE, data_tests.report(builds.stored_models(warehouse)))
-    _show(results)
+    results = data_tests.report(warehouse.spark, builds.stored_models(warehouse))
+    _show(warehouse.replace(builds.TEST_RESULTS_TABLE, results))
     return 0 if results.where(F.col("status") == data_tests.ERROR).isEmpty() else 1
 
 

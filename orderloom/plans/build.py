@@ -8,11 +8,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models import registry
 from orderloom.models.staging import VIEWS
-from orderloom.quality import data_tests, quarantine
+from orderloom.quality import quarantine
+from orderloom.quality.data_tests import ERROR, WARN, Findings, results_frame, run_tests
 from orderloom.session import Result
 from orderloom.sources import files
 from orderloom.sources.inputs import report_frame
@@ -27,48 +28,49 @@ TEST_RESULTS_TABLE = "quality.test_results"
 
 @dataclass(frozen=True)
 class ModelResult:
-    """How one model of a gated build fared. A skipped model has no rows and no test results."""
+    """How one model of a gated build fared. A skipped model has neither rows nor findings."""
 
-    name: str
     rows: DataFrame | None = None
-    tests: Sequence[Row] = ()
+    findings: Findings | None = None
 
     @property
     def status(self) -> str:
-        if self.rows is None:
+        if self.findings is None:
             return SKIPPED
-        found = {test.status for test in self.tests}
-        return FAILED if data_tests.ERROR in found else WARNED if data_tests.WARN in found else PASSED
+        if self.findings.failed(ERROR):
+            return FAILED
+        return WARNED if self.findings.failed(WARN) else PASSED
 
     @property
     def blocks(self) -> bool:
         return self.status in (FAILED, SKIPPED)
 
-    @property
-    def n_rows(self) -> int | None:
-        return next((test.n_rows for test in self.tests if test.n_rows is not None), None)
-
-    @property
-    def n_failed_tests(self) -> int | None:
-        return None if self.rows is None else sum(test.status == data_tests.ERROR for test in self.tests)
-
 
 @dataclass(frozen=True)
 class BuildResult:
+    """The outcome of a gated build, by model name."""
+
     models: dict[str, ModelResult]
 
     @property
     def passed(self) -> bool:
         return not any(model.blocks for model in self.models.values())
 
+    @property
+    def findings(self) -> list[Findings]:
+        return [model.findings for model in self.models.values() if model.findings]
+
     @property
     def n_warnings(self) -> int:
-        """How many findings the warn-level tests had."""
-        tests = (test for model in self.models.values() for test in model.tests)
-        return sum(test.n_failing for test in tests if test.severity == data_tests.WARN)
+        """How many rows the warn-level tests found."""
+        return sum(found.n_failing[test] for found in self.findings for test in found.failed(WARN))
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        rows = [(model.name, model.status, model.n_rows, model.n_failed_tests) for model in self.models.values()]
+        """Each model with its status and, unless it was skipped, its rows and failed error-level tests."""
+        rows = []
+        for name, model in self.models.items():
+            counts = (model.findings.n_rows, len(model.findings.failed(ERROR))) if model.findings else (None, None)
+            rows.append((name, model.status, *counts))
         return report_frame(spark, rows, "model_name string, status string, n_rows bigint, n_failed_tests bigint")
 
 
@@ -81,18 +83,16 @@ def build(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES, sou
 
     def build_and_test(name: str, needed: list[ModelResult]) -> ModelResult:
         if any(model.blocks for model in needed):
-            result = ModelResult(name)
+            result = ModelResult()
         else:
             rows = _publish(warehouse, name, [model.rows for model in needed], source_schema)
-            result = ModelResult(name, rows, data_tests.measure(rows, data_tests.declared_on(name)).collect())
+            result = ModelResult(rows, run_tests(name, rows))
         logger.log(logging.WARNING if result.blocks else logging.INFO, "%s: %s", name, result.status)
         return result
 
-    models = _in_dependency_order(warehouse.spark, names, build_and_test)
-    results = [test[:-1] for model in models.values() for test in model.tests]
-    stored = report_frame(warehouse.spark, results, data_tests.RESULT_COLUMNS).coalesce(1)
-    warehouse.table(TEST_RESULTS_TABLE).replace(stored)
-    return BuildResult(models)
+    outcome = BuildResult(_in_dependency_order(warehouse.spark, names, build_and_test))
+    warehouse.table(TEST_RESULTS_TABLE).replace(results_frame(warehouse.spark, outcome.findings))
+    return outcome
 
 
 def build_quarantined(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES) -> BuildResult:

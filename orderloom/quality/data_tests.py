@@ -7,14 +7,15 @@ warning is only reported.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models.statuses import ACCEPTED_STATUSES, DELIVERED
-from orderloom.operators.frames import union_all
+from orderloom.session import run_concurrently
+from orderloom.sources.inputs import report_frame
 from orderloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -49,6 +50,9 @@ class DataTest:
         values = suspects.groupBy(self.column).agg(F.count("*").alias("n_rows"))
         return values if self.offends else values.where(F.col("n_rows") > 1)
 
+    def status(self, n_failing: int) -> str:
+        return self.severity if n_failing else PASS
+
 
 def not_null(model: str, *columns: str) -> list[DataTest]:
     return [DataTest(model, column, "not_null", f"{column} IS NULL") for column in columns]
@@ -100,33 +104,50 @@ DATA_TESTS = (
 )
 
 
-def declared_on(model: str) -> list[DataTest]:
-    return [test for test in DATA_TESTS if test.model == model]
+@dataclass(frozen=True)
+class Findings:
+    """How many rows a model has, and how much each of its tests found."""
+
+    n_rows: int
+    n_failing: dict[DataTest, int]
 
+    def failed(self, severity: str) -> list[DataTest]:
+        return [test for test, count in self.n_failing.items() if count and test.severity == severity]
 
-def measure(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """One result per test of a model, and the model's size in ``n_rows`` on those that needed to count it.
+
+def run_tests(model: str, rows: DataFrame) -> Findings:
+    """Run the tests that are declared on a model.
 
     The row tests ride along with the key's uniqueness test, so together they cost one scan and one shuffle.
     """
+    tests = [test for test in DATA_TESTS if test.model == model]
     row_tests = {f"failing_{number}": test for number, test in enumerate(tests) if not test.per_value}
     key_tests = [test for test in tests if not test.offends][:1]
     per_key = rows.groupBy(*(test.column for test in key_tests)).agg(
         F.count("*").alias("n_rows"),
         *(F.expr(f"count_if({test.offends}) AS {name}") for name, test in row_tests.items()),
     )
-    counts = {test: f"coalesce(sum({name}), 0)" for name, test in row_tests.items()}
-    counts |= {test: f"count_if({test.column} IS NOT NULL AND n_rows > 1)" for test in key_tests}
-    shared = per_key.agg(_results(counts), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
-    separate = (test.failures(rows).agg(_results({test: "count(*)"})) for test in tests if test not in counts)
-    results = union_all([shared, *separate]).select(F.inline("results"), "n_rows")
-    status = F.when(F.col("n_failing") == 0, PASS).otherwise(F.col("severity"))
-    return results.select(*results.columns[:-1], status.alias("status"), "n_rows")
+    totals = {test: f"sum({name})" for name, test in row_tests.items()}
+    totals |= {test: f"count_if({test.column} IS NOT NULL AND n_rows > 1)" for test in key_tests}
+    n_rows, *counts = (count or 0 for count in per_key.selectExpr("sum(n_rows)", *totals.values()).first())
+    counted = dict(zip(totals, counts, strict=True))
+    counted |= {test: test.failures(rows).count() for test in tests if test not in counted}
+    return Findings(n_rows, {test: counted[test] for test in tests})
+
 
+def results_frame(spark: SparkSession, findings: Iterable[Findings]) -> DataFrame:
+    """One row for every test that ran."""
+    results = [
+        (test.model, test.column, test.name, test.severity, n_failing, test.status(n_failing))
+        for found in findings
+        for test, n_failing in found.n_failing.items()
+    ]
+    return report_frame(spark, results, RESULT_COLUMNS).coalesce(1)
 
-def report(models: Mapping[str, DataFrame]) -> DataFrame:
+
+def report(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
     """The result of every test that is declared on these models."""
-    return union_all(measure(rows, declared_on(name)) for name, rows in models.items()).drop("n_rows")
+    return results_frame(spark, run_concurrently(spark, lambda name: run_tests(name, models[name]), models))
 
 
 def report_failures(warehouse: Warehouse, test: DataTest, failures: DataFrame) -> tuple[str, DataFrame]:
@@ -134,17 +155,7 @@ def report_failures(warehouse: Warehouse, test: DataTest, failures: DataFrame) -
     table = warehouse.table(f"quality.{test.model}_{test.column}_{test.name}").replace(failures)
     stored = table.read()
     n_failing = stored.count()
-    status = test.severity if n_failing else PASS
+    status = test.status(n_failing)
     table.annotate(status=status, n_failing=n_failing)
     logger.log(LOG_LEVELS[status], "%s on %s.%s: %s, %d found", test.name, test.model, test.column, status, n_failing)
     return status, stored
-
-
-def _results(counts: Mapping[DataTest, str]) -> Column:
-    """An array of one result per test, given the SQL aggregate that counts its findings."""
-    results = ", ".join(
-        f"struct({test.model!r} AS model_name, {test.column!r} AS column_name, {test.name!r} AS test_name, "
-        f"{test.severity!r} AS severity, {count} AS n_failing)"
-        for test, count in counts.items()
-    )
-    return F.expr(f"array({results}) AS results")

@@ -18,12 +18,12 @@ from orderloom.sources.warehouse import Warehouse
 
 
 def declared_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of all 34 declared tests, as one query over models that are neither stored nor gated."""
+    """The result of all 34 declared tests, over models that are neither stored nor gated."""
     staged = Staged(spark, data_dir)
     models = {name: registry.evaluate(name, staged) for name in registry.MODEL_NAMES if name != "fct_order_items"}
     # The fact's tests read only columns of the line, and neither payments nor accounts add or drop a line.
     models["fct_order_items"] = with_lines(staged.orders, staged.items)
-    return data_tests.report(models)
+    return data_tests.report(spark, models)
 
 
 def unaccepted_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
