@@ -1,7 +1,9 @@
 """Recommending products: what is bought together with a person's own products, backed up by bestsellers.
 
-Nobody is scored against the whole catalog. Each product a person owns proposes its closest companions, and the
-bestseller list is read just deep enough to leave a full set of products that the person does not own.
+Every product has a ranked list of its companions, and the bestsellers are one more list that applies to everybody.
+A candidate's score for a person is its best in any of the lists that apply to them. Nobody has to be scored against
+the whole catalog for that: a list is read just deep enough to hold a full set of products that the person does not
+own, and nothing further down can beat those.
 """
 
 from __future__ import annotations
@@ -9,70 +11,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import whole_quotient
 from orderloom.operators.cooccurrence import Baskets, recurring_pairs
 from orderloom.operators.frames import count_up_to, union_all
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, null_safe_join
 from orderloom.operators.ordered import running_totals, with_range_block
 from orderloom.sources.scratch import materialize
 
 PERSON = "customer_unique_id"
 
-# Scores are whole millionths, so that their sums are exact and reruns agree.
-_SCORE_SCALE = 1_000_000
 # Confidence is computed as if each product had been in this many more baskets, which tames rare products.
-_PRIOR_BASKETS = 5
+PRIOR_BASKETS = 5
+# Lists are joined in pages of this many entries, of which most buyers need only the first.
+_PAGE_LENGTH = 10
 
 
-def recommend(purchases: DataFrame, n_products: int = 5, n_companions: int = 10) -> DataFrame:
-    """The best products that each person has not bought, from purchases with a person, an order and a product.
-
-    A product's score is the chance of finding it in a basket with each product the person owns, plus its share
-    of all purchases for each of these. ``n_companions`` is the size of a product's neighbourhood in that model.
-    """
+def recommend(purchases: DataFrame, n_products: int = 5) -> DataFrame:
+    """The best products that each person has not bought, from purchases with a person, an order and a product."""
     bought = materialize(purchases.select(PERSON, "order_id", "product_id"))
-    owned = bought.select(PERSON, "product_id").distinct()
-    companions = _companions(Baskets.of(bought, "order_id", "product_id"), n_companions)
-    from_companions = lookup_join(owned, companions, "product_id").select(
-        PERSON, F.col("companion").alias("product_id"), "score"
-    )
-    persons = owned.groupBy(PERSON).agg(F.count("*").alias("n_owned"))
-    from_bestsellers = (
-        count_up_to(persons, F.col("n_owned") + n_products, "place")
-        .join(_bestsellers(owned), "place")
-        .select(PERSON, "product_id", (F.col("score") * F.col("n_owned")).alias("score"))
-    )
+    owned = materialize(bought.select(PERSON, "product_id").distinct())
+    lists = materialize(_ranked_lists(Baskets.of(bought, "order_id", "product_id")))
     candidates = (
-        union_all([from_companions, from_bestsellers, owned.withColumn("is_owned", F.lit(True))])
+        union_all([_top_of_lists(lists, owned, n_products), owned.withColumn("is_owned", F.lit(True))])
         .groupBy(PERSON, "product_id")
-        .agg(F.sum("score").alias("score"), F.count("is_owned").alias("n_owned"))
+        .agg(F.max("score").alias("score"), F.count("is_owned").alias("n_owned"))
         .where(F.col("n_owned") == 0)
     )
-    best = _best(candidates, PERSON, "product_id", n_products)
-    return best.select(PERSON, F.col("rank").alias("recommendation_rank"), "product_id")
+    # Spark cuts every task's rows down to the top ones before it shuffles them for this window.
+    rank = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id"))
+    ranked = candidates.select(PERSON, rank.alias("recommendation_rank"), "product_id")
+    return ranked.where(F.col("recommendation_rank") <= n_products)
 
 
-def _companions(baskets: Baskets, n_companions: int) -> DataFrame:
-    def direction(product: str, companion: str) -> Column:
-        confidence = whole_quotient(F.col("n_both") * _SCORE_SCALE, F.col(f"n_{product}") + _PRIOR_BASKETS)
-        ends = F.col(product).alias("product_id"), F.col(companion).alias("companion")
-        return F.struct(*ends, confidence.alias("score"))
+def _ranked_lists(baskets: Baskets) -> DataFrame:
+    """Each entry of each ``source`` product's list, with its ``score``, its ``place`` and the list's ``length``.
 
-    pairs = recurring_pairs(baskets, min_shared=2)
-    directed = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
-    return _best(directed, "product_id", "companion", n_companions)
+    A score is the chance of finding the product in a basket: in one with the source, or in any if that is null.
+    """
 
+    def direction(source: str, companion: str) -> Column:
+        confidence = F.col("n_both") / (F.col(f"n_{source}") + PRIOR_BASKETS)
+        return F.struct(F.col(source).alias("source"), F.col(companion).alias("product_id"), confidence.alias("score"))
 
-def _bestsellers(owned: DataFrame) -> DataFrame:
-    """Every product with its ``place`` by number of buyers, and its share of all ownerships as its score."""
-    order = [F.desc("n_buyers"), F.asc("product_id")]
-    products = with_range_block(owned.groupBy("product_id").agg(F.count("*").alias("n_buyers")), order, "block")
-    placed = running_totals(products, {"products": F.lit(1), "buyers": F.col("n_buyers")}, order, F.col("block"))
-    share = whole_quotient(F.col("n_buyers") * _SCORE_SCALE, F.col("buyers_overall"))
-    return placed.select("product_id", (F.col("products_before") + 1).alias("place"), share.alias("score"))
+    pairs = recurring_pairs(baskets, min_shared=2)
+    companions = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+    share = F.col("n_baskets") / max(baskets.n_baskets, 1)
+    bestsellers = baskets.item_counts().select(F.col("item").alias("product_id"), share.alias("score"))
+
+    order = [F.desc("score"), F.asc("product_id")]
+    entries = with_range_block(union_all([companions, bestsellers]), [F.asc("source"), *order], "block")
+    return running_totals(entries, {"n": F.lit(1)}, order, F.col("block"), ["source"]).select(
+        "source", "product_id", "score", (F.col("n_before") + 1).alias("place"), F.col("n_overall").alias("length")
+    )
 
 
-def _best(scored: DataFrame, group: str, product: str, n_best: int) -> DataFrame:
-    """Each group's top rows. Spark cuts every task's rows down to those before it shuffles them."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("score"), product))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= n_best)
+def _top_of_lists(lists: DataFrame, owned: DataFrame, n_products: int) -> DataFrame:
+    """For each person, enough entries of each of their lists to leave ``n_products`` even if they own the first."""
+    persons = owned.groupBy(PERSON).agg(F.count("*").alias("n_owned"))
+    readers = union_all([lookup_join(owned, persons, PERSON).withColumnRenamed("product_id", "source"), persons])
+    lengths = lists.where(F.col("place") == 1).select("source", "length")
+    depth = F.least(F.col("n_owned") + n_products, "length")
+    pages = count_up_to(null_safe_join(readers, lengths, ["source"]), F.ceil(depth / _PAGE_LENGTH), "page")
+    entries = null_safe_join(pages, lists.withColumn("page", F.ceil(F.col("place") / _PAGE_LENGTH)), ["source", "page"])
+    return entries.where(F.col("place") <= depth).select(PERSON, "product_id", "score")

@@ -24,6 +24,9 @@ STARTUP_SETTINGS = {
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark goes by compressed bytes, and the rows of one key compress well, so skew looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # The JVM only interprets longer methods, which is several times slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams drop no late row, so their state keeps growing and has to live off the heap.
@@ -33,9 +36,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Spark's own 200 shuffle partitions would leave most of a large cluster idle. It merges those that turn out small.
-_PARTITIONS_PER_CORE, _MIN_PARTITIONS = 4, 200
-
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -47,9 +47,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that nobody has chosen a value for."""
-    n_cores = spark.sparkContext.defaultParallelism
-    n_partitions = n_cores if is_single_machine(spark) else max(n_cores * _PARTITIONS_PER_CORE, _MIN_PARTITIONS)
-    for name, value in {**RUNTIME_DEFAULTS, "spark.sql.shuffle.partitions": str(n_partitions)}.items():
+    for name, value in (RUNTIME_DEFAULTS | _shuffle_defaults(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -65,3 +63,11 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _shuffle_defaults(spark: SparkSession) -> dict[str, str]:
+    """Spark's own 200 partitions are too many for one machine and leave most of a large cluster idle."""
+    n_cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return {"spark.sql.shuffle.partitions": str(n_cores), "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+    return {"spark.sql.shuffle.partitions": str(max(4 * n_cores, 200))}

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 
 from orderloom.analytics.plain_sql import BUYER_LINES, RECENCY_FREQUENCY_SPENDING
 from orderloom.ml import queries
+from orderloom.ml.recommendations import PRIOR_BASKETS
 from orderloom.models.plain_sql import DELIVERED_ORDERS, DIM_PRODUCTS, ORDERS
 from orderloom.sources.schemas import RAW_TABLES
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, sample_dir, sql_rows, write_tables
@@ -152,14 +153,22 @@ def test_recommendations_beat_the_bestsellers(spark, large):
     assert hits(recommended(spark, large).get) >= 1.15 * baseline > 0
 
 
-@pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_everyone_is_recommended_five_new_products_or_all_there_are(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    owned, lists = purchases_by_person(data_dir, "<"), recommended(spark, data_dir)
-    assert lists.keys() <= owned.keys()
-    for person, products in owned.items():
-        candidates = set().union(*owned.values()) - products
-        assert len(lists[person]) == len(candidates.intersection(lists[person])) == min(5, len(candidates))
+def test_recommendations_are_those_of_scoring_the_whole_catalog(spark, data_dir):
+    lines = f"FROM ({BUYER_LINES}) WHERE product_id IS NOT NULL AND order_purchase_ts < {CUTOFF}"
+    baskets = [row[0] for row in sql_rows(data_dir, f"SELECT list(DISTINCT product_id) {lines} GROUP BY order_id")]
+    singles = Counter(product for basket in baskets for product in basket)
+    companions = defaultdict(Counter)
+    for (source, product), n_both in Counter(pair for basket in baskets for pair in permutations(basket, 2)).items():
+        if n_both >= 2:
+            companions[source][product] = n_both / (singles[source] + PRIOR_BASKETS)
+
+    expected = {}
+    for person, owned in purchases_by_person(data_dir, "<").items():
+        scores = Counter({product: count / len(baskets) for product, count in singles.items()})
+        for source in owned:
+            scores |= companions[source]
+        expected[person] = sorted(scores.keys() - owned, key=lambda product: (-scores[product], product))[:5]
+    assert recommended(spark, data_dir) == {person: products for person, products in expected.items() if products}
 
 
 @pytest.mark.parametrize("model", [queries.late_delivery_risk, queries.delivery_days_prediction])
