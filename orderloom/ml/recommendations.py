@@ -70,6 +70,7 @@ def _top_of_lists(lists: DataFrame, owned: DataFrame, n_products: int) -> DataFr
     readers = union_all([lookup_join(owned, persons, PERSON).withColumnRenamed("product_id", "source"), persons])
     lengths = lists.where(F.col("place") == 1).select("source", "length")
     depth = F.least(F.col("n_owned") + n_products, "length")
-    pages = count_up_to(null_safe_join(readers, lengths, ["source"]), F.ceil(depth / _PAGE_LENGTH), "page")
+    depths = null_safe_join(readers, lengths, ["source"]).select(PERSON, "source", depth.alias("depth"))
+    pages = count_up_to(depths, F.ceil(F.col("depth") / _PAGE_LENGTH), "page")
     entries = null_safe_join(pages, lists.withColumn("page", F.ceil(F.col("place") / _PAGE_LENGTH)), ["source", "page"])
-    return entries.where(F.col("place") <= depth).select(PERSON, "product_id", "score")
+    return entries.where("place <= depth").select(PERSON, "product_id", "score")
