@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import ratio
-from orderloom.models.facts import with_category
+from orderloom.models.facts import categorized
 from orderloom.operators.centrality import centrality
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import Baskets, recurring_pairs
@@ -71,7 +71,7 @@ def frequent_category_sets(
     Rare categories cannot be part of such a set and are dropped first. That bounds a basket's array by the
     number of frequent categories, whatever the size of its order.
     """
-    members = materialize(with_category(items, products).select("order_id", "category").distinct())
+    members = materialize(categorized(items, products).select("order_id", "category").distinct())
     n_baskets = members.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(min_support * n_baskets))
     frequent = members.groupBy("category").count().where(F.col("count") >= needed)

@@ -21,6 +21,7 @@ from orderloom.models.facts import (
 )
 from orderloom.models.statuses import delivered
 from orderloom.operators.frames import union_all
+from orderloom.operators.joins import hot_keys
 
 ORDER_VALUE_PERCENTS = (50, 90, 99)
 
@@ -35,7 +36,7 @@ _MERGE_GROUPS = 256
 def buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """A summary of the persons with a delivered order per month and state. Summaries can be combined at will."""
     return (
-        with_person(with_order_measures(delivered(orders)), customers)
+        with_person(with_order_measures(delivered(orders)), customers, hot_keys(orders, "customer_id"))
         .groupBy("order_month", "customer_state")
         .agg(distinct_sketch("customer_unique_id").alias("buyers"))
     )

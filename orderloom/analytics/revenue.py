@@ -9,6 +9,7 @@ from orderloom.functions.dates import day_of, is_weekend, month_number, weekday_
 from orderloom.functions.money import MONEY, or_zero, ratio, total
 from orderloom.models.dimensions import customer_dimension, purchase_days
 from orderloom.models.facts import (
+    categorized,
     dated,
     line_value,
     per_copy,
@@ -30,7 +31,7 @@ def revenue_by_weekday(orders: DataFrame, items: DataFrame, customers: DataFrame
     placed = lookup_join(with_account(sales(orders), customers), homes, "customer_unique_id", "left")
     weekday = weekday_from_sunday(day_of("order_purchase_ts"))
     return (
-        with_lines(placed.withColumn("day_of_week", weekday), with_category(items, products))
+        with_lines(placed.withColumn("day_of_week", weekday), items, products)
         .groupBy("home_state", "category", "day_of_week")
         .agg(
             is_weekend(F.col("day_of_week")).alias("is_weekend"),
@@ -50,7 +51,7 @@ def revenue_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
     """
     amounts = ("n_items_sold", "item_revenue", "total_revenue")
     per_order = (
-        with_category(items, products)
+        categorized(items, products)
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(
             F.grouping("category").alias("without_category"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between
 from orderloom.functions.money import ratio
-from orderloom.models.facts import sales, with_account, with_category, with_lines
+from orderloom.models.facts import sales, with_account, with_lines
 from orderloom.operators.frames import latest_per_key
 
 HIGHEST_LOW_SCORE = 2
@@ -29,7 +29,7 @@ def satisfaction_by_member(reviews: DataFrame, orders: DataFrame, items: DataFra
     """Mean score and share of low scores per category and per seller. An order counts once for each it has lines of."""
     scored = order_scores(reviews).join(sales(orders), "order_id", "left_semi")
     members = (
-        with_category(with_lines(scored, items), products)
+        with_lines(scored, items, products)
         .withColumnRenamed("seller_id", "seller")
         .unpivot(["order_id", "review_score"], ["category", "seller"], "dimension", "member")
         .where(F.col("member").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.models.facts import dated, with_person
 from orderloom.operators.frames import latest_per_key, union_all
+from orderloom.operators.joins import hot_keys
 from orderloom.operators.runs import state_intervals
 
 
@@ -32,6 +33,6 @@ def customer_location_history(orders: DataFrame, customers: DataFrame) -> DataFr
     Of a person's orders at the same instant, only the one with the greatest id counts.
     """
     person, time, place = "customer_unique_id", "order_purchase_ts", ["customer_state", "customer_city"]
-    purchases = with_person(dated(orders), customers).select(person, time, "order_id", *place)
-    events = latest_per_key(purchases, [person, time], ["order_id"])
+    purchases = with_person(dated(orders), customers, hot_keys(orders, "customer_id"))
+    events = latest_per_key(purchases.select(person, time, "order_id", *place), [person, time], ["order_id"])
     return state_intervals(events, person, time, place).withColumnRenamed("n_events", "n_orders")

@@ -17,7 +17,7 @@ from orderloom.models.facts import line_fact, sales, with_order_measures, with_o
 from orderloom.models.marts import monthly_revenue
 from orderloom.models.statuses import delivered
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import hot_keys, salted_join
 from orderloom.sources.catalog import NULL_PARTITION
 from orderloom.sources.merge import merge_into
 from orderloom.sources.scratch import materialized
@@ -33,11 +33,12 @@ def update_line_fact(
     """
     with materialized(fact.spark, changed_orders) as changed:
         # While the changes are few, this thins the large tables out as they are read, before any shuffle.
-        items, payments, customers = (
-            rows.join(changed.select(key), key, "left_semi")
-            for rows, key in ((items, "order_id"), (payments, "order_id"), (customers, "customer_id"))
+        lines = line_fact(
+            salted_join(items, changed, "order_id", hot_keys(items, "order_id"), "left_semi"),
+            staging.ORDERS.over(live(changed)),
+            payments.join(changed, "order_id", "left_semi"),
+            customers.join(changed, "customer_id", "left_semi"),
         )
-        lines = line_fact(items, staging.ORDERS.over(live(changed)), payments, customers)
         with materialized(fact.spark, lines) as new_lines:
             return merge_into(fact, new_lines, ["order_id"], "order_month", remove=changed)
 
@@ -45,8 +46,9 @@ def update_line_fact(
 def update_monthly_mart(mart: Table, changed_orders: DataFrame, snapshot: DataFrame, items: DataFrame) -> Table:
     """Redo the months of the snapshot's mart that a changed order has left or entered as a delivered order."""
     entering = staging.ORDERS.over(live(changed_orders))
-    leaving = lookup_join(snapshot, changed_orders, "order_id", "left_semi")
-    staying = lookup_join(snapshot, changed_orders, "order_id", "left_anti")
+    hot_orders = hot_keys(snapshot, "order_id")
+    leaving = salted_join(snapshot, changed_orders, "order_id", hot_orders, "left_semi")
+    staying = salted_join(snapshot, changed_orders, "order_id", hot_orders, "left_anti")
     months = partitions_in(with_order_measures(delivered(leaving.unionByName(entering))), "order_month")
     current = with_order_measures(staying.unionByName(entering)).where(in_months(months))
     return restate_months(mart, months, monthly_revenue_of(current, items))

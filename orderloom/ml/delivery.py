@@ -18,6 +18,7 @@ from orderloom.functions.dates import MICROS_PER_HOUR, micros_between, wall_cloc
 from orderloom.ml.linear import LinearModel, fit_least_squares, fit_logistic
 from orderloom.models.facts import sales, with_account
 from orderloom.operators.frames import union_all
+from orderloom.operators.joins import hot_keys, salted_join
 from orderloom.sources.scratch import materialize, materialized
 from orderloom.sources.tables import Table
 
@@ -44,7 +45,7 @@ class DeliveryModel:
     def with_features(self, orders: DataFrame, items: DataFrame) -> DataFrame:
         """Add the features to orders that have their ``customer_state``. What is unknown counts as typical."""
         slowest = (
-            items.join(self._effect("seller", "seller_id"), "seller_id")
+            salted_join(items, self._effect("seller", "seller_id"), "seller_id", hot_keys(items, "seller_id"))
             .groupBy("order_id")
             .agg(F.max("seller_effect").alias("seller_effect"))
         )

@@ -7,6 +7,8 @@ analyses get the same totals without multiplying rows: they join each order once
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from orderloom.functions.dates import days_between, month_of
 from orderloom.functions.money import CENT, MONEY, total, whole_quotient
 from orderloom.models.staging import UNKNOWN_CATEGORY
 from orderloom.models.statuses import delivered
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.frames import count_up_to
+from orderloom.operators.joins import hot_keys, lookup_join, salted_join
 from orderloom.sources.scratch import materialize
 
 LINE_FACT_COLUMNS = (
@@ -48,7 +51,7 @@ def line_value() -> Column:
 
 def each_order_once(orders: DataFrame) -> DataFrame:
     """One row per order, with the number of times it was delivered by the extracts in ``n_copies``."""
-    attributes = (F.first(name).alias(name) for name in orders.columns if name != "order_id")
+    attributes = (F.first(name).alias(name) for name in orders.columns if name not in ("order_id", "n_copies"))
     return orders.groupBy("order_id").agg(F.count("*").alias("n_copies"), *attributes)
 
 
@@ -68,15 +71,20 @@ def with_account(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(customers, "customer_id", "left")
 
 
-def with_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_person(orders: DataFrame, customers: DataFrame, hot_accounts: Collection[str] = ()) -> DataFrame:
     """Like ``with_account``, keeping only orders whose buyer is known."""
-    return orders.join(customers.where(F.col("customer_unique_id").isNotNull()), "customer_id")
+    return salted_join(orders, customers.where(F.col("customer_unique_id").isNotNull()), "customer_id", hot_accounts)
 
 
-def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_category(rows: DataFrame, products: DataFrame, hot_products: Collection[str] = ()) -> DataFrame:
     """Add the ``category`` of each row's product. Missing and unlisted products are 'unknown'."""
     categories = products.select("product_id", F.col("category_english").alias("category"))
-    return rows.join(categories, "product_id", "left").fillna({"category": UNKNOWN_CATEGORY})
+    return salted_join(rows, categories, "product_id", hot_products, "left").fillna({"category": UNKNOWN_CATEGORY})
+
+
+def categorized(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``with_category`` for stored order lines, of which a bestseller can hold a large share."""
+    return with_category(lines, products, hot_keys(lines, "product_id"))
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -94,9 +102,10 @@ def per_copy(amount: Column | str) -> Column:
     return (F.col(amount) if isinstance(amount, str) else amount) * F.col("n_copies")
 
 
-def with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each line with its ``item_total_value`` and its order's columns. Lines of other orders drop out."""
-    return lookup_join(items.withColumn("item_total_value", line_value()), orders, "order_id")
+def with_lines(orders: DataFrame, items: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Each line with its order's columns and, given ``products``, its category. Lines of other orders drop out."""
+    lines = items if products is None else categorized(items, products)
+    return salted_join(lines, orders, "order_id", hot_keys(items, "order_id"))
 
 
 def with_order_value(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -114,9 +123,16 @@ def line_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customer
     Payments and accounts are joined to the orders first, so the lines, the largest table, take part in
     one join only. ``order_total_payment_value`` repeats on each line of an order and must not be summed.
     """
-    payments = payments.withColumnRenamed("total_payment_value", "order_total_payment_value")
-    headers = with_account(lookup_join(orders, payments, "order_id", "left"), customers)
-    return with_lines(with_order_measures(headers), items).select(*LINE_FACT_COLUMNS)
+    paid = payments.withColumnRenamed("total_payment_value", "order_total_payment_value")
+
+    def lines_of(order_rows: DataFrame) -> DataFrame:
+        headers = with_account(order_rows.join(paid, "order_id", "left"), customers)
+        return with_lines(with_order_measures(headers), items).withColumn("item_total_value", line_value())
+
+    if hot_keys(orders, "order_id"):
+        # A flood of copies of one order is joined once, and multiplied out afterwards over many tasks.
+        return count_up_to(lines_of(each_order_once(orders)), F.col("n_copies"), "copy").select(*LINE_FACT_COLUMNS)
+    return lines_of(orders).select(*LINE_FACT_COLUMNS)
 
 
 def order_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import rounded_ratio, total
-from orderloom.models.facts import per_copy, sales, with_account, with_category, with_lines, with_order_value
+from orderloom.models.facts import categorized, per_copy, sales, with_account, with_lines, with_order_value
 from orderloom.models.staging import Staged
 from orderloom.models.statuses import delivered
 
@@ -50,11 +50,11 @@ def category_performance(lines: DataFrame) -> DataFrame:
 
 
 def category_performance_from_fact(fact: DataFrame, products: DataFrame) -> DataFrame:
-    return category_performance(with_category(delivered(fact), products).withColumn("n_copies", F.lit(1)))
+    return category_performance(categorized(delivered(fact), products).withColumn("n_copies", F.lit(1)))
 
 
 def category_performance_from_staging(staged: Staged) -> DataFrame:
-    return category_performance(with_lines(sales(staged.orders), with_category(staged.items, staged.products)))
+    return category_performance(with_lines(sales(staged.orders), staged.items, staged.products))
 
 
 def delivery_performance(deliveries: DataFrame) -> DataFrame:

@@ -1,18 +1,57 @@
-"""Joins whose hot keys adaptive execution can split over tasks.
+"""Joins that spread the rows of a hot key over many tasks. None forces a broadcast; Spark picks one by size.
 
-Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just aggregated
-by the join key is already partitioned and skips its shuffle, which leaves every row of a hot key to one
-task. Both joins here give Spark a key that differs from the grouping key, which brings the shuffle back.
-Neither forces a broadcast: Spark picks one when it has measured that a side is small.
+Stored rows are checked for hot keys and salted. Adaptive execution would not do for them: it measures skew in
+compressed bytes, and a flood of exact copies compresses to almost nothing.
+
+Rows that were computed on the way have no such copies and would be costly to check, so their joins are left to
+adaptive execution. It splits a join only if both sides come straight from a shuffle, which a side that was just
+aggregated by the join key does not. ``lookup_join`` and ``null_safe_join`` bring that shuffle back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import task_count
+
+# A key is hot if a sample shows it to have about this many rows or more.
+HOT_KEY_ROWS = 100_000
+SAMPLED_SHARE = 0.001
+# These bound what salting adds to a lookup table. Any further key has under 1% of the rows and is joined as usual.
+MAX_HOT_KEYS = 100
+MAX_LANES = 2000
+# Fewer bytes of keys than this are joined in less time than it takes to look for a hot one.
+MIN_KEY_BYTES = 4 * 2**20
+
+
+def hot_keys(rows: DataFrame, on: str) -> list:
+    """The values of a column, null included, that very many rows have. Only that column is read."""
+    keys = rows.select(on)
+    if _estimated_bytes(keys) < MIN_KEY_BYTES:
+        return []
+    counts = keys.sample(SAMPLED_SHARE, seed=0).groupBy(on).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
+    return [key for key, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str, hot: Collection, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that deals the rows of the ``hot`` keys into lanes.
+
+    Their lookup rows are repeated in every lane, so ``hot`` never changes the result. A row's lane depends only on
+    the task that holds it, and is therefore the same when that task has to be run again.
+    """
+    if not hot:
+        return rows.join(lookup, on, how)
+    n_lanes = min(task_count(rows), MAX_LANES)
+    is_hot = F.col(on).isin([key for key in hot if key is not None])
+    own_lane = F.when(is_hot | F.col(on).isNull(), F.spark_partition_id() % n_lanes).otherwise(0)
+    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_lanes - 1).otherwise(0)))
+    joined = rows.withColumn("_lane", own_lane).join(lookup.withColumn("_lane", every_lane), [on, "_lane"], how)
+    return joined.drop("_lane")
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to a table that was just aggregated by that key.
@@ -28,3 +67,8 @@ def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_other_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(other_name)) for name, other_name in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects, as shown by ``explain("cost")``."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

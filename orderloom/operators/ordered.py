@@ -83,21 +83,27 @@ def with_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
 
 
 def order_statistics(
-    rows: DataFrame, group: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    positions: Mapping[str, Callable[[Column], Column]],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the values found at given positions of its sorted non-null values, and ``n_values``.
 
     ``positions`` maps each result column to a function from the group's size to a position, counted from 0.
-    ``rows`` is read twice: to count each block's values, and to sort the few blocks that hold a position.
+    ``weight`` names a column that says for how many equal values a row stands. ``rows`` is read twice: to count
+    each block's values, and to sort the few blocks that hold a position.
     """
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
     holds = {
         name: (position(F.col("n_values")) - F.col("_before")).between(0, F.col("count") - 1)
         for name, position in positions.items()
     }
-    blocked = rows.select(*group, value, magnitude_block(F.col(value)).alias("_block")).dropna(subset=value)
+    blocked = rows.dropna(subset=value).withColumn("_block", magnitude_block(F.col(value)))
     blocks = (
         blocked.groupBy(*group, "_block")
-        .count()
+        .agg(count)
         .withColumn("_before", _sum_before(F.col("count"), Window.partitionBy(*group).orderBy("_block")))
         .withColumn("n_values", F.sum("count").over(Window.partitionBy(*group)))
     )
@@ -106,7 +112,7 @@ def order_statistics(
     return (
         null_safe_join(blocked, wanted, [*group, "_block"])
         .groupBy(*wanted.columns, value)
-        .count()
+        .agg(count)
         .withColumn("_before", F.col("_before") + _sum_before(F.col("count"), within_block))
         .groupBy(*group, "n_values")
         .agg(*(F.max(F.when(holds[name], F.col(value))).alias(name) for name in positions))

@@ -8,18 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.models.facts import each_order_once
+from orderloom.operators.joins import hot_keys, salted_join
 from orderloom.session import run_concurrently
 from orderloom.sources.warehouse import Warehouse
 
 _HASH_RANGE = 1_000_000
 
-# Tables that are sampled by order, each with the table its rows point into and the key they point by.
-_ORDER_TABLES = {
-    "raw_orders": ("raw_customers", "customer_id"),
-    "raw_order_items": ("raw_products", "product_id"),
-    "raw_payments": None,
-}
-
 
 def write_sample(raw: Mapping[str, DataFrame], target: Warehouse, fraction: float = 0.1, seed: int = 2024) -> None:
     """Fill the target's raw schema with a share of the orders and exactly what they refer to.
@@ -30,16 +24,26 @@ def write_sample(raw: Mapping[str, DataFrame], target: Warehouse, fraction: floa
     is_chosen = F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(_HASH_RANGE)) < int(fraction * _HASH_RANGE)
     chosen_ids = raw["raw_orders"].where(is_chosen).select("order_id").distinct()
 
-    def copy(name: str) -> None:
-        rows = raw[name].where(is_chosen) if name in _ORDER_TABLES else raw[name]
-        if name in _ORDER_TABLES and name != "raw_orders":
-            rows = rows.join(chosen_ids, "order_id", "left_semi")
-        stored = target.replace(f"raw.{name}", rows)
-        if _ORDER_TABLES.get(name):
-            parent, key = _ORDER_TABLES[name]
-            target.replace(f"raw.{parent}", raw[parent].join(stored.select(key).distinct(), key, "left_semi"))
+    def of_chosen_orders(name: str) -> DataFrame:
+        rows = raw[name].where(is_chosen)
+        return salted_join(rows, chosen_ids, "order_id", hot_keys(rows, "order_id"), "left_semi")
+
+    def referred_to(name: str, key: str, by: str) -> DataFrame:
+        return raw[name].join(target.read(f"raw.{by}").select(key).distinct(), key, "left_semi")
+
+    def store(**tables: DataFrame) -> None:
+        run_concurrently(target.spark, lambda name: target.table(f"raw.{name}").replace(tables[name]), tables)
 
-    run_concurrently(target.spark, copy, [*_ORDER_TABLES, "raw_category_translation"])
+    store(
+        raw_orders=raw["raw_orders"].where(is_chosen),
+        raw_order_items=of_chosen_orders("raw_order_items"),
+        raw_payments=of_chosen_orders("raw_payments"),
+        raw_category_translation=raw["raw_category_translation"],
+    )
+    store(
+        raw_customers=referred_to("raw_customers", "customer_id", by="raw_orders"),
+        raw_products=referred_to("raw_products", "product_id", by="raw_order_items"),
+    )
 
 
 def order_contents(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from orderloom.functions.money import MONEY, total, total_or_zero
 from orderloom.models.facts import each_order_once, line_value, per_copy, with_order_measures
 from orderloom.models.statuses import DELIVERED
 from orderloom.operators.frames import union_all
+from orderloom.operators.joins import hot_keys, salted_join
 from orderloom.session import run_concurrently
 from orderloom.sources.scratch import materialize
 
@@ -51,11 +52,13 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def repeats(name: str) -> DataFrame:
-        rows, grain = tables[name], list(GRAINS[name])
-        repeated = materialize(rows.groupBy(grain).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
-        keys = rows.join(repeated, grain).distinct().groupBy(*grain, "n_rows").agg(F.count("*").alias("n_versions"))
+        rows, grain, text_key = tables[name], GRAINS[name], GRAINS[name][0]
+        repeated = materialize(rows.groupBy(*grain).count().where("count > 1").select(text_key).distinct())
+        suspects = salted_join(rows, repeated, text_key, hot_keys(rows, text_key), "left_semi")
+        versions = suspects.groupBy(rows.columns).count()
+        keys = versions.groupBy(*grain).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
         named = keys.withColumnsRenamed(dict(zip(grain, ("key_value", "line_number"), strict=False)))
-        return named.withColumn("table_name", F.lit(name))
+        return named.where("n_rows > 1").withColumn("table_name", F.lit(name))
 
     found = run_concurrently(tables["raw_orders"].sparkSession, repeats, GRAINS)
     return union_all(found).select("table_name", "key_value", "line_number", "n_rows", "n_versions")

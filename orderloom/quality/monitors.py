@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import MICROS_PER_HOUR, day_of, micros_between, month_number, wall_clock
 from orderloom.functions.money import whole_quotient
 from orderloom.models.dimensions import purchase_days
-from orderloom.models.facts import dated, each_order_once, sales, with_category, with_lines
+from orderloom.models.facts import dated, each_order_once, sales, with_lines
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import hot_keys, lookup_join, salted_join
 from orderloom.operators.ordered import order_statistics
 from orderloom.quality.data_tests import ERROR, PASS, WARN
+from orderloom.sources.scratch import materialize
 
 # The column that tells how new a source's rows are.
 SOURCE_TIMES = {
@@ -94,7 +95,7 @@ def price_drift(
     priced = items.where(F.col("item_price").isNotNull()).withColumn("band", band)
     in_band = (F.sum(F.when(F.col("band") == number, F.col("n_copies")).otherwise(0)) for number in bands)
     months = (
-        with_category(with_lines(sales(dated(orders)), priced), products)
+        with_lines(sales(dated(orders)), priced, products)
         .groupBy("category", "order_month")
         .agg(
             F.sum("n_copies").alias("n_lines"),
@@ -116,7 +117,8 @@ def price_outliers(items: DataFrame, factor: int = 10, min_lines: int = 5) -> Da
     """Lines priced more than ``factor`` times above or below their product's exact median price."""
     priced = items.dropna(subset=["product_id", "item_price"])
     middle = {"lower": lambda size: whole_quotient(size - 1, 2), "upper": lambda size: whole_quotient(size, 2)}
-    medians = order_statistics(priced, ["product_id"], "item_price", middle).select(
+    prices = materialize(priced.groupBy("product_id", "item_price").agg(F.count("*").alias("n_lines")))
+    medians = order_statistics(prices, ["product_id"], "item_price", middle, weight="n_lines").select(
         "product_id",
         ((F.col("lower") + F.col("upper")) / 2).alias("median"),
         F.col("n_values").alias("n_product_lines"),
@@ -124,15 +126,15 @@ def price_outliers(items: DataFrame, factor: int = 10, min_lines: int = 5) -> Da
     price, median = F.col("item_price"), F.col("median")
     usual = medians.where((F.col("n_product_lines") >= min_lines) & (median > 0))
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = lookup_join(priced, usual, "product_id").withColumn("direction", direction)
-    return compared.where(F.col("direction").isNotNull()).select(
+    compared = salted_join(priced, usual, "product_id", hot_keys(items, "product_id"))
+    return compared.where(direction.isNotNull()).select(
         "order_id",
         "order_item_id",
         "product_id",
         "item_price",
         median.cast("double").alias("median_price"),
         "n_product_lines",
-        "direction",
+        direction.alias("direction"),
     )
 
 

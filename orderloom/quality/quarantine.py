@@ -6,11 +6,14 @@ Parents are split before their children, so that whatever hangs on a quarantined
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.models.statuses import ACCEPTED_STATUSES
 from orderloom.operators.frames import count_up_to, union_all
+from orderloom.operators.joins import hot_keys, salted_join
 from orderloom.session import run_concurrently
 from orderloom.sources.warehouse import Warehouse
 
@@ -72,16 +75,18 @@ def screen_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
         .when(F.least("price", "freight_value") < 0, "negative")
         .when(_lacks("has_parent"), "orphan")
     )
-    return _with_parent(items, kept_orders, "order_id").select(*items.columns, reason.alias(REASON))
+    linked = _with_parent(items, kept_orders, "order_id", hot_keys(items, "order_id"))
+    return linked.select(*items.columns, reason.alias(REASON))
 
 
 def screen_payments(payments: DataFrame, kept_orders: DataFrame) -> DataFrame:
     reason = F.when(_lacks("payment_value"), "null_value").when(_lacks("has_parent"), "orphan")
-    return _with_parent(payments, kept_orders, "order_id").select(*payments.columns, reason.alias(REASON))
+    linked = _with_parent(payments, kept_orders, "order_id", hot_keys(payments, "order_id"))
+    return linked.select(*payments.columns, reason.alias(REASON))
 
 
-def _with_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    return rows.join(parents.select(key, F.lit(True).alias("has_parent")), key, "left")
+def _with_parent(rows: DataFrame, parents: DataFrame, key: str, hot: Collection[str] = ()) -> DataFrame:
+    return salted_join(rows, parents.select(key, F.lit(True).alias("has_parent")), key, hot, "left")
 
 
 def _lacks(*columns: str) -> Column:

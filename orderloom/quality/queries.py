@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models import registry
-from orderloom.models.facts import with_lines
 from orderloom.models.staging import Staged
 from orderloom.quality import data_tests, integrity, monitors, profiles, quarantine
 from orderloom.quality.data_tests import DataTest
@@ -20,10 +19,7 @@ from orderloom.sources.warehouse import Warehouse
 def declared_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of all 34 declared tests, over models that are neither stored nor gated."""
     staged = Staged(spark, data_dir)
-    models = {name: registry.evaluate(name, staged) for name in registry.MODEL_NAMES if name != "fct_order_items"}
-    # The fact's tests read only columns of the line, and neither payments nor accounts add or drop a line.
-    models["fct_order_items"] = with_lines(staged.orders, staged.items)
-    return data_tests.report(spark, models)
+    return data_tests.report(spark, {name: registry.evaluate(name, staged) for name in registry.MODEL_NAMES})
 
 
 def unaccepted_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

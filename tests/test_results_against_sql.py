@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
@@ -16,6 +17,7 @@ from orderloom.ml import plain_sql as ml_sql
 from orderloom.ml import queries as ml
 from orderloom.models import plain_sql as models_sql
 from orderloom.models import queries as models
+from orderloom.operators import joins
 from orderloom.plans import plain_sql as plans_sql
 from orderloom.plans import queries as plans
 from orderloom.quality import plain_sql as quality_sql
@@ -114,6 +116,16 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "salted", "empty"])
+def data_dir(request):
+    """The salted case is the awkward tables with every key of three or more rows taken as hot."""
+    if request.param == "salted":
+        with patch.multiple(joins, HOT_KEY_ROWS=3, SAMPLED_SHARE=1.0, MIN_KEY_BYTES=0):
+            yield request.getfixturevalue("awkward")
+    else:
+        yield request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries' results. On small tables Spark mostly waits, so several are computed at a time."""

@@ -11,7 +11,7 @@ from orderloom.analytics import queries as analytics
 from orderloom.models import marts
 from orderloom.models.registry import warehouse_with
 from orderloom.models.staging import Staged
-from orderloom.operators.joins import lookup_join, null_safe_join
+from orderloom.operators.joins import hot_keys, lookup_join, null_safe_join, salted_join
 from orderloom.sources.inputs import read_input
 from orderloom.streaming.redeliveries import first_arrivals
 
@@ -34,11 +34,27 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize(("join", "on"), [(lookup_join, "key"), (null_safe_join, ["key"])])
-def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, join, on):
-    cluster = spark.newSession()
+@pytest.fixture
+def cluster(spark):
+    session = spark.newSession()
     for name, value in LIKE_A_LARGE_CLUSTER.items():
-        cluster.conf.set(name, value)
+        session.conf.set(name, value)
+    return session
+
+
+def test_exact_copies_and_null_keys_are_found_and_joined_by_many_tasks(cluster):
+    n_rows = 1_200_000
+    rows = cluster.range(0, n_rows, 1, 32).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    hot = hot_keys(rows, "key")
+    assert set(hot) == {-1, None}
+    joined = salted_join(rows, cluster.range(-1, n_rows).toDF("key"), "key", hot, "left")
+    rows_per_task = joined.select(F.spark_partition_id().alias("task")).toArrow().to_pandas().task.value_counts()
+    assert rows_per_task.sum() == n_rows
+    assert rows_per_task.max() < n_rows / 10
+
+
+@pytest.mark.parametrize(("join", "on"), [(lookup_join, "key"), (null_safe_join, ["key"])])
+def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(cluster, join, on):
     n_rows = 150_000
     rows = cluster.range(0, n_rows, 1, 16).selectExpr("string(if(id % 3 = 0, -1, id)) AS key", "sha(string(id)) AS pad")
     joined = join(rows, rows.groupBy("key").count(), on).withColumn("task", F.spark_partition_id())
