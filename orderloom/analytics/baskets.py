@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import ratio
-from orderloom.models.facts import categorized
+from orderloom.models.sales import categorized
 from orderloom.operators.centrality import centrality
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import Baskets, recurring_pairs

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of, month_number
 from orderloom.functions.money import MONEY, ratio, total_or_zero, whole_quotient
-from orderloom.models.facts import dated, sales, with_order_value, with_person
+from orderloom.models.sales import dated, delivered_orders, with_order_value, with_person
 from orderloom.models.staging import Staged
 from orderloom.operators.ordered import order_statistics
 from orderloom.sources.scratch import materialize
@@ -24,7 +24,7 @@ N_SCORES = 5
 
 def buyer_purchases(staged: Staged) -> DataFrame:
     """One row per delivered order that has lines, a purchase time and a known buyer, with its ``order_value``."""
-    return with_person(with_order_value(sales(dated(staged.orders)), staged.items), staged.customers)
+    return with_person(with_order_value(delivered_orders(dated(staged.orders)), staged.items), staged.customers)
 
 
 def lifetime_value(purchases: DataFrame) -> DataFrame:

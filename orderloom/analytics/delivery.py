@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import MICROS_PER_HOUR, day_of, micros_between
 from orderloom.functions.money import ratio
 from orderloom.models.dimensions import purchase_period
-from orderloom.models.facts import dated, each_order_once, sales, with_account, with_order_measures
+from orderloom.models.sales import dated, delivered_orders, each_order_once, with_account, with_order_measures
 from orderloom.models.statuses import DELIVERED, LOST_STATUSES, OPEN_STATUSES
 from orderloom.operators.ordered import percentiles
 from orderloom.sources.scratch import materialize
@@ -45,7 +45,7 @@ def fulfilment_funnel(orders: DataFrame) -> DataFrame:
 def stage_percentiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact median and tail hours of each delivery stage per state. Stages that run backwards are left out."""
     spans = (micros_between(F.col(start), F.col(end)).alias(stage) for stage, (start, end) in STAGES.items())
-    per_order = materialize(with_account(sales(orders), customers).select("customer_state", *spans))
+    per_order = materialize(with_account(delivered_orders(orders), customers).select("customer_state", *spans))
     durations = per_order.unpivot("customer_state", list(STAGES), "stage", "micros").where(F.col("micros") >= 0)
     return percentiles(durations, ["customer_state", "stage"], "micros", STAGE_PERCENTS).select(
         "customer_state",

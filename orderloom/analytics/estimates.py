@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import day_of
 from orderloom.functions.sketches import distinct_estimate, distinct_sketch
 from orderloom.models.dimensions import purchase_period
-from orderloom.models.facts import (
+from orderloom.models.sales import (
     dated,
+    delivered_orders,
     each_order_once,
-    sales,
     with_order_measures,
     with_order_value,
     with_person,
@@ -96,7 +96,7 @@ def order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFrame:
     shares = [percent / 100 for percent in ORDER_VALUE_PERCENTS]
     quantiles = F.percentile_approx("order_value", shares, _QUANTILE_ACCURACY)
     return (
-        with_order_value(sales(orders), items)
+        with_order_value(delivered_orders(orders), items)
         .where(F.col("order_value").isNotNull())
         .groupBy("order_month")
         .agg(

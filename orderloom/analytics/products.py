@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero, ratio, total, total_or_zero
-from orderloom.models.facts import per_copy, sales, with_category, with_lines
+from orderloom.models.sales import delivered_orders, per_copy, with_category, with_lines
 from orderloom.operators.ordered import running_totals, with_range_block, with_rank
 from orderloom.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ UNSOLD_CLASS = "D"
 def product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each product's delivered lines that have a price, and what they brought."""
     return (
-        with_lines(sales(orders), items.dropna(subset=["product_id", "item_price"]))
+        with_lines(delivered_orders(orders), items.dropna(subset=["product_id", "item_price"]))
         .groupBy("product_id")
         .agg(F.sum("n_copies").alias("n_items_sold"), total(per_copy("item_price")).alias("item_revenue"))
     )
@@ -65,7 +65,7 @@ def abc_classes(orders: DataFrame, items: DataFrame, catalog: DataFrame) -> Data
 def seller_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: delivered volume, revenue rank, and the orders dispatched or delivered late."""
     per_order = (
-        with_lines(sales(orders), items.where(F.col("seller_id").isNotNull()))
+        with_lines(delivered_orders(orders), items.where(F.col("seller_id").isNotNull()))
         .groupBy("order_id", "seller_id")
         .agg(
             F.sum("n_copies").alias("n_lines"),

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import day_of, is_weekend, month_number, weekday_from_sunday
 from orderloom.functions.money import MONEY, or_zero, ratio, total
 from orderloom.models.dimensions import customer_dimension, purchase_days
-from orderloom.models.facts import (
+from orderloom.models.sales import (
     categorized,
     dated,
+    delivered_orders,
     line_value,
     per_copy,
-    sales,
     with_account,
     with_category,
     with_lines,
@@ -28,7 +28,7 @@ def revenue_by_weekday(orders: DataFrame, items: DataFrame, customers: DataFrame
     The home state is the person's in the customer dimension, not that of the account behind the order.
     """
     homes = customer_dimension(customers).select("customer_unique_id", F.col("customer_state").alias("home_state"))
-    placed = lookup_join(with_account(sales(orders), customers), homes, "customer_unique_id", "left")
+    placed = lookup_join(with_account(delivered_orders(orders), customers), homes, "customer_unique_id", "left")
     weekday = weekday_from_sunday(day_of("order_purchase_ts"))
     return (
         with_lines(placed.withColumn("day_of_week", weekday), items, products)
@@ -61,7 +61,7 @@ def revenue_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
         )
     )
     cells = (
-        lookup_join(per_order, with_account(sales(orders), customers), "order_id")
+        lookup_join(per_order, with_account(delivered_orders(orders), customers), "order_id")
         .groupBy("order_month", "customer_state", "category", "without_category")
         .agg(F.count("*").alias("n_orders"), *(F.sum(per_copy(name)).alias(name) for name in amounts))
     )
@@ -81,7 +81,7 @@ def revenue_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
 def daily_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders and revenue on every day of the purchase period, with trailing and cumulative figures."""
     per_day = (
-        with_order_value(sales(dated(orders)), items)
+        with_order_value(delivered_orders(dated(orders)), items)
         .groupBy(day_of("order_purchase_ts").alias("date_day"))
         .agg(F.count("*").alias("n_orders"), F.sum("order_value").alias("revenue"))
     )
@@ -101,7 +101,7 @@ def daily_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def category_growth(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's monthly revenue, its share of the month, and its growth on the month and the year before."""
-    lines = with_lines(sales(dated(orders)), items.where(F.col("item_price").isNotNull()))
+    lines = with_lines(delivered_orders(dated(orders)), items.where(F.col("item_price").isNotNull()))
     per_product = lines.groupBy("product_id", "order_month").agg(F.sum(per_copy("item_price")).alias("item_revenue"))
     months = (
         with_category(per_product, products)
@@ -133,7 +133,7 @@ def payment_mix(orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
     )
     paid = F.sum("paid")
     return (
-        lookup_join(per_order, sales(orders), "order_id")
+        lookup_join(per_order, delivered_orders(orders), "order_id")
         .groupBy("order_month", "payment_type")
         .agg(
             F.sum("n_payments").alias("n_payments"),

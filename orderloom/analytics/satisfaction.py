@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between
 from orderloom.functions.money import ratio
-from orderloom.models.facts import sales, with_account, with_lines
+from orderloom.models.sales import delivered_orders, with_account, with_lines
 from orderloom.operators.frames import latest_per_key
 
 HIGHEST_LOW_SCORE = 2
@@ -27,7 +27,7 @@ def order_scores(reviews: DataFrame) -> DataFrame:
 
 def satisfaction_by_member(reviews: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Mean score and share of low scores per category and per seller. An order counts once for each it has lines of."""
-    scored = order_scores(reviews).join(sales(orders), "order_id", "left_semi")
+    scored = order_scores(reviews).join(delivered_orders(orders), "order_id", "left_semi")
     members = (
         with_lines(scored, items, products)
         .withColumnRenamed("seller_id", "seller")
@@ -46,7 +46,7 @@ def score_by_delay(reviews: DataFrame, orders: DataFrame, customers: DataFrame)
     """Mean score per state and band of days between the promised and the actual delivery."""
     delay = days_between("order_estimated_delivery_ts", "order_delivered_customer_ts")
     band = F.coalesce(*(F.when(delay <= days, name) for name, days in DELAY_BANDS.items()), F.lit(LAST_DELAY_BAND))
-    scored = sales(orders.where(delay.isNotNull())).join(order_scores(reviews), "order_id", "left")
+    scored = delivered_orders(orders.where(delay.isNotNull())).join(order_scores(reviews), "order_id", "left")
     return (
         with_account(scored, customers)
         .groupBy("customer_state", band.alias("delay_band"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.models.facts import dated, with_person
+from orderloom.models.sales import dated, with_person
 from orderloom.operators.frames import latest_per_key, union_all
 from orderloom.operators.joins import hot_keys
 from orderloom.operators.runs import state_intervals

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.money import as_doubles
 from orderloom.incremental import customers, history, orders, restatement
 from orderloom.models import facts
+from orderloom.models.sales import each_order_once
 from orderloom.models.staging import Staged
 from orderloom.quality.comparison import compare_tables
 from orderloom.sources.warehouse import Warehouse
@@ -32,7 +33,7 @@ def orders_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_order_items_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact of the snapshot, brought up to date from the change feed."""
     staged = Staged(spark, data_dir)
-    snapshot = facts.line_fact(staged.items, facts.each_order_once(staged.orders), staged.payments, staged.customers)
+    snapshot = facts.line_fact(staged.items, each_order_once(staged.orders), staged.payments, staged.customers)
     fact = Warehouse.fresh(spark).table("marts.fct_order_items").replace(snapshot, "order_month")
     changed = orders.winning_changes(staged.raw("raw_order_changes"))
     restatement.update_line_fact(fact, changed, staged.items, staged.payments, staged.customers)

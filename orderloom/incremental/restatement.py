@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from orderloom.incremental.orders import live
 from orderloom.models import staging
-from orderloom.models.facts import line_fact, sales, with_order_measures, with_order_value
+from orderloom.models.facts import line_fact
 from orderloom.models.marts import monthly_revenue
+from orderloom.models.sales import delivered_orders, with_order_measures, with_order_value
 from orderloom.models.statuses import delivered
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import hot_keys, salted_join
@@ -56,7 +57,7 @@ def update_monthly_mart(mart: Table, changed_orders: DataFrame, snapshot: DataFr
 
 def monthly_revenue_of(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The monthly mart with every order counted once, as in a table that is merged by order id."""
-    return monthly_revenue(with_order_value(sales(orders).withColumn("n_copies", F.lit(1)), items))
+    return monthly_revenue(with_order_value(delivered_orders(orders).withColumn("n_copies", F.lit(1)), items))
 
 
 def restate_months(mart: Table, months: Collection[str], figures: DataFrame, **notes: object) -> Table:
@@ -78,4 +79,6 @@ def in_months(months: Collection[str]) -> Column:
     """A filter for months that are spelled as partition values. It compares dates, so a scan can skip files."""
     month = F.col("order_month")
     is_listed = month.isin([F.lit(value).cast("date") for value in months if value != NULL_PARTITION])
-    return month.isNull() | is_listed if NULL_PARTITION in months else month.isNotNull() & is_listed
+    if NULL_PARTITION in months:
+        return month.isNull() | is_listed
+    return month.isNotNull() & is_listed

@@ -17,8 +17,8 @@ from orderloom.ingest.extracts import raw_table, record_row_counts
 from orderloom.ingest.records import (
     BAD_VALUE,
     MALFORMED,
-    REJECT_COLUMNS,
     REJECTS_TABLE,
+    REJECT_COLUMNS,
     is_header,
     is_rejected,
     parse_records,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import MICROS_PER_HOUR, micros_between, wall_clock
 from orderloom.ml.linear import fit_logistic
-from orderloom.models.facts import dated, each_order_once, with_person
+from orderloom.models.sales import dated, each_order_once, with_person
 from orderloom.sources.scratch import materialize
 
 PROPENSITY_FEATURES = ("log_orders", "days_since_last", "log_days_since_last", "log_days_since_first")

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import MICROS_PER_HOUR, micros_between, wall_clock
 from orderloom.ml.linear import LinearModel, fit_least_squares, fit_logistic
-from orderloom.models.facts import sales, with_account
+from orderloom.models.sales import delivered_orders, with_account
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import hot_keys, salted_join
 from orderloom.sources.scratch import materialize, materialized
 from orderloom.sources.tables import Table
 
+LATE_RISK_TABLE = "models.late_delivery_risk"
+DELIVERY_DAYS_TABLE = "models.delivery_days"
+
 FEATURES = ("promise", "state_effect", "seller_effect", "month_effect")
 
 # For each factor, the measure whose mean is its effect, and how many average orders every level starts with.
@@ -58,6 +61,7 @@ class DeliveryModel:
         return filled.fillna(0.0, list(FEATURES))
 
     def save(self, table: Table) -> None:
+        """Store the effects as the table's rows and the coefficients as its notes, in one change."""
         table.replace(self.effects, mean_log_promise=self.mean_log_promise, linear=asdict(self.linear))
 
     @classmethod
@@ -71,7 +75,8 @@ class DeliveryModel:
 
 def finished_deliveries(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per delivered order whose purchase and delivery times are known, with its account."""
-    return with_account(sales(orders.dropna(subset=["order_purchase_ts", "order_delivered_customer_ts"])), customers)
+    timed = orders.dropna(subset=["order_purchase_ts", "order_delivered_customer_ts"])
+    return with_account(delivered_orders(timed), customers)
 
 
 def delivered_before(orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -89,6 +94,7 @@ def train_late_risk(deliveries: DataFrame, items: DataFrame) -> DeliveryModel:
 
 
 def with_late_probability(model: DeliveryModel, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each order's ``late_probability``. The orders need their ``customer_state`` but no outcome."""
     probability = model.linear.probability().alias("late_probability")
     return model.with_features(orders, items).select(*orders.columns, probability)
 
@@ -99,6 +105,7 @@ def train_delivery_days(deliveries: DataFrame, items: DataFrame) -> DeliveryMode
 
 
 def with_predicted_days(model: DeliveryModel, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each order's ``predicted_days``. The orders need their ``customer_state`` but no outcome."""
     days = F.expm1(F.least(F.greatest(model.linear.value(), F.lit(0)), F.log1p(F.lit(_MAX_PREDICTED_DAYS))))
     return model.with_features(orders, items).select(*orders.columns, days.alias("predicted_days"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_day, day_of
-from orderloom.models.facts import dated, each_order_once, with_account
+from orderloom.models.sales import dated, each_order_once, with_account
 from orderloom.operators.joins import null_safe_join
 from orderloom.sources.scratch import materialize
 

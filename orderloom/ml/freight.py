@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import ratio
-from orderloom.models.facts import per_copy, sales, with_account
+from orderloom.models.sales import delivered_orders, per_copy, with_account
 from orderloom.operators.joins import hot_keys, salted_join
 
 _GRAMS_PER_KG, _CENTS = 1000, 100
@@ -24,7 +24,8 @@ def freight_tariffs(orders: DataFrame, items: DataFrame, customers: DataFrame, c
     freight = F.col("freight_value")
     charged = items.where(freight > 0).withColumn("y", (freight * _CENTS).cast("decimal(10,0)"))
     weighed = salted_join(charged, weights, "product_id", hot_keys(items, "product_id"))
-    lines = salted_join(weighed, with_account(sales(orders), customers), "order_id", hot_keys(items, "order_id"))
+    located = with_account(delivered_orders(orders), customers)
+    lines = salted_join(weighed, located, "order_id", hot_keys(items, "order_id"))
     x, y, n = F.col("x"), F.col("y"), F.sum("n_copies")
 
     def scatter(first: Column, second: Column) -> Column:

@@ -23,6 +23,8 @@ _KEPT_DECIMALS = 6
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept and a weight for each feature column."""
+
     intercept: float = 0.0
     weights: dict[str, float] = field(default_factory=dict)
 

@@ -1,7 +1,8 @@
 """The models over the Parquet tables in ``data_dir``.
 
 Those that predict learn from what was known at a cutoff and return the true outcome beside each prediction,
-so that their accuracy on unseen data can be read off the result.
+so that their accuracy on unseen data can be read off the result. The delivery models are stored in the
+given ``warehouse``, from which ``DeliveryModel.load`` reads them to score new orders.
 """
 
 from __future__ import annotations
@@ -16,25 +17,32 @@ from orderloom.analytics.customers import buyer_purchases, recency_frequency_spe
 from orderloom.functions.dates import wall_clock
 from orderloom.ml import buyers, catalog, delivery, demand, freight, recommendations
 from orderloom.ml.delivery import DeliveryModel
-from orderloom.models.facts import sales, with_lines, with_person
+from orderloom.models.sales import delivered_orders, with_lines, with_person
 from orderloom.models.staging import Staged
+from orderloom.sources.tables import Table
 from orderloom.sources.warehouse import Warehouse
 
 CUTOFF = datetime(2023, 10, 1)
 
 
-def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The probability, at purchase, that each order bought since the cutoff would miss its promise."""
     staged = Staged(spark, data_dir)
-    model, later = _train_and_store(staged, "late_delivery_risk", delivery.train_late_risk, cutoff)
+    table = (warehouse or Warehouse.fresh(spark)).table(delivery.LATE_RISK_TABLE)
+    model, later = _train_and_store(staged, table, delivery.train_late_risk, cutoff)
     scored = delivery.with_late_probability(model, later.dropna(subset="is_late_delivery"), staged.items)
     return scored.select("order_id", "is_late_delivery", "late_probability")
 
 
-def delivery_days_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def delivery_days_prediction(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The days that each order bought since the cutoff was expected, at purchase, to take."""
     staged = Staged(spark, data_dir)
-    model, later = _train_and_store(staged, "delivery_days", delivery.train_delivery_days, cutoff)
+    table = (warehouse or Warehouse.fresh(spark)).table(delivery.DELIVERY_DAYS_TABLE)
+    model, later = _train_and_store(staged, table, delivery.train_delivery_days, cutoff)
     scored = delivery.with_predicted_days(model, later, staged.items)
     return scored.select("order_id", "delivery_days", "predicted_days")
 
@@ -54,8 +62,9 @@ def repeat_purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datet
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Five new products for everyone with a delivered purchase before the cutoff."""
     staged = Staged(spark, data_dir)
-    earlier = with_person(sales(staged.orders.where(F.col("order_purchase_ts") < wall_clock(cutoff))), staged.customers)
-    return recommendations.recommend(with_lines(earlier, staged.items.dropna(subset="product_id")))
+    earlier = delivered_orders(staged.orders.where(F.col("order_purchase_ts") < wall_clock(cutoff)))
+    purchases = with_lines(with_person(earlier, staged.customers), staged.items.dropna(subset="product_id"))
+    return recommendations.recommend(purchases)
 
 
 def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +85,10 @@ def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_store(
-    staged: Staged, name: str, train: Callable[[DataFrame, DataFrame], DeliveryModel], cutoff: datetime
+    staged: Staged, table: Table, train: Callable[[DataFrame, DataFrame], DeliveryModel], cutoff: datetime
 ) -> tuple[DeliveryModel, DataFrame]:
     """The model as read back from the warehouse, and the later deliveries that it has not seen."""
-    known, later = (
-        delivery.finished_deliveries(part(staged.orders, cutoff), staged.customers)
-        for part in (delivery.delivered_before, delivery.purchased_since)
-    )
-    table = Warehouse.fresh(staged.spark).table(f"models.{name}")
+    known = delivery.finished_deliveries(delivery.delivered_before(staged.orders, cutoff), staged.customers)
+    later = delivery.finished_deliveries(delivery.purchased_since(staged.orders, cutoff), staged.customers)
     train(known, staged.items).save(table)
     return DeliveryModel.load(table), later

@@ -1,23 +1,14 @@
-"""The fact tables at line, order and seller grain, and the joins they share with the analyses.
-
-Overlapping extracts can deliver an order several times, always as an exact copy. The line fact keeps
-such repeats, so that the data tests see them, and revenue counts a line once per copy of its order. The
-analyses get the same totals without multiplying rows: they join each order once and weigh by ``n_copies``.
-"""
+"""The fact tables, at line, order and seller grain."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import days_between, month_of
 from orderloom.functions.money import CENT, MONEY, total, whole_quotient
-from orderloom.models.staging import UNKNOWN_CATEGORY
-from orderloom.models.statuses import delivered
+from orderloom.models.sales import each_order_once, line_value, with_account, with_lines, with_order_measures
 from orderloom.operators.frames import count_up_to
-from orderloom.operators.joins import hot_keys, lookup_join, salted_join
+from orderloom.operators.joins import hot_keys, lookup_join
 from orderloom.sources.scratch import materialize
 
 LINE_FACT_COLUMNS = (
@@ -44,79 +35,6 @@ LINE_FACT_COLUMNS = (
 )
 
 
-def line_value() -> Column:
-    """What a line costs the buyer. Null when the price or the freight is unknown."""
-    return F.col("item_price") + F.col("freight_value")
-
-
-def each_order_once(orders: DataFrame) -> DataFrame:
-    """One row per order, with the number of times it was delivered by the extracts in ``n_copies``."""
-    attributes = (F.first(name).alias(name) for name in orders.columns if name not in ("order_id", "n_copies"))
-    return orders.groupBy("order_id").agg(F.count("*").alias("n_copies"), *attributes)
-
-
-def with_order_measures(orders: DataFrame) -> DataFrame:
-    """Add the purchase month, the calendar days to delivery and whether the promise was missed."""
-    return orders.withColumns(
-        {
-            "order_month": month_of("order_purchase_ts"),
-            "delivery_days": days_between("order_purchase_ts", "order_delivered_customer_ts"),
-            "is_late_delivery": F.col("order_delivered_customer_ts") > F.col("order_estimated_delivery_ts"),
-        }
-    )
-
-
-def with_account(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the person and the address of the order's account, null when the account is unknown."""
-    return orders.join(customers, "customer_id", "left")
-
-
-def with_person(orders: DataFrame, customers: DataFrame, hot_accounts: Collection[str] = ()) -> DataFrame:
-    """Like ``with_account``, keeping only orders whose buyer is known."""
-    return salted_join(orders, customers.where(F.col("customer_unique_id").isNotNull()), "customer_id", hot_accounts)
-
-
-def with_category(rows: DataFrame, products: DataFrame, hot_products: Collection[str] = ()) -> DataFrame:
-    """Add the ``category`` of each row's product. Missing and unlisted products are 'unknown'."""
-    categories = products.select("product_id", F.col("category_english").alias("category"))
-    return salted_join(rows, categories, "product_id", hot_products, "left").fillna({"category": UNKNOWN_CATEGORY})
-
-
-def categorized(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """``with_category`` for stored order lines, of which a bestseller can hold a large share."""
-    return with_category(lines, products, hot_keys(lines, "product_id"))
-
-
-def dated(orders: DataFrame) -> DataFrame:
-    """The orders that have a purchase time."""
-    return orders.where(F.col("order_purchase_ts").isNotNull())
-
-
-def sales(orders: DataFrame) -> DataFrame:
-    """One row per delivered order, with its measures and ``n_copies``."""
-    return with_order_measures(each_order_once(delivered(orders)))
-
-
-def per_copy(amount: Column | str) -> Column:
-    """An amount counted once for every copy of its order."""
-    return (F.col(amount) if isinstance(amount, str) else amount) * F.col("n_copies")
-
-
-def with_lines(orders: DataFrame, items: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Each line with its order's columns and, given ``products``, its category. Lines of other orders drop out."""
-    lines = items if products is None else categorized(items, products)
-    return salted_join(lines, orders, "order_id", hot_keys(items, "order_id"))
-
-
-def with_order_value(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Keep the orders that have lines and add the ``order_value`` those come to, counted per copy.
-
-    Lines are summed before the join, so the join is one to one however many lines an order has.
-    """
-    line_totals = items.groupBy("order_id").agg(F.sum(line_value()).alias("order_value"))
-    return line_totals.join(orders, "order_id").withColumn("order_value", per_copy("order_value").cast(MONEY))
-
-
 def line_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """The central fact: every order line with its order, buyer, payment summary and delivery measures.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import rounded_ratio, total
-from orderloom.models.facts import categorized, per_copy, sales, with_account, with_lines, with_order_value
+from orderloom.models.sales import categorized, delivered_orders, per_copy, with_account, with_lines, with_order_value
 from orderloom.models.staging import Staged
 from orderloom.models.statuses import delivered
 
@@ -31,7 +31,7 @@ def monthly_revenue_from_fact(fact: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_from_staging(staged: Staged) -> DataFrame:
-    return monthly_revenue(with_order_value(sales(staged.orders), staged.items))
+    return monthly_revenue(with_order_value(delivered_orders(staged.orders), staged.items))
 
 
 def category_performance(lines: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def category_performance_from_fact(fact: DataFrame, products: DataFrame) -> Data
 
 
 def category_performance_from_staging(staged: Staged) -> DataFrame:
-    return category_performance(with_lines(sales(staged.orders), staged.items, staged.products))
+    return category_performance(with_lines(delivered_orders(staged.orders), staged.items, staged.products))
 
 
 def delivery_performance(deliveries: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def delivery_performance_from_staging(staged: Staged) -> DataFrame:
 
 def timed_deliveries(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per delivered order that has a line and a known delivery time: the orders behind the delivery mart."""
-    shipped = sales(orders).join(items.select("order_id").distinct(), "order_id", "left_semi")
+    shipped = delivered_orders(orders).join(items.select("order_id").distinct(), "order_id", "left_semi")
     return _timed(with_account(shipped, customers))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.money import as_doubles
 from orderloom.models import dimensions, facts, marts, registry, staging
+from orderloom.models.sales import delivered_orders, with_order_value
 from orderloom.models.staging import Staged, StagingView
 from orderloom.sources.warehouse import Warehouse
 
@@ -89,7 +90,7 @@ def mart_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders behind the monthly mart with what each adds to it, for tracing a month's figure."""
     staged = Staged(spark, data_dir)
-    valued = facts.with_order_value(facts.sales(staged.orders), staged.items)
+    valued = with_order_value(delivered_orders(staged.orders), staged.items)
     return valued.select("order_id", "order_month", "n_copies", "order_value")
 
 

@@ -28,6 +28,7 @@ class StagingView:
 
     @property
     def sources(self) -> tuple[str, ...]:
+        """The raw tables that the view reads."""
         return tuple(table for _, table, _, _ in Formatter().parse(self.query) if table)
 
     def over(self, *tables: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ class ModelResult:
 
     @property
     def blocks(self) -> bool:
+        """Whether the models that need this one must be skipped."""
         return self.status in (FAILED, SKIPPED)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.models.facts import each_order_once
+from orderloom.models.sales import each_order_once
 from orderloom.operators.joins import hot_keys, salted_join
 from orderloom.session import run_concurrently
 from orderloom.sources.warehouse import Warehouse

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import CENT, total_or_zero
-from orderloom.models.facts import line_value
 from orderloom.models.registry import TABLES
+from orderloom.models.sales import line_value
 from orderloom.models.statuses import delivered
 from orderloom.operators.frames import union_all
 from orderloom.quality.data_tests import NO_NEGATIVE_PRICES

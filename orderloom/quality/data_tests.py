@@ -59,10 +59,12 @@ def not_null(model: str, *columns: str) -> list[DataTest]:
 
 
 def primary_key(model: str, column: str) -> list[DataTest]:
+    """The two tests that make a column a key: unique and not null."""
     return [DataTest(model, column, "unique", per_value=True), *not_null(model, column)]
 
 
 def accepted_values(model: str, column: str, values: Sequence[str]) -> DataTest:
+    """A test for values outside a list. Nulls pass; ``not_null`` is there for them."""
     listed = ", ".join(map(repr, values))
     return DataTest(model, column, "accepted_values", f"{column} NOT IN ({listed})", per_value=True)
 
@@ -112,6 +114,7 @@ class Findings:
     n_failing: dict[DataTest, int]
 
     def failed(self, severity: str) -> list[DataTest]:
+        """The tests of this severity that found something."""
         return [test for test, count in self.n_failing.items() if count and test.severity == severity]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import MONEY, total, total_or_zero
-from orderloom.models.facts import each_order_once, line_value, per_copy, with_order_measures
+from orderloom.models.sales import each_order_once, line_value, per_copy, with_order_measures
 from orderloom.models.statuses import DELIVERED
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import hot_keys, salted_join

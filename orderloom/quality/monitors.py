@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import MICROS_PER_HOUR, day_of, micros_between, month_number, wall_clock
 from orderloom.functions.money import whole_quotient
 from orderloom.models.dimensions import purchase_days
-from orderloom.models.facts import dated, each_order_once, sales, with_lines
+from orderloom.models.sales import dated, delivered_orders, each_order_once, with_lines
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import hot_keys, lookup_join, salted_join
 from orderloom.operators.ordered import order_statistics
@@ -95,7 +95,7 @@ def price_drift(
     priced = items.where(F.col("item_price").isNotNull()).withColumn("band", band)
     in_band = (F.sum(F.when(F.col("band") == number, F.col("n_copies")).otherwise(0)) for number in bands)
     months = (
-        with_lines(sales(dated(orders)), priced, products)
+        with_lines(delivered_orders(dated(orders)), priced, products)
         .groupBy("category", "order_month")
         .agg(
             F.sum("n_copies").alias("n_lines"),

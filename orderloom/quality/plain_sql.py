@@ -8,8 +8,8 @@ from orderloom.models.plain_sql import (
     MODELS,
     ORDER_LINES,
     PURCHASE_DAYS,
-    STG_ORDER_ITEMS,
     STG_ORDERS,
+    STG_ORDER_ITEMS,
     over,
 )
 

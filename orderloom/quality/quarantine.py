@@ -70,6 +70,7 @@ def screen_orders(orders: DataFrame, kept_customers: DataFrame) -> DataFrame:
 
 
 def screen_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
+    """A line needs a product, amounts that are known and not negative, and a kept order. Repeats are real sales."""
     reason = (
         F.when(_lacks("product_id", "price", "freight_value"), "null_value")
         .when(F.least("price", "freight_value") < 0, "negative")
@@ -80,6 +81,7 @@ def screen_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
 
 
 def screen_payments(payments: DataFrame, kept_orders: DataFrame) -> DataFrame:
+    """A payment needs a value and a kept order."""
     reason = F.when(_lacks("payment_value"), "null_value").when(_lacks("has_parent"), "orphan")
     linked = _with_parent(payments, kept_orders, "order_id", hot_keys(payments, "order_id"))
     return linked.select(*payments.columns, reason.alias(REASON))

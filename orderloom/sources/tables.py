@@ -64,6 +64,7 @@ class Table:
         return int(name.removesuffix(".json")) if name else 0
 
     def current(self) -> Version:
+        """The version that was published last."""
         number = self.version_number()
         if not number:
             raise MissingTableError(f"{self.name} is missing from {self.warehouse.root}. Build it first.")
@@ -89,6 +90,7 @@ class Table:
         return self.read(set(map(str, batch_ids)))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: object) -> Table:
+        """Make ``rows`` the table's whole content. They may be derived from the table itself."""
         return self.commit(self.write(rows, partition_by), **notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes: object) -> Table:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import MICROS_PER_HOUR, day_of, hour_of, micros_between, month_of
 from orderloom.incremental.orders import CHANGE_ORDER
-from orderloom.models.facts import with_account
+from orderloom.models.sales import with_account
 from orderloom.models.staging import ORDER_TIMESTAMPS
 from orderloom.models.statuses import OPEN_STATUSES
 from orderloom.quality.data_tests import ACCEPTED_STATUS, DELIVERED_HAS_DATE, ERROR, PASS, WARN

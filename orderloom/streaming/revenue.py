@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.incremental.restatement import in_months, restate_months
-from orderloom.models.facts import sales, with_order_value
 from orderloom.models.marts import monthly_revenue
+from orderloom.models.sales import delivered_orders, with_order_value
 from orderloom.sources.tables import partitions_in
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import start
@@ -28,7 +28,8 @@ def track_monthly_revenue(
     values, mart = warehouse.table(ORDER_VALUES_TABLE), warehouse.table(MONTHLY_REVENUE_TABLE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        values.append(with_order_value(sales(orders), batch).select("order_id", "order_month", "order_value"), batch_id)
+        added = with_order_value(delivered_orders(orders), batch)
+        values.append(added.select("order_id", "order_month", "order_value"), batch_id)
         months = partitions_in(values.read_batches([batch_id]), "order_month")
         parts = values.read().where(in_months(months))
         per_order = parts.groupBy("order_id", "order_month").agg(F.sum("order_value").alias("order_value"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.models.facts import with_order_measures
+from orderloom.models.sales import with_order_measures
 from orderloom.models.statuses import delivered
 from orderloom.operators.frames import union_all
 from orderloom.sources.warehouse import Warehouse

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import month_of
-from orderloom.models.facts import dated, with_person
+from orderloom.models.sales import dated, with_person
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join
 from orderloom.sources.merge import merge_into

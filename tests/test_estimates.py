@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from orderloom.analytics import queries
-from orderloom.models.plain_sql import DELIVERED_ORDERS, ORDER_VALUES, ORDERS, PURCHASE_DAYS
+from orderloom.models.plain_sql import DELIVERED_ORDERS, ORDERS, ORDER_VALUES, PURCHASE_DAYS
 from orderloom.quality.queries import column_profile
 from orderloom.sources.schemas import RAW_TABLES, TEXT
 from tests.support import rows_of, run_sql, sample_dir, sql_rows

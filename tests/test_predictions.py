@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from orderloom.analytics.plain_sql import BUYER_LINES, RECENCY_FREQUENCY_SPENDING
-from orderloom.ml import queries
+from orderloom.ml import delivery, queries
 from orderloom.ml.recommendations import PRIOR_BASKETS
 from orderloom.models.plain_sql import DELIVERED_ORDERS, DIM_PRODUCTS, ORDERS
+from orderloom.models.sales import with_account
+from orderloom.models.staging import Staged
 from orderloom.sources.schemas import RAW_TABLES
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, sample_dir, sql_rows, write_tables
 
@@ -105,6 +107,14 @@ def test_late_orders_get_higher_risks(spark, large):
     assert area_under_curve(scored.late_probability, scored.is_late_delivery) >= 0.68
 
 
+def test_a_stored_model_scores_orders_that_are_still_open(spark, warehouse, sample):
+    queries.late_delivery_risk(spark, sample, warehouse=warehouse)
+    model, staged = delivery.DeliveryModel.load(warehouse.table(delivery.LATE_RISK_TABLE)), Staged(spark, sample)
+    under_way = with_account(staged.orders.where("order_status = 'shipped'"), staged.customers)
+    scored = delivery.with_late_probability(model, under_way, staged.items)
+    assert scored.where("late_probability BETWEEN 0 AND 1").count() == under_way.count() > 0
+
+
 def test_predicted_days_beat_the_median(spark, large):
     scored = queries.delivery_days_prediction(spark, large).toPandas()
     was_known = f"greatest(order_purchase_ts, order_delivered_customer_ts) < {CUTOFF}"
