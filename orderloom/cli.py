@@ -1,11 +1,17 @@
-"""The command line. A command prints its report, and exits with 1 if a blocking check found something."""
+"""The command line.
+
+A command prints its report. It exits with 1 if a blocking check found something, and with 2 if it was called
+wrongly or an input is missing.
+"""
 
 from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -33,7 +39,7 @@ from orderloom.sources.inputs import read_input
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import queries as streaming
 
-SHOWN_ROWS = 50
+SHOWN_ROWS = 200
 
 
 def _jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -131,7 +137,9 @@ def stream(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run one check, analysis or model on its own, and print its first rows or write all of them."""
-    rows = QUERIES[options.name](get_session(), options.data)
+    job = QUERIES[options.name]
+    parameters = {name: _parameter_value(job, name, text) for name, text in options.set}
+    rows = job(get_session(), options.data, **parameters)
     if options.to:
         rows.write.parquet(options.to)
     else:
@@ -155,7 +163,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (FileNotFoundError, ArgumentTypeError) as error:
+        print(f"orderloom: {error}", file=sys.stderr)
+        return 2
 
 
 def _parser() -> ArgumentParser:
@@ -184,11 +196,23 @@ def _parser() -> ArgumentParser:
     option([refresh], "--resume", "keep finished tables whose inputs have not changed", action="store_true")
     option([audit], "--min-order-rows", "orders there must be more than", type=int, default=audits.MIN_ORDER_ROWS)
     option([dashboard], "--top-n", "how many categories to show", type=int, default=10)
+    option([query], "--set", "name and value of a parameter of the query", nargs=2, action="append", default=[])
     option([stream], "--every", "keep running and look for new files this often, such as '5 minutes'")
     option([run, export, query], "--to", "folder to write the result to")
     return parser
 
 
+def _parameter_value(job: Callable, name: str, text: str) -> object:
+    """A value given on the command line, read as the type of the parameter's default."""
+    try:
+        default = inspect.signature(job).parameters[name].default
+        if isinstance(default, date):
+            return type(default).fromisoformat(text)
+        return int(text) if isinstance(default, int) else text
+    except (KeyError, ValueError) as error:
+        raise ArgumentTypeError(f"{job.__name__} cannot take {text!r} as {name}.") from error
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(get_session(), options.warehouse, options.schema_prefix)
 

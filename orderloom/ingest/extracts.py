@@ -64,7 +64,9 @@ def load_extracts(warehouse: Warehouse, folder: str, paths: Mapping[str, str] |
     extract has been read to its end.
     """
     spark = warehouse.spark
-    paths = {name: (paths or {}).get(name, extract_path(folder, name)) for name in EXTRACTS}
+    paths = {name: extract_path(folder, name) for name in EXTRACTS} | dict(paths or {})
+    if paths.keys() != EXTRACTS.keys():
+        raise ValueError(f"The only extracts are {', '.join(EXTRACTS)}.")
     missing = [path for path in paths.values() if not files.exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"Nothing was loaded, because these extracts are missing: {', '.join(missing)}.")

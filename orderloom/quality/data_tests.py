@@ -21,7 +21,7 @@ from orderloom.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 PASS, WARN, ERROR = "pass", "warn", "error"
-LOG_LEVELS = {PASS: logging.INFO, WARN: logging.WARNING, ERROR: logging.ERROR}
+LOG_LEVELS = {PASS: logging.DEBUG, WARN: logging.WARNING, ERROR: logging.ERROR}
 
 RESULT_COLUMNS = (
     "model_name string, column_name string, test_name string, severity string, n_failing bigint, status string"
@@ -119,7 +119,7 @@ class Findings:
 
 
 def run_tests(model: str, rows: DataFrame) -> Findings:
-    """Run the tests that are declared on a model.
+    """Run the tests that are declared on a model, and log what they find.
 
     The row tests ride along with the key's uniqueness test, so together they cost one scan and one shuffle.
     """
@@ -135,6 +135,8 @@ def run_tests(model: str, rows: DataFrame) -> Findings:
     n_rows, *counts = (count or 0 for count in per_key.selectExpr("sum(n_rows)", *totals.values()).first())
     counted = dict(zip(totals, counts, strict=True))
     counted |= {test: test.failures(rows).count() for test in tests if test not in counted}
+    for test in tests:
+        _log(test, counted[test])
     return Findings(n_rows, {test: counted[test] for test in tests})
 
 
@@ -160,5 +162,10 @@ def report_failures(warehouse: Warehouse, test: DataTest, failures: DataFrame) -
     n_failing = stored.count()
     status = test.status(n_failing)
     table.annotate(status=status, n_failing=n_failing)
-    logger.log(LOG_LEVELS[status], "%s on %s.%s: %s, %d found", test.name, test.model, test.column, status, n_failing)
+    _log(test, n_failing)
     return status, stored
+
+
+def _log(test: DataTest, n_failing: int) -> None:
+    level = LOG_LEVELS[test.status(n_failing)]
+    logger.log(level, "%s on %s.%s: %d found", test.name, test.model, test.column, n_failing)

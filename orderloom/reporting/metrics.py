@@ -85,7 +85,7 @@ def export_metrics(warehouse: Warehouse, folder: str | None = None) -> dict:
     frames = [headline_metrics(warehouse), feeds.monthly_revenue(warehouse), feeds.top_categories(warehouse)]
     (metrics,), months, categories = run_concurrently(warehouse.spark, _records, frames)
     for name, content in ((MONTHLY_SERIES_FILE, months), (CATEGORY_SERIES_FILE, categories), (METRICS_FILE, metrics)):
-        files.write_text(warehouse.spark, f"{folder}/{name}", json.dumps(content, indent=2, default=str))
+        files.write_text(warehouse.spark, f"{folder}/{name}", json.dumps(content, indent=2, default=str) + "\n")
     return metrics
 
 

@@ -59,8 +59,16 @@ def test_steps_can_be_run_one_by_one(command, warehouse, awkward, capsys):
     assert warehouse.path("marts.dim_products") in capsys.readouterr().out
 
 
-def test_a_listed_query_can_be_written_out(spark, shop, tmp_path, capsys):
+def test_a_listed_query_takes_parameters_and_can_be_written_out(spark, shop, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
-    assert "order_fulfilment_funnel" in capsys.readouterr().out
-    assert cli.main(["query", "order_fulfilment_funnel", "--data", shop, "--to", str(tmp_path / "funnel")]) == 0
-    assert spark.read.parquet(str(tmp_path / "funnel")).count() == 3
+    assert "source_freshness" in capsys.readouterr().out
+    query = ["query", "source_freshness", "--data", shop, "--to", str(tmp_path / "ages")]
+    assert cli.main([*query, "--set", "as_of", "yesterday"]) == 2
+    assert cli.main([*query, "--set", "as_of", "2024-03-02 10:00", "--set", "warn_hours", "24"]) == 0
+    orders = spark.read.parquet(str(tmp_path / "ages")).where("source_name = 'raw_orders'").first()
+    assert (orders.age_hours, orders.status) == (24, "warn")
+
+
+def test_a_missing_input_is_reported_in_one_line(command, tmp_path, capsys):
+    assert (command("export"), command("load", "--data", tmp_path)) == (2, 2)
+    assert "Build it first.\norderloom: Nothing was loaded" in capsys.readouterr().err
