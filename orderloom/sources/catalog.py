@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OWNER_MARK = "Published by orderloom"
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -19,18 +21,19 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 def publish_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
-    """Make ``name`` an external table over one Parquet folder."""
-    _forget(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet LOCATION {_text(folder)}")
+    """Make ``name`` an external table over one Parquet folder. While its columns stay, it moves there in one step."""
+    layout = f"({_columns(schema)}) USING parquet"
+    if _own_comment(spark, name) == _comment(layout):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
+    else:
+        _recreate(spark, name, layout, folder)
 
 
 def publish_partitioned_table(
     spark: SparkSession, name: str, schema: StructType, root: str, partition_by: str, folders: Mapping[str, str]
 ) -> None:
     """Make ``name`` an external table with the given folder for each partition value."""
-    _forget(spark, name)
-    layout = f"PARTITIONED BY ({partition_by}) LOCATION {_text(root)}"
-    spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet {layout}")
+    _recreate(spark, name, f"({_columns(schema)}) USING parquet PARTITIONED BY ({partition_by})", root)
     partitions = " ".join(
         f"PARTITION ({partition_by} = {'NULL' if value == NULL_PARTITION else _text(value)}) LOCATION {_text(folder)}"
         for value, folder in folders.items()
@@ -39,13 +42,25 @@ def publish_partitioned_table(
         spark.sql(f"ALTER TABLE {name} ADD {partitions}")
 
 
-def _forget(spark: SparkSession, name: str) -> None:
-    """Take an earlier publication out of the catalog. Dropping a managed table would delete somebody's files."""
+def _recreate(spark: SparkSession, name: str, layout: str, location: str) -> None:
+    if _own_comment(spark, name):
+        # The table is external, so this removes no file.
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} {layout} LOCATION {_text(location)} COMMENT {_text(_comment(layout))}")
+
+
+def _own_comment(spark: SparkSession, name: str) -> str | None:
+    """The comment of an earlier publication, if there is one. Anybody else's table of that name is refused."""
     if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return None
+    table = spark.catalog.getTable(name)
+    if table.tableType != "EXTERNAL" or not (table.description or "").startswith(_OWNER_MARK):
         raise ValueError(f"{name} belongs to something else. Give the warehouse a schema prefix.")
-    spark.sql(f"DROP TABLE {name}")
+    return table.description
+
+
+def _comment(layout: str) -> str:
+    return f"{_OWNER_MARK}, layout {zlib.crc32(layout.encode()):08x}"
 
 
 def _columns(schema: StructType) -> str:

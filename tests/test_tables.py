@@ -19,18 +19,22 @@ def stock(spark):
     return lambda *rows: report_frame(spark, rows, "item string, amount int, aisle int")
 
 
-def test_a_table_and_its_catalog_entry_change_only_when_a_write_is_published(spark, warehouse, stock):
-    table = warehouse.table("shop.stock").replace(stock(("a", 1, 1), ("b", 2, None)), "aisle")
+@pytest.mark.parametrize("partition_by", [None, "aisle"])
+def test_a_table_and_its_catalog_entry_change_only_when_a_write_is_published(spark, warehouse, stock, partition_by):
+    table = warehouse.table("shop.stock").replace(stock(("a", 1, 1), ("b", 2, None)), partition_by)
     reader = table.read()
     with stopped_before_publishing(table.name):
-        table.replace(stock(("c", 3, 1)), "aisle")
+        table.replace(stock(("c", 3, 1)), partition_by)
     for rows in (table.read(), spark.table(warehouse.catalog_name(table.name))):
         assert_same_rows(rows, [("a", 1, 1), ("b", 2, None)])
 
-    table.replace(table.read().where("amount > 1"), "aisle")
+    table.replace(table.read().where("amount > 1"), partition_by)
     assert_same_rows(spark.table(warehouse.catalog_name(table.name)), [("b", 2, None)])
     assert reader.count() == 2
 
+    table.replace(table.read().drop("amount"), partition_by)
+    assert_same_rows(spark.table(warehouse.catalog_name(table.name)), [("b", None)])
+
 
 def test_a_merge_moves_and_removes_rows_and_leaves_other_partitions_alone(warehouse, stock):
     table = warehouse.table("shop.stock").replace(stock(("a", 1, 1), ("b", 2, 2), (None, 3, 3), ("d", 4, 3)), "aisle")
@@ -56,12 +60,14 @@ def test_a_repeated_batch_replaces_itself(warehouse, stock):
     assert len(warehouse.unused_folders()) == 1
 
 
-def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, stock):
-    name = warehouse.catalog_name("shop.stock")
-    stock(("theirs", 1, 1)).write.saveAsTable(name)
+@pytest.mark.parametrize("is_external", [False, True])
+def test_somebody_elses_table_of_the_same_name_is_left_alone(spark, warehouse, stock, tmp_path, is_external):
+    name, options = warehouse.catalog_name("shop.stock"), {"path": str(tmp_path / "theirs")} if is_external else {}
+    stock(("theirs", 1, 1)).write.saveAsTable(name, **options)
+    theirs = spark.catalog.getTable(name)
     with pytest.raises(ValueError, match="belongs to something else"):
         warehouse.replace("shop.stock", stock(("ours", 1, 1)))
-    assert spark.catalog.getTable(name).tableType == "MANAGED"
+    assert spark.catalog.getTable(name) == theirs
 
 
 def test_working_data_goes_to_the_folder_that_the_cluster_names(tmp_path):
