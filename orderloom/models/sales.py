@@ -16,7 +16,8 @@ from orderloom.functions.dates import days_between, month_of
 from orderloom.functions.money import MONEY
 from orderloom.models.staging import UNKNOWN_CATEGORY
 from orderloom.models.statuses import delivered
-from orderloom.operators.joins import hot_keys, salted_join
+from orderloom.operators.joins import hot_keys, is_large, salted_join
+from orderloom.sources.scratch import materialize
 
 
 def line_value() -> Column:
@@ -59,6 +60,9 @@ def with_category(rows: DataFrame, products: DataFrame, hot_products: Collection
 
 def categorized(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``with_category`` for stored order lines, of which a bestseller can hold a large share."""
+    if is_large(lines, "product_id"):
+        # Spark far overestimates a view that is a join, and would shuffle every line even for a small catalog.
+        products = materialize(products.select("product_id", "category_english"))
     return with_category(lines, products, hot_keys(lines, "product_id"))
 
 

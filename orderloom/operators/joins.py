@@ -27,12 +27,17 @@ MAX_LANES = 2000
 MIN_KEY_BYTES = 4 * 2**20
 
 
+def is_large(rows: DataFrame, on: str) -> bool:
+    """Whether a join of these rows is worth preparing for, going by the size that ``explain("cost")`` shows."""
+    plan = rows.select(on)._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) >= MIN_KEY_BYTES
+
+
 def hot_keys(rows: DataFrame, on: str) -> list:
     """The values of a column, null included, that very many rows have. Only that column is read."""
-    keys = rows.select(on)
-    if _estimated_bytes(keys) < MIN_KEY_BYTES:
+    if not is_large(rows, on):
         return []
-    counts = keys.sample(SAMPLED_SHARE, seed=0).groupBy(on).count()
+    counts = rows.select(on).sample(SAMPLED_SHARE, seed=0).groupBy(on).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
     return [key for key, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
@@ -67,8 +72,3 @@ def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_other_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(other_name)) for name, other_name in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner expects, as shown by ``explain("cost")``."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -129,7 +129,7 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries' results. On small tables Spark mostly waits, so several are computed at a time."""
-    selected = (test.callspec.params["query"] for test in request.session.items if "results" in test.fixturenames)
+    selected = (test.callspec.params["query"] for test in request.session.items if test.module is request.module)
 
     def compute(query):
         return query(spark, data_dir).toArrow()
