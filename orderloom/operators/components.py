@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup_join
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Scratch
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,11 +19,13 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
     )
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _is_forest_of_stars(links):
-            roots = links.select(F.col("parent").alias("node"), "parent").distinct()
-            return links.unionByName(roots).withColumnRenamed("parent", "component")
+    with Scratch(edges.sparkSession) as scratch:
+        while True:
+            earlier, links = links, scratch.store(_small_star(_large_star(links)))
+            scratch.release(earlier)
+            if _is_forest_of_stars(links):
+                roots = scratch.keep(links).select(F.col("parent").alias("node"), "parent").distinct()
+                return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,22 +40,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from the shared folder, which also cuts their lineage.
 
     Unlike a cache this survives the loss of executors. Unlike ``checkpoint`` it leaves Spark with the
-    true size of the rows and lets later steps skip columns.
+    true size of the rows and lets later steps skip columns. The copy stays, since a lazy result may read it at
+    any time; use ``Scratch`` for rows that are needed only for a while.
     """
-    return _write_and_read(rows.sparkSession, rows, fresh_folder(rows.sparkSession, "step"))
+    return Scratch(rows.sparkSession).store(rows)
 
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, read back through ``spark``. The copy is removed afterwards."""
-    folder = fresh_folder(spark, "step")
-    try:
-        yield _write_and_read(spark, rows, folder)
-    finally:
-        filesystem, own_copy = files.locate(spark, folder)
-        filesystem.delete(own_copy, True)
-
-
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with Scratch(spark) as scratch:
+        yield scratch.store(rows)
+
+
+class Scratch:
+    """The intermediate results of one job. Leaving its ``with`` block removes the folders it wrote, and no others."""
+
+    def __init__(self, spark: SparkSession, compression: str | None = None) -> None:
+        self.spark = spark
+        self._compression = compression
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for stored in list(self._folders):
+            self.release(stored)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows to a new folder and read them back."""
+        folder = fresh_folder(self.spark, "step")
+        rows.write.parquet(folder, compression=self._compression)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        self._folders[stored] = folder
+        return stored
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a result of ``store`` outlive the block."""
+        del self._folders[stored]
+        return stored
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove a result of ``store`` that nothing will read again. Any other frame is left alone."""
+        if folder := self._folders.pop(stored, None):
+            filesystem, own_copy = files.locate(self.spark, folder)
+            filesystem.delete(own_copy, True)
