@@ -40,6 +40,27 @@ def count_up_to(rows: DataFrame, limit: Column, number: str) -> DataFrame:
     return chunks.repartition(task_count(rows)).withColumn(number, F.explode(numbers)).drop("_from")
 
 
+def period_of(rows: DataFrame, start: str, end: str) -> tuple[Column, Column]:
+    """The earliest ``start`` and the latest ``end`` as literals, by which a scan can skip files."""
+    bounds = rows.agg(F.min(start).cast("string"), F.max(end).cast("string")).first()
+    return tuple(F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+
+
+def in_period_of(rows: DataFrame, time: str, margin_hours: int = 0) -> Column:
+    """A filter for the period that ``rows`` cover."""
+    first, last = period_of(rows, time, time)
+    margin = F.make_dt_interval(hours=F.lit(margin_hours))
+    return F.col(time).between(first - margin, last + margin)
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def task_count(rows: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

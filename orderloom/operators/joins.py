@@ -15,7 +15,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import task_count
+from orderloom.operators.frames import spare_name, task_count
 
 # A key is hot if a sample shows it to have about this many rows or more.
 HOT_KEY_ROWS = 100_000
@@ -54,8 +54,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, hot: Collection, ho
     is_hot = F.col(on).isin([key for key in hot if key is not None])
     own_lane = F.when(is_hot | F.col(on).isNull(), F.spark_partition_id() % n_lanes).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_lanes - 1).otherwise(0)))
-    joined = rows.withColumn("_lane", own_lane).join(lookup.withColumn("_lane", every_lane), [on, "_lane"], how)
-    return joined.drop("_lane")
+    lane = spare_name(rows, "_lane")
+    return rows.withColumn(lane, own_lane).join(lookup.withColumn(lane, every_lane), [on, lane], how).drop(lane)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
