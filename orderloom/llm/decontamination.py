@@ -17,8 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import merge_spans, plain_words, spare_name, text_bytes, with_fields
+from orderloom.llm.documents import merge_spans, plain_words, text_bytes, with_fields
 from orderloom.llm.runtime import Steps, map_rows, per_row
+from orderloom.operators.frames import spare_name
 
 WINDOW_WORDS = 10
 # An automaton takes about 40 bytes of memory per byte of its patterns.

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import spare_name
 from orderloom.operators.joins import hot_keys, salted_join
 
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split`` finds.
@@ -39,14 +40,6 @@ def fold(n_folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % n_folds
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing columns of the same name."""
     name = spare_name(rows, "_record")

@@ -15,9 +15,10 @@ from math import hypot, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import look_up, plain_words, spare_name, text_bytes, with_fields
+from orderloom.llm.documents import look_up, plain_words, text_bytes, with_fields
 from orderloom.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from orderloom.llm.runtime import Steps, map_rows, per_row
+from orderloom.operators.frames import spare_name
 from orderloom.operators.joins import lookup_join
 
 MIN_SIMILARITY = 0.8
