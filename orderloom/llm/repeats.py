@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -32,7 +32,7 @@ BUCKET_EXCERPTS = 1000
 
 _RANKED_BYTES = 8
 _BLOCK_BYTES = 2**18
-_CUTS = "array<struct<start: long, length: int, bucket: long, excerpt: binary>>"
+_CUTS = "array<struct<start: long, length: int, bucket: long, n_cores: int, excerpt: binary>>"
 _REMOVAL = "struct<kept_bytes: binary, removed_spans: array<struct<start: long, end: long>>>"
 
 Report = Callable[[Sequence[bytes], Iterator], Iterator[tuple]]
@@ -104,7 +104,7 @@ def _search(steps: Steps, texts: DataFrame, cores: Sequence[int], bucket_excerpt
         .agg(F.sum("copies").alias("copies"), F.first("cuts").alias("cuts"))
         .select("key", "copies", F.inline("cuts"))
     )
-    buckets = cuts.groupBy("bucket").agg(F.sum("copies").alias("occurrences"), F.count("*").alias("size"))
+    buckets = cuts.groupBy("bucket").agg(F.expr("sum(copies * n_cores) AS occurrences"), F.count("*").alias("size"))
     crowded = (F.lit(can_narrow) & (F.col("size") > bucket_excerpts)).alias("crowded")
     places = steps.store(lookup_join(cuts, buckets.where("occurrences > 1").select("bucket", crowded), "bucket"))
     steps.release(cuts)
@@ -147,13 +147,14 @@ def _cut(text: bytes, min_length: int, core: int) -> list[tuple]:
         core_starts = _minimizers(block, choices)[:n_windows]
         moves = np.flatnonzero(np.diff(core_starts, prepend=-1))
         buckets = window_hashes(block, core_starts[moves], core)
-        is_new = np.concatenate(([True], buckets[1:] != buckets[:-1]))
-        firsts = moves[is_new].tolist()
-        for first, end, bucket in zip(firsts, [*firsts[1:], n_windows], buckets[is_new].tolist(), strict=True):
+        changes = [0, *(np.flatnonzero(buckets[1:] != buckets[:-1]) + 1).tolist(), len(moves)]
+        edges, buckets = [*moves.tolist(), n_windows], buckets.tolist()
+        for move, next_change in pairwise(changes):
+            end = edges[next_change]
             # In a periodic text the core never changes, and the excerpt would grow without end.
-            for start in range(first, end, choices):
+            for start in range(edges[move], end, choices):
                 excerpt = block[start : min(start + choices, end) + min_length - 1]
-                cuts.append((base + start, len(excerpt), bucket, xxh3_128_digest(excerpt)))
+                cuts.append((base + start, len(excerpt), buckets[move], next_change - move, xxh3_128_digest(excerpt)))
     return cuts
 
 
