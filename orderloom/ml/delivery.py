@@ -26,13 +26,10 @@ LATE_RISK_TABLE = "models.late_delivery_risk"
 DELIVERY_DAYS_TABLE = "models.delivery_days"
 
 FEATURES = ("promise", "state_effect", "seller_effect", "month_effect")
+MAX_PREDICTED_DAYS = 3650
 
 # For each factor, the measure whose mean is its effect, and how many average orders every level starts with.
-_FACTORS = {"state": ("log_days", 1), "seller": ("handling_days", 5), "month": ("log_overrun", 20)}
-# Longer times to the carrier are mostly recording errors.
-_MAX_HANDLING_DAYS = 15
-# Keeps a prediction finite when a promise is absurdly far off.
-_MAX_PREDICTED_DAYS = 3650
+_FACTORS = {"state": ("log_days", 1), "seller": ("log_handling", 5), "month": ("log_overrun", 20)}
 # Measures are summed as decimals, so that effects do not depend on the order of the rows.
 _EXACT = "decimal(8,5)"
 
@@ -104,9 +101,14 @@ def train_delivery_days(deliveries: DataFrame, items: DataFrame) -> DeliveryMode
     return _train(deliveries, items, fit_least_squares, _log_of(F.col("delivery_days")))
 
 
-def with_predicted_days(model: DeliveryModel, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add each order's ``predicted_days``. The orders need their ``customer_state`` but no outcome."""
-    days = F.expm1(F.least(F.greatest(model.linear.value(), F.lit(0)), F.log1p(F.lit(_MAX_PREDICTED_DAYS))))
+def with_predicted_days(
+    model: DeliveryModel, orders: DataFrame, items: DataFrame, max_days: float = MAX_PREDICTED_DAYS
+) -> DataFrame:
+    """Add each order's ``predicted_days``. The orders need their ``customer_state`` but no outcome.
+
+    No prediction exceeds ``max_days``, which keeps it finite when a promise is absurdly far off.
+    """
+    days = F.expm1(F.least(F.greatest(model.linear.value(), F.lit(0)), F.log1p(F.lit(max_days))))
     return model.with_features(orders, items).select(*orders.columns, days.alias("predicted_days"))
 
 
@@ -136,7 +138,7 @@ def _learn_effects(history: DataFrame, items: DataFrame) -> DeliveryModel:
         "log_days": log_days,
         "log_promise": _log_promise(),
         "log_overrun": log_days - _log_promise(),
-        "handling_days": F.when(handling.between(0, _MAX_HANDLING_DAYS), handling),
+        "log_handling": _log_of(handling),
     }
     measured = history.withColumns(_levels() | {name: value.cast(_EXACT) for name, value in measures.items()})
     means = measured.agg(*(F.avg(name).alias(name) for name in measures)).fillna(0).first()

@@ -1,7 +1,7 @@
 """Forecasting daily orders: a growth trend times a weekly rhythm, shared out over the states.
 
 Most states have too few orders for a model of their own, so one is fitted to the daily totals. Spark reduces
-the orders to those totals, a year of numbers; only the fit to them happens outside the cluster.
+the orders to those totals, one number per day; only the fit to them happens outside the cluster.
 """
 
 from __future__ import annotations
@@ -17,27 +17,34 @@ from orderloom.models.sales import dated, each_order_once, with_account
 from orderloom.operators.joins import null_safe_join
 from orderloom.sources.scratch import materialize
 
-HISTORY_DAYS = 364
-# With less history than this, a slope would mostly extrapolate noise.
-_MIN_DAYS_FOR_TREND = 56
+HALF_LIFE_DAYS = 120
+# The slope is shrunk as if this many further days had shown none, so that a short history extrapolates little noise.
+_FLAT_PRIOR_DAYS = 56
 # Days this many standard deviations off the first fit, such as sales and outages, are left out of the second.
 _OUTLIER_DEVIATIONS = 4
 
 
-def forecast_daily_orders(orders: DataFrame, customers: DataFrame, start: date, n_days: int = 28) -> DataFrame:
-    """For each state with orders before ``start`` and each of the days from then on: forecast and actual orders."""
+def forecast_daily_orders(
+    orders: DataFrame, customers: DataFrame, start: date, n_days: int = 28, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """For each state with orders before ``start`` and each of the days from then on: forecast and actual orders.
+
+    All earlier orders count, each half as much for every ``half_life_days`` of its age.
+    """
     offset = F.col("offset")
     counts = materialize(
         with_account(each_order_once(dated(orders)), customers)
         .groupBy("customer_state", F.datediff(day_of("order_purchase_ts"), calendar_day(start)).alias("offset"))
         .agg(F.count("*").alias("actual_orders"))
     )
-    recent = F.sum(F.when(offset >= -HISTORY_DAYS, F.col("actual_orders")).otherwise(0))
-    totals = dict(counts.where(offset.between(-HISTORY_DAYS, -1)).groupBy(offset).agg(recent).collect())
+    past = counts.where(offset < 0)
+    totals = dict(past.groupBy(offset).agg(F.sum("actual_orders")).collect())
     history = np.array([totals.get(day, 0) for day in range(min(totals, default=-1), 0)], dtype=float)
-    forecast = F.lit(extrapolate(history, n_days).tolist())
+    forecast = F.lit(extrapolate(history, n_days, half_life_days).tolist())
 
-    shares = counts.where(offset < 0).groupBy("customer_state").agg((recent / max(history.sum(), 1)).alias("share"))
+    weighted = F.sum(F.col("actual_orders") * F.pow(2.0, offset / half_life_days))
+    overall = sum(count * 2 ** (day / half_life_days) for day, count in totals.items()) or 1
+    shares = past.groupBy("customer_state").agg(F.round(weighted / overall, 12).alias("share"))
     days = shares.select("customer_state", "share", F.posexplode(forecast).alias("offset", "total"))
     return null_safe_join(days, counts, ["customer_state", "offset"], "left").select(
         "customer_state",
@@ -47,18 +54,21 @@ def forecast_daily_orders(orders: DataFrame, customers: DataFrame, start: date,
     )
 
 
-def extrapolate(history: np.ndarray, n_days: int) -> np.ndarray:
+def extrapolate(history: np.ndarray, n_days: int, half_life_days: float = HALF_LIFE_DAYS) -> np.ndarray:
     """The next ``n_days`` values of a series of consecutive daily counts."""
     days = np.arange(len(history) + n_days)
-    expected = _trend_with_rhythm(days[: len(history)], history, days)[: len(history)]
+    expected = _trend_with_rhythm(days[: len(history)], history, days, half_life_days)[: len(history)]
     # Square roots even out the spread of counts, and 1.48 median deviations make one standard deviation.
     misses = np.abs(np.sqrt(history) - np.sqrt(expected))
     ordinary = np.flatnonzero(misses <= _OUTLIER_DEVIATIONS * max(1.48 * np.median(misses), 0.5))
-    return _trend_with_rhythm(ordinary, history[ordinary], days)[len(history) :]
+    return _trend_with_rhythm(ordinary, history[ordinary], days, half_life_days)[len(history) :]
 
 
-def _trend_with_rhythm(known_days: np.ndarray, counts: np.ndarray, days: np.ndarray) -> np.ndarray:
-    line = np.polyfit(known_days, counts, deg=int(len(counts) >= _MIN_DAYS_FOR_TREND))
-    trend = np.polyval(line, days).clip(min=0)
-    seen, due = (np.bincount(known_days % 7, weights, minlength=7) for weights in (counts, trend[known_days]))
+def _trend_with_rhythm(known_days: np.ndarray, counts: np.ndarray, days: np.ndarray, half_life: float) -> np.ndarray:
+    weights = 2.0 ** ((known_days - known_days.max()) / half_life)
+    middle, level = np.average(known_days, weights=weights), np.average(counts, weights=weights)
+    spread = weights @ (known_days - middle) ** 2 + _FLAT_PRIOR_DAYS**3 / 12
+    slope = weights @ ((known_days - middle) * (counts - level)) / spread
+    trend = (level + slope * (days - middle)).clip(min=0)
+    seen, due = (np.bincount(known_days % 7, weights * values, minlength=7) for values in (counts, trend[known_days]))
     return trend * ((seen + 1) / (due + 1))[days % 7]
