@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import CENT, MONEY, total, whole_quotient
 from orderloom.models.sales import each_order_once, line_value, with_account, with_lines, with_order_measures
-from orderloom.operators.frames import count_up_to
+from orderloom.operators.frames import count_up_to, union_all
 from orderloom.operators.joins import hot_keys, lookup_join
 from orderloom.sources.scratch import materialize
 
@@ -38,18 +38,19 @@ LINE_FACT_COLUMNS = (
 def line_fact(items: DataFrame, orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """The central fact: every order line with its order, buyer, payment summary and delivery measures.
 
-    Payments and accounts are joined to the orders first, so the lines, the largest table, take part in
-    one join only. ``order_total_payment_value`` repeats on each line of an order and must not be summed.
+    Accounts are joined first, so that orders, payments and lines then meet in one partitioning by order.
+    ``order_total_payment_value`` repeats on each line of an order and must not be summed.
     """
     paid = payments.withColumnRenamed("total_payment_value", "order_total_payment_value")
 
     def lines_of(order_rows: DataFrame) -> DataFrame:
-        headers = with_account(order_rows.join(paid, "order_id", "left"), customers)
+        headers = with_account(order_rows, customers, hot_keys(orders, "customer_id")).join(paid, "order_id", "left")
         return with_lines(with_order_measures(headers), items).withColumn("item_total_value", line_value())
 
     if hot_keys(orders, "order_id"):
-        # A flood of copies of one order is joined once, and multiplied out afterwards over many tasks.
-        return count_up_to(lines_of(each_order_once(orders)), F.col("n_copies"), "copy").select(*LINE_FACT_COLUMNS)
+        # A flood of equal rows is joined once, and multiplied out afterwards over many tasks.
+        versions = orders.groupBy(orders.drop("n_copies").columns).agg(F.count("*").alias("n_copies"))
+        return count_up_to(lines_of(versions), F.col("n_copies"), "copy").select(*LINE_FACT_COLUMNS)
     return lines_of(orders).select(*LINE_FACT_COLUMNS)
 
 
@@ -74,14 +75,17 @@ def seller_payment_fact(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order's payments shared among its sellers by the value of their lines, so that they can be summed.
 
     Shares are cut down to whole cents and the largest seller gets what is left over, so an order's shares add
-    up to exactly what was paid. Only lines with a positive value take part.
+    up to exactly what was paid. Only lines with a positive value take part. What was paid for an order without such a
+    line stands in a row with a null ``seller_id`` and ``seller_value``, so the table adds up to all payments.
     """
     valued = items.where(line_value() > 0)
     sellers = valued.groupBy("order_id", "seller_id").agg(total(line_value()).alias("seller_value"))
     values = valued.groupBy("order_id").agg(total(line_value()).alias("order_value"))
-    paid = values.join(payments.select("order_id", F.col("total_payment_value").alias("paid")).dropna(), "order_id")
+    paid = payments.select("order_id", F.col("total_payment_value").alias("paid")).dropna()
     cents = whole_quotient(F.col("paid") * F.col("seller_value") * 100, F.col("order_value"))
-    shares = materialize(lookup_join(sellers, paid, "order_id").withColumn("share", cents * F.lit(CENT)))
+    allocated = lookup_join(sellers, values.join(paid, "order_id"), "order_id").withColumn("share", cents * F.lit(CENT))
+    unallocated = paid.join(values, "order_id", "left_anti").withColumn("share", F.col("paid"))
+    shares = materialize(union_all([allocated, unallocated]))
 
     standing = F.struct("seller_value", "seller_id")
     leftovers = shares.groupBy("order_id").agg(

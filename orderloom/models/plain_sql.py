@@ -134,6 +134,10 @@ SELECT order_id, seller_id, seller_value, 0.01 * (cents + if(
     paid - sum(cents) OVER (PARTITION BY order_id), 0
 ))::decimal(30, 0) AS seller_payment
 FROM shares
+UNION ALL
+SELECT order_id, NULL, NULL, total_payment_value
+FROM ({STG_PAYMENTS}) ANTI JOIN shares USING (order_id)
+WHERE total_payment_value IS NOT NULL
 """
 
 MART_MONTHLY_REVENUE = f"""

@@ -42,9 +42,9 @@ def with_order_measures(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_account(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_account(orders: DataFrame, customers: DataFrame, hot_accounts: Collection[str] = ()) -> DataFrame:
     """Add the person and the address of the order's account, null when the account is unknown."""
-    return orders.join(customers, "customer_id", "left")
+    return salted_join(orders, customers, "customer_id", hot_accounts, "left")
 
 
 def with_person(orders: DataFrame, customers: DataFrame, hot_accounts: Collection[str] = ()) -> DataFrame:

@@ -24,6 +24,8 @@ from orderloom.sources.tables import Table
 
 
 def sample_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 

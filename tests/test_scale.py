@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.analytics import queries as analytics
-from orderloom.models import marts
+from orderloom.models import facts, marts
 from orderloom.models.registry import warehouse_with
 from orderloom.models.staging import Staged
+from orderloom.operators import joins
 from orderloom.operators.joins import hot_keys, lookup_join, null_safe_join, salted_join
 from orderloom.sources.inputs import read_input
 from orderloom.streaming.redeliveries import first_arrivals
+from tests.shop import order, shop_tables
+from tests.support import assert_same_rows, rows_of, write_tables
 
 # Thresholds scaled down so that a few megabytes behave like terabytes.
 LIKE_A_LARGE_CLUSTER = {
@@ -63,6 +67,23 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(cluster, join, o
     assert rows_per_task.max() < n_rows / 20
 
 
+def test_the_fact_shuffles_each_input_once_and_the_orders_once_more(cluster, sample, plan_of):
+    staged = Staged(cluster, sample)
+    plan = plan_of(facts.line_fact(staged.items, staged.orders, staged.payments, staged.customers))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 5
+
+
+def test_a_flood_on_one_order_changes_nothing_for_another_with_conflicting_rows(spark, tmp_path):
+    tables = shop_tables()
+    tables["raw_orders"] += [order("overnight", "c1", "canceled", "2024-01-06 23:59"), *tables["raw_orders"][1:2] * 9]
+    staged = Staged(spark, write_tables(tmp_path, **tables))
+    usual = facts.line_fact(staged.items, staged.orders, staged.payments, staged.customers)
+    with patch.multiple(joins, HOT_KEY_ROWS=5, SAMPLED_SHARE=1.0, MIN_KEY_BYTES=0):
+        flooded = facts.line_fact(staged.items, staged.orders, staged.payments, staged.customers)
+    assert usual.where("order_status = 'canceled'").count() == 2
+    assert_same_rows(flooded, rows_of(usual))
+
+
 def test_a_mart_reads_only_the_columns_and_rows_it_needs(spark, sample, plan_of):
     plan = plan_of(marts.monthly_revenue_from_staging(Staged(spark, sample)))
     columns = {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
