@@ -6,14 +6,14 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import ratio
 from orderloom.models.sales import categorized
 from orderloom.operators.centrality import centrality
 from orderloom.operators.components import connected_components
-from orderloom.operators.cooccurrence import Baskets, recurring_pairs
+from orderloom.operators.cooccurrence import Baskets, Twins, close_pairs, recurring_pairs
 from orderloom.operators.frames import task_count
 from orderloom.operators.joins import lookup_join
 from orderloom.sources.inputs import report_frame
@@ -45,10 +45,21 @@ def copurchase_groups(baskets: Baskets, min_shared: int = 2, min_percent: int =
     Two products are linked if the baskets they share are enough in number and as a share of each one's own.
     The second rule keeps a bestseller from tying the whole catalog together.
     """
-    pairs = recurring_pairs(baskets, min_shared)
-    links = materialize(pairs.where(F.col("n_both") * 100 >= F.greatest("n_a", "n_b") * min_percent).select("a", "b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("item"))
-    degrees = ends.groupBy("item").agg(F.count("*").alias("n_links"))
+
+    def is_enough(n_shared: str) -> Column:
+        return (F.col(n_shared) >= min_shared) & (F.col(n_shared) * 100 >= F.greatest("n_a", "n_b") * min_percent)
+
+    # Links that the large baskets alone make are not listed one by one, but between classes of twins.
+    pairs = close_pairs(baskets, min_shared).where(is_enough("n_both") & ~is_enough("n_large"))
+    links = materialize(pairs.select("a", "b"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("n"))
+    if baskets.large is not None:
+        twins = Twins.of(baskets, min_shared)
+        between = twins.links.where(is_enough("n_both"))
+        joined = lookup_join(twins.members, between.groupBy("twin").agg(F.sum("n_partners").alias("n")), "twin")
+        links = links.union(between.select("twin", "other")).union(joined.select("item", "twin"))
+        ends = ends.union(joined.select("item", "n"))
+    degrees = ends.groupBy("item").agg(F.sum("n").alias("n_links"))
     members = connected_components(links, "a", "b").toDF("item", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     linked = lookup_join(members, sizes, "group_id").join(degrees, "item")

@@ -3,7 +3,8 @@
 Every product has a ranked list of its companions, and the bestsellers are one more list that applies to everybody.
 A candidate's score for a person is its best in any of the lists that apply to them. Nobody has to be scored against
 the whole catalog for that: a list is read just deep enough to hold a full set of products that the person does not
-own, and nothing further down can beat those.
+own, and nothing further down can beat those. Products that share the same bulk orders also share one list for what
+else is in those, so their pairs are never spelled out.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.cooccurrence import Baskets, recurring_pairs
+from orderloom.operators.cooccurrence import SMALL_BASKET_SIZE, Baskets, Twins, close_pairs
 from orderloom.operators.frames import count_up_to, union_all
 from orderloom.operators.joins import lookup_join, null_safe_join
 from orderloom.operators.ordered import running_totals, with_range_block
@@ -21,17 +22,27 @@ PERSON = "customer_unique_id"
 
 # Confidence is computed as if each product had been in this many more baskets, which tames rare products.
 PRIOR_BASKETS = 5
+MIN_SHARED_BASKETS = 2
 # Lists are joined in pages of this many entries, of which most buyers need only the first.
 _PAGE_LENGTH = 10
 
 
-def recommend(purchases: DataFrame, n_products: int = 5) -> DataFrame:
+def recommend(purchases: DataFrame, n_products: int = 5, small_size: int = SMALL_BASKET_SIZE) -> DataFrame:
     """The best products that each person has not bought, from purchases with a person, an order and a product."""
     bought = materialize(purchases.select(PERSON, "order_id", "product_id"))
     owned = materialize(bought.select(PERSON, "product_id").distinct())
-    lists = materialize(_ranked_lists(Baskets.of(bought, "order_id", "product_id")))
+    baskets = Baskets.of(bought, "order_id", "product_id", small_size)
+    entries = _product_lists(baskets)
+    subscriptions = owned.select(PERSON, _list_of("product", "product_id"))
+    if baskets.large is not None:
+        twins = Twins.of(baskets, MIN_SHARED_BASKETS)
+        shared = twins.links.join(twins.members.toDF("product_id", "other"), "other")
+        entries = union_all([entries, shared.select(_list_of("twins", "twin"), "product_id", _confidence("n_a"))])
+        classes = owned.join(twins.members.toDF("product_id", "twin"), "product_id")
+        subscriptions = subscriptions.union(classes.select(PERSON, _list_of("twins", "twin")).distinct())
+    lists = materialize(_ranked(entries))
     candidates = (
-        union_all([_top_of_lists(lists, owned, n_products), owned.withColumn("is_owned", F.lit(True))])
+        union_all([_top_of_lists(lists, subscriptions, owned, n_products), owned.withColumn("is_owned", F.lit(True))])
         .groupBy(PERSON, "product_id")
         .agg(F.max("score").alias("score"), F.count("is_owned").alias("n_owned"))
         .where(F.col("n_owned") == 0)
@@ -42,32 +53,43 @@ def recommend(purchases: DataFrame, n_products: int = 5) -> DataFrame:
     return ranked.where(F.col("recommendation_rank") <= n_products)
 
 
-def _ranked_lists(baskets: Baskets) -> DataFrame:
-    """Each entry of each ``source`` product's list, with its ``score``, its ``place`` and the list's ``length``.
+def _list_of(kind: str, product: str) -> Column:
+    return F.concat_ws(" ", F.lit(kind), product).alias("source")
 
-    A score is the chance of finding the product in a basket: in one with the source, or in any if that is null.
+
+def _confidence(n_source_baskets: str) -> Column:
+    return (F.col("n_both") / (F.col(n_source_baskets) + PRIOR_BASKETS)).alias("score")
+
+
+def _product_lists(baskets: Baskets) -> DataFrame:
+    """The entries of each product's list and, under a null ``source``, of the bestsellers.
+
+    A ``score`` is the chance of finding the product in a basket: in one with the source, or in any if that is null.
     """
 
     def direction(source: str, companion: str) -> Column:
-        confidence = F.col("n_both") / (F.col(f"n_{source}") + PRIOR_BASKETS)
-        return F.struct(F.col(source).alias("source"), F.col(companion).alias("product_id"), confidence.alias("score"))
+        return F.struct(_list_of("product", source), F.col(companion).alias("product_id"), _confidence(f"n_{source}"))
 
-    pairs = recurring_pairs(baskets, min_shared=2)
+    pairs = close_pairs(baskets, MIN_SHARED_BASKETS)
     companions = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
     share = F.col("n_baskets") / max(baskets.n_baskets, 1)
     bestsellers = baskets.item_counts().select(F.col("item").alias("product_id"), share.alias("score"))
+    return union_all([companions, bestsellers])
+
 
+def _ranked(lists: DataFrame) -> DataFrame:
+    """Add each entry's ``place`` and its list's ``length``."""
     order = [F.desc("score"), F.asc("product_id")]
-    entries = with_range_block(union_all([companions, bestsellers]), [F.asc("source"), *order], "block")
+    entries = with_range_block(lists, [F.asc("source"), *order], "block")
     return running_totals(entries, {"n": F.lit(1)}, order, F.col("block"), ["source"]).select(
         "source", "product_id", "score", (F.col("n_before") + 1).alias("place"), F.col("n_overall").alias("length")
     )
 
 
-def _top_of_lists(lists: DataFrame, owned: DataFrame, n_products: int) -> DataFrame:
+def _top_of_lists(lists: DataFrame, subscriptions: DataFrame, owned: DataFrame, n_products: int) -> DataFrame:
     """For each person, enough entries of each of their lists to leave ``n_products`` even if they own the first."""
     persons = owned.groupBy(PERSON).agg(F.count("*").alias("n_owned"))
-    readers = union_all([lookup_join(owned, persons, PERSON).withColumnRenamed("product_id", "source"), persons])
+    readers = union_all([lookup_join(subscriptions, persons, PERSON), persons])
     lengths = lists.where(F.col("place") == 1).select("source", "length")
     depth = F.least(F.col("n_owned") + n_products, "length")
     depths = null_safe_join(readers, lengths, ["source"]).select(PERSON, "source", depth.alias("depth"))

@@ -12,29 +12,32 @@ from pyspark.sql import functions as F
 from orderloom.operators.cooccurrence import Baskets, both_ways, partner_counts, small_basket_pairs
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Scratch, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def centrality(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """Each ``item`` that shares a basket with another: its ``n_partners`` and its PageRank ``score``."""
-    pairs = materialize(small_basket_pairs(baskets.small))
-    nodes = materialize(_nodes(pairs, baskets.large))
-    links = materialize(_links(pairs, baskets.large, nodes))
-    members = None
-    if baskets.large is not None:
-        members = materialize(baskets.large.join(nodes, "item").select("basket", "node", "strength"))
+    with Scratch(baskets.small.sparkSession) as scratch:
+        pairs = scratch.store(small_basket_pairs(baskets.small))
+        nodes = scratch.store(_nodes(pairs, baskets.large))
+        links = scratch.store(_links(pairs, baskets.large, nodes))
+        members = None
+        if baskets.large is not None:
+            members = scratch.store(baskets.large.join(nodes, "item").select("basket", "node", "strength"))
 
-    n_nodes = max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
-    for iteration in range(1, iterations + 1):
-        received = _flows(scores, links, members).groupBy("node")
-        scores = received.agg(((1 - damping) / n_nodes + damping * F.sum("flow")).alias("score"))
-        # With relays the scores are read twice, which would double the plan in every iteration.
-        if members is not None or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "node").select("item", "n_partners", "score")
+        n_nodes = max(nodes.count(), 1)
+        scores = stored = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
+        for iteration in range(1, iterations + 1):
+            received = _flows(scores, links, members).groupBy("node")
+            scores = received.agg(((1 - damping) / n_nodes + damping * F.sum("flow")).alias("score"))
+            # With relays the scores are read twice, which would double the plan in every iteration.
+            if members is not None or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = scratch.store(scores)
+                scratch.release(stored)
+                stored = scores
+        return materialize(nodes.join(scores, "node").select("item", "n_partners", "score"))
 
 
 def _nodes(pairs: DataFrame, large: DataFrame | None) -> DataFrame:

@@ -5,6 +5,7 @@ are therefore split by size. A small one is paired up, at a bounded cost per row
 (basket, item) rows, and each result takes it into account in its own exact way:
 
 * ``recurring_pairs`` looks candidate pairs up in the large baskets;
+* ``Twins`` pairs up classes of interchangeable items instead of the items, for bulk orders that are repeated;
 * ``partner_counts`` adds up the sizes of groups of items that are in the same large baskets;
 * ``centrality`` passes scores from items to a basket and back.
 """
@@ -49,20 +50,60 @@ class Baskets:
         return members.groupBy("item").agg(F.count("*").alias("n_baskets"))
 
 
+@dataclass(frozen=True)
+class Twins:
+    """Items that are in the same large baskets, and in equally many baskets overall, form a class.
+
+    ``members`` gives each ``item`` of a large basket its ``twin``, the smallest of its class. ``links`` has a row for
+    each direction in which the items of a class ``twin`` share ``n_both`` large baskets with those of a class
+    ``other``, which may be the same. It adds both classes' baskets, ``n_a`` and ``n_b``, and ``n_partners``: how many
+    items of the other class that gives each item.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    @classmethod
+    def of(cls, baskets: Baskets, min_shared: int) -> Twins:
+        cells = baskets.large.groupBy("item").agg(_basket_set().alias("cell"), F.count("*").alias("n_large"))
+        items = cells.where(F.col("n_large") >= min_shared).join(baskets.item_counts(), "item")
+        items = materialize(items.withColumn("kind", F.concat_ws(" ", "cell", "n_baskets")))
+        classes = materialize(
+            items.groupBy("kind", "n_large", "n_baskets").agg(F.min("item").alias("twin"), F.count("*").alias("n"))
+        )
+        firsts = baskets.large.join(classes, F.col("item") == F.col("twin"), "left_semi")
+        between = both_ways(recurring_pairs(Baskets.of(firsts, "basket", "item"), min_shared))
+        within = classes.where("n > 1").select("twin", "twin", "n_large")
+        links = (
+            between.union(within)
+            .toDF("twin", "other", "n_both")
+            .join(classes.select("twin", "n_baskets").toDF("twin", "n_a"), "twin")
+            .join(classes.select("twin", "n_baskets", "n").toDF("other", "n_b", "n"), "other")
+            .withColumn("n_partners", F.col("n") - (F.col("twin") == F.col("other")).cast("long"))
+        )
+        return cls(items.join(classes, "kind").select("item", "twin"), materialize(links.drop("n")))
+
+
 def recurring_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     """Items ``a`` < ``b`` that share ``n_both`` >= ``min_shared`` baskets, with their own counts ``n_a``, ``n_b``."""
+    further = [] if baskets.large is None else [_large_basket_candidates(baskets.large, min_shared)]
+    return close_pairs(baskets, min_shared, *further).drop("n_large")
+
+
+def close_pairs(baskets: Baskets, min_shared: int, *further_candidates: DataFrame) -> DataFrame:
+    """The recurring pairs that meet in some small basket. ``n_large`` of their shared baskets are large."""
     counts = materialize(baskets.item_counts().where(F.col("n_baskets") >= min_shared))
-    pairs = small_basket_pairs(baskets.small.join(counts, "item", "left_semi"))
+    pairs = small_basket_pairs(baskets.small.join(counts, "item", "left_semi")).withColumn("n_large", F.lit(0))
     if baskets.large is not None:
-        candidates = union_all([pairs, _large_basket_candidates(baskets.large, min_shared)])
-        candidates = materialize(candidates.groupBy("a", "b").agg(F.sum("n_both").alias("n_both")))
-        in_large = _in_same_large_basket(candidates, baskets.large).withColumn("n_both", F.lit(1))
-        pairs = union_all([candidates, in_large]).groupBy("a", "b").agg(F.sum("n_both").alias("n_both"))
+        sums = [F.sum(name).alias(name) for name in ("n_both", "n_large")]
+        candidates = materialize(union_all([pairs, *further_candidates]).groupBy("a", "b").agg(*sums))
+        in_large = _in_same_large_basket(candidates, baskets.large).selectExpr("*", "1 AS n_both", "1 AS n_large")
+        pairs = union_all([candidates, in_large]).groupBy("a", "b").agg(*sums)
     return (
         pairs.where(F.col("n_both") >= min_shared)
         .join(counts.toDF("a", "n_a"), "a")
         .join(counts.toDF("b", "n_b"), "b")
-        .select("a", "b", "n_both", "n_a", "n_b")
+        .select("a", "b", "n_both", "n_a", "n_b", "n_large")
     )
 
 
@@ -129,9 +170,7 @@ def _large_basket_partners(large: DataFrame) -> DataFrame:
     Items that are in exactly the same large baskets form a cell and are counted together. A cell reaches all
     of its largest basket, whose size is known, and the cells outside that basket that it meets elsewhere.
     """
-    # Two independent sums of hashes identify a set of baskets without gathering it in one row.
-    fingerprint = F.struct(*(F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20,0)")) for seed in (1, 2)))
-    cell_of = materialize(large.groupBy("item").agg(fingerprint.cast("string").alias("cell")))
+    cell_of = materialize(large.groupBy("item").agg(_basket_set().alias("cell")))
     cells = materialize(large.join(cell_of, "item").groupBy("basket", "size", "cell").agg(F.count("*").alias("n")))
     homes = cells.groupBy("cell").agg(F.max(F.struct("size", "basket")).alias("home")).select("cell", "home.*")
     others = cells.withColumnRenamed("cell", "other")
@@ -141,6 +180,12 @@ def _large_basket_partners(large: DataFrame) -> DataFrame:
     return lookup_join(cell_of, reach.groupBy("cell").agg(F.sum("n").alias("n")), "cell").select("item", "n")
 
 
+def _basket_set() -> Column:
+    """Two independent sums of hashes identify an item's set of baskets without gathering it in one row."""
+    sums = (F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20,0)")) for seed in (1, 2))
+    return F.struct(*sums).cast("string")
+
+
 def _without_largest(members: DataFrame, member: str, n_baskets: int) -> DataFrame:
     """Leave out each member's largest baskets. Spark cuts a ranked window to its top rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(member).orderBy(F.desc("size"), F.desc("basket")))

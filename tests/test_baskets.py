@@ -10,10 +10,11 @@ import pytest
 
 from orderloom.analytics import baskets as analyses
 from orderloom.analytics import queries
+from orderloom.ml.recommendations import PERSON, recommend
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import Baskets, recurring_pairs
 from orderloom.sources.inputs import report_frame
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def baskets_in(data_dir):
@@ -70,6 +71,27 @@ def test_large_baskets_are_counted_exactly(spark, small_size):
         expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_shared]
         assert_same_rows(recurring_pairs(baskets, min_shared), expected)
     assert_same_rows(analyses.copurchase_rank(baskets, iterations=2), ranks_by_hand(contents, 2))
+    assert_same_rows(analyses.copurchase_groups(baskets), groups_by_hand(contents))
+
+
+def test_shared_lists_recommend_what_listed_pairs_do(spark):
+    random = Random(1)
+    contents = [range(30), range(30), range(20, 45), range(25, 45), *(random.sample(range(50), 3) for _ in range(60))]
+    rows = [(f"u{number % 40}", f"o{number}", f"p{item}") for number, basket in enumerate(contents) for item in basket]
+    purchases = report_frame(spark, rows, f"{PERSON} string, order_id string, product_id string")
+    assert_same_rows(recommend(purchases, small_size=5), rows_of(recommend(purchases)))
+
+
+def test_a_repeated_bulk_order_is_never_paired_up(spark):
+    n_items = 100_000
+    bulk = spark.range(2 * n_items).selectExpr("'reseller'", "-1 - id % 2", "format_string('p%06d', id div 2)")
+    single = spark.range(3).selectExpr("concat('buyer', id)", "id", "format_string('p%06d', id)")
+    purchases = bulk.union(single).toDF(PERSON, "order_id", "product_id")
+    groups = analyses.copurchase_groups(analyses.product_baskets(purchases))
+    assert_same_rows(groups.groupBy(groups.columns[1:]).count(), [("p000000", n_items, n_items - 1, n_items)])
+    others = {buyer: [item for item in range(6) if item != buyer] for buyer in range(3)}
+    expected = [(f"buyer{n}", rank, f"p{item:06}") for n in others for rank, item in enumerate(others[n], 1)]
+    assert_same_rows(recommend(purchases), expected)
 
 
 def test_a_basket_with_billions_of_pairs_is_never_paired_up(spark):
@@ -82,9 +104,13 @@ def test_a_basket_with_billions_of_pairs_is_never_paired_up(spark):
     assert_same_rows(ranks.groupBy("n_neighbours").sum("score"), [(n_items - 1, 1.0)])
 
 
-def test_long_chains_are_connected(spark):
+def test_long_chains_are_connected_and_only_the_last_pass_stays_on_disk(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
     nodes = Random(3).sample(range(300), 300)
     chains = [nodes[:250], nodes[250:298], nodes[298:]]
     edges = report_frame(spark, [edge for chain in chains for edge in pairwise(chain)], "a int, b int")
     expected = [(node, min(chain)) for chain in chains for node in chain]
     assert_same_rows(connected_components(edges, "a", "b"), expected)
+    assert len(list(tmp_path.iterdir())) == 1
