@@ -1,7 +1,7 @@
 """Full refresh of the raw schema from a folder of CSV extracts, without changing a value.
 
 An extract is ``<name>.csv``: one file, or a folder of files with the same header. Large files are split
-over tasks. Only if a quoted field holds a line break must each file of that extract be read from its start.
+over tasks, and one record grammar, that of RFC 4180, holds at every size.
 """
 
 from __future__ import annotations
@@ -9,15 +9,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
+from orderloom.functions.csv_text import field_value, is_well_formed, split_record
 from orderloom.operators.frames import union_all
 from orderloom.quality.profiles import exact_profile
 from orderloom.session import run_concurrently
 from orderloom.sources import files
+from orderloom.sources.csv_records import read_header, read_records
 from orderloom.sources.schemas import EXTRACTS, RAW_TABLES
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.tables import Version
 from orderloom.sources.warehouse import Warehouse
 
@@ -26,10 +29,14 @@ logger = logging.getLogger(__name__)
 ROW_COUNTS_TABLE = "audit.raw_row_counts"
 
 # RFC 4180 with nothing trimmed. By default Spark escapes with backslashes and strips white space.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# From this size on, splitting an extract's files is worth the scan that shows whether it is safe.
-SPLIT_FROM_BYTES = 256 * 2**20
+_DIALECT = {
+    "header": True,
+    "quoteAll": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def extract_path(folder: str, name: str) -> str:
@@ -38,23 +45,31 @@ def extract_path(folder: str, name: str) -> str:
 
 def write_extract(rows: DataFrame, path: str) -> None:
     """Write rows as an extract that ``read_extract`` restores."""
-    rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_extract(spark: SparkSession, path: str, schema: StructType, split_from: int = SPLIT_FROM_BYTES) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, schema: StructType, scratch: Scratch | None = None) -> DataFrame:
     """An extract with its declared types. Columns are found by their header, and further ones are kept as text.
 
     A record that does not fit fails the read, since a full refresh must not lose rows silently. Empty text becomes
-    null, and Spark's CSV reader may drop a NUL character from a field that also holds a quote or a line break.
+    null; every other value stays as it is. Working data lasts as long as ``scratch``, if one is given.
     """
-    can_split = files.size_of(spark, path) >= split_from and _has_one_record_per_line(spark, path)
-    options = {**_DIALECT, "multiLine": not can_split, "mode": "FAILFAST", "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns or schema.names
+    header = read_header(spark, path) or schema.names
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise ValueError(f"The extract {path} lacks the columns {', '.join(missing)}.")
-    columns = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    return spark.read.options(**options).schema(StructType(columns)).csv(path)
+    text = F.col("text")
+    refusal = F.raise_error(F.format_string("%s has a record that does not fit: %.200s", "file", text))
+
+    def value(place: int, name: str) -> Column:
+        field = field_value(f"fields[{place}]")
+        if name in schema.names and schema[name].dataType != StringType():
+            field = F.when(field.isNotNull(), F.coalesce(field.try_cast(schema[name].dataType), refusal))
+        return field.alias(name or f"_c{place}")
+
+    fields = F.when(is_well_formed(text, len(header)), split_record(text)).otherwise(refusal)
+    records = read_records(scratch or Scratch(spark), path, header).withColumn("fields", fields)
+    return records.select(*(value(place, name) for place, name in enumerate(header)))
 
 
 def load_extracts(warehouse: Warehouse, folder: str, paths: Mapping[str, str] | None = None) -> DataFrame:
@@ -72,7 +87,8 @@ def load_extracts(warehouse: Warehouse, folder: str, paths: Mapping[str, str] |
         raise FileNotFoundError(f"Nothing was loaded, because these extracts are missing: {', '.join(missing)}.")
 
     def write(name: str) -> Version:
-        return warehouse.table(raw_table(name)).write(read_extract(spark, paths[name], EXTRACTS[name]))
+        with Scratch(spark) as scratch:
+            return warehouse.table(raw_table(name)).write(read_extract(spark, paths[name], EXTRACTS[name], scratch))
 
     for name, version in zip(EXTRACTS, run_concurrently(spark, write, EXTRACTS), strict=True):
         warehouse.table(raw_table(name)).commit(version)
@@ -97,9 +113,3 @@ def record_row_counts(warehouse: Warehouse) -> DataFrame:
 def arrival_audit(warehouse: Warehouse) -> DataFrame:
     """Exact figures for every column of the raw tables, to hold against those of the system that sent them."""
     return exact_profile({name: warehouse.read(f"raw.{name}") for name in RAW_TABLES})
-
-
-def _has_one_record_per_line(spark: SparkSession, path: str) -> bool:
-    """A record that goes on in the next line leaves a quote open, so its first line has an odd number of them."""
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
