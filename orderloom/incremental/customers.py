@@ -26,7 +26,7 @@ def upsert_customers(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     so a load of any size would touch every partition; the table has none and is rewritten only if a row changes.
     """
     warehouse.distribute(
-        records_of(landed, "customers", required=["customer_id"]),
+        records_of(landed, "customers", needs_key=True),
         F.when(is_rejected(), REJECTS_TABLE).otherwise(INCOMING_TABLE),
         {INCOMING_TABLE: [*ORIGIN_COLUMNS, *CUSTOMER_COLUMNS], REJECTS_TABLE: REJECT_COLUMNS},
     )

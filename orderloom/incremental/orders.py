@@ -45,18 +45,20 @@ def store_snapshot(table: Table, raw_orders: DataFrame) -> Table:
         "last_changed_at": F.lit(None).cast("timestamp_ntz"),
         "is_deleted": F.lit(False),
     }
-    return table.replace(_with_month(raw_orders.select(ORDER_COLUMNS).distinct().withColumns(untouched)), "order_month")
+    return table.replace(with_month(raw_orders.select(ORDER_COLUMNS).distinct().withColumns(untouched)), "order_month")
 
 
 def merge_changes(table: Table, changes: DataFrame) -> Table:
     """Insert, update and delete orders as one change of the table. Only the months that they touch are rewritten."""
+    if not table.exists():
+        return table.replace(with_month(winning_changes(changes)), "order_month")
     standing = F.struct("last_changed_at", "last_change_id")
     applied = table.read().where(F.col("last_change_id").isNotNull()).select("order_id", standing.alias("applied"))
     compared = winning_changes(changes).join(applied, "order_id", "left")
     newer = compared.where(F.col("applied").isNull() | (standing > F.col("applied"))).drop("applied")
-    with materialized(table.spark, _with_month(newer)) as updates:
+    with materialized(table.spark, with_month(newer)) as updates:
         return merge_into(table, updates, ["order_id"], "order_month")
 
 
-def _with_month(orders: DataFrame) -> DataFrame:
+def with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_month", month_of("order_purchase_timestamp"))

@@ -1,57 +1,113 @@
-"""Loading landed CSV records into the six raw tables, by full refresh or file by file.
+"""Loading landed CSV records into the six raw tables: by full refresh, file by file or record by record.
 
-Loads are numbered. A load's rows become that batch of each raw table, and its files are entered in the
-ledger last. If a load stops before then, the next one gets the same number and replaces whatever it left,
-so no record is loaded twice. A file feeds one table and appears there whole or not at all.
+All loads of a warehouse are numbered in one sequence, whichever job makes them. A load's rows become that batch of
+each raw table, and last it enters its files in the ledger or its records among the receipts. If it stops before then,
+the next load gets the same number and replaces whatever it left, so no record is loaded twice. Only a full refresh
+removes rows that the tables held before.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import wall_clock
-from orderloom.ingest.extracts import raw_table, record_row_counts
+from orderloom.ingest.extracts import ROW_COUNTS_TABLE, raw_table, record_row_counts
 from orderloom.ingest.records import (
     BAD_VALUE,
     MALFORMED,
+    ORIGIN_COLUMNS,
     REJECTS_TABLE,
     REJECT_COLUMNS,
     is_header,
     is_rejected,
     parse_records,
 )
+from orderloom.operators.frames import in_period_of
 from orderloom.operators.joins import null_safe_join
 from orderloom.sources.schemas import EXTRACTS
+from orderloom.sources.tables import WHOLE_TABLE
 from orderloom.sources.warehouse import Warehouse
 
 LEDGER_TABLE = "audit.loaded_files"
+RECEIPTS_TABLE = "audit.loaded_records"
 FILE = ["file_name", "extract_name"]
+RECORD = ["file_name", "record_no"]
 
 
 def load_landed_records(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Replace the raw tables by all landed records. Returns the ledger: one row of counts per file."""
-    ledger = warehouse.table(LEDGER_TABLE)
-    if ledger.exists():
-        # Until this load has finished, no file may count as loaded.
-        ledger.take_batch(0, None, ledger.current().schema)
-    return _load(warehouse, landed, load_id=0)
+    ledger, receipts = warehouse.table(LEDGER_TABLE), warehouse.table(RECEIPTS_TABLE)
+    if any(warehouse.table(raw_table(name)).exists() for name in EXTRACTS):
+        # Until this load has finished, the tables hold a mixture that nothing may be appended to.
+        ledger.replace(_per_file(parse_records(landed), 0).limit(0), is_replacing=True)
+    if receipts.exists():
+        receipts.take_batch(0, None, receipts.current().schema, replacing=True)
+    counts = ledger.write(_per_file(_store(warehouse, landed.distinct(), None), 0))
+    per_file = ledger.take_batch(0, counts.folders[WHOLE_TABLE], counts.schema, replacing=True).read()
+
+    def total(name: str) -> Column:
+        n_rows = F.sum(F.when(F.col("extract_name") == name, F.col("n_loaded")))
+        return F.struct(F.lit(f"raw_{name}").alias("table_name"), F.coalesce(n_rows, F.lit(0)).alias("n_rows"))
+
+    totals = per_file.coalesce(1).agg(F.array(*map(total, EXTRACTS)).alias("tables"))
+    warehouse.table(ROW_COUNTS_TABLE).replace(totals.select(F.inline("tables")))
+    return per_file
 
 
 def load_new_files(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Append the files that the ledger does not list yet, and return the ledger. Without any, nothing changes."""
-    ledger = warehouse.table(LEDGER_TABLE)
-    n_loads = len(ledger.current().folders) if ledger.exists() else 0
-    if not n_loads:
-        return _load(warehouse, landed, load_id=0)
-    pending = landed.join(ledger.read(), FILE, "left_anti")
-    return ledger.read() if pending.isEmpty() else _load(warehouse, pending, n_loads)
+    """Append the files that the ledger does not list yet, and return the ledger. Without any, nothing changes.
+
+    A file feeds one table and appears there whole or not at all.
+    """
+    ledger, load_id = warehouse.table(LEDGER_TABLE), next_load(warehouse)
+    pending = not_yet_loaded(warehouse, landed)
+    if ledger.exists() and pending.isEmpty():
+        return ledger.read()
+    parsed = _store(warehouse, pending, load_id)
+    record_row_counts(warehouse)
+    return ledger.append(_per_file(parsed, load_id), load_id).read()
+
+
+def load_new_records(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Append the records that no load has brought yet, be they whole files or not."""
+    load_id = next_load(warehouse)
+    give_receipts(warehouse, _store(warehouse, not_yet_loaded(warehouse, landed.where(~is_header())), load_id), load_id)
+
+
+def next_load(warehouse: Warehouse) -> int:
+    """The number after that of the last load that finished."""
+    logs = [table.current() for table in map(warehouse.table, (LEDGER_TABLE, RECEIPTS_TABLE)) if table.exists()]
+    if any(log.notes.get("is_replacing") for log in logs):
+        raise RuntimeError(f"A full load of {warehouse.root} stopped midway. Run it again before appending.")
+    return 1 + max((int(number) for log in logs for number in log.folders), default=-1)
+
+
+def not_yet_loaded(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """The distinct records that have no receipt and whose file is not in the ledger."""
+    ledger, receipts = warehouse.table(LEDGER_TABLE), warehouse.table(RECEIPTS_TABLE)
+    if ledger.exists():
+        landed = landed.join(ledger.read(), FILE, "left_anti")
+    if not receipts.exists():
+        return landed.distinct()
+    return landed.distinct().join(receipts.read().where(in_period_of(landed, "landed_at")), RECORD, "left_anti")
+
+
+def give_receipts(warehouse: Warehouse, parsed: DataFrame, load_id: int) -> None:
+    """Finish a load of single records."""
+    warehouse.table(RECEIPTS_TABLE).append(parsed.select(*ORIGIN_COLUMNS, "reject_reason"), load_id)
 
 
-def store_records(warehouse: Warehouse, records: DataFrame, batch_id: int) -> DataFrame:
-    """Parse distinct records into one batch of the raw tables and of the quarantine. Returns the parsed records."""
+def files_landed_before(landed: DataFrame, cutoff: datetime) -> DataFrame:
+    """All records of the files that began to land before the cutoff."""
+    early = landed.where(F.col("landed_at") < wall_clock(cutoff)).select(FILE).distinct()
+    return null_safe_join(landed, early, FILE, "left_semi")
+
+
+def _store(warehouse: Warehouse, records: DataFrame, batch_id: int | None) -> DataFrame:
+    """Parse distinct records into the raw tables and the quarantine. Returns the parsed records."""
     destination = (
         F.when(is_header(), "headers")
         .when(is_rejected(), REJECTS_TABLE)
@@ -61,21 +117,12 @@ def store_records(warehouse: Warehouse, records: DataFrame, batch_id: int) -> Da
     return warehouse.distribute(parse_records(records), destination, tables, batch_id)
 
 
-def files_landed_before(landed: DataFrame, cutoff: datetime) -> DataFrame:
-    """All records of the files that began to land before the cutoff."""
-    early = landed.where(F.col("landed_at") < wall_clock(cutoff)).select(FILE).distinct()
-    return null_safe_join(landed, early, FILE, "left_semi")
-
-
-def _load(warehouse: Warehouse, landed: DataFrame, load_id: int) -> DataFrame:
-    parsed = store_records(warehouse, landed.distinct(), load_id)
-    record_row_counts(warehouse)
+def _per_file(parsed: DataFrame, load_id: int) -> DataFrame:
     is_record, reason = ~is_header(), F.col("reject_reason")
-    per_file = parsed.groupBy(FILE).agg(
+    return parsed.groupBy(FILE).agg(
         F.count_if(is_record).alias("n_records"),
         F.count_if(is_record & reason.isNull()).alias("n_loaded"),
         F.count_if(is_record & (reason == MALFORMED)).alias("n_malformed"),
         F.count_if(is_record & (reason == BAD_VALUE)).alias("n_bad_value"),
         F.lit(load_id).alias("load_id"),
     )
-    return warehouse.table(LEDGER_TABLE).append(per_file, load_id).read()

@@ -25,25 +25,23 @@ def is_rejected() -> Column:
     return F.col("reject_reason").isNotNull()
 
 
-def records_of(landed: DataFrame, extract: str, required: Sequence[str] = ()) -> DataFrame:
+def records_of(landed: DataFrame, extract: str, needs_key: bool = False) -> DataFrame:
     """One extract's records, parsed. Headers are left out, and records that a retried transfer repeated count once."""
     records = landed.where((F.col("extract_name") == extract) & ~is_header()).distinct()
-    return parse_records(records, [extract], required)
+    return parse_records(records, [extract], needs_key)
 
 
-def parse_records(
-    records: DataFrame, extracts: Sequence[str] = tuple(EXTRACTS), required: Sequence[str] = ()
-) -> DataFrame:
+def parse_records(records: DataFrame, extracts: Sequence[str] = tuple(EXTRACTS), needs_key: bool = False) -> DataFrame:
     """Each record with its origin, a ``reject_reason`` and the columns of all ``extracts``, in a single pass.
 
     A record is 'malformed' if its extract is unknown or its quoting or number of fields is wrong. It has a
-    'bad_value' if a field is not of its column's type or a ``required`` one is empty. A rejected record keeps
-    its ``record_text`` and has no values; an accepted one has the values of its own extract and no text.
+    'bad_value' if a field is not of its column's type or, with ``needs_key``, the first is empty. A rejected record
+    keeps its ``record_text`` and has no values; an accepted one has the values of its own extract and no text.
     """
     text = F.col("record_text")
     types = {column.name: column.dataType for name in extracts for column in EXTRACTS[name]}
     return (
-        records.withColumn("reject_reason", _reject_reason(text, extracts, required))
+        records.withColumn("reject_reason", _reject_reason(text, extracts, needs_key))
         .withColumn("fields", F.when(~is_rejected(), split_record(text)))
         .select(
             *ORIGIN_COLUMNS,
@@ -54,11 +52,11 @@ def parse_records(
     )
 
 
-def _reject_reason(text: Column, extracts: Sequence[str], required: Sequence[str]) -> Column:
+def _reject_reason(text: Column, extracts: Sequence[str], needs_key: bool) -> Column:
     reason = F.when(~F.col("extract_name").isin(*extracts), MALFORMED)
     for name in extracts:
         is_this_extract, schema = F.col("extract_name") == name, EXTRACTS[name]
-        reason = reason.when(is_this_extract & fits_schema(text, schema, required), None)
+        reason = reason.when(is_this_extract & fits_schema(text, schema, schema.names[:needs_key]), None)
         reason = reason.when(is_this_extract & is_well_formed(text, len(schema)), BAD_VALUE)
     return reason.otherwise(MALFORMED)
 

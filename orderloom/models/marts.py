@@ -22,6 +22,10 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     months = orders.groupBy("order_month").agg(
         F.count("order_id").alias("n_orders"), total("order_value").alias("total_revenue")
     )
+    return with_average_order_value(months)
+
+
+def with_average_order_value(months: DataFrame) -> DataFrame:
     return months.withColumn("avg_order_value", rounded_ratio(F.col("total_revenue"), F.col("n_orders"), 2))
 
 
@@ -34,45 +38,65 @@ def monthly_revenue_from_staging(staged: Staged) -> DataFrame:
     return monthly_revenue(with_order_value(delivered_orders(staged.orders), staged.items))
 
 
-def category_performance(lines: DataFrame) -> DataFrame:
-    """Items, orders, revenue without freight and mean price per category, from lines with ``n_copies``."""
-    per_order = lines.groupBy("category", "order_id").agg(
+def category_sums(lines: DataFrame, *by: str) -> DataFrame:
+    """What the category mart is made of, per category and order, from lines with ``n_copies``. All of it adds up."""
+    return lines.groupBy(*by, "category", "order_id").agg(
         F.sum("n_copies").alias("n_lines"),
         F.sum(F.when(F.col("item_price").isNotNull(), F.col("n_copies"))).alias("n_priced"),
         F.sum(per_copy("item_price")).alias("revenue"),
+        F.col("order_id").isNotNull().cast("long").alias("n_orders"),
     )
-    return per_order.groupBy("category").agg(
+
+
+def category_sums_from_fact(fact: DataFrame, products: DataFrame, *by: str) -> DataFrame:
+    return category_sums(categorized(delivered(fact), products).withColumn("n_copies", F.lit(1)), *by)
+
+
+def category_performance(sums: DataFrame) -> DataFrame:
+    """Items, orders, revenue without freight and mean price per category."""
+    return sums.groupBy("category").agg(
         F.sum("n_lines").alias("n_items_sold"),
-        F.count("order_id").alias("n_orders"),
+        F.sum("n_orders").alias("n_orders"),
         total("revenue").alias("total_revenue"),
         rounded_ratio(F.sum("revenue"), F.sum("n_priced"), 2).alias("avg_item_price"),
     )
 
 
 def category_performance_from_fact(fact: DataFrame, products: DataFrame) -> DataFrame:
-    return category_performance(categorized(delivered(fact), products).withColumn("n_copies", F.lit(1)))
+    return category_performance(category_sums_from_fact(fact, products))
 
 
 def category_performance_from_staging(staged: Staged) -> DataFrame:
-    return category_performance(with_lines(delivered_orders(staged.orders), staged.items, staged.products))
+    lines = with_lines(delivered_orders(staged.orders), staged.items, staged.products)
+    return category_performance(category_sums(lines))
+
+
+def delivery_sums(deliveries: DataFrame) -> DataFrame:
+    """What the delivery mart is made of, from one row per order. All of it adds up. No estimate means on time."""
+    is_late = F.coalesce("is_late_delivery", F.lit(False))
+    return deliveries.withColumns({"n_orders": F.lit(1), "n_late": is_late.cast("long")}).drop("is_late_delivery")
+
+
+def delivery_sums_from_fact(fact: DataFrame, *by: str) -> DataFrame:
+    return delivery_sums(_timed(delivered(fact), *by).distinct())
 
 
-def delivery_performance(deliveries: DataFrame) -> DataFrame:
-    """Mean days to delivery and percentage late per state, from one row per order. No estimate means on time."""
-    n_orders = F.count("*")
-    return deliveries.groupBy("customer_state").agg(
+def delivery_performance(sums: DataFrame) -> DataFrame:
+    """Mean days to delivery and percentage late per state."""
+    n_orders = F.sum("n_orders")
+    return sums.groupBy("customer_state").agg(
         n_orders.alias("n_orders"),
         rounded_ratio(F.sum("delivery_days"), n_orders, 1).alias("avg_delivery_days"),
-        rounded_ratio(F.count_if("is_late_delivery") * 100, n_orders, 2).alias("pct_late_deliveries"),
+        rounded_ratio(F.sum("n_late") * 100, n_orders, 2).alias("pct_late_deliveries"),
     )
 
 
 def delivery_performance_from_fact(fact: DataFrame) -> DataFrame:
-    return delivery_performance(_timed(delivered(fact)).distinct())
+    return delivery_performance(delivery_sums_from_fact(fact))
 
 
 def delivery_performance_from_staging(staged: Staged) -> DataFrame:
-    return delivery_performance(timed_deliveries(staged.orders, staged.items, staged.customers))
+    return delivery_performance(delivery_sums(timed_deliveries(staged.orders, staged.items, staged.customers)))
 
 
 def timed_deliveries(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,6 +105,6 @@ def timed_deliveries(orders: DataFrame, items: DataFrame, customers: DataFrame)
     return _timed(with_account(shipped, customers))
 
 
-def _timed(rows: DataFrame) -> DataFrame:
+def _timed(rows: DataFrame, *further: str) -> DataFrame:
     known = rows.where(F.col("delivery_days").isNotNull())
-    return known.select("order_id", "customer_state", "delivery_days", "is_late_delivery")
+    return known.select(*further, "order_id", "customer_state", "delivery_days", "is_late_delivery")

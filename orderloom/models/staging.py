@@ -12,7 +12,6 @@ from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources import catalog
 from orderloom.sources.inputs import read_input
 from orderloom.sources.warehouse import Warehouse
 
@@ -42,9 +41,9 @@ class StagingView:
     def publish(self, warehouse: Warehouse, schema: str = "raw") -> DataFrame:
         """Create or replace the view in the staging schema and return its rows."""
         tables = {table: warehouse.table(f"{schema}.{table}").publish() for table in self.sources}
-        name = warehouse.catalog_name(f"staging.{self.name}")
-        catalog.publish_view(warehouse.spark, name, self.query.format(**tables))
-        return warehouse.spark.table(name)
+        entry = warehouse.catalog_entry(f"staging.{self.name}")
+        entry.publish_view(self.query.format(**tables))
+        return warehouse.spark.table(entry.name)
 
 
 # Staging names of an order's five timestamps, by their raw names.

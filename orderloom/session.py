@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -36,6 +36,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Compressed input per shuffle task. Adaptive execution merges tasks that turn out smaller.
+INPUT_BYTES_PER_TASK = 128 * 2**20
+_SHUFFLE_WIDTH, _OWN_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions", "spark.orderloom.ownShufflePartitions"
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -53,6 +57,18 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles_to(scan: DataFrame) -> DataFrame:
+    """Widen the session's shuffles to suit a table that was just opened, unless somebody has chosen their width."""
+    settings = scan.sparkSession.conf
+    width = settings.get(_OWN_SHUFFLE_WIDTH, None)
+    if width == settings.get(_SHUFFLE_WIDTH):
+        n_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        if n_bytes > int(width) * INPUT_BYTES_PER_TASK:
+            for name in (_SHUFFLE_WIDTH, _OWN_SHUFFLE_WIDTH):
+                settings.set(name, n_bytes // INPUT_BYTES_PER_TASK)
+    return scan
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
@@ -67,7 +83,9 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 
 def _shuffle_defaults(spark: SparkSession) -> dict[str, str]:
     """Spark's own 200 partitions are too many for one machine and leave most of a large cluster idle."""
-    n_cores = spark.sparkContext.defaultParallelism
-    if is_single_machine(spark):
-        return {"spark.sql.shuffle.partitions": str(n_cores), "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
-    return {"spark.sql.shuffle.partitions": str(max(4 * n_cores, 200))}
+    defaults = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"} if is_single_machine(spark) else {}
+    if spark.conf.get(_SHUFFLE_WIDTH, None) is None:
+        n_cores = spark.sparkContext.defaultParallelism
+        width = n_cores if is_single_machine(spark) else max(4 * n_cores, 200)
+        defaults |= dict.fromkeys((_SHUFFLE_WIDTH, _OWN_SHUFFLE_WIDTH), str(width))
+    return defaults

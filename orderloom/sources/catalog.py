@@ -2,65 +2,96 @@
 
 from __future__ import annotations
 
-import zlib
+import hashlib
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_OWNER_MARK = "Published by orderloom"
+_OWNER, _LAYOUT, _CONTENT = "orderloom.warehouse", "orderloom.layout", "orderloom.content"
 
 
-def create_schema(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text(location)}")
-
-
-def publish_view(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-
-
-def publish_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
-    """Make ``name`` an external table over one Parquet folder. While its columns stay, it moves there in one step."""
-    layout = f"({_columns(schema)}) USING parquet"
-    if _own_comment(spark, name) == _comment(layout):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
-    else:
-        _recreate(spark, name, layout, folder)
+class NameTakenError(ValueError):
+    """A name in the catalog belongs to another warehouse, or to something else altogether."""
 
 
-def publish_partitioned_table(
-    spark: SparkSession, name: str, schema: StructType, root: str, partition_by: str, folders: Mapping[str, str]
-) -> None:
-    """Make ``name`` an external table with the given folder for each partition value."""
-    _recreate(spark, name, f"({_columns(schema)}) USING parquet PARTITIONED BY ({partition_by})", root)
-    partitions = " ".join(
-        f"PARTITION ({partition_by} = {'NULL' if value == NULL_PARTITION else _text(value)}) LOCATION {_text(folder)}"
-        for value, folder in folders.items()
-    )
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD {partitions}")
-
-
-def _recreate(spark: SparkSession, name: str, layout: str, location: str) -> None:
-    if _own_comment(spark, name):
-        # The table is external, so this removes no file.
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} {layout} LOCATION {_text(location)} COMMENT {_text(_comment(layout))}")
-
-
-def _own_comment(spark: SparkSession, name: str) -> str | None:
-    """The comment of an earlier publication, if there is one. Anybody else's table of that name is refused."""
-    if not spark.catalog.tableExists(name):
-        return None
-    table = spark.catalog.getTable(name)
-    if table.tableType != "EXTERNAL" or not (table.description or "").startswith(_OWNER_MARK):
-        raise ValueError(f"{name} belongs to something else. Give the warehouse a schema prefix.")
-    return table.description
+def create_schema(spark: SparkSession, name: str, location: str) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text(location)}")
 
 
-def _comment(layout: str) -> str:
-    return f"{_OWNER_MARK}, layout {zlib.crc32(layout.encode()):08x}"
+@dataclass(frozen=True)
+class Entry:
+    """A name in the catalog. It is marked with its ``owner``, the root of a warehouse, and no other may replace it."""
+
+    spark: SparkSession
+    name: str
+    owner: str
+    description: str
+
+    def publish_view(self, query: str) -> None:
+        self._own_properties()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {self._remarks({})} AS {query}")
+
+    def publish_table(self, schema: StructType, folder: str) -> None:
+        """Become an external table over one Parquet folder. While the columns stay, it moves there in one step."""
+        layout = f"({_columns(schema)}) USING parquet"
+        found = self._own_properties()
+        if found.get(_LAYOUT) == _digest(layout, self.description):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(folder)}")
+        else:
+            self._create(layout, folder, replacing=bool(found))
+
+    def publish_partitioned_table(
+        self, schema: StructType, root: str, partition_by: str, folders: Mapping[str, str], earlier: Mapping[str, str]
+    ) -> None:
+        """Become an external table with a folder for each partition value.
+
+        If the catalog still shows the ``earlier`` folders, only the partitions that differ are touched.
+        """
+
+        def partition(value: str) -> str:
+            return f"PARTITION ({partition_by} = {'NULL' if value == NULL_PARTITION else _text(value)})"
+
+        layout = f"({_columns(schema)}) USING parquet PARTITIONED BY ({partition_by})"
+        found = self._own_properties()
+        if (found.get(_LAYOUT), found.get(_CONTENT)) != (_digest(layout, self.description), _digest(earlier)):
+            self._create(layout, root, replacing=bool(found))
+            earlier = {}
+        if leaving := earlier.items() - folders.items():
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partition(v) for v, _ in leaving)}")
+        if coming := folders.items() - earlier.items():
+            located = " ".join(f"{partition(value)} LOCATION {_text(folder)}" for value, folder in coming)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {located}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET {_properties({_CONTENT: _digest(folders)})}")
+
+    def _create(self, layout: str, location: str, replacing: bool) -> None:
+        if replacing:
+            # The table is one of ours and therefore external, so this removes no file.
+            self.spark.sql(f"DROP TABLE {self.name}")
+        remarks = self._remarks({_LAYOUT: _digest(layout, self.description)})
+        self.spark.sql(f"CREATE TABLE {self.name} {layout} LOCATION {_text(location)} {remarks}")
+
+    def _own_properties(self) -> dict[str, str]:
+        """The properties of an earlier publication, if there is one."""
+        if not self.spark.catalog.tableExists(self.name):
+            return {}
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get(_OWNER) != _digest(self.owner):
+            raise NameTakenError(f"{self.name} belongs to something else. Give the warehouse a schema prefix.")
+        return properties
+
+    def _remarks(self, properties: Mapping[str, str]) -> str:
+        return f"COMMENT {_text(self.description)} {_properties({_OWNER: _digest(self.owner), **properties})}"
+
+
+def _properties(properties: Mapping[str, str]) -> str:
+    return f"TBLPROPERTIES ({', '.join(f'{_text(key)} = {_text(value)}' for key, value in properties.items())})"
+
+
+def _digest(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
 def _columns(schema: StructType) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.session import apply_defaults
+from orderloom.session import apply_defaults, fit_shuffles_to
 from orderloom.sources import files
 from orderloom.sources.schemas import INPUT_TABLES
 
@@ -23,7 +23,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table."""
-    return apply_defaults(spark).read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
+    return fit_shuffles_to(apply_defaults(spark).read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table)))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:

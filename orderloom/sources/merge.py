@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
+from orderloom.operators.frames import union_all
 from orderloom.operators.joins import null_safe_join
 from orderloom.sources.tables import Table, partitions_in
 
@@ -16,23 +17,25 @@ def merge_into(
     key: Sequence[str],
     partition_by: str | None = None,
     remove: DataFrame | None = None,
+    within: Collection[str] | None = None,
     **notes: object,
 ) -> Table:
     """Take the stored rows whose key is in ``remove`` out of a table and put ``rows`` in, as one change.
 
     Without ``remove`` the keys are those of ``rows``, which makes this an upsert. A key may have several
     rows, may hold nulls and may move to another partition. Both frames are read more than once, so
-    materialize them if they are costly. A table that does not exist yet is created.
+    materialize them if they are costly. A table that does not exist yet is created. ``within`` names the only
+    partitions where the keys can be stored, which spares reading the others.
     """
     if not table.exists():
         return table.replace(rows, partition_by, **notes)
     keys = (rows if remove is None else remove).select(*key)
     if partition_by is None:
-        return table.replace(_without(table.read(), keys).unionByName(rows), **notes)
-    leaving = keys if partition_by in key else null_safe_join(table.read(), keys, key, "left_semi")
+        return table.replace(_exchanged(table.read(), keys, rows), **notes)
+    leaving = keys if partition_by in key else null_safe_join(table.read(within), keys, key, "left_semi")
     touched = partitions_in(leaving.select(partition_by).union(rows.select(partition_by)), partition_by)
-    return table.replace_partitions(_without(table.read(touched), keys).unionByName(rows), touched, **notes)
+    return table.replace_partitions(_exchanged(table.read(touched), keys, rows), touched, **notes)
 
 
-def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return null_safe_join(stored, keys, keys.columns, "left_anti")
+def _exchanged(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    return union_all([null_safe_join(stored, keys, keys.columns, "left_anti"), rows])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from orderloom.session import fit_shuffles_to
 from orderloom.sources import catalog, files
 from orderloom.sources.inputs import report_frame
 
@@ -83,7 +84,7 @@ class Table:
         reader = self.spark.read.schema(version.schema)
         if version.partition_by in version.schema.names:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).to(version.schema)
+        return fit_shuffles_to(reader.parquet(*folders)).to(version.schema)
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows that were appended under these numbers."""
@@ -112,18 +113,23 @@ class Table:
         """Add rows as a numbered batch; see ``take_batch``."""
         return self.take_batch(batch_id, self.write(rows).folders[WHOLE_TABLE], rows.schema)
 
-    def take_batch(self, batch_id: int, folder: str | None, schema: StructType) -> Table:
-        """Make a written folder the table's latest batch, after those with lower numbers.
+    def take_batch(self, batch_id: int, folder: str | None, schema: StructType, replacing: bool = False) -> Table:
+        """Make a written folder the table's latest batch, after those with lower numbers, or else all of its content.
 
-        Taking a number again replaces that batch, so a job that repeats its last step doubles nothing.
-        Batch 0 therefore replaces the whole table. A batch without rows has no folder.
+        Taking a number again replaces that batch, so a job that repeats its last step doubles nothing. Rows that were
+        not stored in batches stay, under negative numbers. A batch without rows has no folder.
         """
         folders = {}
-        if batch_id and self.exists():
+        if not replacing and self.exists():
             stored = self.current()
-            if stored.partition_by != BATCH_ID:
-                raise ValueError(f"{self.name} was not loaded in batches and cannot be appended to.")
-            folders = {number: path for number, path in stored.folders.items() if int(number) < batch_id}
+            if stored.partition_by == BATCH_ID:
+                folders = {number: path for number, path in stored.folders.items() if int(number) < batch_id}
+            else:
+                folders = {str(-number): path for number, path in enumerate(stored.folders.values(), 1)}
+            if stored.partition_by in schema.names:
+                raise ValueError(f"{self.name} is stored by {stored.partition_by} and cannot be appended to.")
+            kept = [column for column in stored.schema if column.name != stored.partition_by]
+            schema = StructType([*kept, *(column for column in schema if column.name not in stored.schema.names)])
         if folder:
             folders[str(batch_id)] = folder
         return self.commit(Version(schema.toNullable().jsonValue(), folders, BATCH_ID))
@@ -141,25 +147,27 @@ class Table:
 
     def commit(self, version: Version, **notes: object) -> Table:
         """Make ``version`` the table's content."""
+        earlier = self.current() if version.partition_by and self.exists() else None
         self._record(version, notes)
-        self.publish(version)
+        self.publish(version, earlier)
         return self
 
     def annotate(self, **notes: object) -> None:
         """Add notes without changing the rows."""
         self._record(self.current(), notes)
 
-    def publish(self, version: Version | None = None) -> str:
+    def publish(self, version: Version | None = None, earlier: Version | None = None) -> str:
         """Point the catalog at the table's folders and return the name to use in SQL."""
         version = version or self.current()
-        name, schema = self.warehouse.catalog_name(self.name), version.schema
+        entry, schema = self.warehouse.catalog_entry(self.name), version.schema
         if version.partition_by is None:
-            catalog.publish_table(self.spark, name, schema, version.folders[WHOLE_TABLE])
-            return name
+            entry.publish_table(schema, version.folders[WHOLE_TABLE])
+            return entry.name
         if version.partition_by == BATCH_ID:
             schema = StructType([*schema, StructField(BATCH_ID, LongType())])
-        catalog.publish_partitioned_table(self.spark, name, schema, self.path, version.partition_by, version.folders)
-        return name
+        shown = (earlier or version).folders
+        entry.publish_partitioned_table(schema, self.path, version.partition_by, version.folders, shown)
+        return entry.name
 
     def _record(self, version: Version, notes: Mapping) -> None:
         text = json.dumps(asdict(replace(version, notes={**version.notes, **notes})), indent=1)

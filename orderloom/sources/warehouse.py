@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -11,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from orderloom.session import apply_defaults, run_concurrently
 from orderloom.sources import catalog, files
-from orderloom.sources.inputs import input_path
+from orderloom.sources.descriptions import DESCRIPTIONS
+from orderloom.sources.inputs import input_path, read_input
 from orderloom.sources.schemas import INPUT_TABLES, RAW_TABLES
 from orderloom.sources.scratch import fresh_folder
 from orderloom.sources.tables import Table, partition_folders
@@ -32,18 +32,18 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder, for running one job on its own.
-
-        It takes schema names of its own where others use the same catalog: in a metastore, and when the job
-        runs in a thread beside other jobs.
-        """
-        has_metastore = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-        is_shared = has_metastore or threading.current_thread() is not threading.main_thread()
-        return cls(spark, fresh_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:8]}_" if is_shared else "")
+        """An empty warehouse in the cluster's shared folder, with schema names of its own, for running one job."""
+        return cls(spark, fresh_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
 
     def table(self, name: str) -> Table:
         return Table(self, name)
 
+    def tables(self) -> list[Table]:
+        """All tables that have been published."""
+        paths = files.matches(self.spark, f"{self.root}/*/*/_versions")
+        tables = (self.table(".".join(path.split("/")[-3:-1])) for path in paths)
+        return [table for table in tables if table.exists()]
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
@@ -55,6 +55,10 @@ class Warehouse:
             self._known_schemas.add(schema)
         return self.schema_prefix + name
 
+    def catalog_entry(self, name: str) -> catalog.Entry:
+        description = DESCRIPTIONS.get(name, "Published by orderloom.")
+        return catalog.Entry(self.spark, self.catalog_name(name), self.root, description)
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -71,13 +75,22 @@ class Warehouse:
         run_concurrently(self.spark, link, tables)
         return self
 
+    def copy_raw_tables(self, data_dir: str) -> Warehouse:
+        """Store the Parquet tables in ``data_dir`` as the raw schema, so that the warehouse stands on its own."""
+
+        def copy(table: str) -> None:
+            self.table(f"raw.{table}").replace(read_input(self.spark, data_dir, table))
+
+        run_concurrently(self.spark, copy, RAW_TABLES)
+        return self
+
     def distribute(
-        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]], batch_id: int = 0
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]], batch_id: int | None = None
     ) -> DataFrame:
         """Write rows to several tables in a single pass, and return everything that was written.
 
         ``destination`` gives each row the name of its table, and ``columns`` says which columns each table
-        shows. The rows become batch ``batch_id`` of their tables: batch 0 replaces them, later ones append.
+        shows. Given a ``batch_id`` the rows are appended under it; without one they replace the tables.
         """
         folder = f"{self.root}/_batches/{uuid.uuid4().hex}"
         routed = rows.withColumn("destination", destination)
@@ -86,7 +99,7 @@ class Warehouse:
 
         def hand_over(name: str) -> None:
             schema = StructType([routed.schema[column] for column in columns[name]])
-            self.table(name).take_batch(batch_id, folders.get(name), schema)
+            self.table(name).take_batch(batch_id or 0, folders.get(name), schema, replacing=batch_id is None)
 
         run_concurrently(self.spark, hand_over, columns)
         return self.spark.read.schema(routed.schema).parquet(folder).drop("destination")
@@ -96,9 +109,7 @@ class Warehouse:
 
         The warehouse never removes one, as a reader may still be at it. A write in progress is listed too.
         """
-        paths = files.matches(self.spark, f"{self.root}/*/*/_versions")
-        tables = [self.table(".".join(path.split("/")[-3:-1])) for path in paths]
-        in_use = {folder for table in tables if table.exists() for folder in table.current().folders.values()}
+        in_use = {folder for table in self.tables() for folder in table.current().folders.values()}
         partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
         unused = []
         for folder in files.matches(self.spark, f"{self.root}/{{*/*/write_id=*,_batches/*}}"):

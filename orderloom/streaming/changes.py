@@ -14,6 +14,7 @@ from orderloom.models.statuses import OPEN_STATUSES
 from orderloom.quality.data_tests import ACCEPTED_STATUS, DELIVERED_HAS_DATE, ERROR, PASS, WARN
 from orderloom.sources.merge import merge_into
 from orderloom.sources.scratch import materialized
+from orderloom.sources.tables import Table, partitions_in
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.redeliveries import each_once
 from orderloom.streaming.runner import start, start_upserts
@@ -44,9 +45,14 @@ def track_order_states(warehouse: Warehouse, changes: DataFrame, every: str | No
             F.min("changed_at").alias("first_changed_at"),
             F.count("*").alias("n_changes"),
         )
-        .select("order_id", "latest.*", "first_changed_at", "n_changes", month_of("first_changed_at").alias("month"))
+        .select("order_id", "latest.*", "first_changed_at", "n_changes")
     )
-    return start_upserts(warehouse.table(ORDER_STATES_TABLE), orders, ["order_id"], "month", every)
+    table = warehouse.table(ORDER_STATES_TABLE)
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        _upsert_by_day(table, batch, "first_changed_at", "last_changed_at")
+
+    return start(table, orders, "update", upsert, every)
 
 
 def count_hourly_statuses(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -83,18 +89,16 @@ def alert_on_late_deliveries(
     alerts = (
         changes.where(~F.col("is_deleted") & ((arrival > promise) | is_overdue))
         .groupBy("order_id")
-        .agg(F.min_by(alert, F.struct(*CHANGE_ORDER)).alias("earliest"))
-        .select("order_id", "earliest.*")
+        .agg(F.min_by(alert, F.struct(*CHANGE_ORDER)).alias("earliest"), F.max("changed_at").alias("last_seen_at"))
+        .select("order_id", "earliest.*", "last_seen_at")
     )
-    columns = [*alerts.drop("customer_id").columns, "customer_state", month_of("alerted_at").alias("month")]
+    columns = [*alerts.drop("customer_id").columns, "customer_state"]
     table = warehouse.table(ALERTS_TABLE)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        with (
-            materialized(table.spark, batch) as raised,
-            materialized(table.spark, with_account(raised, customers).select(columns)) as located,
-        ):
-            merge_into(table, located, ["order_id"], "month")
+        with materialized(table.spark, batch) as raised:
+            accounts = customers.join(raised, "customer_id", "left_semi")
+            _upsert_by_day(table, with_account(raised, accounts).select(columns), "alerted_at", "last_seen_at")
 
     return start(table, alerts, "update", upsert, every)
 
@@ -136,3 +140,14 @@ def change_quality_by_day(warehouse: Warehouse) -> DataFrame:
     has_errors = F.col("n_null_status") + F.col("n_bad_status") > 0
     has_warnings = F.col("n_delivered_without_date") > 0
     return days.withColumn("status", F.when(has_errors, ERROR).when(has_warnings, WARN).otherwise(PASS))
+
+
+def _upsert_by_day(table: Table, orders: DataFrame, first_time: str, last_time: str) -> None:
+    """Orders are stored by the day of their first change, which a late one can only move backwards.
+
+    An order's stored row therefore lies between its first change and its last, and no other day is read.
+    """
+    with materialized(table.spark, orders.withColumn("day", day_of(first_time))) as rows:
+        spans = rows.select("day", day_of(last_time).alias("last_day")).distinct()
+        days = partitions_in(spans.select(F.explode(F.sequence("day", "last_day")).alias("day")), "day")
+        merge_into(table, rows, ["order_id"], "day", within=days)

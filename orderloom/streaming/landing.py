@@ -7,28 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import day_of
-from orderloom.ingest.landed import store_records
-from orderloom.ingest.records import ORIGIN_COLUMNS, is_header, is_rejected
+from orderloom.ingest.landed import RECEIPTS_TABLE, load_new_records
+from orderloom.ingest.records import is_rejected
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.redeliveries import first_arrivals
 from orderloom.streaming.runner import start
 
-RECEIPTS_TABLE = "audit.streamed_records"
-
 
 def load_records(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each arriving record once to its typed raw table, or with a reason to the quarantine.
 
-    Every record leaves a receipt, by which it is recognized when a retried transfer brings it again.
+    Every record leaves a receipt, by which it is recognized when a retried transfer, a repeated batch or another kind
+    of load brings it again.
     """
     receipts = warehouse.table(RECEIPTS_TABLE)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        records = first_arrivals(receipts, batch, batch_id, ["file_name", "record_no"], "landed_at")
-        stored = store_records(warehouse, records, batch_id)
-        receipts.append(stored.select(*ORIGIN_COLUMNS, "reject_reason"), batch_id)
-
-    return start(receipts, landed.where(~is_header()), "append", store, every)
+    return start(receipts, landed, "append", lambda rows, _: load_new_records(warehouse, rows), every)
 
 
 def load_progress(warehouse: Warehouse) -> DataFrame:

@@ -31,7 +31,7 @@ def stream_orders_current(
     """The current state of every order in the change feed."""
     warehouse = warehouse or Warehouse.fresh(spark)
     changes.track_order_states(warehouse, _change_feed(spark, data_dir), every).awaitTermination()
-    return warehouse.read(changes.ORDER_STATES_TABLE).drop("month")
+    return warehouse.read(changes.ORDER_STATES_TABLE).drop("day")
 
 
 def stream_hourly_status_counts(
@@ -50,7 +50,7 @@ def stream_late_delivery_alerts(
     warehouse = warehouse or Warehouse.fresh(spark)
     feed = _change_feed(spark, data_dir)
     changes.alert_on_late_deliveries(warehouse, feed, Staged(spark, data_dir).customers, every).awaitTermination()
-    return warehouse.read(changes.ALERTS_TABLE).drop("month")
+    return warehouse.read(changes.ALERTS_TABLE).drop("day", "last_seen_at")
 
 
 def stream_order_quality_monitor(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import in_period_of
 from orderloom.operators.joins import null_safe_join
 from orderloom.sources.tables import Table
 
@@ -33,11 +34,3 @@ def first_arrivals(log: Table, batch: DataFrame, batch_id: int, key: Sequence[st
         return batch.distinct()
     earlier = log.read_batches(range(batch_id)).where(in_period_of(batch, time))
     return null_safe_join(batch.distinct(), earlier.select(*key), key, "left_anti")
-
-
-def in_period_of(rows: DataFrame, time: str, margin_hours: int = 0) -> Column:
-    """A filter for the period that ``rows`` cover. Its bounds are literals, so a scan can skip older files."""
-    bounds = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-    margin = F.make_dt_interval(hours=F.lit(margin_hours))
-    return F.col(time).between(first - margin, last + margin)

@@ -6,33 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.incremental.restatement import in_months, restate_months
-from orderloom.models.marts import monthly_revenue
+from orderloom.functions.money import total
+from orderloom.incremental.restatement import in_months
+from orderloom.models.marts import with_average_order_value
 from orderloom.models.sales import delivered_orders, with_order_value
+from orderloom.operators.frames import union_all
+from orderloom.operators.joins import hot_keys, salted_join
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.tables import partitions_in
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import start
 
-ORDER_VALUES_TABLE = "live.order_values"
+COUNTED_ORDERS_TABLE = "live.counted_orders"
 MONTHLY_REVENUE_TABLE = "live.monthly_revenue"
+_ORDER = ["order_id", "order_month"]
 
 
 def track_monthly_revenue(
     warehouse: Warehouse, items: DataFrame, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch of ``items``, restate the months whose orders got lines. ``orders`` is a static table.
+    """After each batch of ``items``, add it to the months of its orders. ``orders`` is a static table.
 
-    A streaming aggregation cannot count distinct orders exactly. So each batch appends what it adds to each
-    order, and a month's figures come from summing those parts per order.
+    A streaming aggregation cannot count distinct orders exactly, so the orders counted so far are kept in a table.
+    That table and ``orders`` are cut down to the batch's keys as they are read, and neither is shuffled for a small
+    batch. Adding a batch twice would double its revenue, so the mart notes the last one it has taken in.
     """
-    values, mart = warehouse.table(ORDER_VALUES_TABLE), warehouse.table(MONTHLY_REVENUE_TABLE)
+    counted, mart = warehouse.table(COUNTED_ORDERS_TABLE), warehouse.table(MONTHLY_REVENUE_TABLE)
+    hot_orders = hot_keys(orders, "order_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        added = with_order_value(delivered_orders(orders), batch)
-        values.append(added.select("order_id", "order_month", "order_value"), batch_id)
-        months = partitions_in(values.read_batches([batch_id]), "order_month")
-        parts = values.read().where(in_months(months))
-        per_order = parts.groupBy("order_id", "order_month").agg(F.sum("order_value").alias("order_value"))
-        restate_months(mart, months, monthly_revenue(per_order))
+        if mart.notes().get("batch_id") == batch_id:
+            return
+        with Scratch(warehouse.spark) as scratch:
+            lines = scratch.store(batch)
+            own_orders = salted_join(orders, lines.select("order_id").distinct(), "order_id", hot_orders, "left_semi")
+            added = scratch.store(with_order_value(delivered_orders(own_orders), lines).select(*_ORDER, "order_value"))
+            new = added.select(_ORDER)
+            if batch_id:
+                earlier = counted.read_batches(range(batch_id)).where(in_months(partitions_in(added, "order_month")))
+                new = new.join(earlier.join(added, "order_id", "left_semi"), "order_id", "left_anti")
+            new = counted.append(new.sortWithinPartitions("order_month"), batch_id).read_batches([batch_id])
+            parts = [new.withColumn("n_orders", F.lit(1)), added.withColumnRenamed("order_value", "total_revenue")]
+            months = union_all([*parts, mart.read()] if batch_id else parts).groupBy("order_month")
+            totals = months.agg(F.sum("n_orders").alias("n_orders"), total("total_revenue").alias("total_revenue"))
+            mart.replace(with_average_order_value(totals), batch_id=batch_id)
 
     return start(mart, items.select("order_id", "item_price", "freight_value"), "append", store, every)

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.models.sales import with_order_measures
 from orderloom.models.statuses import delivered
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import in_period_of, union_all
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.redeliveries import first_arrivals, in_period_of
+from orderloom.streaming.redeliveries import first_arrivals
 from orderloom.streaming.runner import start
 
 EVENTS_TABLE = "live.deliveries_and_answers"

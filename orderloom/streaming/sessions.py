@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import month_of
 from orderloom.models.sales import dated, with_person
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import period_of, union_all
 from orderloom.operators.joins import lookup_join
 from orderloom.sources.merge import merge_into
 from orderloom.sources.scratch import materialized
@@ -68,14 +68,19 @@ def _add_spans(table: Table, spans: DataFrame, gap_minutes: int, batch_id: int)
         return
     with materialized(table.spark, spans) as new:
         reach = new.groupBy(PERSON).agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
-        is_near = (F.col("session_end") + gap >= F.col("earliest")) & (F.col("session_start") - gap <= F.col("latest"))
+        in_period = table.read().where(_is_near(*period_of(new, "session_start", "session_end"), gap))
+        is_near = _is_near(F.col("earliest"), F.col("latest"), gap)
         with (
-            materialized(table.spark, lookup_join(table.read(), reach, PERSON).where(is_near)) as near,
+            materialized(table.spark, lookup_join(in_period, reach, PERSON).where(is_near)) as near,
             materialized(table.spark, _joined_up(union_all([new, near]), gap)) as sessions,
         ):
             merge_into(table, sessions, [PERSON, "session_start", "month"], "month", remove=near, batch_id=batch_id)
 
 
+def _is_near(earliest: Column, latest: Column, gap: Column) -> Column:
+    return (F.col("session_end") >= earliest - gap) & (F.col("session_start") <= latest + gap)
+
+
 def _joined_up(spans: DataFrame, gap: Column) -> DataFrame:
     """Join a person's spans wherever one starts at most ``gap`` after all earlier ones have ended."""
     in_time = Window.partitionBy(PERSON).orderBy("session_start")

@@ -14,8 +14,17 @@ from orderloom.functions import csv_text
 from orderloom.ingest import extracts, landed, plain_sql, records
 from orderloom.sources.inputs import read_input, report_frame
 from orderloom.sources.schemas import EXTRACTS, RAW_TABLES
-from tests.awkward_tables import csv_record
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows, stopped_before_publishing
+from orderloom.streaming.queries import stream_raw_load
+from tests.awkward_tables import awkward_tables, csv_record
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    sql_rows,
+    stopped_before_publishing,
+    write_tables,
+)
 
 
 def write_extracts(spark, data_dir, folder, names=tuple(EXTRACTS)):
@@ -94,16 +103,40 @@ def test_columns_are_found_by_their_header(spark, tmp_path):
         extracts.read_extract(spark, str(path), EXTRACTS["orders"])
 
 
-@pytest.mark.parametrize(("payment_type", "is_split"), [('a "gift", card', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, payment_type, is_split):
-    rows = [(f"o{number}", payment_type if number == 900 else "wallet", 1, number) for number in range(1000)]
-    path = tmp_path / "payments.csv"
-    path.write_text("\n".join(map(csv_record, [EXTRACTS["payments"].names, *rows])))
+@pytest.fixture(params=["128m", "1k"])
+def read_payments(request, spark, tmp_path):
+    """Reads the text of an extract as one task would, or split over very many."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    loaded = extracts.read_extract(session, str(path), EXTRACTS["payments"], split_from=4096)
-    assert (loaded.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(loaded, rows)
+    session.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+
+    def read(text):
+        (tmp_path / "payments.csv").write_bytes(text.encode())
+        return rows_of(extracts.read_extract(session, str(tmp_path / "payments.csv"), EXTRACTS["payments"]))
+
+    return read
+
+
+@pytest.mark.parametrize(("header_end", "row_end"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_every_character_survives_however_a_file_is_split(read_payments, header_end, row_end):
+    header = csv_record(EXTRACTS["payments"].names)
+    types = ['a "gift", card', "two\nlines", "a\r\nx", "a\rx\r", 'a\0"b', '"\n\n"', " "]
+    types += [f"\n{header}\n", "long\n" * 500]
+    rows = [(f"o{number}", types[number % len(types)], 1, number) for number in range(100)]
+    text = header + header_end + "".join(csv_record(row) + row_end for row in rows) + row_end
+    assert sorted(read_payments(text)) == sorted(rows)
+
+
+@pytest.mark.parametrize("record", ["   ", "o1,wallet,1", 'o1,"wallet,1,5', 'o1,wal"l"et,1,5'])
+def test_a_broken_record_fails_the_read_however_a_file_is_split(read_payments, record):
+    with pytest.raises((ValueError, Py4JJavaError, PySparkException), match="payments.csv"):
+        read_payments("\n".join([csv_record(EXTRACTS["payments"].names), *["o0,wallet,1,5"] * 200, record]))
+
+
+def test_a_written_extract_restores_control_characters_and_a_row_that_looks_like_the_header(spark, tmp_path):
+    schema = EXTRACTS["category_translation"]
+    rows = [('a\0"b', "a\r\nx"), tuple(schema.names), ("\\", '""')]
+    extracts.write_extract(report_frame(spark, rows, schema), str(tmp_path / "extract.csv"))
+    assert_same_rows(extracts.read_extract(spark, str(tmp_path / "extract.csv"), schema), rows)
 
 
 def test_a_missing_or_unreadable_extract_changes_no_table(spark, warehouse, shop, tmp_path):
@@ -136,3 +169,31 @@ def test_a_load_that_stops_midway_is_finished_without_doubling_a_record(spark, w
     finished = warehouse.table("raw.raw_orders").version_number()
     landed.load_new_files(warehouse, arrivals)
     assert warehouse.table("raw.raw_orders").version_number() == finished
+
+
+def test_all_kinds_of_load_add_each_record_once_to_the_rows_already_there(spark, warehouse, shop, tmp_path):
+    extracts.load_extracts(warehouse, write_extracts(spark, shop, tmp_path))
+    arrivals = awkward_tables(seed=7)["landed_records"]
+    data_dir = write_tables(tmp_path / "data", landed_records=arrivals[0::3])
+    stream_raw_load(spark, data_dir, warehouse)
+    add_file(data_dir, "landed_records", arrivals[1::3])
+    with stopped_before_publishing(landed.RECEIPTS_TABLE):
+        stream_raw_load(spark, data_dir, warehouse)
+    add_file(data_dir, "landed_records", arrivals[2::3])
+    landed.load_new_files(warehouse, read_input(spark, data_dir, "landed_records"))
+    stream_raw_load(spark, data_dir, warehouse)
+    for name, added in plain_sql.LOADED_TABLES.items():
+        published = spark.table(warehouse.catalog_name(f"raw.{name}")).select(RAW_TABLES[name].names)
+        assert_same_rows(published, sql_rows(shop, f"FROM {name}") + sql_rows(data_dir, added))
+
+
+def test_nothing_is_appended_to_a_full_load_that_stopped_midway(spark, warehouse, shop, awkward):
+    arrivals = read_input(spark, awkward, "landed_records")
+    warehouse.link_raw_tables(shop)
+    with stopped_before_publishing("raw.raw_payments"):
+        landed.load_landed_records(warehouse, arrivals)
+    with pytest.raises(RuntimeError, match="Run it again"):
+        landed.load_new_files(warehouse, arrivals)
+    landed.load_landed_records(warehouse, arrivals)
+    landed.load_new_files(warehouse, arrivals)
+    assert_fully_loaded(warehouse, awkward)

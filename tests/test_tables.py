@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from orderloom.session import apply_defaults
 from orderloom.sources import scratch
-from orderloom.sources.inputs import report_frame
+from orderloom.sources.inputs import read_input, report_frame
 from orderloom.sources.merge import merge_into
 from tests.support import assert_same_rows, stopped_before_publishing
 
@@ -60,6 +60,17 @@ def test_a_repeated_batch_replaces_itself(warehouse, stock):
     assert len(warehouse.unused_folders()) == 1
 
 
+def test_an_append_keeps_earlier_rows_and_columns_and_adds_one_catalog_partition(spark, warehouse, stock):
+    table = warehouse.table("shop.stock").replace(stock(("old", 1, 1)))
+    table.append(stock(("first", 2, 2)).drop("aisle"), 0)
+    with patch.object(spark, "sql", wraps=spark.sql) as sql:
+        table.append(stock(("second", 3, 3)), 1)
+    statements = " ".join(call.args[0] for call in sql.call_args_list)
+    assert "DROP" not in statements and statements.count("PARTITION (") == 1
+    published = spark.table(warehouse.catalog_name(table.name))
+    assert_same_rows(published, [("old", 1, 1, -1), ("first", 2, None, 0), ("second", 3, 3, 1)])
+
+
 @pytest.mark.parametrize("is_external", [False, True])
 def test_somebody_elses_table_of_the_same_name_is_left_alone(spark, warehouse, stock, tmp_path, is_external):
     name, options = warehouse.catalog_name("shop.stock"), {"path": str(tmp_path / "theirs")} if is_external else {}
@@ -91,3 +102,14 @@ def test_a_setting_that_the_caller_chose_is_kept(spark):
     session.conf.set(setting, "false")
     assert apply_defaults(session).conf.get(setting) == "false"
     assert apply_defaults(spark.newSession()).conf.get(setting) == "true"
+
+
+def test_shuffles_widen_with_the_input_unless_their_width_was_chosen(spark, sample):
+    chosen, free, width = spark.newSession(), spark.newSession(), "spark.sql.shuffle.partitions"
+    free.conf.unset(width)
+    with patch("orderloom.session.INPUT_BYTES_PER_TASK", 100):
+        for session in (chosen, free):
+            read_input(session, sample, "raw_orders")
+            read_input(session, sample, "raw_category_translation")
+    assert int(free.conf.get(width)) == Path(sample, "raw_orders.parquet").stat().st_size // 100
+    assert chosen.conf.get(width) == spark.conf.get(width)
