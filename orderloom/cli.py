@@ -26,8 +26,11 @@ from orderloom.models import queries as models
 from orderloom.models.registry import MODEL_NAMES
 from orderloom.plans import build as builds
 from orderloom.plans import queries as plans
+from orderloom.plans.dictionary import write_dictionary
 from orderloom.plans.end_to_end import build_and_export
 from orderloom.plans.inventory import refresh_record
+from orderloom.plans.reopen import open_warehouse
+from orderloom.plans.storefronts import add_storefront
 from orderloom.plans.update import apply_order_changes
 from orderloom.quality import audit as audits
 from orderloom.quality import data_tests
@@ -35,6 +38,8 @@ from orderloom.quality import queries as quality
 from orderloom.reporting import feeds, metrics
 from orderloom.reporting import queries as reporting
 from orderloom.session import get_session
+from orderloom.sources import files
+from orderloom.sources.catalog import NameTakenError
 from orderloom.sources.inputs import read_input
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import queries as streaming
@@ -58,7 +63,7 @@ STREAMS = _jobs_of(streaming)
 def run(options: Namespace) -> int:
     """Load, build and test, then export the metrics if the build passed."""
     load(options)
-    outcome = build_and_export(_warehouse(options), options.to, options.quarantine)
+    outcome = build_and_export(_warehouse(options), options.to, options.quarantine, _tests(options))
     outcome.show(vertical=True, truncate=False)
     return 0 if outcome.first().build_passed else 1
 
@@ -79,7 +84,8 @@ def load(options: Namespace) -> None:
 def build(options: Namespace) -> int:
     """Build and test the models. A failed test skips what depends on it."""
     warehouse = _warehouse(options)
-    result = (builds.build_quarantined if options.quarantine else builds.build)(warehouse, options.select)
+    job = builds.build_quarantined if options.quarantine else builds.build
+    result = job(warehouse, options.select, _tests(options))
     _show(result.summary(warehouse.spark))
     return 0 if result.passed else 1
 
@@ -94,7 +100,7 @@ def refresh(options: Namespace) -> None:
 def test(options: Namespace) -> int:
     """Run the declared data tests on the models as they are stored."""
     warehouse = _warehouse(options)
-    results = data_tests.report(warehouse.spark, builds.stored_models(warehouse))
+    results = data_tests.report(warehouse.spark, builds.stored_models(warehouse), _tests(options))
     _show(warehouse.replace(builds.TEST_RESULTS_TABLE, results))
     return 0 if results.where(F.col("status") == data_tests.ERROR).isEmpty() else 1
 
@@ -129,6 +135,23 @@ def update(options: Namespace) -> None:
     _show(feeds.monthly_revenue(warehouse))
 
 
+def storefront(options: Namespace) -> None:
+    """Add a further storefront's landed records to the raw tables, and bring the models up to date."""
+    warehouse = _warehouse(options)
+    add_storefront(warehouse, read_input(warehouse.spark, options.data, "landed_records"))
+    _show(refresh_record(warehouse))
+
+
+def sql(options: Namespace) -> None:
+    """Open the warehouse and run one SQL query on its tables and views."""
+    _show(_opened(options).spark.sql(options.text))
+
+
+def dictionary(options: Namespace) -> None:
+    """Store and print the data dictionary."""
+    _show(write_dictionary(_opened(options), _tests(options)))
+
+
 def stream(options: Namespace) -> None:
     """Run a stream from its checkpoint until it has caught up, or with --every until it is stopped."""
     warehouse = _warehouse(options)
@@ -165,7 +188,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (FileNotFoundError, ArgumentTypeError) as error:
+    except (FileNotFoundError, NameTakenError, ArgumentTypeError) as error:
         print(f"orderloom: {error}", file=sys.stderr)
         return 2
 
@@ -174,6 +197,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="orderloom", description="An order-analytics warehouse on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     in_warehouse = (run, load, build, refresh, test, audit, export, dashboard, update, stream, unused)
+    in_warehouse += (storefront, sql, dictionary)
     parsers = {}
     for command in (*in_warehouse, query, jobs):
         parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -187,12 +211,14 @@ def _parser() -> ArgumentParser:
     option([stream], "name", "as listed by the jobs command", choices=STREAMS, metavar="name")
     option(in_warehouse, "--warehouse", "root folder of the warehouse", required=True)
     option(in_warehouse, "--schema-prefix", "keeps this warehouse's schemas apart in the catalog", default="")
-    option([run, load, update, stream, query], "--data", "folder of the input", required=True)
+    option([run, load, update, storefront, stream, query], "--data", "folder of the input", required=True)
     option([run, load], "--format", "what the input is", choices=("csv", "landed", "parquet"), default="csv")
     option([run, load], "--extract", "name and path of a CSV extract kept apart", nargs=2, action="append", default=[])
     option([run, load], "--only-new", "append the landed files that are not loaded yet", action="store_true")
     option([run, build], "--quarantine", "first set aside the rows that would block the build", action="store_true")
     option([build], "--select", "only these and what they need", nargs="+", choices=MODEL_NAMES, default=MODEL_NAMES)
+    option([run, build, test, dictionary], "--tests", "TOML file with further data tests")
+    option([sql], "text", "a query such as 'SELECT * FROM marts.dim_date'")
     option([refresh], "--resume", "keep finished tables whose inputs have not changed", action="store_true")
     option([audit], "--min-order-rows", "orders there must be more than", type=int, default=audits.MIN_ORDER_ROWS)
     option([dashboard], "--top-n", "how many categories to show", type=int, default=10)
@@ -217,5 +243,14 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(get_session(), options.warehouse, options.schema_prefix)
 
 
+def _opened(options: Namespace) -> Warehouse:
+    return open_warehouse(get_session(), options.warehouse, options.schema_prefix)
+
+
+def _tests(options: Namespace) -> list[data_tests.DataTest]:
+    own = data_tests.parse_tests(files.read_text(get_session(), options.tests)) if options.tests else []
+    return [*data_tests.DATA_TESTS, *own]
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)

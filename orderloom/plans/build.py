@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.models import registry
 from orderloom.models.staging import VIEWS
 from orderloom.quality import quarantine
-from orderloom.quality.data_tests import ERROR, WARN, Findings, results_frame, run_tests
-from orderloom.session import Result
+from orderloom.quality.data_tests import DATA_TESTS, ERROR, WARN, DataTest, Findings, results_frame, run_tests
+from orderloom.session import Item, Result
 from orderloom.sources import files
 from orderloom.sources.inputs import report_frame
 from orderloom.sources.schemas import RAW_TABLES
@@ -74,65 +75,103 @@ class BuildResult:
             rows.append((name, model.status, *counts))
         return report_frame(spark, rows, "model_name string, status string, n_rows bigint, n_failed_tests bigint")
 
+    def test_report(self, spark: SparkSession, tests: Sequence[DataTest]) -> DataFrame:
+        """What each of these tests found, or that it was skipped with a model that it reads."""
+        counts = {test: count for found in self.findings for test, count in found.n_failing.items()}
+        statuses = {test: test.status(count) for test, count in counts.items()}
+        rows = [(test.name, test.model, test.severity, counts.get(test), statuses.get(test, SKIPPED)) for test in tests]
+        columns = "test_name string, model_name string, severity string, n_failing bigint, status string"
+        return report_frame(spark, rows, columns)
 
-def build(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES, source_schema: str = "raw") -> BuildResult:
-    """Build and test models, and those they need. A failed error-level test skips what depends on it.
+
+def build(
+    warehouse: Warehouse,
+    names: Sequence[str] = registry.MODEL_NAMES,
+    tests: Sequence[DataTest] = DATA_TESTS,
+    source_schema: str = "raw",
+) -> BuildResult:
+    """Build and test models, and those they need. A failed error-level test skips what depends on its model.
 
     Other branches go on, and skipped tables keep their earlier content. Failures are reported in the result
-    rather than raised, and every test that ran is stored in ``quality.test_results``.
+    rather than raised, and every test that ran is stored in ``quality.test_results``. A test may read any model
+    that does not depend on the one it guards.
     """
-
-    def build_and_test(name: str, needed: list[ModelResult]) -> ModelResult:
-        if any(model.blocks for model in needed):
-            result = ModelResult()
-        else:
-            rows = _publish(warehouse, name, [model.rows for model in needed], source_schema)
-            result = ModelResult(rows, run_tests(name, rows))
+    if unknown := {name for test in tests for name in test.reads} - set(registry.MODEL_NAMES):
+        raise ValueError(f"A test reads {min(unknown)}, which is not a model.")
+
+    def earlier_steps(step: tuple[Callable, str]) -> list[tuple[Callable, str]]:
+        action, name = step
+        if action is publish:
+            return [(check, need) for need in registry.needs(name)]
+        return [(publish, read) for read in {name}.union(*(test.reads for test in tests if test.model == name))]
+
+    def publish(name: str, needed: dict[str, ModelResult]) -> DataFrame | None:
+        if any(model.blocks for model in needed.values()):
+            return None
+        return _publish(warehouse, name, [model.rows for model in needed.values()], source_schema)
+
+    def check(name: str, read: dict[str, DataFrame | None]) -> ModelResult:
+        built = {model: rows for model, rows in read.items() if rows is not None}
+        result = ModelResult(built[name], run_tests(name, built, tests)) if name in built else ModelResult()
         logger.log(logging.WARNING if result.blocks else logging.INFO, "%s: %s", name, result.status)
         return result
 
-    outcome = BuildResult(_in_dependency_order(warehouse.spark, names, build_and_test))
+    def take(step: tuple[Callable, str], earlier: dict) -> object:
+        return step[0](step[1], {name: result for (_, name), result in earlier.items()})
+
+    results = _in_dependency_order(warehouse.spark, [(check, name) for name in names], earlier_steps, take)
+    outcome = BuildResult({name: results[check, name] for name in registry.MODEL_NAMES if (check, name) in results})
     warehouse.table(TEST_RESULTS_TABLE).replace(results_frame(warehouse.spark, outcome.findings))
     return outcome
 
 
-def build_quarantined(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES) -> BuildResult:
+def build_quarantined(
+    warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES, tests: Sequence[DataTest] = DATA_TESTS
+) -> BuildResult:
     """Set the rows aside that would block a build, then build and test the warehouse on the rest."""
     quarantine.quarantine_raw_tables(warehouse)
     for name in RAW_TABLES.keys() - set(quarantine.SCREENED_TABLES):
         warehouse.table(f"{quarantine.CLEAN_SCHEMA}.{name}").commit(warehouse.table(f"raw.{name}").current())
-    return build(warehouse, names, quarantine.CLEAN_SCHEMA)
+    return build(warehouse, names, tests, quarantine.CLEAN_SCHEMA)
 
 
 def refresh(warehouse: Warehouse, names: Sequence[str] = registry.MODEL_NAMES, resume: bool = False) -> None:
-    """Rebuild models, and those they need, without running their tests.
+    """Rebuild models, and those they need, from the raw schema without running their tests.
 
     A finished table records which run finished it and the state of what it was built from. With ``resume``
     a table whose inputs are still in that state is kept, so a restart redoes only what is missing or stale.
+    A build behind a quarantine is kept only if all of it is up to date.
     """
     run = 1 + max(warehouse.table(model.table_name).notes().get("run", 0) for model in registry.TABLES.values())
+    is_complete = resume and finished_models(warehouse) == list(registry.TABLES)
+    schema = source_schema_of(warehouse) if is_complete else "raw"
 
-    def state_of(name: str) -> list:
-        if name in registry.TABLES:
-            return [warehouse.table(registry.TABLES[name].table_name).version_number()]
-        sources = (warehouse.table(f"raw.{source}").current() for source in VIEWS[name].sources)
-        return [files.fingerprint(warehouse.spark, folder) for source in sources for folder in source.folders.values()]
-
-    def rebuild(name: str, needed: list[DataFrame]) -> DataFrame:
-        inputs = {need: state_of(need) for need in registry.needs(name)}
-        table = warehouse.table(f"marts.{name}")
-        if resume and table.notes().get("inputs") == inputs:
+    def rebuild(name: str, needed: dict[str, DataFrame]) -> DataFrame:
+        if resume and name in registry.TABLES and _is_finished(warehouse, name, schema):
             logger.info("%s: already finished", name)
+            table = warehouse.table(registry.TABLES[name].table_name)
             table.publish()
             return table.read()
-        return _publish(warehouse, name, needed, "raw", run=run, inputs=inputs)
+        return _publish(warehouse, name, list(needed.values()), schema, run=run)
+
+    _in_dependency_order(warehouse.spark, names, registry.needs, rebuild)
+
+
+def finished_models(warehouse: Warehouse) -> list[str]:
+    """The stored tables whose direct inputs have not changed since they were built."""
+    schema = source_schema_of(warehouse)
+    return [name for name in registry.TABLES if _is_finished(warehouse, name, schema)]
 
-    _in_dependency_order(warehouse.spark, names, rebuild)
+
+def mark_finished(warehouse: Warehouse, names: Iterable[str], source_schema: str) -> None:
+    """Record that tables, listed after those they need, agree with their inputs as these are now."""
+    for name in names:
+        warehouse.table(registry.TABLES[name].table_name).annotate(**_provenance(warehouse, name, source_schema))
 
 
 def source_schema_of(warehouse: Warehouse) -> str:
     """The schema that the stored fact was built from: the raw one, or the clean one after a quarantine."""
-    return warehouse.table("marts.fct_order_items").current().notes["source_schema"]
+    return warehouse.table("marts.fct_order_items").notes().get("source_schema", "raw")
 
 
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -150,25 +189,50 @@ def _publish(
         return VIEWS[name].publish(warehouse, source_schema)
     model = registry.TABLES[name]
     table = warehouse.table(model.table_name)
-    return table.replace(model.derive(*needed), model.partition_by, source_schema=source_schema, **notes).read()
+    notes |= _provenance(warehouse, name, source_schema)
+    return table.replace(model.derive(*needed), model.partition_by, **notes).read()
+
+
+def _provenance(warehouse: Warehouse, name: str, source_schema: str) -> dict:
+    """Notes that change whenever something that a table is built from does."""
+
+    def state_of(need: str) -> list:
+        if need in registry.TABLES:
+            return [warehouse.table(registry.TABLES[need].table_name).version_number()]
+        sources = [warehouse.table(f"raw.{source}").current() for source in VIEWS[need].sources]
+        # The warehouse's own folders never change, but linked ones can.
+        return [
+            folder if folder.startswith(f"{warehouse.root}/") else files.fingerprint(warehouse.spark, folder)
+            for source in sources
+            for folder in source.folders.values()
+        ]
+
+    return {"source_schema": source_schema, "inputs": {need: state_of(need) for need in registry.needs(name)}}
+
+
+def _is_finished(warehouse: Warehouse, name: str, source_schema: str) -> bool:
+    notes = warehouse.table(registry.TABLES[name].table_name).notes()
+    return bool(notes) and _provenance(warehouse, name, source_schema).items() <= notes.items()
 
 
 def _in_dependency_order(
-    spark: SparkSession, names: Sequence[str], job: Callable[[str, list[Result]], Result]
-) -> dict[str, Result]:
-    """Run ``job`` for these models and all they need, each as soon as the results of those it needs are there."""
-    started: dict[str, Future] = {}
-
-    def run_when_ready(name: str, needed: list[Future]) -> Result:
-        return job(name, [future.result() for future in needed])
-
-    def start(name: str) -> Future:
-        if name not in started:
-            needed = [start(need) for need in registry.needs(name)]
-            started[name] = pool.submit(inheritable_thread_target(spark)(run_when_ready), name, needed)
-        return started[name]
-
-    with ThreadPoolExecutor(max_workers=len(registry.MODEL_NAMES)) as pool:
-        for name in names:
-            start(name)
-        return {name: future.result() for name, future in started.items()}
+    spark: SparkSession,
+    goals: Iterable[Item],
+    needs: Callable[[Item], Sequence[Item]],
+    job: Callable[[Item, dict[Item, Result]], Result],
+) -> dict[Item, Result]:
+    """Run ``job`` for the goals and all they need, each as soon as the results of those it needs are there."""
+    graph, waiting = {}, list(goals)
+    while waiting:
+        if (step := waiting.pop()) not in graph:
+            graph[step] = needs(step)
+            waiting += graph[step]
+    started: dict[Item, Future] = {}
+
+    def run_when_ready(step: Item) -> Result:
+        return job(step, {need: started[need].result() for need in graph[step]})
+
+    with ThreadPoolExecutor(max_workers=max(len(graph), 1)) as pool:
+        for step in TopologicalSorter(graph).static_order():
+            started[step] = pool.submit(inheritable_thread_target(spark)(run_when_ready), step)
+        return {step: future.result() for step, future in started.items()}

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from orderloom.ingest.landed import load_landed_records
 from orderloom.plans.build import build, build_quarantined
+from orderloom.quality.data_tests import DATA_TESTS, DataTest
 from orderloom.reporting.metrics import HEADLINE_COLUMNS, HEADLINE_METRICS, export_metrics
 from orderloom.sources.inputs import report_frame
 from orderloom.sources.warehouse import Warehouse
@@ -17,13 +20,18 @@ def landed_to_metrics(warehouse: Warehouse, landed: DataFrame, export_dir: str |
     return build_and_export(warehouse, export_dir)
 
 
-def build_and_export(warehouse: Warehouse, export_dir: str | None = None, quarantine: bool = False) -> DataFrame:
+def build_and_export(
+    warehouse: Warehouse,
+    export_dir: str | None = None,
+    quarantine: bool = False,
+    tests: Sequence[DataTest] = DATA_TESTS,
+) -> DataFrame:
     """Build and test the models, and export the metrics if no error-level test found anything.
 
     Returns one row: whether the build passed, how many rows drew a warning, and the exported metrics. After
     a failed build these are null and the earlier export stays as it was.
     """
-    result = build_quarantined(warehouse) if quarantine else build(warehouse)
+    result = (build_quarantined if quarantine else build)(warehouse, tests=tests)
     metrics = export_metrics(warehouse, export_dir) if result.passed else dict.fromkeys(HEADLINE_METRICS)
     row = (result.passed, result.n_warnings, *metrics.values())
     return report_frame(warehouse.spark, [row], f"build_passed boolean, n_warn_rows bigint, {HEADLINE_COLUMNS}")

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import MONEY, total
 from orderloom.models import registry
+from orderloom.models.staging import VIEWS
 from orderloom.operators.frames import union_all
+from orderloom.sources.schemas import RAW_TABLES
 from orderloom.sources.warehouse import Warehouse
 
+LAYERS = dict.fromkeys(RAW_TABLES, "raw") | dict.fromkeys(VIEWS, "staging") | dict.fromkeys(registry.TABLES, "marts")
+
 # The column whose total lets a model be reconciled with its neighbours.
 CONTROL_AMOUNTS = {
     "stg_order_items": "item_price",
@@ -22,16 +26,20 @@ CONTROL_AMOUNTS = {
 }
 
 
+def published(warehouse: Warehouse, name: str) -> DataFrame:
+    """A raw table or model as SQL finds it."""
+    return warehouse.spark.table(warehouse.catalog_name(f"{LAYERS[name]}.{name}"))
+
+
 def control_totals(warehouse: Warehouse, names: Iterable[str] = registry.MODEL_NAMES) -> DataFrame:
     """Each published model with its row count and, where it holds money, its total."""
 
     def figures(name: str) -> DataFrame:
-        schema, kind = ("marts", "table") if name in registry.TABLES else ("staging", "view")
         amount = total(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None).cast(MONEY)
-        return warehouse.spark.table(warehouse.catalog_name(f"{schema}.{name}")).agg(
+        return published(warehouse, name).agg(
             F.lit(name).alias("model_name"),
-            F.lit(schema).alias("schema_name"),
-            F.lit(kind).alias("materialized"),
+            F.lit(LAYERS[name]).alias("schema_name"),
+            F.lit(_kind(name)).alias("materialized"),
             F.count("*").alias("n_rows"),
             amount.alias("amount"),
         )
@@ -39,6 +47,19 @@ def control_totals(warehouse: Warehouse, names: Iterable[str] = registry.MODEL_N
     return union_all(map(figures, names))
 
 
+def key_counts(warehouse: Warehouse) -> DataFrame:
+    """Each published raw table and model with its rows and the distinct values of its first column."""
+
+    def figures(name: str) -> str:
+        return f"""
+            SELECT '{LAYERS[name]}' AS schema_name, '{name}' AS table_name, '{_kind(name)}' AS materialized,
+                   count(*) AS n_rows, count(DISTINCT `{published(warehouse, name).columns[0]}`) AS n_keys
+            FROM {warehouse.catalog_name(f"{LAYERS[name]}.{name}")}
+        """
+
+    return warehouse.spark.sql("UNION ALL".join(map(figures, LAYERS)))
+
+
 def refresh_record(warehouse: Warehouse) -> DataFrame:
     """Each stored table with the number of the refresh run that finished it, and its row count."""
 
@@ -51,3 +72,7 @@ def refresh_record(warehouse: Warehouse) -> DataFrame:
         )
 
     return union_all(map(figures, registry.TABLES.values()))
+
+
+def _kind(name: str) -> str:
+    return "view" if name in VIEWS else "table"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from orderloom.incremental.plain_sql import WINNING_CHANGES
-from orderloom.ingest.plain_sql import LOADED_TABLES
+from orderloom.incremental.plain_sql import ORDERS_CHANGE_MERGE
+from orderloom.ingest.plain_sql import LOADED_TABLES, typed_records
 from orderloom.models.plain_sql import MODELS, over
 from orderloom.quality.plain_sql import DECLARED_TEST_REPORT, SCREENED_TABLES
 from orderloom.reporting.plain_sql import HEADLINE_METRICS
+from orderloom.sources.schemas import EXTRACTS, RAW_TABLES
 
 _AMOUNTS = {
     "stg_order_items": "item_price",
@@ -33,11 +34,63 @@ WHERE schema_name = 'marts'
 """
 
 WAREHOUSE_INCREMENTAL_UPDATE = over(
-    f"FROM ({WAREHOUSE_FULL_REFRESH}) WHERE schema_name = 'marts'",
-    raw_orders=f"""
-    FROM raw_orders ANTI JOIN raw_order_changes USING (order_id)
-    UNION ALL BY NAME FROM ({WINNING_CHANGES}) WHERE NOT is_deleted
+    f"FROM ({WAREHOUSE_FULL_REFRESH}) WHERE schema_name = 'marts'", raw_orders=ORDERS_CHANGE_MERGE
+)
+
+KEY_COUNTS = " UNION ALL ".join(
+    f"""
+    SELECT CASE '{name[:3]}' WHEN 'raw' THEN 'raw' WHEN 'stg' THEN 'staging' ELSE 'marts' END AS schema_name,
+           '{name}' AS table_name, if(schema_name = 'staging', 'view', 'table') AS "materialized",
+           count(*) AS n_rows, count(DISTINCT first_column) AS n_keys
+    FROM ({rows}) AS renamed(first_column)
+    """
+    for name, rows in ({name: f"FROM {name}" for name in RAW_TABLES} | MODELS).items()
+)
+
+
+def _with_second_storefront(extract: str) -> str:
+    key, columns = EXTRACTS[extract].names[0], ", ".join(EXTRACTS[extract].names)
+    accepted = f"SELECT {columns} FROM ({typed_records(extract)}) WHERE {key} IS NOT NULL"
+    if extract in ("order_items", "payments"):
+        return f"FROM raw_{extract} UNION ALL {accepted}"
+    is_latest = f"row_number() OVER (PARTITION BY {key} ORDER BY landed_at DESC, file_name DESC, record_no DESC) = 1"
+    return f"FROM raw_{extract} ANTI JOIN ({accepted}) USING ({key}) UNION ALL ({accepted} QUALIFY {is_latest})"
+
+
+COMBINED_RAW_TABLES = {f"raw_{name}": _with_second_storefront(name) for name in EXTRACTS}
+
+_ALL_TOTALS = f"SELECT model_name AS table_name, n_rows, amount FROM ({WAREHOUSE_FULL_REFRESH})" + "".join(
+    f" UNION ALL SELECT '{name}', count(*), NULL FROM {name}" for name in RAW_TABLES
+)
+WAREHOUSE_ADD_STOREFRONT = f"""
+FROM (SELECT table_name, n_rows AS n_rows_before FROM ({_ALL_TOTALS}))
+JOIN ({over(_ALL_TOTALS, **COMBINED_RAW_TABLES)}) USING (table_name)
+"""
+
+HOUSE_RULE_RESULTS = over(
+    """
+    WITH found(test_name, model_name, severity, n) AS (
+        SELECT 'line_key', 'stg_order_items', 'warn', count(*)
+        FROM (SELECT order_id, order_item_id FROM stg_order_items GROUP BY ALL HAVING count(*) > 1)
+        UNION ALL SELECT 'payment_type', 'stg_payments', 'warn', count(DISTINCT primary_payment_type) FROM stg_payments
+                  WHERE primary_payment_type NOT IN ('credit_card', 'bank_slip', 'debit_card', 'wallet', 'voucher')
+        UNION ALL SELECT 'order_customer', 'stg_orders', 'warn', count(customer_id)
+                  FROM stg_orders ANTI JOIN stg_customers USING (customer_id)
+        UNION ALL SELECT 'delivery_order', 'fct_order_items', 'warn', count(*)
+                  FROM fct_order_items WHERE delivery_days < 0
+        UNION ALL SELECT 'product_weight', 'dim_products', 'error', count(*) - count(product_weight_g) FROM dim_products
+        UNION ALL SELECT 'category_revenue', 'mart_category_performance', 'error', count(*) - count(total_revenue)
+                  FROM mart_category_performance
+        UNION ALL SELECT 'late_pct_range', 'mart_delivery_performance', 'error', count(*)
+                  FROM mart_delivery_performance WHERE pct_late_deliveries NOT BETWEEN 0 AND 100
+    )
+    SELECT test_name, model_name, severity,
+           if(test_name = 'category_revenue' AND (SELECT n FROM found WHERE test_name = 'product_weight') > 0, NULL, n)
+               AS n_failing,
+           CASE WHEN n_failing IS NULL THEN 'skipped' WHEN n_failing = 0 THEN 'pass' ELSE severity END AS status
+    FROM found
     """,
+    **MODELS,
 )
 
 # Everything that a model needs, directly or through others.

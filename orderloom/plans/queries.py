@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models import marts, registry
 from orderloom.plans import build, end_to_end, inventory, sampling, update
+from orderloom.plans.dictionary import write_dictionary
+from orderloom.plans.reopen import open_warehouse
+from orderloom.plans.storefronts import add_storefront
 from orderloom.quality.audit import audit
+from orderloom.quality.data_tests import DataTest
+from orderloom.quality.house_rules import HOUSE_RULES
 from orderloom.sources.inputs import read_input, read_inputs
 from orderloom.sources.schemas import RAW_TABLES
+from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -25,6 +33,11 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build(Warehouse.fresh(spark).link_raw_tables(data_dir)).summary(spark)
 
 
+def build_with_own_tests(spark: SparkSession, data_dir: str, tests: Sequence[DataTest] = HOUSE_RULES) -> DataFrame:
+    """Build all models behind the caller's own data tests, and report on each of those."""
+    return build.build(Warehouse.fresh(spark).link_raw_tables(data_dir), tests=tests).test_report(spark, tests)
+
+
 def warehouse_build_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that would block a build, then build and test all models."""
     return build.build_quarantined(Warehouse.fresh(spark).link_raw_tables(data_dir)).summary(spark)
@@ -59,6 +72,27 @@ def warehouse_incremental_update(spark: SparkSession, data_dir: str) -> DataFram
     return inventory.control_totals(warehouse, registry.TABLES)
 
 
+def warehouse_add_storefront(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the landed records of a second storefront to a built warehouse, and report its rows before and after."""
+    warehouse = _self_contained(spark, data_dir)
+    counts = inventory.control_totals(warehouse, inventory.LAYERS).select("model_name", "n_rows")
+    before = materialize(counts.toDF("model_name", "n_rows_before").coalesce(1))
+    add_storefront(warehouse, read_input(spark, data_dir, "landed_records"))
+    after = inventory.control_totals(warehouse, inventory.LAYERS).select("model_name", "n_rows", "amount")
+    return before.join(after, "model_name").withColumnRenamed("model_name", "table_name")
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, open it from its location alone under new schema names, and count through those by SQL."""
+    built = _self_contained(spark, data_dir)
+    return inventory.key_counts(open_warehouse(spark, built.root, f"reopened_{built.schema_prefix}"))
+
+
+def warehouse_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse and document each column with its type, description, inputs, tests and nulls."""
+    return write_dictionary(_self_contained(spark, data_dir))
+
+
 def dev_warehouse_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a repeatable tenth of the orders with all they refer to, and report what each order brought along."""
     sample = Warehouse.fresh(spark)
@@ -70,3 +104,9 @@ def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.fresh(spark).link_raw_tables(data_dir)
     build.refresh(warehouse)
     return warehouse
+
+
+def _self_contained(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.fresh(spark).copy_raw_tables(data_dir)
+    build.refresh(warehouse)
+    return warehouse

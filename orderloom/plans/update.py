@@ -1,56 +1,124 @@
-"""Carrying order changes through a built warehouse, between full builds."""
+"""Carrying order changes through a built warehouse, between full builds.
+
+The changes end up in ``raw.raw_orders`` itself. Staging, the audit and any later build therefore see the same orders
+as the updated tables, and a rebuild arrives at the same rows.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.incremental import orders, restatement
-from orderloom.models import dimensions, marts, staging
+from orderloom.models import dimensions, marts, registry, staging
+from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join
-from orderloom.plans.build import source_schema_of
+from orderloom.plans import build
+from orderloom.quality import quarantine
 from orderloom.session import run_concurrently
-from orderloom.sources.tables import Table
+from orderloom.sources.catalog import NULL_PARTITION
+from orderloom.sources.merge import merge_into
+from orderloom.sources.scratch import Scratch
+from orderloom.sources.tables import MissingTableError, Table
 from orderloom.sources.warehouse import Warehouse
 
+CHANGED_ORDERS_TABLE = "current.changed_orders"
+CATEGORY_SUMS_TABLE = "current.category_sums"
+DELIVERY_SUMS_TABLE = "current.delivery_sums"
+MONTH = "order_month"
+
 
 def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge any part of the change feed into the orders, and bring the fact, the marts and the calendar in line.
 
-    The parts may overlap and come in any order. After a stop, run the same part again. A full build goes
-    back to the raw snapshot, so the first update after one starts the orders table afresh.
+    The parts may overlap and come in any order. After a stop, run the same part again. The first update after a load
+    stores the orders by month and each once; later ones read and rewrite only the months they touch. If the warehouse
+    was built behind a quarantine, the changed orders and their lines and payments are screened again.
     """
-    schema = source_schema_of(warehouse)
-    current = warehouse.table(orders.ORDERS_TABLE)
-    fact, monthly = warehouse.table("marts.fct_order_items"), warehouse.table("marts.mart_monthly_revenue")
-    is_fresh_from_build = "fact_folders" not in monthly.current().notes
-    if is_fresh_from_build:
-        orders.store_snapshot(current, warehouse.read(f"{schema}.raw_orders"))
-        monthly.annotate(fact_folders=fact.current().folders)
-
-    merged = orders.merge_changes(current, changes).read()
-    changed = lookup_join(merged, changes.select("order_id").distinct(), "order_id", "left_semi")
-    items, payments, customers = (
-        view.stored(warehouse, schema) for view in (staging.ORDER_ITEMS, staging.PAYMENTS, staging.CUSTOMERS)
-    )
-    lines = restatement.update_line_fact(fact, changed, items, payments, customers).read()
-    _restate_rewritten_months(fact, monthly)
-
-    # Any change can move a category's or a state's figures, so these are derived again from the updated fact.
-    products = warehouse.read("marts.dim_products")
-    derived = {
-        "marts.mart_category_performance": marts.category_performance_from_fact(lines, products),
-        "marts.mart_delivery_performance": marts.delivery_performance_from_fact(lines),
-        "marts.dim_date": dimensions.date_dimension(staging.ORDERS.over(orders.live(merged))),
-    }
-    run_concurrently(warehouse.spark, lambda name: warehouse.table(name).replace(derived[name]), derived)
-
-
-def _restate_rewritten_months(fact: Table, monthly: Table) -> None:
-    """Redo the months whose fact folder is not the one the mart was computed from.
-
-    Comparing folders rather than remembering the changed orders also catches months that were rewritten by
-    a run that stopped before it reached the mart.
+    schema = build.source_schema_of(warehouse)
+    was_up_to_date = "fct_order_items" in build.finished_models(warehouse)
+    raw, fact = warehouse.table("raw.raw_orders"), warehouse.table("marts.fct_order_items")
+    products = warehouse.table("marts.dim_products")
+    if not fact.exists():
+        raise MissingTableError(f"There is nothing to update at {warehouse.root}. Build it first.")
+
+    with Scratch(warehouse.spark) as scratch:
+        latest = orders.merge_changes(warehouse.table(CHANGED_ORDERS_TABLE), changes).read()
+        changed = lookup_join(latest, changes.select("order_id").distinct(), "order_id", "left_semi")
+        if raw.current().partition_by != MONTH:
+            changed = union_all([changed, _repeated(raw.read()).join(changed, "order_id", "left_anti")])
+        changed = scratch.store(changed)
+        current = kept = orders.live(changed).select(orders.ORDER_COLUMNS)
+        if schema == quarantine.CLEAN_SCHEMA:
+            kept = quarantine.screen_again(warehouse, scratch, current, changed)
+            _replace_orders(warehouse.table(f"{schema}.raw_orders"), kept, changed)
+
+        views = (staging.ORDER_ITEMS, staging.PAYMENTS, staging.CUSTOMERS)
+        ids = changed.select("order_id").distinct()
+        states = ids.join(kept.withColumn("is_deleted", F.lit(False)), "order_id", "left").fillna({"is_deleted": True})
+        restatement.update_line_fact(fact, states, *(view.stored(warehouse, schema) for view in views))
+        # The raw orders change last, since a second attempt has to find the same repeated ones.
+        _replace_orders(raw, current, changed)
+
+    def monthly_revenue() -> None:
+        _by_month(fact, "marts.mart_monthly_revenue", marts.monthly_revenue_from_fact)
+
+    def categories() -> None:
+        def sums(lines: DataFrame) -> DataFrame:
+            return _added_up(marts.category_sums_from_fact(lines, products.read(), MONTH), "category")
+
+        stored = _by_month(fact, CATEGORY_SUMS_TABLE, sums, products.version_number())
+        warehouse.table("marts.mart_category_performance").replace(marts.category_performance(stored))
+
+    def deliveries() -> None:
+        def sums(lines: DataFrame) -> DataFrame:
+            return _added_up(marts.delivery_sums_from_fact(lines, MONTH), "customer_state")
+
+        stored = _by_month(fact, DELIVERY_SUMS_TABLE, sums)
+        warehouse.table("marts.mart_delivery_performance").replace(marts.delivery_performance(stored))
+
+    def calendar() -> None:
+        source = warehouse.table(f"{schema}.raw_orders")
+        months = sorted(source.current().folders.keys() - {NULL_PARTITION})
+        first_and_last = staging.ORDERS.over(source.read({*months[:1], *months[-1:]}))
+        warehouse.table("marts.dim_date").replace(dimensions.date_dimension(first_and_last))
+
+    run_concurrently(warehouse.spark, lambda job: job(), [monthly_revenue, categories, deliveries, calendar])
+    derived = ["dim_date", *(model.name for model in registry.REPORTING_MARTS)]
+    build.mark_finished(warehouse, ["fct_order_items", *derived] if was_up_to_date else derived, schema)
+
+
+def _repeated(snapshot: DataFrame) -> DataFrame:
+    """Each order that has several rows, without its copies. Its lines are to be counted once from now on."""
+    ids = snapshot.groupBy("order_id").count().where("count > 1")
+    once = lookup_join(snapshot.select(orders.ORDER_COLUMNS).distinct(), ids, "order_id", "left_semi")
+    return once.withColumn("is_deleted", F.lit(False))
+
+
+def _replace_orders(table: Table, rows: DataFrame, changed: DataFrame) -> None:
+    if table.current().partition_by == MONTH:
+        merge_into(table, orders.with_month(rows), ["order_id"], MONTH, remove=changed)
+    else:
+        others = table.read().dropDuplicates(orders.ORDER_COLUMNS).join(changed, "order_id", "left_anti")
+        table.replace(orders.with_month(union_all([others, rows])), MONTH)
+
+
+def _added_up(sums: DataFrame, key: str) -> DataFrame:
+    amounts = sums.drop(MONTH, key, "order_id").columns
+    return sums.groupBy(MONTH, key).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _by_month(fact: Table, name: str, derive: Callable[[DataFrame], DataFrame], lookup_version: int = 0) -> DataFrame:
+    """Bring a table of monthly figures up to date, reading only the months of the fact that were rewritten since.
+
+    Comparing folders rather than remembering the changed orders also catches months that were rewritten by a run
+    that stopped before it reached this table.
     """
-    now, then = fact.current().folders, monthly.notes()["fact_folders"]
-    months = {month for month in now.keys() | then.keys() if now.get(month) != then.get(month)}
-    restatement.restate_months(monthly, months, marts.monthly_revenue_from_fact(fact.read(months)), fact_folders=now)
+    table, now = fact.warehouse.table(name), fact.current().folders
+    notes = {"fact_folders": now, "lookup_version": lookup_version}
+    if table.notes().get("lookup_version") != lookup_version:
+        return table.replace(derive(fact.read()), **notes).read()
+    months = {month for month, _ in now.items() ^ table.notes()["fact_folders"].items()}
+    return restatement.restate_months(table, months, derive(fact.read(months)), **notes).read()

@@ -7,6 +7,8 @@ warning is only reported.
 from __future__ import annotations
 
 import logging
+import re
+import tomllib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 LOG_LEVELS = {PASS: logging.DEBUG, WARN: logging.WARNING, ERROR: logging.ERROR}
+_MODEL_IN_QUERY = r"\{([a-z]\w*)\}"
 
 RESULT_COLUMNS = (
     "model_name string, column_name string, test_name string, severity string, n_failing bigint, status string"
@@ -30,43 +33,96 @@ RESULT_COLUMNS = (
 
 @dataclass(frozen=True)
 class DataTest:
-    """``offends`` is the SQL condition of a failing row. Without one, the test looks for values that repeat.
+    """``offends`` is the SQL condition of a failing row, and ``query`` a SQL query for the failing rows.
 
-    A test ``per_value`` counts each offending value of its column once; any other counts rows.
+    With neither, the test looks for values of ``column`` that repeat; commas separate several columns. A test
+    ``per_value`` counts each offending value once, and any other counts rows.
     """
 
     model: str
-    column: str
+    column: str | None
     name: str
     offends: str | None = None
     per_value: bool = False
     severity: str = ERROR
+    query: str | None = None
 
-    def failures(self, rows: DataFrame) -> DataFrame:
+    def __post_init__(self) -> None:
+        if self.severity not in (WARN, ERROR):
+            raise ValueError(f"The severity of {self.name} must be {WARN} or {ERROR}.")
+
+    @property
+    def reads(self) -> set[str]:
+        """The models that must be built before the test can run."""
+        return {self.model, *re.findall(_MODEL_IN_QUERY, self.query or "")}
+
+    def failures(self, rows: DataFrame, others: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """What the test finds: the failing rows, or the failing values with their ``n_rows``."""
-        suspects = rows.where(self.offends or F.col(self.column).isNotNull())
+        if self.query:
+            models = {**(others or {}), self.model: rows}
+            escaped = self.query.replace("{", "{{").replace("}", "}}")
+            query = re.sub(rf"\{{{_MODEL_IN_QUERY}\}}", r"{\1}", escaped)
+            return rows.sparkSession.sql(query, **{name: models[name] for name in self.reads})
+        columns = [name.strip() for name in self.column.split(",")]
+        suspects = rows.where(self.offends) if self.offends else rows.dropna(subset=columns)
         if not self.per_value:
             return suspects
-        values = suspects.groupBy(self.column).agg(F.count("*").alias("n_rows"))
+        values = suspects.groupBy(columns).agg(F.count("*").alias("n_rows"))
         return values if self.offends else values.where(F.col("n_rows") > 1)
 
     def status(self, n_failing: int) -> str:
         return self.severity if n_failing else PASS
 
 
-def not_null(model: str, *columns: str) -> list[DataTest]:
-    return [DataTest(model, column, "not_null", f"{column} IS NULL") for column in columns]
+def not_null(model: str, column: str, name: str = "not_null", severity: str = ERROR) -> DataTest:
+    return DataTest(model, column, name, f"{column} IS NULL", severity=severity)
 
 
-def primary_key(model: str, column: str) -> list[DataTest]:
-    """The two tests that make a column a key: unique and not null."""
-    return [DataTest(model, column, "unique", per_value=True), *not_null(model, column)]
+def unique(model: str, column: str, name: str = "unique", severity: str = ERROR) -> DataTest:
+    """A test for values that repeat in a column, or in several that commas separate. Nulls pass."""
+    return DataTest(model, column, name, per_value=True, severity=severity)
 
 
-def accepted_values(model: str, column: str, values: Sequence[str]) -> DataTest:
+def accepted_values(
+    model: str, column: str, values: Sequence[str | int], name: str = "accepted_values", severity: str = ERROR
+) -> DataTest:
     """A test for values outside a list. Nulls pass; ``not_null`` is there for them."""
     listed = ", ".join(map(repr, values))
-    return DataTest(model, column, "accepted_values", f"{column} NOT IN ({listed})", per_value=True)
+    return DataTest(model, column, name, f"{column} NOT IN ({listed})", per_value=True, severity=severity)
+
+
+def relationship(
+    model: str, column: str, to: str, to_column: str | None = None, name: str = "relationship", severity: str = ERROR
+) -> DataTest:
+    """A test for rows whose value is missing from the model ``to``. Nulls pass."""
+    query = (
+        f"SELECT * FROM {{{model}}} AS child ANTI JOIN {{{to}}} AS parent"
+        f" ON child.{column} = parent.{to_column or column} WHERE {column} IS NOT NULL"
+    )
+    return DataTest(model, column, name, severity=severity, query=query)
+
+
+def sql_test(model: str, name: str, query: str, severity: str = ERROR) -> DataTest:
+    """A test that fails on the rows a query returns. The query names models in braces, as in ``{stg_orders}``."""
+    return DataTest(model, None, name, severity=severity, query=query)
+
+
+def parse_tests(text: str) -> list[DataTest]:
+    """Tests declared in TOML. Each ``[[rule]]`` table holds the arguments of the function of that name."""
+    rules = {rule.__name__: rule for rule in (not_null, unique, accepted_values, relationship, sql_test)}
+    declared = tomllib.loads(text)
+    if unknown := declared.keys() - rules.keys():
+        raise ValueError(f"There is no rule {min(unknown)}. The rules are {', '.join(rules)}.")
+    return [rules[rule](**arguments) for rule in declared for arguments in declared[rule]]
+
+
+def filled(model: str, *columns: str) -> list[DataTest]:
+    return [not_null(model, column) for column in columns]
+
+
+def primary_key(model: str, column: str) -> list[DataTest]:
+    """The two tests that make a column a key: unique and not null."""
+    return [unique(model, column), not_null(model, column)]
 
 
 ACCEPTED_STATUS = accepted_values("stg_orders", "order_status", ACCEPTED_STATUSES)
@@ -84,23 +140,23 @@ DELIVERED_HAS_DATE = DataTest(
 
 DATA_TESTS = (
     *primary_key("stg_orders", "order_id"),
-    *not_null("stg_orders", "order_status"),
+    *filled("stg_orders", "order_status"),
     ACCEPTED_STATUS,
     DELIVERED_HAS_DATE,
-    *not_null("stg_order_items", "order_id", "product_id", "item_price"),
+    *filled("stg_order_items", "order_id", "product_id", "item_price"),
     NO_NEGATIVE_PRICES,
     *primary_key("stg_customers", "customer_id"),
-    *not_null("stg_customers", "customer_unique_id"),
+    *filled("stg_customers", "customer_unique_id"),
     *primary_key("stg_products", "product_id"),
-    *not_null("stg_products", "category_english"),
+    *filled("stg_products", "category_english"),
     *primary_key("stg_payments", "order_id"),
-    *not_null("stg_payments", "total_payment_value"),
+    *filled("stg_payments", "total_payment_value"),
     *primary_key("dim_customers", "customer_unique_id"),
     *primary_key("dim_products", "product_id"),
     *primary_key("dim_date", "date_day"),
-    *not_null("fct_order_items", "order_id", "product_id", "item_price"),
+    *filled("fct_order_items", "order_id", "product_id", "item_price"),
     *primary_key("mart_monthly_revenue", "order_month"),
-    *not_null("mart_monthly_revenue", "total_revenue"),
+    *filled("mart_monthly_revenue", "total_revenue"),
     *primary_key("mart_category_performance", "category"),
     *primary_key("mart_delivery_performance", "customer_state"),
 )
@@ -118,14 +174,15 @@ class Findings:
         return [test for test, count in self.n_failing.items() if count and test.severity == severity]
 
 
-def run_tests(model: str, rows: DataFrame) -> Findings:
-    """Run the tests that are declared on a model, and log what they find.
+def run_tests(model: str, models: Mapping[str, DataFrame], declared: Sequence[DataTest] = DATA_TESTS) -> Findings:
+    """Run the tests that are declared on a model and need no other than these ``models``, and log what they find.
 
     The row tests ride along with the key's uniqueness test, so together they cost one scan and one shuffle.
     """
-    tests = [test for test in DATA_TESTS if test.model == model]
-    row_tests = {f"failing_{number}": test for number, test in enumerate(tests) if not test.per_value}
-    key_tests = [test for test in tests if not test.offends][:1]
+    rows = models[model]
+    tests = [test for test in declared if test.model == model and test.reads <= models.keys()]
+    row_tests = {f"failing_{number}": test for number, test in enumerate(tests) if test.offends}
+    key_tests = [test for test in tests if not (test.offends or test.query) and test.column in rows.columns][:1]
     per_key = rows.groupBy(*(test.column for test in key_tests)).agg(
         F.count("*").alias("n_rows"),
         *(F.expr(f"count_if({test.offends}) AS {name}") for name, test in row_tests.items()),
@@ -134,7 +191,9 @@ def run_tests(model: str, rows: DataFrame) -> Findings:
     totals |= {test: f"count_if({test.column} IS NOT NULL AND n_rows > 1)" for test in key_tests}
     n_rows, *counts = (count or 0 for count in per_key.selectExpr("sum(n_rows)", *totals.values()).first())
     counted = dict(zip(totals, counts, strict=True))
-    counted |= {test: test.failures(rows).count() for test in tests if test not in counted}
+    # Offending values need a scan of their own only if some row offends.
+    further = [test for test in tests if test not in counted or (test.offends and test.per_value and counted[test])]
+    counted |= {test: test.failures(rows, models).count() for test in further}
     for test in tests:
         _log(test, counted[test])
     return Findings(n_rows, {test: counted[test] for test in tests})
@@ -150,9 +209,9 @@ def results_frame(spark: SparkSession, findings: Iterable[Findings]) -> DataFram
     return report_frame(spark, results, RESULT_COLUMNS).coalesce(1)
 
 
-def report(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
+def report(spark: SparkSession, models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
     """The result of every test that is declared on these models."""
-    return results_frame(spark, run_concurrently(spark, lambda name: run_tests(name, models[name]), models))
+    return results_frame(spark, run_concurrently(spark, lambda name: run_tests(name, models, tests), models))
 
 
 def report_failures(warehouse: Warehouse, test: DataTest, failures: DataFrame) -> tuple[str, DataFrame]:

@@ -15,6 +15,8 @@ from orderloom.models.statuses import ACCEPTED_STATUSES
 from orderloom.operators.frames import count_up_to, union_all
 from orderloom.operators.joins import hot_keys, salted_join
 from orderloom.session import run_concurrently
+from orderloom.sources.merge import merge_into
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.warehouse import Warehouse
 
 CLEAN_SCHEMA = "clean"
@@ -44,6 +46,27 @@ def quarantine_raw_tables(warehouse: Warehouse) -> DataFrame:
     return union_all([customers, orders, *children]).groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
+def screen_again(warehouse: Warehouse, scratch: Scratch, orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """Sort the lines and payments of the ``changed`` orders anew, given the rows that those ``orders`` have now.
+
+    Returns the orders that are kept, for the caller to store in the clean schema.
+    """
+    ids = changed.select("order_id").distinct()
+
+    def set_aside(name: str, screened: DataFrame) -> DataFrame:
+        stored = scratch.store(screened)
+        merge_into(warehouse.table(f"quarantine.{name}"), stored.dropna(subset=REASON), ["order_id"], remove=ids)
+        return stored.where(F.col(REASON).isNull()).drop(REASON)
+
+    kept = set_aside("raw_orders", screen_orders(orders, warehouse.read(f"{CLEAN_SCHEMA}.raw_customers")))
+    for name, screen in (("raw_order_items", screen_items), ("raw_payments", screen_payments)):
+        rows = warehouse.read(f"raw.{name}")
+        own = salted_join(rows, ids, "order_id", hot_keys(rows, "order_id"), "left_semi").select(rows.columns)
+        clean = set_aside(name, screen(own, kept))
+        merge_into(warehouse.table(f"{CLEAN_SCHEMA}.{name}"), clean, ["order_id"], remove=ids)
+    return kept
+
+
 def screen_customers(customers: DataFrame) -> DataFrame:
     """Add the reason to quarantine each account, null for one that is kept. The same goes for the other tables."""
     return customers.withColumn(REASON, F.when(_lacks("customer_unique_id", "customer_state"), "null_value"))

@@ -53,6 +53,9 @@ def test_steps_can_be_run_one_by_one(command, warehouse, awkward, capsys):
     assert command("refresh") == 0
     assert command("update", "--data", awkward) == 0
     assert command("export") == 0
+    assert command("storefront", "--data", awkward) == 0
+    assert command("dictionary") == 0
+    assert command("sql", f"SELECT * FROM {warehouse.schema_prefix}staging.stg_orders") == 0
     assert command("stream", "stream_order_quality_monitor", "--data", awkward) == 0
     capsys.readouterr()
     assert command("unused") == 0

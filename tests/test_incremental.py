@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
+
+import pytest
 
 from orderloom.incremental import customers, orders, plain_sql, restatement
 from orderloom.models.plain_sql import MART_MONTHLY_REVENUE, MODELS, over
+from orderloom.models.registry import TABLES
 from orderloom.models.staging import Staged
-from orderloom.plans.build import refresh
+from orderloom.plans.build import build, build_quarantined, refresh
 from orderloom.plans.update import apply_order_changes
+from orderloom.quality.audit import audit
 from orderloom.sources.inputs import read_input
+from orderloom.sources.tables import Table
 from tests.shop import change, order, shop_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopped_before_publishing, write_tables
 
@@ -63,6 +69,40 @@ def test_an_update_rewrites_only_touched_months_and_survives_a_stop(spark, wareh
         assert_matches_sql(warehouse.read(f"marts.{name}"), data_dir, rebuilt)
 
 
+@pytest.mark.parametrize("rebuild", [refresh, build_quarantined])
+def test_an_updated_warehouse_equals_a_rebuilt_one_row_for_row(spark, warehouse, sample, rebuild):
+    rebuild(warehouse.link_raw_tables(sample))
+    feed = read_input(spark, sample, "raw_order_changes")
+    with stopped_before_publishing("raw.raw_orders"):
+        apply_order_changes(warehouse, feed.where("change_id % 2 = 0"))
+    for part in ("change_id % 2 = 0", "change_id % 2 = 1"):
+        apply_order_changes(warehouse, feed.where(part))
+
+    current = f"SELECT * EXCLUDE (last_change_id) FROM ({plain_sql.ORDERS_CHANGE_MERGE})"
+    assert_matches_sql(warehouse.read("raw.raw_orders").select(orders.ORDER_COLUMNS), sample, current)
+    assert audit(warehouse).where("check_name = 'fact_orphans'").first().observed == 0
+    tables = [table for table in warehouse.tables() if table.name.startswith(("marts.", "clean."))]
+    versions, updated = [table.version_number() for table in tables], [table.read() for table in tables]
+    refresh(warehouse, resume=True)
+    assert [table.version_number() for table in tables] == versions and len(tables) >= len(TABLES)
+    rebuild(warehouse)
+    for table, rows in zip(tables, updated, strict=True):
+        assert_same_rows(rows.select(table.read().columns), rows_of(table.read()))
+
+
+def test_a_later_update_reads_only_its_months_of_the_fact_for_the_marts(spark, warehouse, tmp_path):
+    changes = [change(n, f"2024-03-0{n}", order("no_date", "c4", "delivered", f"2024-02-0{n} 10:00")) for n in (1, 2)]
+    data_dir = write_tables(tmp_path / "data", **shop_tables(), raw_order_changes=changes)
+    build(warehouse.link_raw_tables(data_dir))
+    feed = read_input(spark, data_dir, "raw_order_changes")
+    apply_order_changes(warehouse, feed.where("change_id = 1"))
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        apply_order_changes(warehouse, feed.where("change_id = 2"))
+    months_read = [call.args[1:] for call in read.call_args_list if call.args[0].name == "marts.fct_order_items"]
+    # The first read takes only the order ids, to find the months that the changed orders leave.
+    assert months_read[1:] == [({"2024-02-01"},)] * 4
+
+
 def test_a_second_customer_upsert_changes_nothing(spark, warehouse, awkward):
     table = warehouse.table(customers.CUSTOMERS_TABLE).replace(read_input(spark, awkward, "raw_customers"))
     arrivals = read_input(spark, awkward, "landed_records")

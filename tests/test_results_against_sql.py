@@ -33,6 +33,9 @@ STATED_IN_SQL = {
     plans.warehouse_build: plans_sql.WAREHOUSE_BUILD,
     plans.warehouse_full_refresh: plans_sql.WAREHOUSE_FULL_REFRESH,
     plans.warehouse_refresh_resume: plans_sql.WAREHOUSE_REFRESH_RESUME,
+    plans.warehouse_add_storefront: plans_sql.WAREHOUSE_ADD_STOREFRONT,
+    plans.warehouse_reopen: plans_sql.KEY_COUNTS,
+    plans.build_with_own_tests: plans_sql.HOUSE_RULE_RESULTS,
     plans.warehouse_audit: plans_sql.WAREHOUSE_AUDIT,
     plans.warehouse_build_quarantined: plans_sql.WAREHOUSE_BUILD_QUARANTINED,
     plans.warehouse_incremental_update: plans_sql.WAREHOUSE_INCREMENTAL_UPDATE,
