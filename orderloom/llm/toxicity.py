@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
-from itertools import batched
-from math import exp, log
+from itertools import batched, compress
 
 import ahocorasick
 import numpy as np
@@ -46,6 +45,9 @@ _CLAUSE = re.compile(r"[^.!?;\n]+|\n")
 _STEM_LENGTHS = range(3, 9)
 _STEM = "*"
 _LONGEST_ENTRY = 40
+# In nats of likelihood: what a new entry has to gain, and what dropping one of the starting entries has to gain.
+_ENTRY_PRICE, _SEED_CREDIT = 8.0, 3.0
+_LABEL_NOISE = 0.007
 _SCORED = "struct<score: double, clauses: array<struct<start: long, end: long, kind: string, weight: double>>>"
 
 
@@ -56,17 +58,16 @@ def _english_lexicon() -> dict[str, tuple[str, float]]:
 @dataclass(frozen=True)
 class ToxicityModel:
     """``lexicon`` gives the class and weight of words, and of stems if they end in "*". ``calibration`` is the logistic
-    regression on 1, the log of the clauses' weight and the log of the text's length.
+    regression on the clauses' total weight and the text's length.
     """
 
     lexicon: Mapping[str, tuple[str, float]] = field(default_factory=_english_lexicon)
-    calibration: tuple[float, ...] = (2.0, 4.0, -0.9)
+    calibration: tuple[float, ...] = (2.0, 4.0, 0.0, -0.9)
     clause_grammar: grammar.Transducer = field(default_factory=grammar.clause_grammar)
 
     def score(self, text: bytes) -> tuple[float, list[tuple]]:
         clauses = self.clauses(text)
-        log_odds = float(np.dot(self.calibration, _features(text, clauses)))
-        return 1 / (1 + exp(min(-log_odds, 700))), clauses
+        return float(_sigmoid(_features(*_evidence(text, clauses)) @ self.calibration)), clauses
 
     def clauses(self, text: bytes) -> list[tuple[int, int, str, float]]:
         """The clauses that the grammar accepts, as (start, end, kind, weight)."""
@@ -128,7 +129,7 @@ def fit_toxicity(
         if len(sizes) < 2:
             return start
 
-        def gather(function: partial, returns: str) -> tuple[list, np.ndarray]:
+        def gather(function: Callable, returns: str) -> tuple[list, np.ndarray]:
             """Repeated ids can make more examples than labels, so the bound is applied again."""
             values = examples.select("key", per_row(function, returns)("text").alias("value"), "toxic")
             table = values.orderBy("key").limit(max_examples).toArrow()
@@ -137,14 +138,14 @@ def fit_toxicity(
         seeds = [entry for entry, (word_class, _) in start.lexicon.items() if word_class == grammar.INSULT]
         found = _candidates(examples, sizes[True] / sum(sizes.values()), max_candidates)
         entries = seeds + [entry for entry in found if entry not in start.lexicon]
-        densities = partial(_densities, {entry: number for number, entry in enumerate(entries)})
-        rows, toxic = gather(densities, "struct<entries: binary, densities: binary>")
-        weights = _lexical_weights(rows, toxic, len(entries), len(seeds))
-        learned = {entry: (grammar.INSULT, weight) for entry, weight in zip(entries, weights, strict=True) if weight}
+        numbers = {entry: number for number, entry in enumerate(entries)}
+        tallies, toxic = gather(partial(_tally, numbers), "struct<n_words: long, entries: binary, counts: binary>")
+        chosen = _choose_insults(numbers, len(seeds), tallies, toxic, start.calibration)
+        insults = {entry: start.lexicon.get(entry, (grammar.INSULT, 1.0)) for entry in compress(entries, chosen)}
         others = {entry: meaning for entry, meaning in start.lexicon.items() if entry not in seeds}
-        model = replace(start, lexicon=others | learned)
-        features, toxic = gather(partial(_model_features, model), "array<double>")
-        return replace(model, calibration=_calibrate(np.array(features), toxic, np.array(start.calibration)))
+        model = replace(start, lexicon=others | insults)
+        evidence, toxic = gather(lambda text: _evidence(text, model.clauses(text)), "array<double>")
+        return replace(model, calibration=_calibrate(_features(*np.array(evidence).T), toxic, start.calibration))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -166,12 +167,17 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower().replace("’", "'"))
 
 
-def _features(text: bytes, clauses: list[tuple]) -> list[float]:
-    return [1.0, log(0.2 + sum(clause[-1] for clause in clauses)), log(30 + len(text.split()))]
+def _evidence(text: bytes, clauses: list[tuple]) -> tuple[float, int]:
+    return sum(clause[-1] for clause in clauses), len(text.split())
 
 
-def _model_features(model: ToxicityModel, text: bytes) -> list[float]:
-    return _features(text, model.clauses(text))
+def _features(weight: np.ndarray | float, n_words: np.ndarray | int) -> np.ndarray:
+    """Two curves of the weight let the labels decide how much a first clause says and how much further ones add."""
+    return np.array([np.ones_like(weight), np.log(0.2 + weight), np.log(2 + weight**2), np.log(30 + n_words)]).T
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
@@ -195,45 +201,60 @@ def _count_words(examples: Iterator[tuple]) -> Iterator[tuple]:
         yield from ((word, in_toxic[word], n) for word, n in in_all.items() if len(word) <= _LONGEST_ENTRY)
 
 
-def _densities(numbers: Mapping[str, int], text: bytes) -> tuple[bytes, bytes]:
-    """How often a text has each candidate, against the root of its length."""
-    words, counts = _words(text), Counter()
-    for word, n in Counter(words).items():
-        for entry in numbers.keys() & _entries(word):
+def _tally(numbers: Mapping[str, int], text: bytes) -> tuple[int, bytes, bytes]:
+    """A text's length, the candidates it has and how often."""
+    counts: Counter[int] = Counter()
+    for word, n in Counter(_words(text)).items():
+        for entry in filter(numbers.__contains__, _entries(word)):
             counts[numbers[entry]] += n
-    entries = sorted(counts)
-    densities = np.array([counts[entry] for entry in entries]) / (30 + len(words)) ** 0.5
-    return np.array(entries, np.int32).tobytes(), densities.astype(np.float32).tobytes()
+    return len(text.split()), np.int32(list(counts)).tobytes(), np.int32(list(counts.values())).tobytes()
 
 
-def _lexical_weights(rows: list[dict], toxic: np.ndarray, n_entries: int, n_seeds: int) -> list[float]:
-    """Choose the insults among the candidates by forward and backward selection in a logistic model.
+def _choose_insults(
+    numbers: Mapping[str, int], n_seeds: int, tallies: list[dict], toxic: np.ndarray, calibration: tuple[float, ...]
+) -> np.ndarray:
+    """Add or drop one candidate at a time, always the one that makes the labels likeliest.
 
-    An entry must pay for its place with likelihood, so a word that merely stands in toxic texts is explained away by
-    the insults beside it. The seeds are in from the start, and leave only if the labels speak against them.
+    An entry must pay a price for its place, so a word that merely stands in toxic texts is explained away by the
+    insults beside it. The price falls with the entry's own support and, to settle ties, with its length. The first
+    ``n_seeds`` are in from the start, and leave only if the labels speak against them.
     """
-    entries = [np.frombuffer(row["entries"], np.int32) for row in rows]
-    example = np.repeat(np.arange(len(rows)), [len(own) for own in entries])
-    entry = np.concatenate(entries)
-    evidence = 35 * np.frombuffer(b"".join(row["densities"] for row in rows), np.float32)
-    signs = np.where(toxic, -1.0, 1.0)
-    chosen = np.arange(n_entries) < n_seeds
-    price = np.where(chosen, -3.0, 8.0)
+    entry, count = (np.frombuffer(b"".join(row[name] for row in tallies), np.int32) for name in ("entries", "counts"))
+    example = np.repeat(np.arange(len(tallies)), [len(row["entries"]) // entry.itemsize for row in tallies])
+    n_words, sign = np.array([row["n_words"] for row in tallies])[example], np.where(toxic, 1, -1)[example]
+    nested = [(numbers[own], numbers.get(stem)) for own in numbers for stem in _entries(own.rstrip(_STEM))]
+    inner, outer = np.array([pair for pair in nested if None not in pair], int).reshape(-1, 2).T
+
+    def likelihood(weight: np.ndarray) -> np.ndarray:
+        return np.log(_LABEL_NOISE + _sigmoid(sign * (_features(weight, n_words) @ calibration)))
+
+    chosen = np.arange(len(numbers)) < n_seeds
+    discount = _support(entry, toxic[example], toxic.mean(), len(numbers)) / 4
+    price = np.maximum(1, _ENTRY_PRICE - discount) - np.array([len(name) / 100 for name in numbers])
+    price[chosen] = -_SEED_CREDIT
     while True:
-        log_odds = np.bincount(example, evidence * chosen[entry], len(rows)) - 4.5
-        flipped = log_odds[example] + np.where(chosen[entry], -evidence, evidence)
-        saved = np.logaddexp(0, signs * log_odds)[example] - np.logaddexp(0, signs[example] * flipped)
-        gains = np.bincount(entry, saved, n_entries) + np.where(chosen, price, -price)
+        weight = np.bincount(example, count * chosen[entry])[example]
+        change = likelihood(weight + np.where(chosen[entry], -count, count)) - likelihood(weight)
+        gains = np.bincount(entry, change, len(numbers)) + np.where(chosen, price, -price)
+        # A word counts once, so nothing is added that overlaps a chosen entry.
+        gains[inner[chosen[outer] & ~chosen[inner]]] = gains[outer[chosen[inner] & ~chosen[outer]]] = 0
         if not (gains > 1e-6).any():
-            return chosen.astype(float).tolist()
+            return chosen
         chosen[gains.argmax()] ^= True
 
 
-def _calibrate(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
+def _support(entry: np.ndarray, in_toxic: np.ndarray, toxic_share: float, n_entries: int) -> np.ndarray:
+    """By how many nats each entry alone explains the labels of its texts better than the overall share does."""
+    n, n_toxic = np.bincount(entry, minlength=n_entries), np.bincount(entry, in_toxic, n_entries)
+    share = (n_toxic + toxic_share) / (n + 2)
+    return n_toxic * np.log(share / toxic_share) + (n - n_toxic) * np.log((1 - share) / (1 - toxic_share))
+
+
+def _calibrate(features: np.ndarray, toxic: np.ndarray, prior: tuple[float, ...]) -> tuple[float, ...]:
     """Logistic regression, drawn towards the prior so that few or separable labels leave it finite."""
-    coefficients = prior.copy()
+    coefficients = np.array(prior)
     for _ in range(100):
-        predicted = np.exp(-np.logaddexp(0, -features @ coefficients))
+        predicted = _sigmoid(features @ coefficients)
         gradient = features.T @ (predicted - toxic) + coefficients - prior
         curvature = features.T * (predicted * (1 - predicted)) @ features + np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
