@@ -117,18 +117,26 @@ def _hubs(buckets: DataFrame) -> DataFrame:
     return lookup_join(buckets, heaviest, "bucket").groupBy("node").agg(F.max("mate")["node"].alias("hub"))
 
 
-def _in_lanes(members: DataFrame, group: str, block_shingles: int) -> DataFrame:
-    """Deal each group's texts into ``n_lanes`` blocks of about ``block_shingles``."""
+def _lane_counts(members: DataFrame, group: str, block_shingles: int) -> DataFrame:
+    """Each group with the ``n_lanes`` that give blocks of about ``block_shingles``."""
     load = F.sum(F.least(F.col("n_shingles") + _TEXT_OVERHEAD, F.lit(block_shingles)))
-    sizes = members.groupBy(group).agg(F.ceil(load / block_shingles).alias("n_lanes"))
-    return lookup_join(members, sizes, group).withColumn("lane", F.pmod(F.xxhash64("node"), F.col("n_lanes")))
+    return members.groupBy(group).agg(F.ceil(load / block_shingles).alias("n_lanes"))
+
+
+def _in_lanes(members: DataFrame, group: str, block_shingles: int) -> DataFrame:
+    counted = lookup_join(members, _lane_counts(members, group, block_shingles), group)
+    return counted.withColumn("lane", F.pmod(F.xxhash64("node"), F.col("n_lanes")))
+
+
+def _every_lane(n_lanes: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_lanes) - 1))
 
 
 def _hub_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """One tile per block of a hub's texts, with the hub as a guest."""
     dealt = _in_lanes(members, "hub", block_shingles)
-    blocks = dealt.select("hub", "lane").distinct()
-    guests = blocks.join(members.drop("hub"), F.col("hub") == F.col("node"))
+    hubs = _lane_counts(members, "hub", block_shingles)
+    guests = hubs.join(members.drop("hub"), F.col("hub") == F.col("node")).withColumn("lane", _every_lane("n_lanes"))
     tile = F.struct("hub", "lane")
     return _seats(guests, tile, F.lit(-1), "node").unionByName(_seats(dealt, tile, F.lit(0), "node"))
 
@@ -156,7 +164,7 @@ def _remaining_tiles(
         .select("node", "label", "camp", "lane", "host", "host_lanes")
         .distinct()
         .join(members, "node")
-        .withColumn("host_lane", F.explode(F.sequence(F.lit(0), F.col("host_lanes") - 1)))
+        .withColumn("host_lane", _every_lane("host_lanes"))
     )
     own, host = F.struct("camp", "lane"), F.struct(F.col("host").alias("camp"), F.col("host_lane").alias("lane"))
     return _seats(visits, F.array(F.least(own, host), F.greatest(own, host)), (own > host).cast("int"), "label")
