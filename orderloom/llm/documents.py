@@ -47,15 +47,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def look_up(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame, str]:
+def look_up(rows: DataFrame, key: Column, findings: DataFrame, often_small: bool = False) -> tuple[DataFrame, str]:
     """Join stored findings, whose first column is unique, to the rows that have it as their ``key``.
 
     Returns the rows and the name of a new struct column with the other findings, null where there are none.
-    Keys that very many rows share are salted.
+    Keys that very many rows share are salted. Findings per document grow with the corpus, so they are not broadcast
+    but hashed partition by partition, which spares sorting the texts. If they are ``often_small``, Spark goes by size.
     """
     on, found = spare_name(rows, "_key"), spare_name(rows, "_found")
     keyed = rows.withColumn(on, key)
     packed = findings.select(F.col(findings.columns[0]).alias(on), F.struct(*findings.columns[1:]).alias(found))
+    packed = packed if often_small else packed.hint("shuffle_hash")
     return salted_join(keyed, packed, on, hot_keys(keyed, on), "left").drop(on), found
 
 

@@ -51,7 +51,7 @@ def scan_licenses(
         inherited = steps.result(_nearest_license_files(files, declared))
 
     own = spare_name(files, "_own")
-    rows, above = look_up(files.withColumn(own, match(text_bytes())), _directory(), inherited)
+    rows, above = look_up(files.withColumn(own, match(text_bytes())), _directory(), inherited, often_small=True)
     from_own_text = F.struct(
         F.col(own)["license"].alias("license"),
         F.col(own)["similarity"].alias("similarity"),

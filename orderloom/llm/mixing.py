@@ -41,7 +41,7 @@ def plan_mix(
         targets = scratch.store(_water_fill(scratch.store(sources), budget_share, max_epochs))
         plan = scratch.keep(scratch.store(targets.join(_last_draws(draws, targets), "key", "left")))
 
-    rows, found = look_up(docs, _source_key(), plan)
+    rows, found = look_up(docs, _source_key(), plan, often_small=True)
     source = F.col(found)
     extra = F.coalesce(draw <= source["last_draw"], F.lit(False)).cast("long")
     copies = F.when(F.col("size") > 0, source["epochs"] + extra).otherwise(0)
