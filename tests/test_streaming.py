@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.ingest.plain_sql import LOADED_TABLES
 from orderloom.models.plain_sql import MART_MONTHLY_REVENUE
 from orderloom.quality.plain_sql import IS_ACCEPTED
 from orderloom.sources.inputs import stream_input
+from orderloom.sources.tables import Table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import changes, landing, plain_sql, queries, revenue, reviews, sessions
 from tests.awkward_tables import awkward_tables
-from tests.shop import at, order, shop_tables
+from tests.shop import at, change, line, order, shop_tables
 from tests.support import add_file, assert_matches_sql, assert_same_rows, stopped_before_publishing, write_tables
 
 FEED = ["raw_order_changes"]
@@ -85,6 +90,34 @@ def test_a_late_order_joins_two_sessions(spark, warehouse, tmp_path):
     assert_same_rows(joined, [("regular", at("2024-01-31 23:00"), at("2024-02-01 01:00"), 3)])
 
 
+def test_a_small_batch_of_lines_shuffles_neither_all_orders_nor_the_history(spark, warehouse, tmp_path):
+    names = [f"{number:032x}" for number in range(20_000)]
+    orders = [order(name, "c1", "delivered", "2024-01-01") for name in names]
+    lines = [line(name, 1, "lamp", "1", "0") for name in names]
+    data_dir = write_tables(tmp_path / "data", raw_orders=orders, raw_order_items=lines)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    warehouse = Warehouse(session, warehouse.root, warehouse.schema_prefix)
+    queries.stream_monthly_revenue(session, data_dir, warehouse)
+    add_file(data_dir, "raw_order_items", lines[:3])
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        month = queries.stream_monthly_revenue(session, data_dir, warehouse).first()
+    plans = "".join(call.args[0]._df._jdf.queryExecution().sparkPlan().toString() for call in write.call_args_list)
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", plans)) == {"BroadcastHashJoin"}
+    assert (month.n_orders, month.total_revenue) == (20_000, 20_003)
+
+
+def test_a_batch_of_changes_reads_only_the_days_of_its_own_orders(spark, warehouse, tmp_path):
+    feed = [change(day, f"2024-03-{day:02}", order(f"o{day}", "c1", "created", None)) for day in range(1, 20)]
+    data_dir = write_tables(tmp_path / "data", raw_order_changes=feed)
+    queries.stream_orders_current(spark, data_dir, warehouse)
+    add_file(data_dir, "raw_order_changes", [change(99, "2024-03-06", order("o7", "c1", "approved", None))])
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        changes.track_order_states(warehouse, stream_input(spark, data_dir, "raw_order_changes")).awaitTermination()
+    assert [call.args[1:] for call in read.call_args_list] == [({"2024-03-06", "2024-03-07"},)] * 2
+    assert warehouse.read(changes.ORDER_STATES_TABLE).count() == len(feed)
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     feed = awkward_tables(seed=11)["raw_order_changes"]
     data_dir = write_tables(tmp_path / "data", raw_order_changes=feed[:100])
