@@ -8,18 +8,23 @@ _NAMES = {
     "Apache-2.0": ("Apache License Version 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
+    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
     "GPL-2.0": ("GNU General Public License version 2",),
     "GPL-3.0": ("GNU General Public License version 3",),
     "ISC": ("ISC License",),
+    "LGPL-2.1": ("GNU Lesser General Public License version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License version 3",),
     "MIT": ("MIT License",),
     "MPL-2.0": ("Mozilla Public License Version 2.0",),
 }
-_NOTICES = ("{}", "Licensed under {}", "Released under the {}", "This work is licensed under the {}")
+_NOTICES = ("{}", "Licensed under the {}")
 
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
@@ -54,6 +59,7 @@ _OPENINGS = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser General", 2.1)),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
     (
         "MIT",

@@ -31,7 +31,7 @@ _MATCH = "struct<license: string, similarity: double>"
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """To files with a ``path`` and a ``text``, add ``license``, ``similarity``, ``license_origin`` and ``license_path``.
+    """To files (path, text), add ``license``, ``similarity``, ``license_origin`` and ``license_path``.
 
     The origin is "header" for a file's own notice, "license_file" for a file such as LICENSE or COPYING, and
     "inherited" if the license comes from such a file in the nearest directory that has one; ``license_path`` is that
@@ -63,7 +63,7 @@ def scan_licenses(
 
 
 class TemplateIndex:
-    """Templates as unit TF-IDF vectors. ``frequencies`` counts the files with each term, and all under the empty one."""
+    """Templates as TF-IDF vectors. ``frequencies`` counts the files with each term, and all under the empty one."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], frequencies: Mapping[bytes, int], min_similarity: float):
         self._frequencies, self._min_similarity = frequencies, min_similarity
@@ -132,6 +132,8 @@ def _nearest_license_files(files: DataFrame, declared: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(segments))))
         .withColumn("ancestor", F.array_join(F.slice(segments, 1, F.col("depth")), "/"))
     )
-    nearest = lookup_join(ancestors, licensed, "ancestor").groupBy("directory").agg(F.max_by("file", "depth").alias("file"))
-    origin = F.lit("inherited").alias("license_origin")
-    return nearest.select("directory", "file.license", "file.similarity", origin, F.col("file.path").alias("license_path"))
+    covering = lookup_join(ancestors, licensed, "ancestor")
+    nearest = covering.groupBy("directory").agg(F.max_by("file", "depth").alias("file"))
+    return nearest.selectExpr(
+        "directory", "file.license", "file.similarity", "'inherited' AS license_origin", "file.path AS license_path"
+    )

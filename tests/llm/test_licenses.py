@@ -33,8 +33,9 @@ def test_every_template_is_told_from_all_others_inside_a_text():
         assert INDEX.best_match(text.encode()) == (license_id, 1.0)
 
 
-@pytest.mark.parametrize("text", ["She lost her driving license at MIT.", "The general public likes version 3.", ""])
-def test_mere_mentions_are_no_notice(text):
+@pytest.mark.parametrize("text", ["She lost her driving license at MIT.", "Licensed under the Foo License", ""])
+def test_mere_mentions_and_unknown_licenses_are_no_notice(text):
+    assert INDEX.best_match(f"The general public likes version 3. This work is {text}".encode()) is None
     assert INDEX.best_match(text.encode()) is None
 
 

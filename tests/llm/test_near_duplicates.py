@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from orderloom.llm import plain_sql, queries
+from orderloom.llm import near_duplicates, plain_sql, queries
 from orderloom.llm.minhash import Similarity, Tile
 from orderloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import by_sql, documents, edited, in_order, odd_rows, prose, values_of, with_clashing_columns
@@ -43,6 +44,19 @@ def test_classes_are_exact_however_small_the_tiles(spark, width, block_shingles)
     assert values_of(result, "doc_id", "n_shingles", "component_id", "kept") == in_order(classes_by_hand(rows, width))
 
 
+def test_a_passage_that_all_texts_share_costs_no_comparisons_between_blocks(spark):
+    docs = documents(spark, [(n, f"{prose('passage', 70)} {prose(n, 40)}") for n in range(300)])
+    compare, n_seats = near_duplicates._compare, []
+
+    def counting(seats, similarity):
+        n_seats.append(seats.count())
+        return compare(seats, similarity)
+
+    with patch.object(near_duplicates, "_compare", counting):
+        assert near_duplicate_classes(docs, block_shingles=3000).where("kept").count() == 300
+    assert n_seats[0] > 200 and n_seats[1] == 0
+
+
 def test_the_sequential_test_keeps_pairs_at_the_threshold_and_prunes_distant_ones():
     similarity, original = Similarity(1), prose("original", 90).encode()
     near = [edited(original.decode(), n, 10).encode() for n in range(300)]
