@@ -49,7 +49,8 @@ def remove_repeated_chunks(
         later = lookup_join(suspects, firsts, "chunk").where(place != F.col("first"))
         spans = steps.result(later.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
     rows, found = look_up(docs, row_key(), spans)
-    return with_fields(rows, per_row(_remove, _CLEANED)(F.col("text").cast("binary"), F.col(found)["spans"])).drop(found)
+    cleaned = per_row(_remove, _CLEANED)(F.col("text").cast("binary"), F.col(found)["spans"])
+    return with_fields(rows, cleaned).drop(found)
 
 
 def chunk_spans(

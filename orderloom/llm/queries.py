@@ -17,7 +17,7 @@ from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.search import top_k
 from orderloom.llm.toxicity import fit_toxicity, score_toxicity
 from orderloom.llm.unigrams import score_unigrams
-from orderloom.session import apply_defaults
+from orderloom.session import apply_defaults, fit_shuffles_to
 from orderloom.sources.inputs import input_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -26,7 +26,7 @@ TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return apply_defaults(spark).read.parquet(input_path(data_dir, table))
+    return fit_shuffles_to(apply_defaults(spark).read.parquet(input_path(data_dir, table)))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
