@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import filterfalse, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -28,14 +28,15 @@ from orderloom.llm.suffix_array import maximal_repeats, window_hashes
 from orderloom.operators.joins import lookup_join
 
 MIN_LENGTH = 400
-BUCKET_EXCERPTS = 1000
+BUCKET_EXCERPTS = 256
 
 _RANKED_BYTES = 8
 _BLOCK_BYTES = 2**18
 _CUTS = "array<struct<start: long, length: int, bucket: long, n_cores: int, excerpt: binary>>"
+_SPANS = "array<struct<start: long, end: long, piece: binary>>"
 _REMOVAL = "struct<kept_bytes: binary, removed_spans: array<struct<start: long, end: long>>>"
 
-Report = Callable[[Sequence[bytes], Iterator], Iterator[tuple]]
+Report = Callable[[Sequence[bytes], Iterator], dict[int, list[tuple]]]
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_excerpts: int = BUCKET_EXCERPTS) -> DataFrame:
@@ -47,8 +48,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_excerpt
     ``bucket_excerpts`` only bounds the work of a task and never changes what is removed.
     """
     with Steps(docs.sparkSession) as steps:
-        covered = _search(steps, _texts(docs), _core_lengths(min_length), bucket_excerpts, _covered_runs)
-        spans = steps.result(covered.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("spans")))
+        spans = steps.result(_search(steps, _texts(docs), _core_lengths(min_length), bucket_excerpts, _covered_runs))
     rows, found = look_up(docs, text_key(), spans)
     return with_fields(rows, per_row(_remove, _REMOVAL)(text_bytes(), F.col(found)["spans"])).drop(found)
 
@@ -61,7 +61,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_excerpts
     is then a group of its own.
     """
     with Steps(docs.sparkSession) as steps:
-        pieces = steps.store(_search(steps, _texts(docs), _core_lengths(min_length), bucket_excerpts, _occurrences))
+        spans = _search(steps, _texts(docs), _core_lengths(min_length), bucket_excerpts, _occurrences)
+        pieces = steps.store(spans.select("key", F.inline("spans")))
         origins = pieces.groupBy("piece").agg(F.min("start").alias("origin"))
         shifted = lookup_join(pieces, origins, "piece").withColumn("shift", F.col("start") - F.col("origin"))
         layouts = shifted.groupBy("piece").agg(
@@ -77,7 +78,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_excerpts
             .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         )
         group_id = F.md5(F.to_json(F.struct("layout", "run"))).alias("group_id")
-        by_text = steps.result(joined.groupBy("key").agg(F.collect_list(F.struct(group_id, "start", "end")).alias("at")))
+        occurrence = F.struct(group_id, "start", "end")
+        by_text = steps.result(joined.groupBy("key").agg(F.collect_list(occurrence).alias("at")))
     rows, found = look_up(docs.select("doc_id", "text"), text_key(), by_text)
     return rows.select("doc_id", F.inline(F.col(found)["at"])).select("group_id", "doc_id", "start", "end")
 
@@ -94,7 +96,7 @@ def _core_lengths(min_length: int) -> list[int]:
 
 
 def _search(steps: Steps, texts: DataFrame, cores: Sequence[int], bucket_excerpts: int, report: Report) -> DataFrame:
-    """What ``report`` makes of the repeats in texts (key, bytes, copies), as rows (key, start, end, piece)."""
+    """What ``report`` makes of the repeats in texts (key, bytes, copies), as one row (key, spans) per text."""
     min_length, can_narrow = cores[-1], len(cores) > 1
     texts = texts.where(F.length("bytes") >= min_length)
     cut = per_row(partial(_cut, min_length=min_length, core=cores[0]), _CUTS)
@@ -104,37 +106,41 @@ def _search(steps: Steps, texts: DataFrame, cores: Sequence[int], bucket_excerpt
         .agg(F.sum("copies").alias("copies"), F.first("cuts").alias("cuts"))
         .select("key", "copies", F.inline("cuts"))
     )
-    buckets = cuts.groupBy("bucket").agg(F.expr("sum(copies * n_cores) AS occurrences"), F.count("*").alias("size"))
-    crowded = (F.lit(can_narrow) & (F.col("size") > bucket_excerpts)).alias("crowded")
-    places = steps.store(lookup_join(cuts, buckets.where("occurrences > 1").select("bucket", crowded), "bucket"))
+    shared = cuts.groupBy("bucket").agg(F.sum(F.col("copies") * F.col("n_cores")).alias("n")).where("n > 1")
+    places = steps.store(lookup_join(cuts, shared, "bucket", "left_semi"))
     steps.release(cuts)
 
     excerpts = steps.store(_distinct_excerpts(places, texts))
-    shards = excerpts.where("not crowded").drop("crowded").repartition("bucket").sortWithinPartitions("bucket")
-    scan = partial(_scan, min_length=min_length, report=report)
-    found = map_rows(shards, scan, "key binary, start long, end long, piece binary")
-    if can_narrow and not excerpts.where("crowded").isEmpty():
-        found = found.unionByName(_search(steps, excerpts.where("crowded"), cores[1:], bucket_excerpts, report))
-    in_texts = places.join(found.toDF("excerpt", "from", "to", "piece"), "excerpt")
-    start, end = F.col("start") + F.col("from"), F.col("start") + F.col("to")
-    return in_texts.select("key", start.alias("start"), end.alias("end"), "piece")
+    is_crowded = F.lit(can_narrow) & (F.col("bucket_size") > bucket_excerpts)
+    shards = excerpts.where(~is_crowded).drop("bucket_size").repartition("bucket").sortWithinPartitions("bucket")
+    found = map_rows(shards, partial(_scan, min_length=min_length, report=report), f"excerpt binary, spans {_SPANS}")
+    if not excerpts.where(is_crowded).isEmpty():
+        narrower = _search(steps, excerpts.where(is_crowded), cores[1:], bucket_excerpts, report)
+        found = found.union(narrower.select("key", per_row(_merge_runs, _SPANS)("spans")))
+
+    def in_text(span: Column) -> Column:
+        return F.struct(*((F.col("start") + span[edge]).alias(edge) for edge in ("start", "end")), span["piece"])
+
+    spans = F.flatten(F.collect_list(F.transform("spans", in_text))).cast(_SPANS)
+    return places.join(found, "excerpt").groupBy("key").agg(spans.alias("spans"))
 
 
 def _distinct_excerpts(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Each excerpt with its bytes, which are fetched from its first place only."""
-    firsts = places.groupBy("excerpt", "bucket", "crowded", "length").agg(
+    firsts = places.groupBy("excerpt", "bucket", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
     )
-    request = F.struct("place.start", "length", "bucket", "excerpt", "copies", "crowded")
-    requests = firsts.groupBy("place.key").agg(F.collect_list(request).alias("requests"))
+    sized = lookup_join(firsts, firsts.groupBy("bucket").count(), "bucket")
+    request = F.struct("place.start", "length", "bucket", "excerpt", "copies", "count")
+    requests = sized.groupBy("place.key").agg(F.collect_list(request).alias("requests"))
     sources = texts.select("key", "bytes").dropDuplicates(["key"]).join(requests, "key").drop("key")
-    return map_rows(sources, _fetch, "bucket long, key binary, bytes binary, copies long, crowded boolean")
+    return map_rows(sources, _fetch, "bucket long, key binary, bytes binary, copies long, bucket_size long")
 
 
 def _fetch(sources: Iterator[tuple]) -> Iterator[tuple]:
     for text, requests in sources:
-        for start, length, bucket, excerpt, copies, crowded in map(dict.values, requests):
-            yield bucket, excerpt, text[start : start + length], copies, crowded
+        for start, length, bucket, excerpt, copies, bucket_size in map(dict.values, requests):
+            yield bucket, excerpt, text[start : start + length], copies, bucket_size
 
 
 def _cut(text: bytes, min_length: int, core: int) -> list[tuple]:
@@ -174,8 +180,8 @@ def _minimizers(block: bytes, choices: int) -> np.ndarray:
 def _scan(excerpts: Iterator[tuple], min_length: int, report: Report) -> Iterator[tuple]:
     for shard in _whole_buckets(excerpts):
         _, keys, texts, copies = zip(*shard, strict=True)
-        for text, start, end, piece in report(texts, maximal_repeats(texts, copies, min_length)):
-            yield keys[text], start, end, piece
+        for text, spans in report(texts, maximal_repeats(texts, copies, min_length)).items():
+            yield keys[text], spans
 
 
 def _whole_buckets(excerpts: Iterator[tuple]) -> Iterator[list[tuple]]:
@@ -192,23 +198,35 @@ def _whole_buckets(excerpts: Iterator[tuple]) -> Iterator[list[tuple]]:
         yield shard
 
 
-def _occurrences(texts: Sequence[bytes], repeats: Iterator) -> Iterator[tuple]:
+def _occurrences(texts: Sequence[bytes], repeats: Iterator) -> dict[int, list[tuple]]:
+    """Every occurrence in each text, with a hash of the repeat as its piece."""
+    spans = defaultdict(list)
     for length, places in repeats:
-        text, start = min(places)
+        text, start = places[0]
         piece = xxh3_128_digest(texts[text][start : start + length])
-        yield from ((text, start, start + length, piece) for text, start in places)
+        for text, start in set(places):
+            spans[text].append((start, start + length, piece))
+    return spans
 
 
-def _covered_runs(_: Sequence[bytes], repeats: Iterator) -> Iterator[tuple]:
+def _covered_runs(_: Sequence[bytes], repeats: Iterator) -> dict[int, list[tuple]]:
     """Near copies nest very many repeats in each other, so occurrences are merged before they are shuffled."""
-    ends: defaultdict[int, dict[int, int]] = defaultdict(dict)
+    longest = {}
     for length, places in repeats:
-        for text, start in places:
-            # The scan closes inner intervals first, and they are the longer ones.
-            ends[text].setdefault(start, start + length)
-    return ((text, *span, None) for text, spans in ends.items() for span in merge_spans(spans.items()))
+        # The scan closes inner intervals first, and they are the longer ones.
+        longest.update(dict.fromkeys(filterfalse(longest.__contains__, places), length))
+    spans = defaultdict(list)
+    for (text, start), length in longest.items():
+        spans[text].append((start, start + length))
+    return {text: [(*run, None) for run in merge_spans(own)] for text, own in spans.items()}
+
+
+def _merge_runs(spans: list[dict]) -> list[tuple]:
+    """Join the spans that only tell what is covered. Those of a piece stay as they are."""
+    runs = merge_spans((span["start"], span["end"]) for span in spans if not span["piece"])
+    return [(*run, None) for run in runs] + [tuple(span.values()) for span in spans if span["piece"]]
 
 
-def _remove(text: bytes, spans: list | None) -> tuple:
-    runs = merge_spans(spans or ())
+def _remove(text: bytes, spans: list[dict] | None) -> tuple:
+    runs = merge_spans((span["start"], span["end"]) for span in spans or ())
     return without_spans(text, runs), runs

@@ -26,10 +26,11 @@ def window_hashes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
 
 def maximal_repeats(
     texts: Sequence[bytes], copies: Sequence[int], min_length: int
-) -> Iterator[tuple[int, set[tuple[int, int]]]]:
+) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Each repeat that cannot grow to either side without losing an occurrence: its length and every (text, offset).
 
-    A text stands for ``copies`` equal ones, and none is shorter than ``min_length``.
+    A text stands for ``copies`` equal ones, and is listed twice if there are several. None is shorter
+    than ``min_length``.
     """
     suffixes = sorted(
         (texts[text][offset:], text, offset)
@@ -46,7 +47,7 @@ def maximal_repeats(
             length, first, before_others = stack.pop()
             before = before if before == before_others else _DIVERSE
             if length > shared and length >= min_length and before == _DIVERSE:
-                yield length, set(places[first : last + 1])
+                yield length, places[first : last + 1]
         stack.append((shared, first, before))
 
 
