@@ -10,10 +10,12 @@ scored. They start afresh for each text, so a score does not depend on how the r
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import batched, chain, groupby
+from functools import cached_property, partial
+from itertools import chain, groupby, zip_longest
 from math import log
 from operator import itemgetter
 
@@ -33,23 +35,26 @@ _N_PREDICTORS = len(_ORDERS) + 1
 _HISTORY = 8
 # No UTF-8 text holds this byte. Predicting it after the last one makes the scores of all texts a distribution.
 _END = b"\xff"
-_GATE_OF_DEPTH = np.array([0, 1, 1, 2, 2, 3, 3, 3, 3])
-_GATES = np.arange(4)[:, None]
+# For each depth in a word, which of the mixer's sets of weights is used.
+_GATES = np.eye(4, dtype=np.float32)[[0, 1, 1, 2, 2, 3, 3, 3]]
 _MAX_LOG_ODDS = 12
 _LOG_ODDS_UNIT = np.float32(_MAX_LOG_ODDS / 127)
 _MIXER_RATE = 0.002
 _MAP_RATE = 0.02
 _STEP_BYTES = 64
-_LANES = 64
+_LANES = 48
 _COUNTED_BYTES = 2**14
 _N_SHARDS = 1024
 _TALLY = "shard int, filled binary, counts binary"
 # A task hands its counts over after so many bytes, before 32 bits could overflow.
 _TALLY_BYTES = 2**28
-_BITS = (np.arange(256) >> np.arange(7, -1, -1)[:, None]) & 1
-_SIGNS = (2 * _BITS - 1).astype(np.float32)
-# A slot serves half a byte. It holds a binary tree of 15 nodes, numbered from 1, and these are each bit's node.
-_NODES = np.array([(16 | np.arange(256) >> half & 15) >> left for half in (4, 0) for left in (4, 3, 2, 1)])
+# Each byte's bits as -1 and 1.
+_SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) - 1
+# A slot serves half a byte. It holds a binary tree of 15 nodes, numbered from 1, and each value takes a path in it.
+_PATHS = (16 | np.arange(16)[:, None]) >> np.arange(4, 0, -1)
+# Multiplying by this adds up, for each bit, the stored log odds of all predictors.
+_SUM_PER_BIT = np.tile(np.eye(8, dtype=np.float32), (_N_PREDICTORS, 1)) * _LOG_ODDS_UNIT
+_SPREAD_PER_BIT = _SUM_PER_BIT.T.copy()
 
 
 @dataclass(frozen=True)
@@ -60,43 +65,53 @@ class MixingModel:
     weights: np.ndarray
 
     def score(self, texts: Sequence[bytes]) -> list[tuple[float, float]]:
-        """Each text's log10 probability and bits per byte. Texts of like length are read side by side."""
-        nats = np.zeros(len(texts))
-        for lanes in batched(sorted(range(len(texts)), key=lambda number: -len(texts[number])), _LANES):
-            nats[list(lanes)] = self.read([texts[number] for number in lanes])[0]
+        """Each text's log10 probability and bits per byte."""
+        nats, _ = self.read(texts)
         return [(-cost / log(10), cost / log(2) / (len(text) + 1)) for cost, text in zip(nats, texts, strict=True)]
 
     def read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The cost in nats of each text, longest first, and the mixer's weights at its end."""
-        lengths = np.array([len(text) + len(_END) for text in texts])
-        padded = [bytes(_HISTORY) + text + _END + bytes(_STEP_BYTES) for text in texts]
-        nats = np.zeros(len(texts))
-        weights = np.repeat(self.weights[None], len(texts), axis=0)
-        n_levels = 2 * _MAX_LOG_ODDS + 1
-        corrections = np.zeros(len(texts) * 8 * n_levels, np.float32)
-        first_level = (np.arange(len(texts) * 8) * n_levels).reshape(-1, 8, 1)
-        for start in range(0, lengths[0], _STEP_BYTES):
-            n = int((lengths > start).sum())
-            window = b"".join(text[start : start + _HISTORY + _STEP_BYTES] for text in padded[:n])
-            values, slots, depth = _contexts(window, n, len(self.log_odds))
-            in_text = (np.arange(start, start + _STEP_BYTES) < lengths[:n, None, None]).astype(np.float32)
-            signs = _SIGNS.take(values, axis=1).transpose(1, 0, 2) * in_text
-            nodes = _NODES.take(values, axis=1).transpose(1, 0, 2).reshape(n, 1, 2, 4, -1)
-            inputs = self.log_odds.take(slots[:, :, :, None] + nodes, mode="wrap") * _LOG_ODDS_UNIT
-            inputs = inputs.reshape(n, _N_PREDICTORS, 8, -1)
-            gates = (_GATE_OF_DEPTH[depth][:, None] == _GATES).astype(np.float32)
-
-            mixed = np.einsum("lpbt,lpbt->lbt", (weights[:n] @ gates).reshape(inputs.shape), inputs)
-            np.clip(mixed, -_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
-            levels = (mixed + _MAX_LOG_ODDS).astype(np.intp) + first_level[:n]
-            surprise = 1 + np.exp(-signs * (mixed + corrections.take(levels, mode="wrap")))
-            nats[:n] += (np.log(surprise) * in_text).reshape(n, -1).sum(axis=1)
-
-            inputs *= (signs / (1 + np.exp(signs * mixed)))[:, None]
-            weights[:n] += _MIXER_RATE * (inputs.reshape(n, -1, _STEP_BYTES) @ gates.transpose(0, 2, 1))
-            corrections += _MAP_RATE * np.bincount(levels.ravel(), (signs - signs / surprise).ravel(), len(corrections))
+        """The cost in nats of each text, and the weights with which each lane ends.
+
+        Texts are read side by side in lanes. When one ends, its lane is reset and goes on with the next.
+        """
+        tracks, endings = _lay_out(texts)
+        nats, spent = np.zeros(len(texts)), np.zeros(len(tracks))
+        weights = np.repeat(self.weights[None], len(tracks), axis=0)
+        corrections = np.zeros((len(tracks), 8, 2 * _MAX_LOG_ODDS + 1), np.float32)
+        even_odds = np.arange(_MAX_LOG_ODDS, corrections.size, corrections.shape[2], dtype=np.float32)
+        even_odds = even_odds.reshape(-1, 8).repeat(_STEP_BYTES, axis=0)
+        for step, windows in enumerate(zip_longest(*tracks, fillvalue=b"")):
+            window = b"".join(windows)
+            n = len(window) // (_HISTORY + _STEP_BYTES)
+            values, cells, depth = _contexts(window, n, len(self.log_odds))
+            # A row for each byte, with the eight bits of each predictor.
+            inputs = self._path_odds.take(cells, mode="clip").T.copy().view(np.int8).astype(np.float32)
+            signs, gates = _SIGNS.take(values.ravel(), axis=0), _GATES.take(depth, axis=0)
+
+            weighted = (gates @ weights[:n]).reshape(inputs.shape)
+            weighted *= inputs
+            mixed = (weighted @ _SUM_PER_BIT).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+            levels = (np.floor(mixed) + even_odds[: len(mixed)]).astype(np.int32).astype(np.intp)
+            odds_against = np.exp(-signs * (mixed + corrections.take(levels, mode="clip")))
+            costs = np.log(1 + odds_against).reshape(n, -1)
+
+            inputs *= np.matmul(signs / (1 + np.exp(signs * mixed)), _SPREAD_PER_BIT, out=weighted)
+            weights[:n] += _MIXER_RATE * (gates.transpose(0, 2, 1) @ inputs.reshape(n, _STEP_BYTES, -1))
+            errors = signs * odds_against / (1 + odds_against)
+            np.add.at(corrections.ravel(), levels.ravel(), _MAP_RATE * errors.ravel())
+
+            for lane, text, n_bytes in endings[step]:
+                nats[text] = spent[lane] + costs[lane, : 8 * n_bytes].sum()
+                if len(tracks[lane]) > step + 1:
+                    weights[lane], corrections[lane], spent[lane], costs[lane] = self.weights, 0, 0, 0
+            spent[:n] += costs.sum(axis=1)
         return nats, weights
 
+    @cached_property
+    def _path_odds(self) -> np.ndarray:
+        """The four log odds on each value's path packed together, so that one lookup serves half a byte."""
+        return self.log_odds.reshape(-1, 16).take(_PATHS.ravel(), axis=1).view(np.int32).ravel()
+
 
 def fit_mixing_model(
     training: DataFrame, slot_bits: int = SLOT_BITS, warm_up_texts: int = WARM_UP_TEXTS
@@ -122,9 +137,10 @@ def fit_mixing_model(
     log_odds = _log_odds(counts)
     for text in sample:
         _count(counts.ravel(), text, -1)
-    model = MixingModel(_log_odds(counts), np.full((_N_PREDICTORS * 8, len(_GATES)), 1 / _N_PREDICTORS, np.float32))
+    even_weights = np.full((_GATES.shape[1], _N_PREDICTORS * 8), 1 / _N_PREDICTORS, np.float32)
+    model = MixingModel(_log_odds(counts), even_weights)
     for text in sample:
-        model = replace(model, weights=model.read([text])[1][0])
+        model.weights[:] = model.read([text])[1][0]
     return replace(model, log_odds=log_odds)
 
 
@@ -138,36 +154,59 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     return with_fields(docs, score(text_bytes()))
 
 
+def _lay_out(texts: Sequence[bytes]) -> tuple[list[list[bytes]], dict[int, list[tuple[int, int, int]]]]:
+    """Deal texts into tracks of like length, longest first. A track lists each step's bytes with their history.
+
+    Also tells for each step which (lane, text) end in it, and after how many of its bytes.
+    """
+    lanes = [(0, [], []) for _ in range(min(_LANES, len(texts)))]
+    for text in sorted(range(len(texts)), key=lambda number: -len(texts[number])):
+        _, own, track = heapq.heappop(lanes)
+        length, padded = len(texts[text]) + len(_END), bytes(_HISTORY) + texts[text] + _END + bytes(_STEP_BYTES)
+        starts = range(0, max(length, 1), _STEP_BYTES)
+        track += [padded[start : start + _HISTORY + _STEP_BYTES] for start in starts]
+        own.append((len(track) - 1, text, length - starts[-1]))
+        heapq.heappush(lanes, (len(track), own, track))
+    lanes.sort(reverse=True)
+    endings = defaultdict(list)
+    for lane, (_, own, _) in enumerate(lanes):
+        for step, text, n_bytes in own:
+            endings[step].append((lane, text, n_bytes))
+    return [track for _, _, track in lanes], endings
+
+
 def _contexts(window: bytes, n_lanes: int, n_cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For lanes of equal length that each begin with their history: the bytes, their slots and their depth in a word.
+    """For lanes of equal length that each begin with their history: the bytes, their cells and their depth in a word.
 
-    The slots are given by their first cells, with the axes lane, predictor, half of the byte and position.
+    A cell is the slot of a context together with the half byte that follows. There is a row of cells for each
+    predictor and half.
     """
     data = np.frombuffer(window, np.uint8).reshape(n_lanes, -1)
     width = data.shape[1]
     values = data[:, _HISTORY:]
-    history = np.ndarray(values.shape, "<u8", window, strides=(width, 1)).copy()
     positions = np.arange(width - 1, dtype=np.int16)
     last_space = np.maximum.accumulate((data[:, :-1] <= ord(" ")) * positions, axis=1)
     depth = np.minimum(positions - last_space, _HISTORY - 1)[:, _HISTORY - 1 :]
+    history = np.ndarray(values.shape, "<u8", window, strides=(width, 1)).ravel() >> 8
+    high, low = (half.ravel().astype(np.uint64) for half in (values >> 4, values & 15))
 
-    hashes = np.empty((n_lanes, _N_PREDICTORS, 2, values.shape[1]), np.uint64)
-    for predictor, n_bytes in enumerate((*_ORDERS, depth.astype(np.uint64))):
-        hashes[:, predictor, 0] = (history >> 8 >> (56 - 8 * n_bytes) << 8) + (predictor << 5)
-    hashes[:, :, 1] = hashes[:, :, 0] + (16 | values[:, None] >> 4).astype(np.uint64)
-    hashes *= np.uint64(0x9E3779B97F4A7C15)
-    hashes >>= 65 - n_cells.bit_length()
-    hashes &= ~np.uint64(15)
-    return values, hashes.view(np.int64), depth
+    cells = np.empty((_N_PREDICTORS, 2, values.size), np.uint64)
+    for predictor, n_bytes in enumerate((*_ORDERS, depth.ravel().astype(np.uint64))):
+        np.add(history >> (56 - 8 * n_bytes) << 8, predictor << 5, out=cells[predictor, 0])
+    np.add(cells[:, 0], 16 | high, out=cells[:, 1])
+    cells *= np.uint64(0x9E3779B97F4A7C15)
+    cells >>= 65 - n_cells.bit_length()
+    cells &= ~np.uint64(15)
+    cells[:, 0] |= high
+    cells[:, 1] |= low
+    return values, cells.view(np.int64).reshape(-1, values.size), depth
 
 
 def _count(counts: np.ndarray, text: bytes, times: int = 1) -> None:
-    """While counting, a slot's 16 cells tell how often each value of the half byte followed."""
     padded = bytes(_HISTORY) + text + _END
     for start in range(0, len(text) + len(_END), _COUNTED_BYTES):
-        values, slots, _ = _contexts(padded[start : start + _HISTORY + _COUNTED_BYTES], 1, len(counts))
-        slots += np.concatenate((values >> 4, values & 15)).astype(np.int64)
-        np.add.at(counts, slots.ravel(), counts.dtype.type(times))
+        _, cells, _ = _contexts(padded[start : start + _HISTORY + _COUNTED_BYTES], 1, len(counts))
+        np.add.at(counts, cells.ravel(), counts.dtype.type(times))
 
 
 def _tally(texts: Iterator[tuple], n_cells: int) -> Iterator[tuple]:
