@@ -13,9 +13,6 @@ from orderloom.llm.documents import WORD, look_up, with_fields
 from orderloom.operators.ordered import magnitude_block, running_totals, with_range_block
 from orderloom.sources.scratch import Scratch
 
-# Each source's documents are put in order within 2**16 ranges of their draws, so a large source is never one task.
-_DRAW_BITS_PER_BLOCK = 48
-
 
 def plan_mix(
     docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: float = 2.0, seed: int = 0
@@ -37,9 +34,10 @@ def plan_mix(
         sized = docs.select(_source_key().alias("key"), draw.alias("draw"), size.alias("size"))
         draws = scratch.store(sized.groupBy("key", "draw").agg(F.sum("size").alias("size")))
         weighted = weights.where("weight > 0").groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
-        sources = draws.groupBy("key").agg(F.sum("size").alias("source_size")).join(weighted, "key", "left")
-        targets = scratch.store(_water_fill(scratch.store(sources), budget_share, max_epochs))
-        plan = scratch.keep(scratch.store(targets.join(_last_draws(draws, targets), "key", "left")))
+        sizes = draws.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_draws"))
+        sources = scratch.store(sizes.join(weighted, "key", "left"))
+        targets = scratch.store(_water_fill(sources, budget_share, max_epochs))
+        plan = scratch.keep(scratch.store(targets.join(_last_draws(scratch, draws, targets), "key", "left")))
 
     rows, found = look_up(docs, _source_key(), plan, often_small=True)
     source = F.col(found)
@@ -94,13 +92,18 @@ def _water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> D
     level = totals.agg(F.max((budget - clamped) / (F.col("weight_before") + weight))).first()[0] or 0.0
     target = F.least(cap, F.coalesce(weight, F.lit(0.0)) * level)
     epochs = F.floor(F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0)))
-    return sources.select("key", "source_size", target.alias("target"), epochs.alias("epochs"))
+    return sources.select("key", "source_size", "n_draws", target.alias("target"), epochs.alias("epochs"))
+
 
+def _last_draws(scratch: Scratch, draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source, the largest draw whose document lies mostly inside the fractional epoch.
 
-def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source, the largest draw whose document lies mostly inside the fractional epoch."""
-    block = F.shiftright("draw", _DRAW_BITS_PER_BLOCK)
-    totals = running_totals(draws.where("size > 0"), {"size": F.col("size")}, [F.col("draw")], block, ["key"])
-    remainder = F.col("target") - F.col("epochs") * F.col("source_size")
-    inside = totals.join(targets, "key").where(F.col("size_before") + F.col("size") / 2 <= remainder)
+    A source's draws are put in order in as many ranges as each range has draws, so no task holds a large source.
+    """
+    remainder = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("remainder")
+    open_sources = targets.select("key", remainder, F.sqrt("n_draws").alias("n_ranges")).where("remainder > 0")
+    block = F.floor(F.col("draw") / 2.0**64 * F.col("n_ranges"))
+    candidates = scratch.store(draws.where("size > 0").join(open_sources, "key"))
+    totals = running_totals(candidates, {"size": F.col("size")}, [F.col("draw")], block, ["key"])
+    inside = totals.where(F.col("size_before") + F.col("size") / 2 <= F.col("remainder"))
     return inside.groupBy("key").agg(F.max("draw").alias("last_draw"))
