@@ -143,7 +143,9 @@ def _sample(labelled: DataFrame, max_passages: int) -> tuple[list[str], list[str
     start = 1 + draw % F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
     passage = F.make_valid_utf8(F.col("text").substr(start.cast("int"), F.lit(PASSAGE_CHARS)))
     drawn = labelled.select(turn.alias("turn"), passage.alias("passage"), "lang")
-    # The first filter only spares the shuffle: it leaves each language far more rows than can be taken.
-    near = drawn.where(F.col("turn") < 2 * max_passages).where(F.col("passage").rlike(r"\p{L}")).distinct()
+    # The turn by which twice the wanted rows are drawn, allowing for copies and for languages that run out before.
+    ascending = sorted(sizes.values())
+    last_turn = max((2 * max_passages - sum(ascending[:n])) / (len(ascending) - n) for n in range(len(ascending)))
+    near = drawn.where(F.col("turn") < last_turn).where(F.col("passage").rlike(r"\p{L}")).distinct()
     sample = near.orderBy("turn", "passage", "lang").limit(max_passages).toArrow()
     return sample["passage"].to_pylist(), sample["lang"].to_pylist()
