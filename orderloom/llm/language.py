@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 MAX_PASSAGES = 8000
 N_LANDMARKS = 512
 MAX_LANGUAGES = 500
-MIN_SCORE = 0.25
+# Low enough for a text that mixes four learned languages evenly.
+MIN_SCORE = 0.2
 PASSAGE_CHARS = 1000
 
 _LONGEST_GRAM = 4
