@@ -74,20 +74,26 @@ class Similarity:
         """A text with fewer words than a shingle is one shingle, and a text without words has none."""
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words)))), strict=False))
 
+    def shingle_hashes(self, text: bytes) -> np.ndarray:
+        return self._hashes(text.lower().split()).view(np.int64)
+
     def sketch(self, text: bytes) -> tuple[int, bytes | None]:
         """The number of distinct shingles and their signature."""
         words = text.lower().split()
         if not words:
             return 0, None
+        odd = (self._hashes(words) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        starts = range(0, len(odd), _SHINGLES_AT_ONCE)
+        lowest = np.min([(odd[at : at + _SHINGLES_AT_ONCE, None] * _PERMUTATIONS).min(0) for at in starts], axis=0)
+        return len(self.shingles(words)), (lowest * _MIXER >> np.uint64(48)).astype("<u2").tobytes()
+
+    def _hashes(self, words: Sequence[bytes]) -> np.ndarray:
         word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         width = min(self.shingle_words, len(words))
         hashes = np.zeros(len(words) - width + 1, np.uint64)
         for shift in range(width):
             hashes = (hashes ^ word_hashes[shift : shift + len(hashes)]) * _MIXER
-        odd = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        starts = range(0, len(odd), _SHINGLES_AT_ONCE)
-        lowest = np.min([(odd[at : at + _SHINGLES_AT_ONCE, None] * _PERMUTATIONS).min(0) for at in starts], axis=0)
-        return len(self.shingles(words)), (lowest * _MIXER >> np.uint64(48)).astype("<u2").tobytes()
+        return hashes
 
 
 class Tile:
@@ -100,7 +106,7 @@ class Tile:
         self._signatures = np.frombuffer(b"".join(signatures), "<u2").reshape(len(texts), N_HASHES)
         width, n_bands = similarity.band_width, similarity.n_bands
         self._bands = self._signatures[:, : n_bands * width].reshape(-1, n_bands, width) @ _PERMUTATIONS[:width]
-        self._shingle_numbers: defaultdict[tuple, int] = defaultdict(count().__next__)
+        self._shingle_numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
         self._sets: dict[int, np.ndarray] = {}
 
     def link(self, text: int, others: np.ndarray) -> None:

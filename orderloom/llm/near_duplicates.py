@@ -7,8 +7,10 @@ of bounded size instead, and a task returns only the links that join components.
    sits in the fullest buckets, which in a family of edits is usually the original.
 2. The texts of a hub are compared with it and, within a tile, with each other. That settles most buckets, at a cost
    that grows in proportion to their size.
-3. In every bucket that still spans several components and tiles, all remaining pairs are covered by tiles of two
-   blocks. Texts that are already linked to the same hub do not meet again. Nothing is capped.
+3. In the buckets that still span several components and tiles, texts with too many shingles of their own are let go,
+   since they cannot reach the threshold with anybody. This is what keeps a widely shared passage from costing pairs.
+4. All pairs that remain are covered by tiles of two blocks. Texts that are already linked to the same hub do not meet
+   again. Nothing is capped.
 """
 
 from __future__ import annotations
@@ -86,7 +88,10 @@ def _classes_of_texts(docs: DataFrame, similarity: Similarity, block_shingles: i
         members = steps.store(_hubs(buckets).join(texts.drop("row"), "node").join(bodies, "node"))
 
         around_hubs = steps.store(_compare(_hub_tiles(members, block_shingles), similarity))
-        across = _compare(_remaining_tiles(steps, members, buckets, around_hubs, block_shingles), similarity)
+        unsettled = steps.store(_unsettled(buckets, around_hubs))
+        hopeful = _hopeful(steps, members.join(unsettled.select("node").distinct(), "node"), similarity)
+        camps = steps.store(_in_camps(steps.store(hopeful.join(around_hubs, "node")), block_shingles))
+        across = _compare(_remaining_tiles(members, unsettled.join(camps, "node")), similarity)
         links = steps.store(around_hubs.unionByName(across).where("node != label").select("node", "label").distinct())
 
         components = connected_components(links, "node", "label")
@@ -106,7 +111,8 @@ def _classes_of_texts(docs: DataFrame, similarity: Similarity, block_shingles: i
 def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows (bucket, node, size) for the band buckets that hold more than one text."""
     n_bytes = similarity.band_width * HASH_BYTES
-    bands = (F.xxhash64(F.lit(n), F.substring("signature", 1 + n * n_bytes, n_bytes)) for n in range(similarity.n_bands))
+    starts = range(1, similarity.n_bands * n_bytes, n_bytes)
+    bands = (F.xxhash64(F.lit(start), F.substring("signature", start, n_bytes)) for start in starts)
     entries = texts.select("node", F.explode(F.array(*bands)).alias("bucket"))
     return lookup_join(entries, entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
 
@@ -141,22 +147,33 @@ def _hub_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     return _seats(guests, tile, F.lit(-1), "node").unionByName(_seats(dealt, tile, F.lit(0), "node"))
 
 
-def _remaining_tiles(
-    steps: Steps, members: DataFrame, buckets: DataFrame, around_hubs: DataFrame, block_shingles: int
-) -> DataFrame:
-    """Tiles for all pairs of bucket mates that have neither met nor been linked.
+def _unsettled(buckets: DataFrame, around_hubs: DataFrame) -> DataFrame:
+    """Rows (bucket, node) for the buckets in which some texts have neither met nor been linked."""
+    differ = (F.min("label") != F.max("label")) & (F.min("tile") != F.max("tile"))
+    mixed = buckets.join(around_hubs, "node").groupBy("bucket").agg(differ.alias("differ")).where("differ")
+    return lookup_join(buckets.drop("size"), mixed, "bucket", "left_semi")
 
-    The texts of a hub form two *camps*, those linked to it and the rest. A text visits every block of each camp that
-    is present in one of its unsettled buckets, except for its own camp if that is linked already.
-    """
+
+def _hopeful(steps: Steps, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that share enough shingles with all the others taken together. Equal hashes can only keep more."""
+    hashes = per_row(similarity.shingle_hashes, "array<long>")("text").alias("hashes")
+    texts = steps.store(members.select("node", "hub", "n_shingles", hashes, F.monotonically_increasing_id().alias("n")))
+    owners = texts.select("n", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("n"), F.max("n"))
+    own = owners.toDF("hash", "n", "last").where("n = last").groupBy("n").count()
+    numerator, denominator = similarity.ratio
+    n_shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    hopeful = texts.join(own, "n", "left").where(n_shared * denominator >= F.col("n_shingles") * numerator)
+    return hopeful.select("node", "hub", "n_shingles")
+
+
+def _in_camps(labelled: DataFrame, block_shingles: int) -> DataFrame:
+    """The texts of a hub form two camps: those that are linked to it, and the rest."""
     camp = F.struct("hub", (F.col("label") == F.col("hub")).alias("linked"))
-    labelled = members.select("node", "hub", "n_shingles").join(around_hubs, "node").withColumn("camp", camp)
-    dealt = steps.store(_in_lanes(labelled, "camp", block_shingles))
-    entries = buckets.join(dealt, "node")
-    differ = (F.min("label") != F.max("label")) & (F.min("tile") != F.max("tile"))
-    unsettled = entries.groupBy("bucket").agg(differ.alias("differ")).where("differ")
-    waiting = steps.store(lookup_join(entries, unsettled, "bucket", "left_semi"))
+    return _in_lanes(labelled.withColumn("camp", camp), "camp", block_shingles)
+
 
+def _remaining_tiles(members: DataFrame, waiting: DataFrame) -> DataFrame:
+    """A text visits every block of each camp in its unsettled buckets, except for its own camp if that is linked."""
     camps = waiting.select("bucket", F.col("camp").alias("host"), F.col("n_lanes").alias("host_lanes")).distinct()
     visits = (
         waiting.join(camps, "bucket")
