@@ -18,6 +18,61 @@ from tests.shop import at, change, line, order, payment, shop_tables
 from tests.support import assert_same_rows, rows_of, write_tables
 
 CUSTOMERS = shop_tables()["raw_customers"]
+JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
+
+# Delivered are two novels (60 and 180), a lamp (30), a product without a category (90) and an unlisted one (20).
+SHOP_RESULTS = {
+    analytics.star_revenue_by_weekday: [
+        ("XA", "books", 6, True, 2, 1, 240),
+        ("XA", "casa", 6, True, 1, 1, 30),
+        ("XA", "unknown", 4, False, 1, 1, 90),
+        ("XB", "unknown", 5, False, 1, 1, 20),
+    ],
+    analytics.payment_mix_by_month: [
+        (JANUARY, "voucher", 4, 2, 150, 150 / 290, 1),
+        (JANUARY, "credit_card", 2, 2, 140, 140 / 290, 2),
+        (FEBRUARY, "bank_slip", 1, 1, 50, 50 / 120, 1),
+        (FEBRUARY, "wallet", 1, 1, 50, 50 / 120, 1),
+        (FEBRUARY, None, 1, 1, 15, 15 / 120, 1),
+        (FEBRUARY, "voucher", 1, 1, 5, 5 / 120, 1),
+    ],
+    analytics.customer_lifetime_value: [
+        ("regular", at("2024-01-06 23:59"), at("2024-02-01 10:00"), 3, Decimal("390.01"), 390.01 / 3, 13),
+        ("newcomer", at("2024-02-02 10:00"), at("2024-02-02 10:00"), 1, Decimal("20.01"), 20.01, None),
+    ],
+    analytics.customer_cohort_retention: [
+        (JANUARY, 0, 1, 1, 1, Decimal("290.01")),
+        (JANUARY, 1, 1, 1, 1, 100),
+        (FEBRUARY, 0, 1, 1, 1, Decimal("20.01")),
+    ],
+    analytics.product_abc_classes: [
+        ("novel", 240, 1, 240 / 360, "A"),
+        ("nameless", 90, 2, 330 / 360, "A"),
+        ("lamp", 30, 3, 1, "B"),
+    ],
+    analytics.top_products_per_category: [
+        ("books", 1, "novel", 2, 240, 1),
+        ("casa", 1, "lamp", 1, 30, 1),
+        ("unknown", 1, "nameless", 1, 90, 90 / 110),
+        ("unknown", 2, "unlisted", 1, 20, 20 / 110),
+    ],
+    models.order_values: [
+        ("overnight", JANUARY, 1, 100),
+        ("late", JANUARY, 1, Decimal("190.01")),
+        ("no_promise", FEBRUARY, 1, 100),
+        ("no_date", FEBRUARY, 1, Decimal("20.01")),
+    ],
+    models.order_delivery_days: [
+        ("overnight", "XA", 1, False),
+        ("late", "XA", 10, True),
+        ("no_promise", "XB", 4, None),
+    ],
+}
+
+
+@pytest.mark.parametrize("query", SHOP_RESULTS)
+def test_an_analysis_of_the_shop(spark, shop, query):
+    assert_same_rows(query(spark, shop), SHOP_RESULTS[query])
 
 
 def test_seller_shares_add_up_to_all_that_was_paid(spark, tmp_path):
