@@ -8,7 +8,7 @@ of bounded size instead, and a task returns only the links that join components.
 2. The texts of a hub are compared with it and, within a tile, with each other. That settles most buckets, at a cost
    that grows in proportion to their size.
 3. In the buckets that still span several components and tiles, texts with too many shingles of their own are let go,
-   since they cannot reach the threshold with anybody. This is what keeps a widely shared passage from costing pairs.
+   since they cannot reach the threshold with anybody. So a widely shared passage costs no pairs.
 4. All pairs that remain are covered by tiles of two blocks. Texts that are already linked to the same hub do not meet
    again. Nothing is capped.
 """
@@ -89,7 +89,8 @@ def _classes_of_texts(docs: DataFrame, similarity: Similarity, block_shingles: i
 
         around_hubs = steps.store(_compare(_hub_tiles(members, block_shingles), similarity))
         unsettled = steps.store(_unsettled(buckets, around_hubs))
-        hopeful = _hopeful(steps, members.join(unsettled.select("node").distinct(), "node"), similarity)
+        waiting = unsettled.groupBy("node").agg(F.min("smallest_set").alias("smallest_set"))
+        hopeful = _hopeful(steps, members.join(waiting, "node"), similarity)
         camps = steps.store(_in_camps(steps.store(hopeful.join(around_hubs, "node")), block_shingles))
         across = _compare(_remaining_tiles(members, unsettled.join(camps, "node")), similarity)
         links = steps.store(around_hubs.unionByName(across).where("node != label").select("node", "label").distinct())
@@ -109,12 +110,13 @@ def _classes_of_texts(docs: DataFrame, similarity: Similarity, block_shingles: i
 
 
 def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows (bucket, node, size) for the band buckets that hold more than one text."""
+    """Rows (bucket, node) for the band buckets that hold several texts, with their ``size`` and ``smallest_set``."""
     n_bytes = similarity.band_width * HASH_BYTES
     starts = range(1, similarity.n_bands * n_bytes, n_bytes)
     bands = (F.xxhash64(F.lit(start), F.substring("signature", start, n_bytes)) for start in starts)
-    entries = texts.select("node", F.explode(F.array(*bands)).alias("bucket"))
-    return lookup_join(entries, entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+    entries = texts.select("node", "n_shingles", F.explode(F.array(*bands)).alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest_set"))
+    return lookup_join(entries.drop("n_shingles"), sizes.where("size > 1"), "bucket")
 
 
 def _hubs(buckets: DataFrame) -> DataFrame:
@@ -155,14 +157,19 @@ def _unsettled(buckets: DataFrame, around_hubs: DataFrame) -> DataFrame:
 
 
 def _hopeful(steps: Steps, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that share enough shingles with all the others taken together. Equal hashes can only keep more."""
+    """The texts that would reach the threshold with an ideal partner. Equal hashes can only keep more of them.
+
+    That partner has every shingle that the text shares with any other, and is as small as its smallest bucket mate.
+    """
     hashes = per_row(similarity.shingle_hashes, "array<long>")("text").alias("hashes")
-    texts = steps.store(members.select("node", "hub", "n_shingles", hashes, F.monotonically_increasing_id().alias("n")))
+    number = F.monotonically_increasing_id().alias("n")
+    texts = steps.store(members.select("node", "hub", "n_shingles", "smallest_set", hashes, number))
     owners = texts.select("n", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("n"), F.max("n"))
     own = owners.toDF("hash", "n", "last").where("n = last").groupBy("n").count()
     numerator, denominator = similarity.ratio
     n_shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
-    hopeful = texts.join(own, "n", "left").where(n_shared * denominator >= F.col("n_shingles") * numerator)
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest_set") - n_shared, F.lit(0))
+    hopeful = texts.join(own, "n", "left").where(n_shared * denominator >= least_union * numerator)
     return hopeful.select("node", "hub", "n_shingles")
 
 

@@ -44,8 +44,16 @@ def test_classes_are_exact_however_small_the_tiles(spark, width, block_shingles)
     assert values_of(result, "doc_id", "n_shingles", "component_id", "kept") == in_order(classes_by_hand(rows, width))
 
 
-def test_a_passage_that_all_texts_share_costs_no_comparisons_between_blocks(spark):
-    docs = documents(spark, [(n, f"{prose('passage', 70)} {prose(n, 40)}") for n in range(300)])
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [f"{prose('passage', 70)} {prose(n, 40)}" for n in range(300)],
+        [f"{prose('template', 100)} {n} {prose(n, 14)}" for n in range(300)],
+    ],
+    ids=["shared passage", "just too different"],
+)
+def test_much_in_common_costs_no_comparisons_between_blocks_unless_it_can_be_enough(spark, texts):
+    docs = documents(spark, enumerate(texts))
     compare, n_seats = near_duplicates._compare, []
 
     def counting(seats, similarity):
