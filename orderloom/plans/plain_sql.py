@@ -85,10 +85,9 @@ HOUSE_RULE_RESULTS = over(
                   FROM mart_delivery_performance WHERE pct_late_deliveries NOT BETWEEN 0 AND 100
     )
     SELECT test_name, model_name, severity,
-           if(test_name = 'category_revenue' AND (SELECT n FROM found WHERE test_name = 'product_weight') > 0, NULL, n)
-               AS n_failing,
+           if(test_name = 'category_revenue' AND n_weightless > 0, NULL, n) AS n_failing,
            CASE WHEN n_failing IS NULL THEN 'skipped' WHEN n_failing = 0 THEN 'pass' ELSE severity END AS status
-    FROM found
+    FROM found, (SELECT n AS n_weightless FROM found WHERE test_name = 'product_weight')
     """,
     **MODELS,
 )
