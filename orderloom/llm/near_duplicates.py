@@ -34,6 +34,7 @@ from orderloom.operators.joins import lookup_join
 BLOCK_SHINGLES = 400_000
 # What a text weighs in a block besides its shingles. This bounds the number of very short texts in a tile.
 _TEXT_OVERHEAD = 400
+_LEAST_SHARE = 64 * _TEXT_OVERHEAD
 
 
 def near_duplicate_classes(
@@ -87,6 +88,9 @@ def _classes_of_texts(docs: DataFrame, similarity: Similarity, block_shingles: i
         bodies = docs.select(text_key().alias("node"), text_bytes().alias("text")).dropDuplicates(["node"])
         members = steps.store(_hubs(buckets).join(texts.drop("row"), "node").join(bodies, "node"))
 
+        # No block gets more than a task's share of all the work, so that a large family keeps every task busy.
+        share = (members.agg(_load(block_shingles)).first()[0] or 0) // task_count(members)
+        block_shingles = min(block_shingles, max(share, _LEAST_SHARE))
         around_hubs = steps.store(_compare(_hub_tiles(members, block_shingles), similarity))
         unsettled = steps.store(_unsettled(buckets, around_hubs))
         waiting = unsettled.groupBy("node").agg(F.min("smallest_set").alias("smallest_set"))
@@ -125,10 +129,13 @@ def _hubs(buckets: DataFrame) -> DataFrame:
     return lookup_join(buckets, heaviest, "bucket").groupBy("node").agg(F.max("mate")["node"].alias("hub"))
 
 
+def _load(block_shingles: int) -> Column:
+    return F.sum(F.least(F.col("n_shingles") + _TEXT_OVERHEAD, F.lit(block_shingles)))
+
+
 def _lane_counts(members: DataFrame, group: str, block_shingles: int) -> DataFrame:
     """Each group with the ``n_lanes`` that give blocks of about ``block_shingles``."""
-    load = F.sum(F.least(F.col("n_shingles") + _TEXT_OVERHEAD, F.lit(block_shingles)))
-    return members.groupBy(group).agg(F.ceil(load / block_shingles).alias("n_lanes"))
+    return members.groupBy(group).agg(F.ceil(_load(block_shingles) / block_shingles).alias("n_lanes"))
 
 
 def _in_lanes(members: DataFrame, group: str, block_shingles: int) -> DataFrame:
