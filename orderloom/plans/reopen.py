@@ -13,12 +13,14 @@ from orderloom.sources.warehouse import Warehouse
 def open_warehouse(spark: SparkSession, root: str, schema_prefix: str = "") -> Warehouse:
     """Publish every table and staging view of the warehouse at ``root``. Nothing is rebuilt or written.
 
-    Names that another warehouse holds are never taken over; a ``schema_prefix`` opens this one beside it.
+    If one of its names is taken, none is published; a ``schema_prefix`` opens it beside another warehouse.
     """
     warehouse = Warehouse(spark, root, schema_prefix)
     tables = {table.name: table for table in warehouse.tables()}
     if not tables:
         raise MissingTableError(f"There is no warehouse at {warehouse.root}.")
+    for name in (*tables, *(f"staging.{view}" for view in VIEWS)):
+        warehouse.catalog_entry(name).own_properties()
     for table in tables.values():
         table.publish()
     schema = source_schema_of(warehouse)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.incremental.orders import with_month
 from orderloom.ingest import landed
 from orderloom.ingest.extracts import raw_table
 from orderloom.ingest.records import (
@@ -17,6 +18,7 @@ from orderloom.ingest.records import (
 )
 from orderloom.operators.frames import latest_per_key
 from orderloom.plans.build import refresh
+from orderloom.plans.update import MONTH
 from orderloom.session import run_concurrently
 from orderloom.sources.merge import merge_into
 from orderloom.sources.schemas import EXTRACTS
@@ -54,7 +56,10 @@ def _upsert_latest(warehouse: Warehouse, extract: str, load_id: int) -> None:
     target = warehouse.table(raw_table(extract))
     if not target.exists() or not arrived.isEmpty():
         winners = latest_per_key(versions.read(), key, ARRIVAL_ORDER).join(arrived.select(key).distinct(), key)
-        merge_into(target, winners.select(columns), key)
+        if target.exists() and target.current().partition_by == MONTH:
+            merge_into(target, with_month(winners.select(columns)), key, MONTH)
+        else:
+            merge_into(target, winners.select(columns), key)
 
 
 def _versions_table(extract: str) -> str:

@@ -31,13 +31,13 @@ class Entry:
     description: str
 
     def publish_view(self, query: str) -> None:
-        self._own_properties()
+        self.own_properties()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {self._remarks({})} AS {query}")
 
     def publish_table(self, schema: StructType, folder: str) -> None:
         """Become an external table over one Parquet folder. While the columns stay, it moves there in one step."""
         layout = f"({_columns(schema)}) USING parquet"
-        found = self._own_properties()
+        found = self.own_properties()
         if found.get(_LAYOUT) == _digest(layout, self.description):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(folder)}")
         else:
@@ -55,7 +55,7 @@ class Entry:
             return f"PARTITION ({partition_by} = {'NULL' if value == NULL_PARTITION else _text(value)})"
 
         layout = f"({_columns(schema)}) USING parquet PARTITIONED BY ({partition_by})"
-        found = self._own_properties()
+        found = self.own_properties()
         if (found.get(_LAYOUT), found.get(_CONTENT)) != (_digest(layout, self.description), _digest(earlier)):
             self._create(layout, root, replacing=bool(found))
             earlier = {}
@@ -73,8 +73,8 @@ class Entry:
         remarks = self._remarks({_LAYOUT: _digest(layout, self.description)})
         self.spark.sql(f"CREATE TABLE {self.name} {layout} LOCATION {_text(location)} {remarks}")
 
-    def _own_properties(self) -> dict[str, str]:
-        """The properties of an earlier publication, if there is one."""
+    def own_properties(self) -> dict[str, str]:
+        """The properties of an earlier publication, if there is one. A name that is taken raises an error."""
         if not self.spark.catalog.tableExists(self.name):
             return {}
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())

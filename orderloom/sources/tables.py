@@ -122,12 +122,9 @@ class Table:
         folders = {}
         if not replacing and self.exists():
             stored = self.current()
-            if stored.partition_by == BATCH_ID:
-                folders = {number: path for number, path in stored.folders.items() if int(number) < batch_id}
-            else:
-                folders = {str(-number): path for number, path in enumerate(stored.folders.values(), 1)}
             if stored.partition_by in schema.names:
                 raise ValueError(f"{self.name} is stored by {stored.partition_by} and cannot be appended to.")
+            folders = {number: path for number, path in self._as_batches(stored).items() if int(number) < batch_id}
             kept = [column for column in stored.schema if column.name != stored.partition_by]
             schema = StructType([*kept, *(column for column in schema if column.name not in stored.schema.names)])
         if folder:
@@ -169,6 +166,14 @@ class Table:
         entry.publish_partitioned_table(schema, self.path, version.partition_by, version.folders, shown)
         return entry.name
 
+    def _as_batches(self, stored: Version) -> dict[str, str]:
+        if stored.partition_by == BATCH_ID:
+            return stored.folders
+        if stored.partition_by is None and files.is_file(self.spark, stored.folders[WHOLE_TABLE]):
+            # A partition in the catalog must be a folder, so a linked lone file is copied into one.
+            stored = self.write(self.read())
+        return {str(-number): path for number, path in enumerate(stored.folders.values(), 1)}
+
     def _record(self, version: Version, notes: Mapping) -> None:
         text = json.dumps(asdict(replace(version, notes={**version.notes, **notes})), indent=1)
         files.publish_text(self.spark, self._version_path(self.version_number() + 1), text)

@@ -71,6 +71,13 @@ def test_an_append_keeps_earlier_rows_and_columns_and_adds_one_catalog_partition
     assert_same_rows(published, [("old", 1, 1, -1), ("first", 2, None, 0), ("second", 3, 3, 1)])
 
 
+def test_the_rows_of_a_linked_file_stay_visible_to_sql_after_an_append(spark, warehouse, sample):
+    table = warehouse.link_raw_tables(sample, ["raw_products"]).table("raw.raw_products")
+    n_linked = table.read().count()
+    table.append(table.read().limit(1), 0)
+    assert spark.table(warehouse.catalog_name(table.name)).count() == n_linked + 1
+
+
 @pytest.mark.parametrize("is_external", [False, True])
 def test_somebody_elses_table_of_the_same_name_is_left_alone(spark, warehouse, stock, tmp_path, is_external):
     name, options = warehouse.catalog_name("shop.stock"), {"path": str(tmp_path / "theirs")} if is_external else {}

@@ -6,11 +6,13 @@ from graphlib import CycleError
 
 import pytest
 
+from orderloom.ingest.landed import load_new_files
 from orderloom.models import queries as models
 from orderloom.plans import build, inventory, plain_sql, queries
 from orderloom.plans.dictionary import write_dictionary
 from orderloom.plans.reopen import open_warehouse
 from orderloom.plans.storefronts import add_storefront
+from orderloom.plans.update import apply_order_changes
 from orderloom.quality.data_tests import DATA_TESTS, parse_tests, sql_test
 from orderloom.sources.catalog import NameTakenError
 from orderloom.sources.inputs import read_input
@@ -64,8 +66,10 @@ def test_a_warehouse_is_reopened_without_a_write_and_never_over_another(spark, w
     assert set(tmp_path.rglob("*.json")) | set(tmp_path.rglob("*.parquet")) == stored
 
     other = Warehouse.fresh(spark).link_raw_tables(awkward)
+    other.replace("marts.a_table_of_its_own", spark.range(1))
     with pytest.raises(NameTakenError):
         open_warehouse(spark, other.root, reopened.schema_prefix)
+    assert not spark.catalog.tableExists(reopened.catalog_name("marts.a_table_of_its_own"))
     assert contents(reopened) == contents(warehouse)
 
 
@@ -81,6 +85,20 @@ def test_a_storefront_is_added_alike_in_any_batches_and_across_a_stop(spark, war
         assert_matches_sql(warehouse.read(f"raw.{name}"), awkward, expected)
 
 
+def test_updates_appends_and_storefronts_can_follow_each_other(spark, warehouse, awkward):
+    feed, records = (read_input(spark, awkward, name) for name in ("raw_order_changes", "landed_records"))
+    build.refresh(warehouse.link_raw_tables(awkward))
+    apply_order_changes(warehouse, feed.where("change_id % 2 = 0"))
+    add_storefront(warehouse, records.where("landed_at < '2024-03-10'"))
+    assert warehouse.table("raw.raw_orders").current().partition_by == "order_month"
+    load_new_files(warehouse, records)
+    build.refresh(warehouse, resume=True)
+    apply_order_changes(warehouse, feed.where("change_id % 2 = 1"))
+    updated = rows_of(inventory.control_totals(warehouse))
+    build.refresh(warehouse)
+    assert_same_rows(inventory.control_totals(warehouse), updated)
+
+
 def test_the_dictionary_lists_every_column_with_what_the_build_knows_of_it(warehouse, shop):
     for _ in range(2):
         build.refresh(warehouse.link_raw_tables(shop))
