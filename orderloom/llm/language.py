@@ -73,9 +73,12 @@ def fit_languages(
     landmarks = presence_vectors(passages[:n_landmarks])
     spectrum, axes = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     whitening = axes[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])
-    features = np.vstack([presence_vectors(batch) @ landmarks.T for batch in batched(passages, 256)]) @ whitening
-    is_language = np.array(labels)[:, None] == np.array(languages)
-    solution = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ is_language)
+    gram, moments = ridge * np.eye(whitening.shape[1]), 0
+    for batch, own in zip(batched(passages, 128), batched(labels, 128), strict=True):
+        features = presence_vectors(batch) @ landmarks.T @ whitening
+        gram += features.T @ features
+        moments += features.T @ np.equal.outer(own, languages)
+    solution = np.linalg.solve(gram, moments)
     return LanguageModel(languages, landmarks.T @ (whitening @ solution).astype(np.float32))
 
 
