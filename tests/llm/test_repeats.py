@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm import queries
+from orderloom.llm.documents import merge_spans
 from orderloom.llm.repeats import remove_repeats, repeat_groups
 from orderloom.llm.suffix_array import maximal_repeats
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose, values_of, with_clashing_columns
@@ -72,6 +73,18 @@ def test_a_group_lists_every_occurrence_of_the_whole_passage(spark):
     }
 
 
+def test_groups_from_crowded_buckets_hold_equal_bytes_and_cover_all_that_repeats(spark):
+    original = prose("original", 120)
+    rows = [(n, edited(original, n, 2)) for n in range(25)]
+    contents, spans = defaultdict(list), defaultdict(list)
+    for group_id, doc_id, start, end in rows_of(repeat_groups(documents(spark, rows), 60, bucket_excerpts=3)):
+        contents[group_id].append(dict(rows)[doc_id][start:end])
+        spans[doc_id].append((start, end))
+    assert all(len(texts) > 1 == len(set(texts)) for texts in contents.values())
+    for doc_id, _, removed in removal_by_hand(rows, 60):
+        assert merge_spans(spans[doc_id]) == [tuple(span.values()) for span in removed]
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
