@@ -65,9 +65,9 @@ def stopped_before_publishing(table_name: str) -> Iterator[None]:
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in query:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 
