@@ -25,13 +25,13 @@ UNDETERMINED = "und"
 MAX_PASSAGES = 8000
 N_LANDMARKS = 512
 MAX_LANGUAGES = 500
-# Low enough for a text that mixes four learned languages evenly.
-MIN_SCORE = 0.2
+MIN_FAMILIARITY = 0.25
 PASSAGE_CHARS = 1000
 
 _LONGEST_GRAM = 4
 _FEATURE_BITS = 14
 _PASSAGES_AT_ONCE = 32
+_PREDICTION = "struct<lang_pred: string, score: double, familiarity: double>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
-    def predict(self, texts: Sequence[bytes]) -> Iterator[tuple[str, float]]:
+    def predict(self, texts: Sequence[bytes]) -> Iterator[tuple[str, float, float]]:
         votes, n_chars = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         passages = ((owner, passage) for owner, text in enumerate(texts) for passage in _passages(text))
         for batch in batched(passages, _PASSAGES_AT_ONCE):
@@ -53,9 +53,9 @@ class LanguageModel:
             np.add.at(n_chars, owners, lengths)
         for vote, length in zip(votes, n_chars, strict=True):
             if length and self.languages:
-                yield self.languages[vote.argmax()], min(1.0, max(0.0, vote.max() / length))
+                yield self.languages[vote.argmax()], *(np.array([vote.max(), vote.sum()]) / length).clip(0, 1)
             else:
-                yield UNDETERMINED, 0.0
+                yield UNDETERMINED, 0.0, 0.0
 
 
 def fit_languages(
@@ -85,18 +85,23 @@ def fit_languages(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, the winning regression's estimate between 0 and 1. Only ``text`` is read.
 
-    A text that is null or has no letter is "und" with score 0, as is every text if the model has learned no language.
+    ``familiarity`` is the same for all learned languages together: it stays high for a text that mixes them.
+    A text that is null or has no letter is "und" with scores of 0, as is every text if the model has learned nothing.
     A tie goes to the language that sorts first. Each row is scored whole and on its own.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
-    predict = per_batch(lambda texts: shared.value.predict(texts), "struct<lang_pred: string, score: double>")
+    predict = per_batch(lambda texts: shared.value.predict(texts), _PREDICTION)
     return with_fields(docs, predict(text_bytes()))
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.0,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any learned one.
+    """The rows, unchanged, that reach both minimums in one of ``languages``, by default in any learned one.
 
     A model that has learned no language has no grounds to reject a text, unless it is null or has no letter.
     """
@@ -104,7 +109,8 @@ def keep_languages(
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = [language for language in languages or model.languages if language != UNDETERMINED]
     scored = identify_language(docs.select("text", F.struct("*").alias("row")), model)
-    return scored.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
+    is_sure = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+    return scored.where(F.col("lang_pred").isin(wanted) & is_sure).select("row.*")
 
 
 def presence_vectors(passages: Sequence[str]) -> np.ndarray:

@@ -54,6 +54,12 @@ def test_the_filter_rejects_what_resembles_no_wanted_language(spark, model):
     assert values_of(keep_languages(docs, model, ["high"]), "doc_id") == [(1,)]
 
 
+def test_a_text_that_mixes_learned_languages_stays_unless_one_has_to_prevail(spark, model):
+    docs = documents(spark, [(1, " ".join(prose(1, 600, letters) for letters in ALPHABETS.values()))])
+    assert keep_languages(docs, model, min_familiarity=0.8).count() == 1
+    assert keep_languages(docs, model, min_score=0.6).count() == 0
+
+
 def test_nothing_to_learn_from(spark):
     untrained, docs = fit_languages(documents(spark, [])), with_clashing_columns(documents(spark, [(1, "a"), (2, "1")]))
     assert values_of(identify_language(docs, untrained), "lang_pred", "score") == [("und", 0.0)] * 2
