@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from orderloom.llm.documents import look_up, merge_spans, text_bytes, text_key, with_fields, without_spans
+from orderloom.llm.interval_tree import grow_repeats
 from orderloom.llm.runtime import Steps, map_rows, per_row
 from orderloom.llm.suffix_array import maximal_repeats, window_hashes
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import hot_keys, lookup_join, salted_join
 
 MIN_LENGTH = 400
 BUCKET_EXCERPTS = 256
@@ -54,11 +55,33 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_excerpt
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_excerpts: int = BUCKET_EXCERPTS) -> DataFrame:
-    """The repeats behind ``remove_repeats``, as a row (group_id, doc_id, start, end) for each of their occurrences.
+    """Every maximal repeat of ``min_length`` bytes or more, as a row (group_id, doc_id, start, end) per occurrence.
 
-    A bucket sees a repeat only as far as its excerpts go, so pieces that occur at the same places are joined again
-    here. A repeat comes out in parts only where a long stretch inside it also occurs at further places; that stretch
-    is then a group of its own.
+    A repeat is maximal if it cannot grow to either side without losing an occurrence. Offsets are half-open and count
+    UTF-8 bytes. Repeated rows and null ids count like any other, null and empty texts hold no repeat, further columns
+    are ignored, and a repeat of any length comes out whole. ``bucket_excerpts`` never changes which groups there are.
+
+    Maximal repeats nest, so the rows can far outnumber the bytes: n periods of one pattern give about n * n / 2, and
+    large families of near copies are alike. ``repeat_parts`` is the compact listing for such a corpus.
+    """
+    with Steps(docs.sparkSession) as steps:
+        by_text = _texts(docs).where(F.length("bytes") >= min_length).groupBy("key")
+        texts = steps.store(by_text.agg(F.first("bytes").alias("bytes"), F.count("*").alias("copies")))
+        report = partial(_first_windows, min_length=min_length)
+        windows = _search(steps, texts, _core_lengths(min_length), bucket_excerpts, report)
+        spans = windows.select("key", F.inline("spans"))
+        starts = spans.selectExpr("key", "start", "piece AS branch", "end - start AS depth")
+        occurrences = steps.result(grow_repeats(steps, starts, texts, bucket_excerpts))
+    rows = docs.select("doc_id", text_key().alias("key"))
+    return salted_join(rows, occurrences, "key", hot_keys(rows, "key")).select("group_id", "doc_id", "start", "end")
+
+
+def repeat_parts(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_excerpts: int = BUCKET_EXCERPTS) -> DataFrame:
+    """Groups of equal strings that cover all that ``remove_repeats`` cuts out, in the form of ``repeat_groups``.
+
+    A bucket sees a repeat only as far as its excerpts go, and pieces that occur at the same places are joined again.
+    Where a long stretch inside a repeat also occurs at further places, that stretch is a group of its own and the
+    repeat comes out in parts, so near copies do not give a group for every two edits.
     """
     with Steps(docs.sparkSession) as steps:
         spans = _search(steps, _texts(docs), _core_lengths(min_length), bucket_excerpts, _occurrences)
@@ -198,6 +221,14 @@ def _whole_buckets(excerpts: Iterator[tuple]) -> Iterator[list[tuple]]:
         yield shard
 
 
+def _first_windows(texts: Sequence[bytes], repeats: Iterator, min_length: int) -> dict[int, list[tuple]]:
+    """The windows with which repeats begin in each text, with a hash of the window as its piece."""
+    spans = defaultdict(list)
+    for text, start in {place for _, places in repeats for place in places}:
+        spans[text].append((start, start + min_length, xxh3_128_digest(texts[text][start : start + min_length])))
+    return spans
+
+
 def _occurrences(texts: Sequence[bytes], repeats: Iterator) -> dict[int, list[tuple]]:
     """Every occurrence in each text, with a hash of the repeat as its piece."""
     spans = defaultdict(list)

@@ -82,14 +82,16 @@ def per_row(function: Callable, returns: str) -> Callable[..., Column]:
     return per_batch(lambda *columns: map(function, *columns), returns)
 
 
-def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str) -> DataFrame:
-    """Stream each partition through a function from tuples to tuples."""
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str, at_once: int = _OUTPUT_ROWS
+) -> DataFrame:
+    """Stream each partition through a function from tuples to tuples, holding ``at_once`` of its results."""
     spark_schema = DataType.fromDDL(returns)
     schema = to_arrow_schema(spark_schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tuples = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch), strict=True))
-        for results in batched(function(tuples), _OUTPUT_ROWS):
+        for results in batched(function(tuples), at_once):
             yield pa.record_batch([list(values) for values in zip(*results, strict=True)], schema=schema)
 
     apply.__name__ = getattr(function, "func", function).__name__

@@ -5,13 +5,13 @@ The scan is that of Abouelhoda, Kurtz and Ohlebusch, "Replacing Suffix Trees wit
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 
 # In place of the byte before a suffix or interval: it has none, or several.
-_DIVERSE = -1
+DIVERSE = -1
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -38,16 +38,24 @@ def maximal_repeats(
         for _ in range(min(copies[text], 2))
     )
     places = [suffix[1:] for suffix in suffixes]
-    shared_with_next = [_common_prefix(one[0], other[0]) for one, other in pairwise(suffixes)] + [0]
+    shared_with_next = (common_prefix(one[0], other[0]) for one, other in pairwise(suffixes))
+    bytes_before = (texts[text][offset - 1] if offset else DIVERSE for text, offset in places)
+    for length, interval in diverse_intervals(shared_with_next, bytes_before):
+        if length >= min_length:
+            yield length, places[interval]
+
+
+def diverse_intervals(shared_with_next: Iterable[int], bytes_before: Iterable[int]) -> Iterator[tuple[int, slice]]:
+    """Each interval of sorted suffixes that share a prefix but not the byte before it, inner intervals first."""
     # The open intervals, each as its common prefix, its first suffix and the byte before all its suffixes.
-    stack = [(0, 0, _DIVERSE)]
-    for last, ((text, offset), shared) in enumerate(zip(places, shared_with_next, strict=False)):
-        first, before = last, texts[text][offset - 1] if offset else _DIVERSE
+    stack = [(0, 0, DIVERSE)]
+    for last, (before, shared) in enumerate(zip(bytes_before, chain(shared_with_next, [0]), strict=False)):
+        first = last
         while stack and stack[-1][0] >= shared:
             length, first, before_others = stack.pop()
-            before = before if before == before_others else _DIVERSE
-            if length > shared and length >= min_length and before == _DIVERSE:
-                yield length, places[first : last + 1]
+            before = before if before == before_others else DIVERSE
+            if length > shared and before == DIVERSE:
+                yield length, slice(first, last + 1)
         stack.append((shared, first, before))
 
 
@@ -58,19 +66,19 @@ def _possible_starts(texts: Sequence[bytes], copies: Sequence[int], min_length:
     owner = np.repeat(np.arange(len(texts)), n_windows)
     offset = np.arange(len(owner)) - (n_windows.cumsum() - n_windows)[owner]
     position = np.arange(len(owner)) + owner * (min_length - 1)
-    before = np.where(offset > 0, np.frombuffer(joined, np.uint8)[position - 1].astype(np.int16), _DIVERSE)
+    before = np.where(offset > 0, np.frombuffer(joined, np.uint8)[position - 1].astype(np.int16), DIVERSE)
 
     hashes = window_hashes(joined, position, min_length)
     order = hashes.argsort()
     firsts = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
     repeated = np.add.reduceat(np.asarray(copies)[owner[order]], firsts) > 1
     lowest, highest = np.minimum.reduceat(before[order], firsts), np.maximum.reduceat(before[order], firsts)
-    wanted = repeated & ((lowest != highest) | (lowest == _DIVERSE))
+    wanted = repeated & ((lowest != highest) | (lowest == DIVERSE))
     chosen = order[np.repeat(wanted, np.diff(firsts, append=len(order)))]
     return zip(owner[chosen].tolist(), offset[chosen].tolist(), strict=True)
 
 
-def _common_prefix(one: bytes, other: bytes) -> int:
+def common_prefix(one: bytes, other: bytes) -> int:
     length = min(len(one), len(other))
     difference = int.from_bytes(one[:length]) ^ int.from_bytes(other[:length])
     return length - (difference.bit_length() + 7) // 8

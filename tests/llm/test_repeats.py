@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from orderloom.llm import queries
 from orderloom.llm.documents import merge_spans
-from orderloom.llm.repeats import remove_repeats, repeat_groups
+from orderloom.llm.repeats import remove_repeats, repeat_groups, repeat_parts
 from orderloom.llm.suffix_array import maximal_repeats
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose, values_of, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -30,6 +30,25 @@ def removal_by_hand(rows, length):
         yield doc_id, bytes(byte for byte, gone in zip(text, covered, strict=True) if not gone), spans
 
 
+def groups_by_hand(rows, min_length):
+    """Lengthen each repeated window a byte at a time. The edge of a text differs from every other."""
+    texts = [(text or "").encode() for _, text in rows]
+    windows = defaultdict(list)
+    for row, text in enumerate(texts):
+        for start in range(len(text) - min_length + 1):
+            windows[text[start : start + min_length]].append((row, start))
+    waiting = [(min_length, places) for places in windows.values()]
+    while waiting:
+        length, places = waiting.pop()
+        if len({texts[row][start - 1 : start] or row for row, start in places}) > 1:
+            by_next = defaultdict(list)
+            for row, start in places:
+                by_next[texts[row][start + length : start + length + 1] or row].append((row, start))
+            if len(by_next) > 1:
+                yield in_order((rows[row][0], start, start + length) for row, start in places)
+            waiting += [(length + 1, longer) for longer in by_next.values()]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(st.text("ab\0", min_size=3, max_size=14), st.integers(1, 3)), min_size=1, max_size=4))
 def test_the_scan_finds_exactly_the_maximal_repeats_with_all_their_occurrences(drawn):
@@ -60,11 +79,12 @@ def test_removal_is_exact_also_when_buckets_are_dealt_again(spark, length, bucke
     assert values_of(result, "doc_id", "kept_bytes", "removed_spans") == in_order(removal_by_hand(rows, length))
 
 
-def test_a_group_lists_every_occurrence_of_the_whole_passage(spark):
+@pytest.mark.parametrize("listing", [repeat_groups, repeat_parts])
+def test_a_group_lists_every_occurrence_of_the_whole_passage(spark, listing):
     first, second = prose("first", 300), prose("second", 40)
     rows = [(1, f"A{first}B{second}C"), (2, f"DD{first}E"), (3, f"{first}F{first}"), (4, f"G{second}"), (5, None)]
     groups = defaultdict(set)
-    for group_id, doc_id, start, end in rows_of(repeat_groups(documents(spark, rows), 50)):
+    for group_id, doc_id, start, end in rows_of(listing(documents(spark, rows), 50)):
         groups[group_id, dict(rows)[doc_id][start:end]].add((doc_id, start))
     assert len(groups) == 2
     assert {text: places for (_, text), places in groups.items()} == {
@@ -73,11 +93,24 @@ def test_a_group_lists_every_occurrence_of_the_whole_passage(spark):
     }
 
 
-def test_groups_from_crowded_buckets_hold_equal_bytes_and_cover_all_that_repeats(spark):
+@pytest.mark.parametrize("bucket_excerpts", [256, 3])
+def test_groups_are_exactly_the_maximal_repeats_however_they_nest(spark, bucket_excerpts):
+    outer, original = prose("outer", 300), prose("original", 60)
+    texts = [f"A{outer}B", f"C{outer}D", f"E{outer[500:900]}F", outer[:700], outer[-200:], outer[:320], outer[:320]]
+    texts += [edited(original, n, 2) for n in range(12)]
+    texts += ["xyz" * 30, "a" * 45, "é" + prose("inside", 20), "©" + prose("inside", 20)]
+    rows = [*enumerate(texts), *odd_rows()]
+    groups = defaultdict(list)
+    for group_id, *place in rows_of(repeat_groups(with_clashing_columns(documents(spark, rows)), 40, bucket_excerpts)):
+        groups[group_id].append(tuple(place))
+    assert in_order(map(in_order, groups.values())) == in_order(groups_by_hand(rows, 40))
+
+
+def test_parts_from_crowded_buckets_hold_equal_bytes_and_cover_all_that_repeats(spark):
     original = prose("original", 120)
     rows = [(n, edited(original, n, 2)) for n in range(25)]
     contents, spans = defaultdict(list), defaultdict(list)
-    for group_id, doc_id, start, end in rows_of(repeat_groups(documents(spark, rows), 60, bucket_excerpts=3)):
+    for group_id, doc_id, start, end in rows_of(repeat_parts(documents(spark, rows), 60, bucket_excerpts=3)):
         contents[group_id].append(dict(rows)[doc_id][start:end])
         spans[doc_id].append((start, end))
     assert all(len(texts) > 1 == len(set(texts)) for texts in contents.values())
@@ -85,8 +118,9 @@ def test_groups_from_crowded_buckets_hold_equal_bytes_and_cover_all_that_repeats
         assert merge_spans(spans[doc_id]) == [tuple(span.values()) for span in removed]
 
 
-def test_no_documents(spark):
-    assert remove_repeats(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [remove_repeats, repeat_groups])
+def test_no_documents(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_the_query_digests_what_remains(spark, sample):
