@@ -32,6 +32,7 @@ WARM_UP_TEXT_BYTES = 4096
 
 _ORDERS = (1, 2, 4)
 _N_PREDICTORS = len(_ORDERS) + 1
+_PREDICTOR_MARKS = np.arange(_N_PREDICTORS, dtype=np.uint64)[:, None] << 5
 _HISTORY = 8
 # No UTF-8 text holds this byte. Predicting it after the last one makes the scores of all texts a distribution.
 _END = b"\xff"
@@ -43,7 +44,7 @@ _MIXER_RATE = 0.002
 _MAP_RATE = 0.02
 _STEP_BYTES = 64
 _LANES = 48
-_COUNTED_BYTES = 2**14
+_COUNTED_BYTES = 2**19
 _N_SHARDS = 1024
 _TALLY = "shard int, filled binary, counts binary"
 # A task hands its counts over after so many bytes, before 32 bits could overflow.
@@ -83,10 +84,12 @@ class MixingModel:
         for step, windows in enumerate(zip_longest(*tracks, fillvalue=b"")):
             window = b"".join(windows)
             n = len(window) // (_HISTORY + _STEP_BYTES)
-            values, cells, depth = _contexts(window, n, len(self.log_odds))
+            values, history, depth = _contexts(window, n)
+            contexts = np.stack([_last_bytes(history, n_bytes) for n_bytes in (*_ORDERS, depth.ravel())])
+            cells = _cells(contexts << 8 | _PREDICTOR_MARKS, values, len(self.log_odds))
             # A row for each byte, with the eight bits of each predictor.
             inputs = self._path_odds.take(cells, mode="clip").T.copy().view(np.int8).astype(np.float32)
-            signs, gates = _SIGNS.take(values.ravel(), axis=0), _GATES.take(depth, axis=0)
+            signs, gates = _SIGNS.take(values, axis=0), _GATES.take(depth, axis=0)
 
             weighted = (gates @ weights[:n]).reshape(inputs.shape)
             weighted *= inputs
@@ -135,8 +138,7 @@ def fit_mixing_model(
     eligible = texts.where((F.length("text") <= WARM_UP_TEXT_BYTES) & (draw % 8 == 0))
     sample = dict.fromkeys(bytes(text) for (text,) in eligible.orderBy(draw).take(warm_up_texts))
     log_odds = _log_odds(counts)
-    for text in sample:
-        _count(counts.ravel(), text, -1)
+    _count(counts.ravel(), list(sample), -1)
     even_weights = np.full((_GATES.shape[1], _N_PREDICTORS * 8), 1 / _N_PREDICTORS, np.float32)
     model = MixingModel(_log_odds(counts), even_weights)
     for text in sample:
@@ -175,46 +177,84 @@ def _lay_out(texts: Sequence[bytes]) -> tuple[list[list[bytes]], dict[int, list[
     return [track for _, _, track in lanes], endings
 
 
-def _contexts(window: bytes, n_lanes: int, n_cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For lanes of equal length that each begin with their history: the bytes, their cells and their depth in a word.
-
-    A cell is the slot of a context together with the half byte that follows. There is a row of cells for each
-    predictor and half.
+def _contexts(window: bytes, n_lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For lanes of equal length that each begin with their history: the bytes, the seven bytes before each as one
+    number, and, lane by lane, their depth in a word.
     """
     data = np.frombuffer(window, np.uint8).reshape(n_lanes, -1)
-    width = data.shape[1]
     values = data[:, _HISTORY:]
-    positions = np.arange(width - 1, dtype=np.int16)
-    last_space = np.maximum.accumulate((data[:, :-1] <= ord(" ")) * positions, axis=1)
-    depth = np.minimum(positions - last_space, _HISTORY - 1)[:, _HISTORY - 1 :]
-    history = np.ndarray(values.shape, "<u8", window, strides=(width, 1)).ravel() >> 8
-    high, low = (half.ravel().astype(np.uint64) for half in (values >> 4, values & 15))
-
-    cells = np.empty((_N_PREDICTORS, 2, values.size), np.uint64)
-    for predictor, n_bytes in enumerate((*_ORDERS, depth.ravel().astype(np.uint64))):
-        np.add(history >> (56 - 8 * n_bytes) << 8, predictor << 5, out=cells[predictor, 0])
-    np.add(cells[:, 0], 16 | high, out=cells[:, 1])
+
+    def eight_before(flat: np.ndarray) -> np.ndarray:
+        return np.ndarray(values.shape, "<u8", flat, strides=data.strides).copy()
+
+    # Each space also marks all bytes before it, so the bytes left unmarked are those of the current word.
+    marked = eight_before(data <= ord(" ")) | 1
+    for shift in (8, 16, 32):
+        marked |= marked >> shift
+    return values.ravel(), eight_before(data).ravel() >> 8, _HISTORY - np.bitwise_count(marked)
+
+
+def _last_bytes(history: np.ndarray, n_bytes: np.ndarray | int, out_of: int = _HISTORY - 1) -> np.ndarray:
+    return history >> 8 * (out_of - n_bytes)
+
+
+def _cells(contexts: np.ndarray, values: np.ndarray, n_cells: int) -> np.ndarray:
+    """A cell is the slot of a context together with the half byte that follows. Each row of contexts, which bear the
+    mark of their predictor, gives a row of cells for either half.
+    """
+    halves = np.stack([values >> 4, values & 15]).astype(np.uint64)
+    cells = contexts[:, None].repeat(2, axis=1)
+    cells[:, 1] |= 16 | halves[0]
     cells *= np.uint64(0x9E3779B97F4A7C15)
     cells >>= 65 - n_cells.bit_length()
     cells &= ~np.uint64(15)
-    cells[:, 0] |= high
-    cells[:, 1] |= low
-    return values, cells.view(np.int64).reshape(-1, values.size), depth
-
-
-def _count(counts: np.ndarray, text: bytes, times: int = 1) -> None:
-    padded = bytes(_HISTORY) + text + _END
-    for start in range(0, len(text) + len(_END), _COUNTED_BYTES):
-        _, cells, _ = _contexts(padded[start : start + _HISTORY + _COUNTED_BYTES], 1, len(counts))
-        np.add.at(counts, cells.ravel(), counts.dtype.type(times))
+    cells |= halves
+    return cells.view(np.int64).reshape(2 * len(contexts), len(values))
+
+
+def _count(counts: np.ndarray, texts: Sequence[bytes], times: int = 1) -> None:
+    """Most pairs of a context and its next byte recur within a block, so only the distinct ones visit the table."""
+
+    def distinct(contexts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pairs, n = np.unique(contexts << 8 | values, return_counts=True)
+        return pairs >> 8, pairs.astype(np.uint8), (n * times).astype(counts.dtype)
+
+    def add(mark: np.ndarray, contexts: np.ndarray, values: np.ndarray, n: np.ndarray) -> None:
+        for cells in _cells(contexts[None] << 8 | mark, values, len(counts)):
+            np.add.at(counts, cells, n)
+
+    padded = b"".join(bytes(_HISTORY) + text + _END for text in texts)
+    is_text = np.frombuffer(b"".join(bytes(_HISTORY) + b"\1" * len(text + _END) for text in texts), bool)[_HISTORY:]
+    for start in range(0, len(is_text), _COUNTED_BYTES):
+        block = _contexts(padded[start : start + _HISTORY + _COUNTED_BYTES], 1)
+        values, history, depth = (part.ravel()[is_text[start : start + _COUNTED_BYTES]] for part in block)
+        add(_PREDICTOR_MARKS[-1], *distinct(_last_bytes(history, depth), values))
+        longest, values, n = distinct(_last_bytes(history, max(_ORDERS)), values)
+        for mark, order in zip(_PREDICTOR_MARKS, _ORDERS, strict=False):
+            add(mark, _last_bytes(longest, order, out_of=max(_ORDERS)), values, n)
+
+
+def _blocks(texts: Iterator[tuple]) -> Iterator[tuple[list[bytes], int]]:
+    """Enough whole texts at a time to fill a counted block, with their size."""
+    block, n_bytes = [], 0
+    for (text,) in texts:
+        size = _HISTORY + len(text) + len(_END)
+        if block and n_bytes + size > _COUNTED_BYTES:
+            yield block, n_bytes
+            block, n_bytes = [], 0
+        block.append(text)
+        n_bytes += size
+    if block:
+        yield block, n_bytes
 
 
 def _tally(texts: Iterator[tuple], n_cells: int) -> Iterator[tuple]:
-    for first in texts:
+    blocks = _blocks(texts)
+    for first in blocks:
         counts, n_bytes = np.zeros(n_cells, np.uint32), 0
-        for (text,) in chain([first], texts):
-            _count(counts, text)
-            if (n_bytes := n_bytes + len(text) + len(_END)) >= _TALLY_BYTES:
+        for block, size in chain([first], blocks):
+            _count(counts, block)
+            if (n_bytes := n_bytes + size) >= _TALLY_BYTES:
                 break
         for shard, share in enumerate(counts.reshape(_N_SHARDS, -1)):
             yield from _filled_cells(shard, share)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,23 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, monkeypatch, length)
     assert sum(10 ** (score - so_far) for score, _ in continued) == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("block_bytes", [3, 50, 2**19])
+def test_counting_by_blocks_equals_counting_byte_by_byte(monkeypatch, block_bytes):
+    monkeypatch.setattr(context_mixing, "_COUNTED_BYTES", block_bytes)
+    texts = [b"", prose("short", 40, "ab").encode(), "\0\0 unüberwindbarkeiten\n\0".encode(), b"", b"a" * 70]
+    found, expected = np.zeros((2, 2**16), np.uint32)
+    for text in texts:
+        padded = bytes(8) + text + b"\xff"
+        for at in range(8, len(padded)):
+            depth = next((n for n in range(7) if padded[at - 1 - n] <= ord(" ")), 7)
+            contexts = np.uint64([[int.from_bytes(padded[at - n : at], "little")] for n in (1, 2, 4, depth)])
+            marked = contexts << 8 | context_mixing._PREDICTOR_MARKS
+            np.add.at(expected, context_mixing._cells(marked, np.uint8([padded[at]]), len(expected)), 1)
+    for block, _ in context_mixing._blocks(zip(texts)):
+        context_mixing._count(found, block)
+    assert np.array_equal(found, expected)
+
+
 def test_familiar_text_costs_about_its_entropy_and_foreign_text_more(model):
     texts = [prose("new", 500, letters).encode() for letters in ("abcdefgh", "stuvwxyz")]
     (_, familiar), (_, foreign) = model.score(texts)
