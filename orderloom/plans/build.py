@@ -186,7 +186,9 @@ def _publish(
 ) -> DataFrame:
     """Publish one model from the published rows of those it needs, and return its own."""
     if name in VIEWS:
-        return VIEWS[name].publish(warehouse, source_schema)
+        VIEWS[name].publish(warehouse, source_schema)
+        # Shuffle widths and joins go by a table's size, which its folders tell and the catalog may not know.
+        return VIEWS[name].stored(warehouse, source_schema)
     model = registry.TABLES[name]
     table = warehouse.table(model.table_name)
     notes |= _provenance(warehouse, name, source_schema)
