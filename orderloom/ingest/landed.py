@@ -39,13 +39,24 @@ RECORD = ["file_name", "record_no"]
 
 def load_landed_records(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Replace the raw tables by all landed records. Returns the ledger: one row of counts per file."""
+    return close_full_load(warehouse, replace_raw_tables(warehouse, landed))
+
+
+def replace_raw_tables(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """The first half of a full load, after which the raw tables are complete. Returns the parsed records."""
     ledger, receipts = warehouse.table(LEDGER_TABLE), warehouse.table(RECEIPTS_TABLE)
     if any(warehouse.table(raw_table(name)).exists() for name in EXTRACTS):
         # Until this load has finished, the tables hold a mixture that nothing may be appended to.
         ledger.replace(_per_file(parse_records(landed), 0).limit(0), is_replacing=True)
     if receipts.exists():
         receipts.take_batch(0, None, receipts.current().schema, replacing=True)
-    counts = ledger.write(_per_file(_store(warehouse, landed.distinct(), None), 0))
+    return _store(warehouse, landed.distinct(), None)
+
+
+def close_full_load(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Enter the files of a full load in the ledger, which is returned, and record the size of each raw table."""
+    ledger = warehouse.table(LEDGER_TABLE)
+    counts = ledger.write(_per_file(parsed, 0))
     per_file = ledger.take_batch(0, counts.folders[WHOLE_TABLE], counts.schema, replacing=True).read()
 
     def total(name: str) -> Column:

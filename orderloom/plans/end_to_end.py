@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
-from orderloom.ingest.landed import load_landed_records
+from orderloom.ingest.landed import close_full_load, replace_raw_tables
 from orderloom.plans.build import build, build_quarantined
 from orderloom.quality.data_tests import DATA_TESTS, DataTest
 from orderloom.reporting.metrics import HEADLINE_COLUMNS, HEADLINE_METRICS, export_metrics
+from orderloom.session import run_concurrently
 from orderloom.sources.inputs import report_frame
 from orderloom.sources.warehouse import Warehouse
 
 
 def landed_to_metrics(warehouse: Warehouse, landed: DataFrame, export_dir: str | None = None) -> DataFrame:
-    """Replace the raw tables by the landed records, then ``build_and_export``."""
-    load_landed_records(warehouse, landed)
-    return build_and_export(warehouse, export_dir)
+    """Replace the raw tables by the landed records, then ``build_and_export`` while the load's audit is written."""
+    parsed = replace_raw_tables(warehouse, landed)
+    jobs = [partial(build_and_export, warehouse, export_dir), partial(close_full_load, warehouse, parsed)]
+    outcome, _ = run_concurrently(warehouse.spark, call, jobs)
+    return outcome
 
 
 def build_and_export(

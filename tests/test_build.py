@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import patch
 
+from orderloom.ingest import landed
 from orderloom.models import plain_sql, registry
+from orderloom.operators.joins import is_large
 from orderloom.plans import build, sampling
+from orderloom.plans.end_to_end import landed_to_metrics
 from orderloom.plans.queries import dev_warehouse_sample
 from orderloom.quality import data_tests, quarantine
 from orderloom.quality.plain_sql import SCREENED_TABLES
-from orderloom.sources.inputs import read_inputs
+from orderloom.sources.inputs import read_input, read_inputs
 from orderloom.sources.schemas import RAW_TABLES
 from orderloom.sources.warehouse import Warehouse
 from tests.shop import line, order, shop_tables
@@ -59,6 +63,25 @@ def test_a_selected_model_is_built_with_what_it_needs(warehouse, shop):
     assert sum(versions(warehouse).values()) == 1
 
 
+def test_a_build_sees_the_true_size_of_raw_tables_that_were_loaded_in_batches(spark, warehouse, shop):
+    warehouse.table("raw.raw_orders").append(read_input(spark, shop, "raw_orders"), 0)
+    session, width = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(width)
+    with patch("orderloom.session.INPUT_BYTES_PER_TASK", 10):
+        result = build.build(Warehouse(session, warehouse.root, warehouse.schema_prefix), ["stg_orders"], tests=())
+    assert not is_large(result.models["stg_orders"].rows, "order_id")
+    assert int(session.conf.get(width)) > 100
+
+
+def test_a_whole_run_fails_if_its_ledger_cannot_be_written_and_a_rerun_mends_it(spark, warehouse, sample):
+    records = read_input(spark, sample, "landed_records")
+    with stopped_before_publishing(landed.LEDGER_TABLE):
+        landed_to_metrics(warehouse, records)
+    assert landed_to_metrics(warehouse, records).first().build_passed
+    n_loaded = sum(file.n_loaded for file in warehouse.read(landed.LEDGER_TABLE).collect())
+    assert n_loaded == sum(warehouse.read(f"raw.{name}").count() for name in RAW_TABLES) > 0
+
+
 def test_a_restarted_refresh_redoes_only_what_is_missing_or_stale(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path / "data", **shop_tables())
     with stopped_before_publishing("marts.mart_monthly_revenue"):
