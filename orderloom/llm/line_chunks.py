@@ -1,12 +1,14 @@
 """Removing runs of lines that repeat across a corpus, such as menus, footers and quoted mails.
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends where that hash has a local peak. A boundary
-thus depends on a few neighbouring lines only, so a repeated passage is cut alike wherever it stands.
+thus depends on a few neighbouring lines only, so a repeated passage is cut alike wherever it stands. Whole chunks
+settle the bulk of long repeats. Short repeats and the edges of long ones are found by comparing pairs of lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -24,32 +26,38 @@ MAX_CHUNK_LINES = 16
 _MIN_CHUNK_LINES = 2
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 2**64
+_PIECES = "doc_id long, key binary, start long, end long, piece binary"
 _CLEANED = "struct<text: string, n_removed_chunks: long, removed_spans: array<struct<start: long, end: long>>>"
 
 
 def remove_repeated_chunks(
     docs: DataFrame, window_lines: int = WINDOW_LINES, max_chunk_lines: int = MAX_CHUNK_LINES
 ) -> DataFrame:
-    """Keep the first occurrence of each chunk of two or more lines, and cut all later ones out of ``text``.
+    """Keep the first occurrence of each run of two or more lines, and cut all later ones out of ``text``.
 
-    Adds ``n_removed_chunks`` and ``removed_spans``, as half-open UTF-8 offsets into the original. "First" goes by id,
-    null last, and then by position. Chunks are equal only if their bytes are. Blank lines travel with their chunk but
-    do not count as lines, so null, empty and one-line texts stay as they are, however long. Rows with the same id and
-    text are one document and get one result. A copy under a larger id is left with an empty text.
+    Adds ``n_removed_chunks``, the chunks that lose some or all of their lines, and ``removed_spans``, as half-open
+    UTF-8 offsets into the original. "First" goes by id, null last, and then by position; an occurrence that overlaps
+    the first is not a later one. Lines are equal only if their bytes are. Blank lines travel with the line before them
+    but do not count as lines, so null, empty and one-line texts stay as they are, however long. Rows with the same id
+    and text are one document and get one result. A copy under a larger id is left with an empty text.
     """
+    cut = partial(chunk_spans, window_lines=window_lines, max_chunk_lines=max_chunk_lines)
     with Steps(docs.sparkSession) as steps:
-        cut = partial(_chunks, window_lines=window_lines, max_chunk_lines=max_chunk_lines)
         texts = docs.select("doc_id", row_key().alias("key"), text_bytes().alias("text"))
-        chunks = map_rows(texts, cut, "doc_id long, key binary, start long, end long, chunk binary")
-        chunks = chunks.withColumn("hash", F.xxhash64("chunk"))
-        suspects = steps.store(lookup_join(chunks, chunks.groupBy("hash").count().where("count > 1"), "hash", "semi"))
-
-        place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key", "start")
-        firsts = suspects.groupBy("chunk").agg(F.min(place).alias("first"))
-        later = lookup_join(suspects, firsts, "chunk").where(place != F.col("first"))
-        spans = steps.result(later.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
+        hashed = F.xxhash64("piece").alias("hash")
+        chunks = map_rows(texts, partial(_chunks, cut=cut), _PIECES).select("*", hashed)
+        later_chunks = steps.store(_later(steps.store(_with_repeated_hash(chunks))))
+
+        # Pairs hold each line twice, so only their hashes are shuffled, and bytes are fetched where one repeats.
+        hashes = steps.store(map_rows(texts, _all_pairs, _PIECES).select("key", "start", "end", hashed))
+        suspects = _spans_by_key(_with_repeated_hash(hashes), "suspects")
+        suspects = suspects.join(_spans_by_key(later_chunks, "settled").hint("shuffle_hash"), "key", "left")
+        rows, found = look_up(texts, F.col("key"), steps.store(suspects))
+        rows = rows.select("doc_id", "key", F.when(F.isnotnull(found), F.col("text")).alias("text"), f"{found}.*")
+        later_pairs = _later(steps.store(map_rows(rows, _unsettled_pairs, _PIECES)))
+        spans = steps.result(_spans_by_key(later_chunks.unionByName(later_pairs), "spans"))
     rows, found = look_up(docs, row_key(), spans)
-    cleaned = per_row(_remove, _CLEANED)(F.col("text").cast("binary"), F.col(found)["spans"])
+    cleaned = per_row(partial(_remove, cut=cut), _CLEANED)(F.col("text").cast("binary"), F.col(found)["spans"])
     return with_fields(rows, cleaned).drop(found)
 
 
@@ -77,17 +85,65 @@ def chunk_spans(
     return list(pairwise([*edges, len(text)]))
 
 
-def _chunks(docs: Iterator[tuple], window_lines: int, max_chunk_lines: int) -> Iterator[tuple]:
+def _with_repeated_hash(pieces: DataFrame) -> DataFrame:
+    return lookup_join(pieces, pieces.groupBy("hash").count().where("count > 1"), "hash", "semi")
+
+
+def _later(pieces: DataFrame) -> DataFrame:
+    """Where each piece stands again, byte for byte, after the end of its first occurrence."""
+    start, end = (
+        F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key", F.col(edge).alias("offset"))
+        for edge in ("start", "end")
+    )
+    firsts = pieces.groupBy("piece").agg(F.min(end).alias("first_end"))
+    return lookup_join(pieces, firsts, "piece").where(start >= F.col("first_end")).select("key", "start", "end")
+
+
+def _spans_by_key(pieces: DataFrame, name: str) -> DataFrame:
+    return pieces.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias(name))
+
+
+def _chunks(docs: Iterator[tuple], cut: Callable) -> Iterator[tuple]:
     for doc_id, key, text in docs:
-        for start, end in chunk_spans(text, window_lines, max_chunk_lines):
+        for start, end in cut(text):
             yield doc_id, key, start, end, text[start:end].strip(b"\r\n")
 
 
-def _remove(text: bytes | None, spans: list | None) -> tuple:
+def _pairs(text: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Every two lines in a row: their span with the blank lines that travel along, and their bytes without."""
+    lines = text.split(b"\n")
+    offsets = accumulate((len(line) + 1 for line in lines), initial=0)
+    filled = [(offset, line.strip(b"\r")) for offset, line in zip(offsets, lines, strict=False) if line.strip()]
+    edges = [0, *(offset for offset, _ in filled[1:]), len(text)]
+    for number, ((_, line), (_, following)) in enumerate(pairwise(filled)):
+        yield edges[number], edges[number + 2], line + b"\n" + following
+
+
+def _all_pairs(docs: Iterator[tuple]) -> Iterator[tuple]:
+    for doc_id, key, text in docs:
+        for pair in _pairs(text):
+            yield doc_id, key, *pair
+
+
+def _unsettled_pairs(docs: Iterator[tuple]) -> Iterator[tuple]:
+    """The suspected pairs, except those inside a repeated chunk: they go with it, and cannot be the first."""
+    for doc_id, key, text, suspects, settled in docs:
+        if not suspects:
+            continue
+        starts, chunks = {start for start, _ in suspects}, sorted(settled or ())
+        for start, end, pair in _pairs(text):
+            n_begun = bisect_left(chunks, [start + 1])
+            if start in starts and not (n_begun and end <= chunks[n_begun - 1][1]):
+                yield doc_id, key, start, end, pair
+
+
+def _remove(text: bytes | None, spans: list | None, cut: Callable) -> tuple:
     if text is None:
         return None, 0, []
     runs = merge_spans(spans or ())
     kept = without_spans(text, runs)
     if runs and runs[-1][1] == len(text) and not text.endswith(b"\n"):
         kept = kept.rstrip(b"\r\n")
-    return kept.decode(errors="replace"), len(spans or ()), runs
+    starts = [start for start, _ in cut(text)] if runs else []
+    touched = {n for start, end in runs for n in range(bisect_right(starts, start) - 1, bisect_left(starts, end))}
+    return kept.decode(errors="replace"), len(touched), runs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from random import Random
 from unittest.mock import patch
 
 from pyspark.sql import functions as F
@@ -16,6 +18,23 @@ def chunks_of(text):
     return [text.encode()[start:end].decode() for start, end in chunk_spans(text.encode())]
 
 
+def by_brute_force(rows):
+    """Each document's id, chunks touched, bytes lost and text, after trying every run of two to five lines."""
+    first_ends = {}
+    for doc_id, text in sorted(rows):
+        parts = re.findall(r"\s*\S[^\n]*(?:\s*\Z|\s*\n)", text, re.ASCII)
+        bare, gone = [line.strip("\r") for line in text.split("\n") if line.encode().strip()], set()
+        for size in range(2, 6):
+            for start in range(len(bare) - size + 1):
+                if first_ends.setdefault(tuple(bare[start : start + size]), (doc_id, start + size)) <= (doc_id, start):
+                    gone.update(range(start, start + size))
+        cleaned = "".join(part for number, part in enumerate(parts) if number not in gone) if gone else text
+        if len(parts) - 1 in gone and not text.endswith("\n"):
+            cleaned = cleaned.rstrip("\r\n")
+        owners = [n for n, chunk in enumerate(chunks_of(text)) for line in chunk.encode().split(b"\n") if line.strip()]
+        yield doc_id, len({owners[number] for number in gone}), len(text.encode()) - len(cleaned.encode()), cleaned
+
+
 def test_chunks_have_several_lines_and_add_up_to_the_text():
     for text in (lines(1, 200), "\n\n" + lines(2, 30).replace("\n", "\r\n\r\n") + "\n", "same\n" * 100):
         assert "".join(chunks_of(text)) == text
@@ -39,6 +58,25 @@ def test_a_shifted_passage_stays_only_in_the_first_document(spark):
         assert len(gone) == 0 if record["doc_id"] == 1 else len(gone) >= 48
 
 
+def test_short_blocks_go_whatever_their_neighbours_are(spark):
+    rows, expected = [], []
+    for size in range(2, 6):
+        for copy in range(12):
+            doc_id = 100 * size + copy
+            before, after = lines(doc_id, 1 + copy % 4), lines(-doc_id, 1 + copy % 3)
+            rows.append((doc_id, f"{before}\n{lines(size, size)}\n{after}"))
+            expected.append((doc_id, f"{before}\n{after}") if copy else rows[-1])
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_overlapping_repeats_and_blank_lines_equal_brute_force(spark):
+    random, breaks = Random(1), ["\n", "\n", "\r\n", "\n \n"]
+    texts = ["".join(f"{random.randrange(25)}{random.choice(breaks)}" for _ in range(n % 12)) for n in range(120)]
+    rows = list(enumerate(["same\n" * 9, *texts, "\n" + texts[5].strip()]))
+    cleaned = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "n_removed_chunks", "text")
+    assert_same_rows(cleaned, [(doc_id, n_chunks, text) for doc_id, n_chunks, _, text in by_brute_force(rows)])
+
+
 def test_odd_rows_and_copies(spark):
     text = lines("copied", 9)
     untouched = [*odd_rows(), (1, text), (3, "one line"), (4, "one line"), (5, "a\nb"), (6, "a\nB")]
@@ -58,12 +96,5 @@ def test_no_documents(spark):
 
 
 def test_the_query_equals_one_pass_through_the_corpus_in_order(spark, sample):
-    seen, expected = set(), []
-    for doc_id, text in sorted(rows_of(queries.read_table(spark, sample, "documents").select("doc_id", "text"))):
-        chunks, kept = chunks_of(text), []
-        for chunk in chunks:
-            kept += [chunk] * (chunk.strip("\n") not in seen)
-            seen.add(chunk.strip("\n"))
-        cleaned = text if kept == chunks else "".join(kept).rstrip("\n")
-        expected.append((doc_id, len(chunks) - len(kept), len(text.encode()) - len(cleaned.encode()), cleaned))
-    assert_same_rows(queries.repeated_line_chunks(spark, sample), expected)
+    rows = rows_of(queries.read_table(spark, sample, "documents").select("doc_id", "text"))
+    assert_same_rows(queries.repeated_line_chunks(spark, sample), list(by_brute_force(rows)))
