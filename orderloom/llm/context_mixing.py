@@ -2,10 +2,13 @@
 for Lossless Data Compression" (2005).
 
 Four predictors give the odds of the next bit: after the last one, two and four bytes, and after the current word so
-far. Their counts are gathered from every training text into one hashed table of fixed size. A logistic mixer adds up
+far. Their counts are gathered from every training text, each context apart from all others. A logistic mixer adds up
 their log odds, with one set of weights per bit of the byte and per depth in the word, and an adaptive probability map
 corrects its output. Both go on learning while a text is read, a few bytes at a time and only from bytes already
 scored. They start afresh for each text, so a score does not depend on how the rows are partitioned.
+
+The counts grow with the corpus and stay a table. Those of the most frequent contexts, a bounded number, are broadcast
+as a hash table. All others are joined to the texts that need them.
 """
 
 from __future__ import annotations
@@ -13,18 +16,21 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain, groupby, zip_longest
+from itertools import zip_longest
 from math import log
-from operator import itemgetter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import text_bytes, with_fields
-from orderloom.llm.runtime import map_rows, per_batch, prepare
+from orderloom.llm.documents import look_up, text_bytes, text_key, with_fields
+from orderloom.llm.runtime import Steps, per_batch, prepare
+from orderloom.operators.joins import lookup_join
 
 SLOT_BITS = 20
 WARM_UP_TEXTS = 256
@@ -32,12 +38,13 @@ WARM_UP_TEXT_BYTES = 4096
 
 _ORDERS = (1, 2, 4)
 _N_PREDICTORS = len(_ORDERS) + 1
-_PREDICTOR_MARKS = np.arange(_N_PREDICTORS, dtype=np.uint64)[:, None] << 5
+_PREDICTOR_MARKS = np.arange(_N_PREDICTORS, dtype=np.uint64)[:, None] << 56
 _HISTORY = 8
 # No UTF-8 text holds this byte. Predicting it after the last one makes the scores of all texts a distribution.
 _END = b"\xff"
 # For each depth in a word, which of the mixer's sets of weights is used.
 _GATES = np.eye(4, dtype=np.float32)[[0, 1, 1, 2, 2, 3, 3, 3]]
+_EVEN_WEIGHTS = np.full((_GATES.shape[1], _N_PREDICTORS * 8), 1 / _N_PREDICTORS, np.float32)
 _MAX_LOG_ODDS = 12
 _LOG_ODDS_UNIT = np.float32(_MAX_LOG_ODDS / 127)
 _MIXER_RATE = 0.002
@@ -45,10 +52,11 @@ _MAP_RATE = 0.02
 _STEP_BYTES = 64
 _LANES = 48
 _COUNTED_BYTES = 2**19
-_N_SHARDS = 1024
-_TALLY = "shard int, filled binary, counts binary"
-# A task hands its counts over after so many bytes, before 32 bits could overflow.
-_TALLY_BYTES = 2**28
+# How often a byte followed a context. A context is its own bytes and the mark of its predictor, so no two are alike.
+_COUNT = np.dtype([("context", ">i8"), ("value", "u1"), ("n", ">i8")])
+# A task hands its counts over once it holds so many.
+_TALLY_COUNTS = 2**20
+_SLOTS_AT_ONCE = 2**12
 # Each byte's bits as -1 and 1.
 _SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) - 1
 # A slot serves half a byte. It holds a binary tree of 15 nodes, numbered from 1, and each value takes a path in it.
@@ -58,15 +66,70 @@ _SUM_PER_BIT = np.tile(np.eye(8, dtype=np.float32), (_N_PREDICTORS, 1)) * _LOG_O
 _SPREAD_PER_BIT = _SUM_PER_BIT.T.copy()
 
 
+class ContextTable:
+    """The log odds after some contexts. A context has a slot for a byte's first half, and one after each such half."""
+
+    def __init__(self, counts: np.ndarray) -> None:
+        self.counts = counts
+
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """Each context's first slot. Unknown ones get slot 0, whose odds are even."""
+        return self._index.get_indexer(contexts.ravel()).reshape(contexts.shape) + 1
+
+    def odds(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The eight log odds on each value's path, packed into one number."""
+        second_slots, paths = self._trees
+        first = slots << 4 | values >> 4
+        second = second_slots.take(first).astype(np.intp) << 4 | values & 15
+        return np.stack([paths.take(first), paths.take(second)], axis=-1).view(np.int64)[..., 0]
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(pd.unique(self.counts["context"].astype(np.int64)))
+
+    @cached_property
+    def _trees(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each cell, which is a slot and the half byte that follows: the next slot, and its path's log odds."""
+        values, n = self.counts["value"], self.counts["n"].astype(np.float64)
+        first = self.find(self.counts["context"].astype(np.int64)) << 4 | values >> 4
+        numbers, followed = pd.factorize(first)
+        n_first = len(self._index) + 1
+        second_slots = np.zeros(16 * n_first, np.int32)
+        second_slots[followed] = n_first + np.arange(len(followed))
+        cells = np.concatenate([first, (n_first + numbers) << 4 | values & 15])
+        order = cells.argsort(kind="stable")
+        cells, n = cells[order], n.take(order, mode="wrap")
+        paths = np.empty(16 * (n_first + len(followed)), np.int32)
+        for start in range(0, len(paths), 16 * _SLOTS_AT_ONCE):
+            share = paths[start : start + 16 * _SLOTS_AT_ONCE]
+            inside = slice(*cells.searchsorted([start, start + len(share)]))
+            share[:] = _path_odds(np.bincount(cells[inside] - start, n[inside], len(share)))
+        return second_slots, paths
+
+
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' log odds, 16 bytes per slot, and the weights with which the mixer starts each text."""
+    """The frequent contexts, the stored counts of any others, and the weights with which the mixer starts each text."""
 
-    log_odds: np.ndarray
+    frequent: ContextTable
+    rare: DataFrame | None
+    weights: np.ndarray
+
+    def score(self, texts: Sequence[bytes]) -> list[tuple[float, float]]:
+        """Each text's log10 probability and bits per byte. For more than a few texts, use ``score_texts``."""
+        rare = _fetch(self.rare, _count(texts))
+        return _Mixer(self.frequent, ContextTable(rare), self.weights).score(texts)
+
+
+@dataclass(frozen=True)
+class _Mixer:
+    """Reads texts whose known contexts are all in one of two tables."""
+
+    frequent: ContextTable
+    rare: ContextTable
     weights: np.ndarray
 
     def score(self, texts: Sequence[bytes]) -> list[tuple[float, float]]:
-        """Each text's log10 probability and bits per byte."""
         nats, _ = self.read(texts)
         return [(-cost / log(10), cost / log(2) / (len(text) + 1)) for cost, text in zip(nats, texts, strict=True)]
 
@@ -85,10 +148,8 @@ class MixingModel:
             window = b"".join(windows)
             n = len(window) // (_HISTORY + _STEP_BYTES)
             values, history, depth = _contexts(window, n)
-            contexts = np.stack([_last_bytes(history, n_bytes) for n_bytes in (*_ORDERS, depth.ravel())])
-            cells = _cells(contexts << 8 | _PREDICTOR_MARKS, values, len(self.log_odds))
             # A row for each byte, with the eight bits of each predictor.
-            inputs = self._path_odds.take(cells, mode="clip").T.copy().view(np.int8).astype(np.float32)
+            inputs = self._odds(_marked(history, depth.ravel()), values).T.copy().view(np.int8).astype(np.float32)
             signs, gates = _SIGNS.take(values, axis=0), _GATES.take(depth, axis=0)
 
             weighted = (gates @ weights[:n]).reshape(inputs.shape)
@@ -110,40 +171,34 @@ class MixingModel:
             spent[:n] += costs.sum(axis=1)
         return nats, weights
 
-    @cached_property
-    def _path_odds(self) -> np.ndarray:
-        """The four log odds on each value's path packed together, so that one lookup serves half a byte."""
-        return self.log_odds.reshape(-1, 16).take(_PATHS.ravel(), axis=1).view(np.int32).ravel()
+    def _odds(self, contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        slots = self.frequent.find(contexts)
+        odds = self.frequent.odds(slots, values)
+        if len(self.rare.counts):
+            missing = np.flatnonzero(slots == 0)
+            odds.put(missing, self.rare.odds(self.rare.find(contexts.take(missing)), values.take(missing, mode="wrap")))
+        return odds
 
 
 def fit_mixing_model(
     training: DataFrame, slot_bits: int = SLOT_BITS, warm_up_texts: int = WARM_UP_TEXTS
 ) -> MixingModel:
-    """Count the contexts of every byte of every training text, in a table of ``2 ** slot_bits`` slots.
+    """Count the contexts of every byte of every training text exactly, and learn the mixer's starting weights.
+
+    At most ``2 ** slot_bits`` counts are broadcast, which has no effect on the result. A null text is empty, and
+    repeated rows count each time. Without rows, all bits start out equally likely.
 
-    A null text is empty, and repeated rows count each time. Without rows, all bits start out equally likely. Only the
-    mixer's starting weights come from a sample: at most ``warm_up_texts`` texts of up to ``WARM_UP_TEXT_BYTES``. Their
-    own counts are left out meanwhile, or the mixer would learn to trust contexts that it only remembers.
+    The weights come from a sample: at most ``warm_up_texts`` texts of up to ``WARM_UP_TEXT_BYTES``. Their own counts
+    are left out meanwhile, or the mixer would learn to trust contexts that it only remembers.
     """
-    prepare(training.sparkSession)
-    n_cells = 16 << slot_bits
-    texts = training.select(text_bytes().alias("text"))
-    tallies = map_rows(texts, partial(_tally, n_cells=n_cells), _TALLY)
-    by_shard = tallies.repartition("shard").sortWithinPartitions("shard")
-    counts = np.zeros((_N_SHARDS, n_cells // _N_SHARDS), np.float32)
-    for shard, filled, values in map_rows(by_shard, partial(_add_up, n_cells=n_cells), _TALLY).collect():
-        _add_cells(counts[shard], filled, values)
-
-    draw = F.xxhash64("text")
-    eligible = texts.where((F.length("text") <= WARM_UP_TEXT_BYTES) & (draw % 8 == 0))
-    sample = dict.fromkeys(bytes(text) for (text,) in eligible.orderBy(draw).take(warm_up_texts))
-    log_odds = _log_odds(counts)
-    _count(counts.ravel(), list(sample), -1)
-    even_weights = np.full((_GATES.shape[1], _N_PREDICTORS * 8), 1 / _N_PREDICTORS, np.float32)
-    model = MixingModel(_log_odds(counts), even_weights)
-    for text in sample:
-        model.weights[:] = model.read([text])[1][0]
-    return replace(model, log_odds=log_odds)
+    with Steps(training.sparkSession) as steps:
+        texts = training.select(text_bytes().alias("text"))
+        counts = steps.store(_add_up(texts.mapInArrow(_tally, "context long, value short, n long")))
+        too_low = _level_too_low(counts, 2**slot_bits)
+        broadcast = counts.where(F.col("level") > too_low).select("counts").toArrow()
+        frequent = ContextTable(np.frombuffer(b"".join(broadcast["counts"].to_pylist()), _COUNT))
+        rare = steps.keep(counts).where(F.col("level") <= too_low).drop("level") if too_low >= 0 else None
+    return MixingModel(frequent, rare, _starting_weights(training, frequent, rare, warm_up_texts))
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -151,9 +206,90 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     A null text is empty. Each row is scored on its own, so equal texts get equal scores.
     """
-    shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
-    score = per_batch(lambda texts: shared.value.score(texts), "struct<score: double, bits_per_byte: double>")
-    return with_fields(docs, score(text_bytes()))
+    frequent = prepare(docs.sparkSession).sparkContext.broadcast(model.frequent)
+    score = partial(_score, frequent=frequent, weights=model.weights)
+    score = per_batch(score, "struct<score: double, bits_per_byte: double>")
+    if model.rare is None:
+        return with_fields(docs, score(text_bytes()))
+    with Steps(docs.sparkSession) as steps:
+        texts = _with_rare_counts(docs, frequent, model.rare, steps)
+        scores = steps.result(with_fields(texts, score("text", "counts")).select("key", "score", "bits_per_byte"))
+    frequent.destroy()
+    rows, found = look_up(docs, text_key(), scores)
+    return with_fields(rows, F.col(found)).drop(found)
+
+
+def _starting_weights(training: DataFrame, frequent: ContextTable, rare: DataFrame | None, n_texts: int) -> np.ndarray:
+    texts, draw = training.select(text_bytes().alias("text")), F.xxhash64("text")
+    eligible = texts.where((F.length("text") <= WARM_UP_TEXT_BYTES) & (draw % 8 == 0))
+    sample = list(dict.fromkeys(bytes(text) for (text,) in eligible.orderBy(draw).take(n_texts)))
+    own = _count(sample)
+    mixer = _untrained_without(own, frequent.counts, _fetch(rare, own))
+    for text in sample:
+        mixer.weights[:] = mixer.read([text])[1][0]
+    return mixer.weights
+
+
+def _untrained_without(own: np.ndarray, *totals: np.ndarray) -> _Mixer:
+    """A mixer for texts with the counts ``own`` that knows only what all other texts say about their contexts."""
+    wanted, taken = ContextTable(own), own.copy()
+    taken["n"] *= -1
+    known = [counts[wanted.find(counts["context"].astype(np.int64)) > 0] for counts in totals]
+    others = ContextTable(np.concatenate([*known, taken], dtype=_COUNT))
+    return _Mixer(others, ContextTable(own[:0]), _EVEN_WEIGHTS.copy())
+
+
+def _score(texts: list[bytes], counts: Sequence = (), *, frequent: Broadcast, weights: np.ndarray) -> list[tuple]:
+    return _Mixer(frequent.value, ContextTable(_unpack(counts)), weights).score(texts)
+
+
+def _with_rare_counts(docs: DataFrame, frequent: Broadcast, rare: DataFrame, steps: Steps) -> DataFrame:
+    """Each distinct text with its key and the packed counts of its rare contexts, null if training saw none of them."""
+    distinct = docs.select(text_key().alias("key"), text_bytes().alias("text")).dropDuplicates(["key"])
+    texts = steps.store(distinct.withColumn("number", F.monotonically_increasing_id()))
+    needs = texts.select("number", "text").mapInArrow(partial(_needs, frequent=frequent), "number long, context long")
+    found = lookup_join(needs, rare.hint("shuffle_hash"), "context").select("number", "counts").repartition("number")
+    found = steps.store(found.groupBy("number").agg(F.listagg("counts").alias("counts")))
+    return texts.join(found.hint("merge"), "number", "left").drop("number")
+
+
+def _needs(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The contexts of each text that were not broadcast."""
+    for batch in batches:
+        numbers = batch["number"].to_numpy()
+        for owners, _, history, depth in _places(batch["text"].to_pylist()):
+            *shorter, longest, word = _marked(history, depth)
+            # The end of a frequent context is frequent too.
+            unsure = np.flatnonzero(frequent.value.find(longest) == 0)
+            missing = [(longest, unsure), (word, np.flatnonzero(frequent.value.find(word) == 0))]
+            missing += [(contexts, unsure[frequent.value.find(contexts[unsure]) == 0]) for contexts in shorter]
+            for contexts, places in missing:
+                needs = pa.table({"number": numbers[owners[places]], "context": contexts[places]})
+                yield from needs.group_by(needs.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _fetch(rare: DataFrame | None, own: np.ndarray) -> np.ndarray:
+    """The stored counts of the contexts that ``own`` has."""
+    if rare is None:
+        return _unpack([])
+    wanted = rare.sparkSession.createDataFrame(pa.table({"context": own["context"].astype(np.int64)}))
+    return _unpack(rare.join(wanted, "context", "semi").toArrow()["counts"].to_pylist())
+
+
+def _unpack(packed: Sequence[bytes | None]) -> np.ndarray:
+    """The counts that some texts brought along, each once."""
+    counts = np.frombuffer(b"".join(filter(None, packed)), _COUNT)
+    return _distinct(counts)[0]
+
+
+def _level_too_low(counts: DataFrame, limit: int) -> int:
+    """The contexts above this level of frequency have at most ``limit`` counts. A histogram spares sorting them."""
+    n_bytes = 0
+    for level, size in sorted(counts.groupBy("level").agg(F.sum(F.length("counts"))).collect(), reverse=True):
+        n_bytes += size
+        if n_bytes > limit * _COUNT.itemsize:
+            return level
+    return -1
 
 
 def _lay_out(texts: Sequence[bytes]) -> tuple[list[list[bytes]], dict[int, list[tuple[int, int, int]]]]:
@@ -198,95 +334,83 @@ def _last_bytes(history: np.ndarray, n_bytes: np.ndarray | int, out_of: int = _H
     return history >> 8 * (out_of - n_bytes)
 
 
-def _cells(contexts: np.ndarray, values: np.ndarray, n_cells: int) -> np.ndarray:
-    """A cell is the slot of a context together with the half byte that follows. Each row of contexts, which bear the
-    mark of their predictor, gives a row of cells for either half.
-    """
-    halves = np.stack([values >> 4, values & 15]).astype(np.uint64)
-    cells = contexts[:, None].repeat(2, axis=1)
-    cells[:, 1] |= 16 | halves[0]
-    cells *= np.uint64(0x9E3779B97F4A7C15)
-    cells >>= 65 - n_cells.bit_length()
-    cells &= ~np.uint64(15)
-    cells |= halves
-    return cells.view(np.int64).reshape(2 * len(contexts), len(values))
-
+def _marked(history: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """A row of contexts for each predictor."""
+    contexts = np.stack([_last_bytes(history, n_bytes) for n_bytes in (*_ORDERS, depth)])
+    return (contexts | _PREDICTOR_MARKS).view(np.int64)
 
-def _count(counts: np.ndarray, texts: Sequence[bytes], times: int = 1) -> None:
-    """Most pairs of a context and its next byte recur within a block, so only the distinct ones visit the table."""
-
-    def distinct(contexts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pairs, n = np.unique(contexts << 8 | values, return_counts=True)
-        return pairs >> 8, pairs.astype(np.uint8), (n * times).astype(counts.dtype)
-
-    def add(mark: np.ndarray, contexts: np.ndarray, values: np.ndarray, n: np.ndarray) -> None:
-        for cells in _cells(contexts[None] << 8 | mark, values, len(counts)):
-            np.add.at(counts, cells, n)
 
+def _places(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Block by block, for each byte and each end of a text: the text's number, the byte, its history and its depth."""
     padded = b"".join(bytes(_HISTORY) + text + _END for text in texts)
     is_text = np.frombuffer(b"".join(bytes(_HISTORY) + b"\1" * len(text + _END) for text in texts), bool)[_HISTORY:]
+    sizes = [_HISTORY + len(text) + len(_END) for text in texts]
+    owners = np.arange(len(texts), dtype=np.int32).repeat(sizes)[_HISTORY:]
     for start in range(0, len(is_text), _COUNTED_BYTES):
-        block = _contexts(padded[start : start + _HISTORY + _COUNTED_BYTES], 1)
-        values, history, depth = (part.ravel()[is_text[start : start + _COUNTED_BYTES]] for part in block)
-        add(_PREDICTOR_MARKS[-1], *distinct(_last_bytes(history, depth), values))
-        longest, values, n = distinct(_last_bytes(history, max(_ORDERS)), values)
-        for mark, order in zip(_PREDICTOR_MARKS, _ORDERS, strict=False):
-            add(mark, _last_bytes(longest, order, out_of=max(_ORDERS)), values, n)
-
-
-def _blocks(texts: Iterator[tuple]) -> Iterator[tuple[list[bytes], int]]:
-    """Enough whole texts at a time to fill a counted block, with their size."""
-    block, n_bytes = [], 0
-    for (text,) in texts:
-        size = _HISTORY + len(text) + len(_END)
-        if block and n_bytes + size > _COUNTED_BYTES:
-            yield block, n_bytes
-            block, n_bytes = [], 0
-        block.append(text)
-        n_bytes += size
-    if block:
-        yield block, n_bytes
-
-
-def _tally(texts: Iterator[tuple], n_cells: int) -> Iterator[tuple]:
-    blocks = _blocks(texts)
-    for first in blocks:
-        counts, n_bytes = np.zeros(n_cells, np.uint32), 0
-        for block, size in chain([first], blocks):
-            _count(counts, block)
-            if (n_bytes := n_bytes + size) >= _TALLY_BYTES:
-                break
-        for shard, share in enumerate(counts.reshape(_N_SHARDS, -1)):
-            yield from _filled_cells(shard, share)
-
-
-def _add_up(tallies: Iterator[tuple], n_cells: int) -> Iterator[tuple]:
-    for shard, parts in groupby(tallies, itemgetter(0)):
-        totals = np.zeros(n_cells // _N_SHARDS)
-        for _, filled, values in parts:
-            _add_cells(totals, filled, values)
-        yield from _filled_cells(shard, totals)
-
-
-def _filled_cells(shard: int, counts: np.ndarray) -> Iterator[tuple]:
-    """A shard's counts as a bitmap of the cells in use and their values."""
-    filled = counts > 0
-    if filled.any():
-        yield shard, np.packbits(filled).tobytes(), counts[filled].astype(np.float32).tobytes()
-
-
-def _add_cells(counts: np.ndarray, filled: bytes, values: bytes) -> None:
-    counts[np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool).nonzero()] += np.frombuffer(values, np.float32)
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """Turn each slot's counts into the log odds at its 15 nodes. Few counts give odds near even."""
-    table = np.zeros((_N_SHARDS, counts.size // _N_SHARDS // 16, 16), np.int8)
-    for shard, below in zip(table, counts.reshape(table.shape), strict=True):
-        below = np.maximum(below, 0)
-        for first_node in (8, 4, 2, 1):
-            zeros, ones = below[:, 0::2], below[:, 1::2]
-            odds = np.log((ones + 0.1) / (zeros + 0.1)) / _LOG_ODDS_UNIT
-            shard[:, first_node : 2 * first_node] = np.rint(odds).clip(-127, 127)
-            below = zeros + ones
-    return table.ravel()
+        inside = slice(start, start + _COUNTED_BYTES)
+        block = owners[inside], *_contexts(padded[start : start + _HISTORY + _COUNTED_BYTES], 1)
+        yield tuple(part.ravel()[is_text[inside]] for part in block)
+
+
+def _block_counts(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+    for _, values, history, depth in _places(texts):
+        for mark, n_bytes in zip(_PREDICTOR_MARKS, (*_ORDERS, depth), strict=True):
+            pairs, n = np.unique(_last_bytes(history, n_bytes) << 8 | values, return_counts=True)
+            counts = np.empty(len(pairs), _COUNT)
+            counts["context"], counts["value"], counts["n"] = pairs >> 8 | mark, pairs & 255, n
+            yield counts
+
+
+def _count(texts: Sequence[bytes]) -> np.ndarray:
+    return _sum(list(_block_counts(texts)))
+
+
+def _sum(parts: list[np.ndarray]) -> np.ndarray:
+    counts = np.frombuffer(b"".join(parts), _COUNT)
+    totals, numbers = _distinct(counts)
+    totals["n"] = np.bincount(numbers, counts["n"])
+    return totals
+
+
+def _distinct(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One entry for each context and byte, and which of them each given entry belongs to."""
+    contexts, _ = pd.factorize(counts["context"].astype(np.int64))
+    numbers, pairs = pd.factorize(contexts << 8 | counts["value"])
+    places = np.empty(len(pairs), np.intp)
+    places[numbers] = np.arange(len(counts))
+    return counts.take(places), numbers
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        counts, kinds = _sum(parts), {"context": np.int64, "value": np.int16, "n": np.int64}
+        return pa.record_batch({name: counts[name].astype(kind) for name, kind in kinds.items()})
+
+    held = []
+    for batch in batches:
+        for counts in _block_counts(batch["text"].to_pylist()):
+            held.append(counts)
+            if sum(map(len, held)) >= _TALLY_COUNTS:
+                yield summed(held)
+                held = []
+    yield summed(held)
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    """A row for each context, with its level of frequency and its counts packed as ``_COUNT``."""
+    totals = tallies.groupBy("context", "value").agg(F.sum("n").alias("n")).repartition("context")
+    packed = F.unhex(F.concat(*(F.lpad(F.hex(name), 2 * _COUNT[name].itemsize, "0") for name in _COUNT.names)))
+    level = F.floor(F.log2(F.sum("n")) * 8)
+    return totals.groupBy("context").agg(level.alias("level"), F.listagg(packed).alias("counts"))
+
+
+def _path_odds(counts: np.ndarray) -> np.ndarray:
+    """Turn each slot's 16 counts into the four log odds on each value's path. Few counts give odds near even."""
+    below = counts.reshape(-1, 16).T.astype(np.float32, order="C")
+    nodes = np.zeros(below.shape, np.int8)
+    for first_node in (8, 4, 2, 1):
+        zeros, ones = below[0::2], below[1::2]
+        odds = np.log((ones + 0.1) / (zeros + 0.1)) / _LOG_ODDS_UNIT
+        nodes[first_node : 2 * first_node] = np.rint(odds).clip(-127, 127)
+        below = zeros + ones
+    return nodes[_PATHS.ravel()].T.copy().view(np.int32).ravel()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from math import log10
 
 import numpy as np
@@ -35,17 +36,23 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, monkeypatch, length)
 def test_counting_by_blocks_equals_counting_byte_by_byte(monkeypatch, block_bytes):
     monkeypatch.setattr(context_mixing, "_COUNTED_BYTES", block_bytes)
     texts = [b"", prose("short", 40, "ab").encode(), "\0\0 unüberwindbarkeiten\n\0".encode(), b"", b"a" * 70]
-    found, expected = np.zeros((2, 2**16), np.uint32)
+    expected = Counter()
     for text in texts:
         padded = bytes(8) + text + b"\xff"
         for at in range(8, len(padded)):
             depth = next((n for n in range(7) if padded[at - 1 - n] <= ord(" ")), 7)
-            contexts = np.uint64([[int.from_bytes(padded[at - n : at], "little")] for n in (1, 2, 4, depth)])
-            marked = contexts << 8 | context_mixing._PREDICTOR_MARKS
-            np.add.at(expected, context_mixing._cells(marked, np.uint8([padded[at]]), len(expected)), 1)
-    for block, _ in context_mixing._blocks(zip(texts)):
-        context_mixing._count(found, block)
-    assert np.array_equal(found, expected)
+            for predictor, n in enumerate((1, 2, 4, depth)):
+                expected[predictor << 56 | int.from_bytes(padded[at - n : at], "little"), padded[at]] += 1
+    assert sorted(context_mixing._count(texts).tolist()) == sorted((*pair, n) for pair, n in expected.items())
+
+
+def test_scores_are_the_same_however_few_counts_are_broadcast(spark, model):
+    cramped = fit_mixing_model(documents(spark, TRAINING), slot_bits=10)
+    texts = [prose("new", 300, "abcdefgh"), prose("foreign", 50), TRAINING[0][1]]
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), *odd_rows()]))
+    found, expected = (values_of(score_texts(docs, each), "doc_id", "score") for each in (cramped, model))
+    assert found == [(doc_id, pytest.approx(score, rel=1e-6)) for doc_id, score in expected]
+    assert np.allclose(cramped.score([texts[0].encode()]), model.score([texts[0].encode()]), rtol=1e-6)
 
 
 def test_familiar_text_costs_about_its_entropy_and_foreign_text_more(model):
