@@ -8,7 +8,7 @@ corrects its output. Both go on learning while a text is read, a few bytes at a
 scored. They start afresh for each text, so a score does not depend on how the rows are partitioned.
 
 The counts grow with the corpus and stay a table. Those of the most frequent contexts, a bounded number, are broadcast
-as a hash table. All others are joined to the texts that need them.
+as a hash table. All others are joined to the groups of texts that need them.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import zip_longest
-from math import log
+from itertools import groupby, zip_longest
+from math import ceil, log
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import look_up, text_bytes, text_key, with_fields
-from orderloom.llm.runtime import Steps, per_batch, prepare
+from orderloom.llm.runtime import Steps, map_rows, per_batch, prepare
 from orderloom.operators.joins import lookup_join
 
 SLOT_BITS = 20
-WARM_UP_TEXTS = 256
-WARM_UP_TEXT_BYTES = 4096
 
 _ORDERS = (1, 2, 4)
 _N_PREDICTORS = len(_ORDERS) + 1
@@ -52,6 +51,14 @@ _MAP_RATE = 0.02
 _STEP_BYTES = 64
 _LANES = 48
 _COUNTED_BYTES = 2**19
+# Texts meet their rare counts in groups of about this size. A group learns weights in lanes of about this length.
+_GROUP_BYTES = 2**21
+_LANE_BYTES = 2**16
+_MIN_GROUPS = 8
+# A group's rare counts are packed into so many rows, which keeps each of them small.
+_GROUP_PARTS = 256
+# Whole numbers add up alike in any order, which doubles do not.
+_WEIGHT_SCALE = 2**24
 # How often a byte followed a context. A context is its own bytes and the mark of its predictor, so no two are alike.
 _COUNT = np.dtype([("context", ">i8"), ("value", "u1"), ("n", ">i8")])
 # A task hands its counts over once it holds so many.
@@ -133,12 +140,15 @@ class _Mixer:
         nats, _ = self.read(texts)
         return [(-cost / log(10), cost / log(2) / (len(text) + 1)) for cost, text in zip(nats, texts, strict=True)]
 
-    def read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def read(
+        self, texts: Sequence[bytes], n_lanes: int = _LANES, keep_weights: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The cost in nats of each text, and the weights with which each lane ends.
 
-        Texts are read side by side in lanes. When one ends, its lane is reset and goes on with the next.
+        Texts are read side by side in lanes. When one ends, its lane is reset and goes on with the next. With
+        ``keep_weights``, that one starts from the weights learned so far.
         """
-        tracks, endings = _lay_out(texts)
+        tracks, endings = _lay_out(texts, n_lanes)
         nats, spent = np.zeros(len(texts)), np.zeros(len(tracks))
         weights = np.repeat(self.weights[None], len(tracks), axis=0)
         corrections = np.zeros((len(tracks), 8, 2 * _MAX_LOG_ODDS + 1), np.float32)
@@ -150,6 +160,9 @@ class _Mixer:
             values, history, depth = _contexts(window, n)
             # A row for each byte, with the eight bits of each predictor.
             inputs = self._odds(_marked(history, depth.ravel()), values).T.copy().view(np.int8).astype(np.float32)
+            # The padding after a text's end must teach the mixer nothing.
+            for lane, _, n_bytes in endings[step]:
+                inputs[lane * _STEP_BYTES + n_bytes : (lane + 1) * _STEP_BYTES] = 0
             signs, gates = _SIGNS.take(values, axis=0), _GATES.take(depth, axis=0)
 
             weighted = (gates @ weights[:n]).reshape(inputs.shape)
@@ -167,7 +180,9 @@ class _Mixer:
             for lane, text, n_bytes in endings[step]:
                 nats[text] = spent[lane] + costs[lane, : 8 * n_bytes].sum()
                 if len(tracks[lane]) > step + 1:
-                    weights[lane], corrections[lane], spent[lane], costs[lane] = self.weights, 0, 0, 0
+                    corrections[lane], spent[lane], costs[lane] = 0, 0, 0
+                    if not keep_weights:
+                        weights[lane] = self.weights
             spent[:n] += costs.sum(axis=1)
         return nats, weights
 
@@ -180,16 +195,15 @@ class _Mixer:
         return odds
 
 
-def fit_mixing_model(
-    training: DataFrame, slot_bits: int = SLOT_BITS, warm_up_texts: int = WARM_UP_TEXTS
-) -> MixingModel:
+def fit_mixing_model(training: DataFrame, slot_bits: int = SLOT_BITS) -> MixingModel:
     """Count the contexts of every byte of every training text exactly, and learn the mixer's starting weights.
 
     At most ``2 ** slot_bits`` counts are broadcast, which has no effect on the result. A null text is empty, and
     repeated rows count each time. Without rows, all bits start out equally likely.
 
-    The weights come from a sample: at most ``warm_up_texts`` texts of up to ``WARM_UP_TEXT_BYTES``. Their own counts
-    are left out meanwhile, or the mixer would learn to trust contexts that it only remembers.
+    The weights are learned from every distinct training text, whole, in groups that are chosen by content, and then
+    averaged. A group's own counts are left out meanwhile, or the mixer would learn to trust contexts that it only
+    remembers.
     """
     with Steps(training.sparkSession) as steps:
         texts = training.select(text_bytes().alias("text"))
@@ -198,7 +212,7 @@ def fit_mixing_model(
         broadcast = counts.where(F.col("level") > too_low).select("counts").toArrow()
         frequent = ContextTable(np.frombuffer(b"".join(broadcast["counts"].to_pylist()), _COUNT))
         rare = steps.keep(counts).where(F.col("level") <= too_low).drop("level") if too_low >= 0 else None
-    return MixingModel(frequent, rare, _starting_weights(training, frequent, rare, warm_up_texts))
+    return MixingModel(frequent, rare, _starting_weights(training, frequent, rare))
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -207,27 +221,38 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     A null text is empty. Each row is scored on its own, so equal texts get equal scores.
     """
     frequent = prepare(docs.sparkSession).sparkContext.broadcast(model.frequent)
-    score = partial(_score, frequent=frequent, weights=model.weights)
-    score = per_batch(score, "struct<score: double, bits_per_byte: double>")
+    weights, fields = model.weights, "score double, bits_per_byte double"
     if model.rare is None:
+        score = per_batch(lambda texts: _score(texts, (), frequent, weights), fields)
         return with_fields(docs, score(text_bytes()))
     with Steps(docs.sparkSession) as steps:
-        texts = _with_rare_counts(docs, frequent, model.rare, steps)
-        scores = steps.result(with_fields(texts, score("text", "counts")).select("key", "score", "bits_per_byte"))
+        score = partial(_score_groups, frequent=frequent, weights=weights)
+        scores = steps.result(map_rows(_in_groups(docs, frequent, model.rare, steps), score, f"key binary, {fields}"))
     frequent.destroy()
     rows, found = look_up(docs, text_key(), scores)
     return with_fields(rows, F.col(found)).drop(found)
 
 
-def _starting_weights(training: DataFrame, frequent: ContextTable, rare: DataFrame | None, n_texts: int) -> np.ndarray:
-    texts, draw = training.select(text_bytes().alias("text")), F.xxhash64("text")
-    eligible = texts.where((F.length("text") <= WARM_UP_TEXT_BYTES) & (draw % 8 == 0))
-    sample = list(dict.fromkeys(bytes(text) for (text,) in eligible.orderBy(draw).take(n_texts)))
-    own = _count(sample)
-    mixer = _untrained_without(own, frequent.counts, _fetch(rare, own))
-    for text in sample:
-        mixer.weights[:] = mixer.read([text])[1][0]
-    return mixer.weights
+def _starting_weights(training: DataFrame, frequent: ContextTable, rare: DataFrame | None) -> np.ndarray:
+    if training.isEmpty():
+        return _EVEN_WEIGHTS.copy()
+    shared = training.sparkSession.sparkContext.broadcast(frequent)
+    with Steps(training.sparkSession) as steps:
+        groups = _in_groups(training, shared, rare, steps)
+        learned = map_rows(groups, partial(_learn, frequent=shared), "place int, total long, n_lanes long")
+        means = learned.groupBy("place").agg(F.sum("total") / F.sum("n_lanes") / _WEIGHT_SCALE).collect()
+    shared.destroy()
+    return np.float32([mean for _, mean in sorted(means)]).reshape(_EVEN_WEIGHTS.shape)
+
+
+def _learn(rows: Iterator[tuple], frequent: Broadcast) -> Iterator[tuple]:
+    """For each group and each weight, the sum of the values with which the group's lanes end."""
+    for _, texts, counts in _groups(rows):
+        mixer = _untrained_without(_count(texts), frequent.value.counts, _unpack(counts))
+        n_lanes = ceil(sum(len(text) + len(_END) for text in texts) / _LANE_BYTES)
+        _, weights = mixer.read(texts, n_lanes, keep_weights=True)
+        totals = np.rint(weights * _WEIGHT_SCALE).astype(np.int64).sum(axis=0)
+        yield from ((place, total, len(weights)) for place, total in enumerate(totals.ravel().tolist()))
 
 
 def _untrained_without(own: np.ndarray, *totals: np.ndarray) -> _Mixer:
@@ -239,24 +264,44 @@ def _untrained_without(own: np.ndarray, *totals: np.ndarray) -> _Mixer:
     return _Mixer(others, ContextTable(own[:0]), _EVEN_WEIGHTS.copy())
 
 
-def _score(texts: list[bytes], counts: Sequence = (), *, frequent: Broadcast, weights: np.ndarray) -> list[tuple]:
+def _score(texts: Sequence[bytes], counts: Sequence, frequent: Broadcast, weights: np.ndarray) -> list[tuple]:
     return _Mixer(frequent.value, ContextTable(_unpack(counts)), weights).score(texts)
 
 
-def _with_rare_counts(docs: DataFrame, frequent: Broadcast, rare: DataFrame, steps: Steps) -> DataFrame:
-    """Each distinct text with its key and the packed counts of its rare contexts, null if training saw none of them."""
-    distinct = docs.select(text_key().alias("key"), text_bytes().alias("text")).dropDuplicates(["key"])
-    texts = steps.store(distinct.withColumn("number", F.monotonically_increasing_id()))
-    needs = texts.select("number", "text").mapInArrow(partial(_needs, frequent=frequent), "number long, context long")
-    found = lookup_join(needs, rare.hint("shuffle_hash"), "context").select("number", "counts").repartition("number")
-    found = steps.store(found.groupBy("number").agg(F.listagg("counts").alias("counts")))
-    return texts.join(found.hint("merge"), "number", "left").drop("number")
+def _score_groups(rows: Iterator[tuple], frequent: Broadcast, weights: np.ndarray) -> Iterator[tuple]:
+    for keys, texts, counts in _groups(rows):
+        yield from ((key, *score) for key, score in zip(keys, _score(texts, counts, frequent, weights), strict=True))
+
+
+def _in_groups(docs: DataFrame, frequent: Broadcast, rare: DataFrame | None, steps: Steps) -> DataFrame:
+    """Rows of (group, key, text, counts), group by group. Each holds a distinct text, or rare counts for its group."""
+    n_bytes = docs.agg(F.sum(F.length(text_bytes()) + _STEP_BYTES)).first()[0] or 0
+    group = F.pmod(F.xxhash64("key"), F.lit(max(_MIN_GROUPS, ceil(n_bytes / _GROUP_BYTES)))).alias("group")
+    rows = docs.select(text_bytes().alias("text")).distinct().withColumn("key", text_key())
+    rows = rows.select(group, "key", "text", F.lit(None).cast("binary").alias("counts"))
+    if rare is not None:
+        rows = steps.store(rows)
+        needs = rows.select("group", "text").mapInArrow(partial(_needs, frequent=frequent), "group long, context long")
+        part = F.pmod(F.xxhash64("context"), F.lit(_GROUP_PARTS)).alias("part")
+        found = lookup_join(needs, rare.hint("shuffle_hash"), "context").select("group", part, "counts")
+        packed = found.repartition("group", "part").distinct().groupBy("group", "part").agg(F.listagg("counts"))
+        packed = steps.store(packed.drop("part").toDF("group", "counts"))
+        rows = rows.unionByName(packed, allowMissingColumns=True)
+    return rows.repartition("group").sortWithinPartitions("group")
+
+
+def _groups(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Each group's keys and texts, in an order that does not depend on how they arrived, and its packed counts."""
+    for _, group in groupby(rows, itemgetter(0)):
+        members = list(group)
+        texts, keys = zip(*sorted((text, key) for _, key, text, _ in members if key), strict=True)
+        yield keys, texts, [counts for *_, counts in members]
 
 
 def _needs(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The contexts of each text that were not broadcast."""
+    """The contexts of each group that were not broadcast."""
     for batch in batches:
-        numbers = batch["number"].to_numpy()
+        groups = batch["group"].to_numpy()
         for owners, _, history, depth in _places(batch["text"].to_pylist()):
             *shorter, longest, word = _marked(history, depth)
             # The end of a frequent context is frequent too.
@@ -264,7 +309,7 @@ def _needs(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[p
             missing = [(longest, unsure), (word, np.flatnonzero(frequent.value.find(word) == 0))]
             missing += [(contexts, unsure[frequent.value.find(contexts[unsure]) == 0]) for contexts in shorter]
             for contexts, places in missing:
-                needs = pa.table({"number": numbers[owners[places]], "context": contexts[places]})
+                needs = pa.table({"group": groups[owners[places]], "context": contexts[places]})
                 yield from needs.group_by(needs.column_names, use_threads=False).aggregate([]).to_batches()
 
 
@@ -292,12 +337,12 @@ def _level_too_low(counts: DataFrame, limit: int) -> int:
     return -1
 
 
-def _lay_out(texts: Sequence[bytes]) -> tuple[list[list[bytes]], dict[int, list[tuple[int, int, int]]]]:
+def _lay_out(texts: Sequence[bytes], n_lanes: int) -> tuple[list[list[bytes]], dict[int, list[tuple[int, int, int]]]]:
     """Deal texts into tracks of like length, longest first. A track lists each step's bytes with their history.
 
     Also tells for each step which (lane, text) end in it, and after how many of its bytes.
     """
-    lanes = [(0, [], []) for _ in range(min(_LANES, len(texts)))]
+    lanes = [(0, [], []) for _ in range(min(n_lanes, len(texts)))]
     for text in sorted(range(len(texts)), key=lambda number: -len(texts[number])):
         _, own, track = heapq.heappop(lanes)
         length, padded = len(texts[text]) + len(_END), bytes(_HISTORY) + texts[text] + _END + bytes(_STEP_BYTES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from math import log10
 
 import numpy as np
@@ -55,6 +56,13 @@ def test_scores_are_the_same_however_few_counts_are_broadcast(spark, model):
     assert np.allclose(cramped.score([texts[0].encode()]), model.score([texts[0].encode()]), rtol=1e-6)
 
 
+def test_starting_weights_are_learned_from_long_texts_too(spark):
+    learned = fit_mixing_model(documents(spark, [(n, prose(n, 1000, "abcdefgh")) for n in range(16)]))
+    untrained = replace(learned, weights=np.full_like(learned.weights, 1 / 4))
+    texts = [prose("new", 30, "abcdefgh").encode()]
+    assert learned.score(texts)[0][1] < 0.99 * untrained.score(texts)[0][1]
+
+
 def test_familiar_text_costs_about_its_entropy_and_foreign_text_more(model):
     texts = [prose("new", 500, letters).encode() for letters in ("abcdefgh", "stuvwxyz")]
     (_, familiar), (_, foreign) = model.score(texts)
