@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.context_mixing import fit_mixing_model, score_texts
@@ -33,7 +33,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     """For every fiftieth vector, the others with the highest inner products, after rounding down to 256ths."""
     embeddings = read_table(spark, data_dir, "embeddings")
     finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
-    whole = F.transform("embedding", lambda component: F.floor(256 * component.cast("double")))
+    whole = F.when(finite, F.transform("embedding", _in_256ths))
     vectors = embeddings.where(finite).select("vec_id", whole.alias("embedding"))
     return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k)
 
@@ -112,3 +112,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     planned = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), **MIX_SETTINGS)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def _in_256ths(component: Column) -> Column:
+    """Left to itself, ``floor`` would silently clip a value to the range of longs."""
+    scaled = 256 * component.cast("double")
+    too_large = (scaled >= 2.0**63) | (scaled < -(2.0**63))
+    return F.when(too_large, F.raise_error(F.lit("A component does not fit a long."))).otherwise(F.floor(scaled))

@@ -25,6 +25,9 @@ from orderloom.llm.runtime import Steps, map_rows
 SHARD_VALUES = 2**21
 LEAF_SIZE = 256
 
+_LONG_LIMIT = 2**63
+_OVERFLOW = "A score does not fit a long. Scale the vectors down, or give them as doubles."
+
 
 class InnerProduct:
     """The score is the inner product."""
@@ -37,6 +40,10 @@ class InnerProduct:
     def best_corner(low: np.ndarray, high: np.ndarray, query: np.ndarray) -> np.ndarray:
         return np.where(query > 0, high, low)
 
+    @staticmethod
+    def largest_term(point: int, query: int) -> int:
+        return point * query
+
 
 class Euclidean:
     """The score is minus the squared distance."""
@@ -49,6 +56,10 @@ class Euclidean:
     def best_corner(low: np.ndarray, high: np.ndarray, query: np.ndarray) -> np.ndarray:
         return np.clip(query, low, high)
 
+    @staticmethod
+    def largest_term(point: int, query: int) -> int:
+        return (point + query) ** 2
+
 
 Metric = type[InnerProduct] | type[Euclidean]
 
@@ -67,8 +78,9 @@ def top_k(
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. Ties go to the smaller id. Scores
     are exact longs if both hold integers, and else doubles. A short vector is filled up with zeros, and a repeated row
     counts once. Different queries under one id share one ranking. A row takes no part if its id, its vector or a
-    component is null, or if a component is not finite or so large that a score could overflow. An empty table on
-    either side gives no rows. A shard holds about ``shard_values`` components.
+    component is null, or if a component is not finite. It is an error if an integer score among the best does not fit
+    a long, or if doubles overflow. An empty table on either side gives no rows. A shard holds about ``shard_values``
+    components.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -81,7 +93,9 @@ def top_k(
         one_per_core = min(steps.spark.sparkContext.defaultParallelism, n_vectors // leaf_size)
         n_shards = max(1, one_per_core, ceil(n_vectors * width / shard_values))
         home = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards)).cast("int")
-        probe = partial(_probe, k=k, metric=metric, skip_own_id=skip_own_id, width=width, leaf_size=leaf_size)
+        probe = partial(
+            _probe, k=k, metric=metric, skip_own_id=skip_own_id, width=width, leaf_size=leaf_size, number=number
+        )
 
         def search(visits: DataFrame) -> DataFrame:
             rows = vectors.select(home.alias("shard"), F.lit(False).alias("is_query"), "*")
@@ -91,13 +105,14 @@ def top_k(
 
         at_home = steps.store(search(queries.withColumns({"shard": home, "floor": F.lit(None).cast(number)})))
         floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(
-            F.when(F.count("*") >= k, F.min("score")).alias("floor")
+            F.when(F.count("score") >= k, F.min("score")).alias("floor")
         )
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
         away = queries.join(floors, "vec_id", "left").withColumn("shard", every_shard).where(F.col("shard") != home)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         ranked = at_home.unionByName(search(away)).select("query_id", rank.alias("rank"), "vec_id", "score")
-        return steps.result(ranked.where(F.col("rank") <= k))
+        score = F.coalesce("score", F.raise_error(F.lit(_OVERFLOW)))
+        return steps.result(ranked.where(F.col("rank") <= k).withColumn("score", score))
 
 
 class KdTree:
@@ -137,24 +152,44 @@ class KdTree:
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     vector = F.col("embedding")
     # NaN counts as larger than any number, and a null component makes the whole test null.
-    limit = F.sqrt(F.lit(2.0**60 if number == "long" else 1e300) / F.greatest(F.size(vector), F.lit(1)))
-    in_range = F.forall(vector, lambda component: F.abs(component.cast("double")) < limit)
-    usable = rows.where(F.col("vec_id").isNotNull() & in_range)
+    finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < inf)
+    usable = rows.where(F.col("vec_id").isNotNull() & finite)
     return usable.select(F.col("vec_id").cast("long"), vector.cast(f"array<{number}>")).distinct()
 
 
 def _probe(
-    rows: Iterator[tuple], k: int, metric: Metric, skip_own_id: bool, width: int, leaf_size: int
+    rows: Iterator[tuple], k: int, metric: Metric, skip_own_id: bool, width: int, leaf_size: int, number: str
 ) -> Iterator[tuple]:
     """Build each shard's tree from its vectors, which come first, and pass its queries through it."""
+    kind, search = (np.int64, _search_longs) if number == "long" else (np.float64, _search_doubles)
     for _, shard in groupby(rows, itemgetter(0)):
         ids, points, tree = [], [], None
         for _, is_query, vec_id, components, floor in shard:
-            point = np.array(components + [0] * (width - len(components)))
+            point = np.array(components + [0] * (width - len(components)), kind)
             if not is_query:
                 ids.append(vec_id)
                 points.append(point)
             elif ids:
                 tree = tree or KdTree(np.array(ids), np.stack(points), leaf_size)
-                found = tree.search(point, k, metric, -inf if floor is None else floor, vec_id if skip_own_id else None)
+                skip = vec_id if skip_own_id else None
+                found = search(tree, point, k, metric, -inf if floor is None else floor, skip)
                 yield from ((vec_id, *match) for match in found)
+
+
+def _search_longs(tree: KdTree, query: np.ndarray, k: int, metric: Metric, floor: float, skip: int | None) -> list:
+    """Search in Python's unbounded integers where 64 bits might not do for this query and shard.
+
+    A score below the range of longs becomes null and ranks last, since other shards may still displace it.
+    """
+    magnitudes = (max(-int(low.min()), int(high.max())) for low, high in ((tree.low, tree.high), (query, query)))
+    if len(query) * metric.largest_term(*magnitudes) >= _LONG_LIMIT:
+        query = query.astype(object)
+    found = tree.search(query, k, metric, floor, skip)
+    if any(score >= _LONG_LIMIT for _, score in found):
+        raise OverflowError(_OVERFLOW)
+    return [(vec_id, score if score >= -_LONG_LIMIT else None) for vec_id, score in found]
+
+
+def _search_doubles(tree: KdTree, query: np.ndarray, k: int, metric: Metric, floor: float, skip: int | None) -> list:
+    with np.errstate(over="raise"):
+        return tree.search(query, k, metric, floor, skip)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from orderloom.llm import plain_sql, queries
 from orderloom.llm.search import Euclidean, InnerProduct, KdTree, top_k
@@ -61,6 +62,30 @@ def test_integer_scores_are_exact_beyond_the_range_of_doubles(spark):
     assert_same_rows(top_k(table, table.where("vec_id = 1"), 1), [(1, 1, 3, (2**28 + 1) ** 2 + 2)])
 
 
+def test_large_vectors_take_part_as_queries_and_as_candidates(spark):
+    table = vectors(spark, [(1, [3, 1]), (2, [2**40, 1]), (3, [1, 1]), (4, [-(2**40), 0])])
+    expected = [(1, 1, 2, 3 * 2**40 + 1), (1, 2, 3, 4), (2, 1, 1, 3 * 2**40 + 1), (2, 2, 3, 2**40 + 1)]
+    assert_same_rows(top_k(table, table.where("vec_id < 3"), 2, shard_values=2, leaf_size=1), expected)
+
+
+def test_large_vectors_that_lie_close_together_have_exact_distances(spark):
+    table = vectors(spark, [(1, [2**62, 0]), (2, [2**62 + 3, 4]), (3, [-(2**62), 0]), (4, [0, 0])])
+    assert_same_rows(top_k(table, table.where("vec_id = 1"), 1, Euclidean, leaf_size=3), [(1, 1, 2, -25)])
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_best_score_beyond_longs_is_an_error(spark, sign):
+    table = vectors(spark, [(1, [2**40]), (2, [sign * 2**40])])
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        top_k(table, table, 1).collect()
+
+
+def test_a_component_beyond_longs_is_an_error(spark, tmp_path):
+    vectors(spark, [(0, [1 / 256]), (1, [1e30])], "double").write.parquet(f"{tmp_path}/embeddings.parquet")
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        queries.nearest_embeddings(spark, str(tmp_path)).collect()
+
+
 def test_no_vectors(spark):
     assert top_k(vectors(spark, []), vectors(spark, [(1, [1])]), 5).collect() == []
 
