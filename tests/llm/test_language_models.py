@@ -14,7 +14,7 @@ from orderloom.llm import context_mixing, plain_sql, queries
 from orderloom.llm.context_mixing import fit_mixing_model, score_texts
 from orderloom.llm.unigrams import score_unigrams
 from tests.llm.corpus import by_sql, documents, odd_rows, prose, records_of, values_of, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, recorded_stages
 
 UNIGRAM_COLUMNS = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 TRAINING = [(n, prose(n, 80, "abcdefgh")) for n in range(100)] + [(None, None), (100, "")]
@@ -56,6 +56,15 @@ def test_scores_are_the_same_however_few_counts_are_broadcast(spark, model):
     assert np.allclose(cramped.score([texts[0].encode()]), model.score([texts[0].encode()]), rtol=1e-6)
 
 
+def test_rare_contexts_are_not_shuffled_one_row_each(spark):
+    texts = [prose(n, 500) for n in range(40)]
+    docs = documents(spark, list(enumerate(texts)))
+    with recorded_stages(spark) as stages:
+        assert len(score_texts(docs, fit_mixing_model(docs, slot_bits=8)).collect()) == len(texts)
+    n_counts = len(context_mixing._count([text.encode() for text in texts]))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < n_counts / 10
+
+
 def test_starting_weights_are_learned_from_long_texts_too(spark):
     learned = fit_mixing_model(documents(spark, [(n, prose(n, 1000, "abcdefgh")) for n in range(16)]))
     untrained = replace(learned, weights=np.full_like(learned.weights, 1 / 4))
