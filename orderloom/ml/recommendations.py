@@ -9,12 +9,14 @@ else is in those, so their pairs are never spelled out.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.cooccurrence import SMALL_BASKET_SIZE, Baskets, Twins, close_pairs
-from orderloom.operators.frames import count_up_to, union_all
-from orderloom.operators.joins import lookup_join, null_safe_join
+from orderloom.operators.frames import count_up_to, task_count, union_all
+from orderloom.operators.joins import hot_keys, lookup_join
 from orderloom.operators.ordered import running_totals, with_range_block
 from orderloom.sources.scratch import materialize
 
@@ -25,6 +27,10 @@ PRIOR_BASKETS = 5
 MIN_SHARED_BASKETS = 2
 # Lists are joined in pages of this many entries, of which most buyers need only the first.
 _PAGE_LENGTH = 10
+# Reading lists multiplies rows, which Spark does not foresee. So each task is given about this many entries to read.
+_ENTRIES_PER_TASK = 500_000
+# A person's candidates are ranked in one share for so many products that they own, which spreads out a reseller's.
+_OWNED_PER_SHARE = 64
 
 
 def recommend(purchases: DataFrame, n_products: int = 5, small_size: int = SMALL_BASKET_SIZE) -> DataFrame:
@@ -41,16 +47,25 @@ def recommend(purchases: DataFrame, n_products: int = 5, small_size: int = SMALL
         classes = owned.join(twins.members.toDF("product_id", "twin"), "product_id")
         subscriptions = subscriptions.union(classes.select(PERSON, _list_of("twins", "twin")).distinct())
     lists = materialize(_ranked(entries))
+    persons = materialize(owned.groupBy(PERSON).agg(F.count("*").alias("n_owned")))
+    pages = materialize(_pages_to_read(lists, subscriptions, persons, n_products))
+    n_tasks = max(task_count(pages), ceil(pages.count() * _PAGE_LENGTH / _ENTRIES_PER_TASK))
+    excluded = lookup_join(owned, persons, PERSON).withColumn("is_owned", F.lit(True))
     candidates = (
-        union_all([_top_of_lists(lists, subscriptions, owned, n_products), owned.withColumn("is_owned", F.lit(True))])
-        .groupBy(PERSON, "product_id")
+        union_all([_entries_on(pages, lists, n_tasks), excluded])
+        .withColumn("share", F.pmod(F.xxhash64("product_id"), F.ceil(F.col("n_owned") / _OWNED_PER_SHARE)))
+        .repartition(n_tasks, PERSON, "share")
+        .groupBy(PERSON, "share", "product_id")
         .agg(F.max("score").alias("score"), F.count("is_owned").alias("n_owned"))
         .where(F.col("n_owned") == 0)
     )
-    # Spark cuts every task's rows down to the top ones before it shuffles them for this window.
-    rank = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id"))
-    ranked = candidates.select(PERSON, rank.alias("recommendation_rank"), "product_id")
-    return ranked.where(F.col("recommendation_rank") <= n_products)
+    finalists = _best(candidates, n_products, PERSON, "share")
+    return _best(finalists, n_products, PERSON).select(PERSON, "recommendation_rank", "product_id")
+
+
+def _best(candidates: DataFrame, n_products: int, *group: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "product_id"))
+    return candidates.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= n_products)
 
 
 def _list_of(kind: str, product: str) -> Column:
@@ -86,13 +101,29 @@ def _ranked(lists: DataFrame) -> DataFrame:
     )
 
 
-def _top_of_lists(lists: DataFrame, subscriptions: DataFrame, owned: DataFrame, n_products: int) -> DataFrame:
-    """For each person, enough entries of each of their lists to leave ``n_products`` even if they own the first."""
-    persons = owned.groupBy(PERSON).agg(F.count("*").alias("n_owned"))
-    readers = union_all([lookup_join(subscriptions, persons, PERSON), persons])
+def _pages_to_read(lists: DataFrame, subscriptions: DataFrame, persons: DataFrame, n_products: int) -> DataFrame:
+    """For each person, their lists' pages down to a ``depth`` that leaves ``n_products`` even if they own the first."""
     lengths = lists.where(F.col("place") == 1).select("source", "length")
-    depth = F.least(F.col("n_owned") + n_products, "length")
-    depths = null_safe_join(readers, lengths, ["source"]).select(PERSON, "source", depth.alias("depth"))
-    pages = count_up_to(depths, F.ceil(F.col("depth") / _PAGE_LENGTH), "page")
-    entries = null_safe_join(pages, lists.withColumn("page", F.ceil(F.col("place") / _PAGE_LENGTH)), ["source", "page"])
-    return entries.where("place <= depth").select(PERSON, "product_id", "score")
+    n_bestsellers = lengths.where(F.col("source").isNull()).agg(F.max("length")).first()[0] or 0
+    subscribers = lookup_join(subscriptions, persons, PERSON).join(lengths, "source")
+    readers = union_all([subscribers, persons.withColumn("length", F.lit(n_bestsellers))])
+    depths = readers.withColumn("depth", F.least(F.col("n_owned") + n_products, "length"))
+    # Every reader needs the first page, so only those who read on are shuffled to count theirs.
+    further = count_up_to(depths, F.ceil(F.col("depth") / _PAGE_LENGTH) - 1, "number")
+    pages = union_all([depths.withColumn("number", F.lit(0)), further])
+    return pages.select(PERSON, "n_owned", "depth", _page(F.col("number")))
+
+
+def _entries_on(pages: DataFrame, lists: DataFrame, n_tasks: int) -> DataFrame:
+    """What each person reads. A page with very many readers, like the first of the bestsellers, goes to all tasks."""
+    n_lanes = F.when(F.col("page").isin(hot_keys(pages, "page")), n_tasks).otherwise(1)
+    readers = pages.withColumn("lane", F.pmod(F.hash(PERSON), n_lanes))
+    paged = lists.select("product_id", "score", "place", _page(F.floor((F.col("place") - 1) / _PAGE_LENGTH)))
+    copies = paged.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    on = ["page", "lane"]
+    entries = readers.repartition(n_tasks, *on).join(copies.repartition(n_tasks, *on), on)
+    return entries.where("place <= depth").select(PERSON, "n_owned", "product_id", "score")
+
+
+def _page(number: Column) -> Column:
+    return F.concat_ws(" ", number, "source").alias("page")
