@@ -19,6 +19,7 @@ from orderloom.models.sales import delivered_orders, with_order_measures, with_o
 from orderloom.models.statuses import delivered
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import hot_keys, salted_join
+from orderloom.operators.sieve import possible_matches
 from orderloom.sources.catalog import NULL_PARTITION
 from orderloom.sources.merge import merge_into
 from orderloom.sources.scratch import materialized
@@ -33,15 +34,27 @@ def update_line_fact(
     ``changed_orders`` has the present state of each changed order: its raw columns and ``is_deleted``.
     """
     with materialized(fact.spark, changed_orders) as changed:
-        # While the changes are few, this thins the large tables out as they are read, before any shuffle.
-        lines = line_fact(
-            salted_join(items, changed, "order_id", hot_keys(items, "order_id"), "left_semi"),
-            staging.ORDERS.over(live(changed)),
-            payments.join(changed, "order_id", "left_semi"),
-            customers.join(changed, "customer_id", "left_semi"),
-        )
-        with materialized(fact.spark, lines) as new_lines:
-            return merge_into(fact, new_lines, ["order_id"], "order_month", remove=changed)
+        restate_orders(fact, changed, staging.ORDERS.over(live(changed)), items, payments, customers)
+    return fact
+
+
+def restate_orders(
+    fact: Table, ids: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame
+) -> None:
+    """Replace the fact's lines with an ``order_id`` in ``ids`` by those of ``orders``. Both are read more than once."""
+    lines = line_fact(
+        rows_with(items, ids, "order_id"),
+        orders,
+        possible_matches(payments, ids, "order_id").join(ids, "order_id", "left_semi"),
+        possible_matches(customers, orders, "customer_id").join(orders, "customer_id", "left_semi"),
+    )
+    with materialized(fact.spark, lines) as new_lines:
+        merge_into(fact, new_lines, ["order_id"], "order_month", remove=ids)
+
+
+def rows_with(stored: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows that have one of the keys. The table is thinned out as it is read, before any shuffle."""
+    return salted_join(possible_matches(stored, keys, on), keys, on, hot_keys(stored, on), "left_semi")
 
 
 def update_monthly_mart(mart: Table, changed_orders: DataFrame, snapshot: DataFrame, items: DataFrame) -> Table:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.incremental.orders import with_month
+from orderloom.incremental.restatement import restate_orders, rows_with
 from orderloom.ingest import landed
 from orderloom.ingest.extracts import raw_table
 from orderloom.ingest.records import (
@@ -16,17 +17,20 @@ from orderloom.ingest.records import (
     is_rejected,
     parse_records,
 )
-from orderloom.operators.frames import latest_per_key
-from orderloom.plans.build import refresh
+from orderloom.models import staging
+from orderloom.operators.frames import latest_per_key, union_all
+from orderloom.plans.build import finished_models, mark_finished, refresh, source_schema_of
 from orderloom.plans.update import MONTH
 from orderloom.session import run_concurrently
 from orderloom.sources.merge import merge_into
 from orderloom.sources.schemas import EXTRACTS
+from orderloom.sources.scratch import Scratch, materialized
 from orderloom.sources.warehouse import Warehouse
 
 # Extracts whose first column identifies a row. Lines and payments have no such key: equal ones are further sales.
 KEYED_EXTRACTS = ("orders", "customers", "products", "category_translation")
 ARRIVAL_ORDER = ("landed_at", "file_name", "record_no")
+_FACT = "fct_order_items"
 
 
 def add_storefront(warehouse: Warehouse, records: DataFrame) -> None:
@@ -34,10 +38,12 @@ def add_storefront(warehouse: Warehouse, records: DataFrame) -> None:
 
     Records that cannot be read or lack their first field go to the quarantine. All versions of keyed records are kept
     in the ``landed`` schema, so the records may come in any batches and order. After a stop, run it again.
+    A line fact that was up to date is redone only for the orders that the records bear on; any other is rebuilt.
     """
     load_id = landed.next_load(warehouse)
     new = landed.not_yet_loaded(warehouse, records.where(~is_header()))
     if not new.isEmpty():
+        was_up_to_date = source_schema_of(warehouse) == "raw" and _FACT in finished_models(warehouse)
         tables = {REJECTS_TABLE: REJECT_COLUMNS}
         destination = F.when(is_rejected(), REJECTS_TABLE)
         for name, schema in EXTRACTS.items():
@@ -47,6 +53,8 @@ def add_storefront(warehouse: Warehouse, records: DataFrame) -> None:
         parsed = warehouse.distribute(parse_records(new, needs_key=True), destination, tables, load_id)
         run_concurrently(warehouse.spark, lambda name: _upsert_latest(warehouse, name, load_id), KEYED_EXTRACTS)
         landed.give_receipts(warehouse, parsed, load_id)
+        if was_up_to_date and _FACT not in finished_models(warehouse):
+            _restate_fact(warehouse, load_id)
     refresh(warehouse, resume=True)
 
 
@@ -56,10 +64,29 @@ def _upsert_latest(warehouse: Warehouse, extract: str, load_id: int) -> None:
     target = warehouse.table(raw_table(extract))
     if not target.exists() or not arrived.isEmpty():
         winners = latest_per_key(versions.read(), key, ARRIVAL_ORDER).join(arrived.select(key).distinct(), key)
-        if target.exists() and target.current().partition_by == MONTH:
-            merge_into(target, with_month(winners.select(columns)), key, MONTH)
-        else:
-            merge_into(target, winners.select(columns), key)
+        with materialized(warehouse.spark, winners.select(columns)) as rows:
+            if target.exists() and target.current().partition_by == MONTH:
+                merge_into(target, with_month(rows), key, MONTH)
+            else:
+                merge_into(target, rows, key)
+
+
+def _restate_fact(warehouse: Warehouse, load_id: int) -> None:
+    """Redo the lines of each order for which a load brought a version, a line, a payment or its account."""
+
+    def arrived(table: str, key: str) -> DataFrame:
+        return warehouse.table(table).read_batches([load_id]).select(key)
+
+    orders = staging.ORDERS.stored(warehouse)
+    tables = (_versions_table("orders"), raw_table("order_items"), raw_table("payments"))
+    with_new_account = rows_with(orders, arrived(_versions_table("customers"), "customer_id"), "customer_id")
+    touched = union_all([with_new_account.select("order_id"), *(arrived(table, "order_id") for table in tables)])
+    others = (view.stored(warehouse) for view in (staging.ORDER_ITEMS, staging.PAYMENTS, staging.CUSTOMERS))
+    with Scratch(warehouse.spark) as scratch:
+        ids = scratch.store(touched.distinct())
+        current = scratch.store(rows_with(orders, ids, "order_id"))
+        restate_orders(warehouse.table(f"marts.{_FACT}"), ids, current, *others)
+    mark_finished(warehouse, [_FACT], "raw")
 
 
 def _versions_table(extract: str) -> str:

@@ -1,4 +1,4 @@
-"""Upserts and deletes on stored tables, rewriting only the partitions that change."""
+"""Upserts and deletes on stored tables, rewriting only the partitions and shuffling only the rows that may change."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import null_safe_join
+from orderloom.operators.sieve import sift
 from orderloom.sources.tables import Table, partitions_in
 
 
@@ -31,10 +32,14 @@ def merge_into(
         return table.replace(rows, partition_by, **notes)
     keys = (rows if remove is None else remove).select(*key)
     if partition_by is None:
-        return table.replace(_exchanged(table.read(), keys, rows), **notes)
-    leaving = keys if partition_by in key else null_safe_join(table.read(within), keys, key, "left_semi")
+        suspects, settled = sift(table.read(), keys, key)
+        return table.replace(union_all([settled, _exchanged(suspects, keys, rows)]), **notes)
+    leaving = keys
+    if partition_by not in key:
+        leaving = null_safe_join(sift(table.read(within), keys, key)[0], keys, key, "left_semi")
     touched = partitions_in(leaving.select(partition_by).union(rows.select(partition_by)), partition_by)
-    return table.replace_partitions(_exchanged(table.read(touched), keys, rows), touched, **notes)
+    suspects, settled = sift(table.read(touched), keys, key)
+    return table.replace_partitions(_exchanged(suspects, keys, rows), touched, settled, **notes)
 
 
 def _exchanged(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ if TYPE_CHECKING:
 
 BATCH_ID = "batch_id"
 WHOLE_TABLE = "*"
+# Tables consist mostly of ids, which Snappy cannot shrink unless they repeat.
+COMPRESSION = "zstd"
 
 
 class MissingTableError(FileNotFoundError):
@@ -94,10 +96,12 @@ class Table:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
         return self.commit(self.write(rows, partition_by), **notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes: object) -> Table:
-        """Replace these partitions by ``rows``. One that gets no rows disappears; the others are not touched."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], settled: DataFrame | None = None, **notes: object
+    ) -> Table:
+        """Replace these partitions by ``rows`` and ``settled``. One that gets no rows disappears; the others stay."""
         stored = self.current()
-        written = self.write(rows.select(stored.schema.names), stored.partition_by).folders
+        written = self.write(rows.select(stored.schema.names), stored.partition_by, settled).folders
         if written.keys() - set(partitions):
             raise ValueError(f"Some rows lie outside the partitions to replace in {self.name}.")
         kept = {value: folder for value, folder in stored.folders.items() if value not in partitions}
@@ -131,15 +135,21 @@ class Table:
             folders[str(batch_id)] = folder
         return self.commit(Version(schema.toNullable().jsonValue(), folders, BATCH_ID))
 
-    def write(self, rows: DataFrame, partition_by: str | None = None) -> Version:
-        """Write rows without making them part of the table yet; ``commit`` does that."""
+    def write(self, rows: DataFrame, partition_by: str | None = None, settled: DataFrame | None = None) -> Version:
+        """Write rows without making them part of the table yet; ``commit`` does that.
+
+        ``settled`` are further rows that come straight from stored partitions, and so need no shuffle.
+        """
         folder = f"{self.path}/write_id=w{uuid.uuid4().hex}"
         columns = rows.schema.toNullable().jsonValue()
+        if partition_by is not None:
+            # Rebalancing gives each partition few, well-sized files and still splits a large one over tasks.
+            rows = rows.hint("rebalance", partition_by)
+        if settled is not None:
+            rows = rows.unionByName(settled)
+        rows.write.parquet(folder, partitionBy=partition_by, compression=COMPRESSION)
         if partition_by is None:
-            rows.write.parquet(folder)
             return Version(columns, {WHOLE_TABLE: folder})
-        # Rebalancing gives each partition few, well-sized files and still splits a large one over tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
         return Version(columns, partition_folders(self.spark, folder, partition_by), partition_by)
 
     def commit(self, version: Version, **notes: object) -> Table:

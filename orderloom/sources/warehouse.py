@@ -14,7 +14,7 @@ from orderloom.sources.descriptions import DESCRIPTIONS
 from orderloom.sources.inputs import input_path, read_input
 from orderloom.sources.schemas import INPUT_TABLES, RAW_TABLES
 from orderloom.sources.scratch import fresh_folder
-from orderloom.sources.tables import Table, partition_folders
+from orderloom.sources.tables import COMPRESSION, Table, partition_folders
 
 
 class Warehouse:
@@ -94,7 +94,7 @@ class Warehouse:
         """
         folder = f"{self.root}/_batches/{uuid.uuid4().hex}"
         routed = rows.withColumn("destination", destination)
-        routed.write.partitionBy("destination").parquet(folder)
+        routed.write.partitionBy("destination").parquet(folder, compression=COMPRESSION)
         folders = partition_folders(self.spark, folder, "destination")
 
         def hand_over(name: str) -> None:
