@@ -15,6 +15,7 @@ from orderloom.incremental import orders, restatement
 from orderloom.models import dimensions, marts, registry, staging
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join
+from orderloom.operators.sieve import possible_matches, sift
 from orderloom.plans import build
 from orderloom.quality import quarantine
 from orderloom.session import run_concurrently
@@ -48,7 +49,7 @@ def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         latest = orders.merge_changes(warehouse.table(CHANGED_ORDERS_TABLE), changes).read()
         changed = lookup_join(latest, changes.select("order_id").distinct(), "order_id", "left_semi")
         if raw.current().partition_by != MONTH:
-            changed = union_all([changed, _repeated(raw.read()).join(changed, "order_id", "left_anti")])
+            changed = union_all([changed, _repeated(raw.read(), scratch).join(changed, "order_id", "left_anti")])
         changed = scratch.store(changed)
         current = kept = orders.live(changed).select(orders.ORDER_COLUMNS)
         if schema == quarantine.CLEAN_SCHEMA:
@@ -90,10 +91,11 @@ def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     build.mark_finished(warehouse, ["fct_order_items", *derived] if was_up_to_date else derived, schema)
 
 
-def _repeated(snapshot: DataFrame) -> DataFrame:
+def _repeated(snapshot: DataFrame, scratch: Scratch) -> DataFrame:
     """Each order that has several rows, without its copies. Its lines are to be counted once from now on."""
-    ids = snapshot.groupBy("order_id").count().where("count > 1")
-    once = lookup_join(snapshot.select(orders.ORDER_COLUMNS).distinct(), ids, "order_id", "left_semi")
+    ids = scratch.store(snapshot.groupBy("order_id").count().where("count > 1"))
+    suspects = possible_matches(snapshot.select(orders.ORDER_COLUMNS), ids, "order_id")
+    once = suspects.distinct().join(ids, "order_id", "left_semi")
     return once.withColumn("is_deleted", F.lit(False))
 
 
@@ -101,8 +103,11 @@ def _replace_orders(table: Table, rows: DataFrame, changed: DataFrame) -> None:
     if table.current().partition_by == MONTH:
         merge_into(table, orders.with_month(rows), ["order_id"], MONTH, remove=changed)
     else:
-        others = table.read().dropDuplicates(orders.ORDER_COLUMNS).join(changed, "order_id", "left_anti")
-        table.replace(orders.with_month(union_all([others, rows])), MONTH)
+        # An order that has copies is among the changed ones, unless it has no id.
+        without_id = table.spark.range(1).select(F.lit(None).alias("order_id"))
+        suspects, settled = sift(table.read(), changed.select("order_id").union(without_id), ["order_id"])
+        others = suspects.dropDuplicates(orders.ORDER_COLUMNS).join(changed, "order_id", "left_anti")
+        table.replace(orders.with_month(union_all([others, settled, rows])), MONTH)
 
 
 def _added_up(sums: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from orderloom.operators import joins, sieve
 from orderloom.plans import build
 from orderloom.plans.storefronts import add_storefront
+from orderloom.plans.update import apply_order_changes
 from orderloom.sources.inputs import read_input, report_frame
 from orderloom.sources.merge import merge_into
 from orderloom.sources.warehouse import Warehouse
@@ -72,3 +73,18 @@ def test_a_storefront_redoes_only_the_lines_that_it_bears_on(large_warehouse, tm
     # The category mart still joins every line to its product.
     assert sum(stage.shuffleWriteRecords() > N_ORDERS * LINES_PER_ORDER / 2 for stage in stages) == 1
     assert_fact_equals_a_rebuild(large_warehouse)
+
+
+def test_the_first_update_shuffles_whole_orders_only_to_store_them_by_month(large_warehouse, tmp_path):
+    times = dict.fromkeys(("changed_at", "received_at"), datetime(2024, 4, 1))
+    change = {**order("o1", "c1", "canceled", "2023-05-01 10:00"), **times, "change_id": 1, "is_deleted": False}
+    n_empty = 2 * N_ORDERS * LINES_PER_ORDER
+    empty = [order(order_id, "c", "created", "2024-01-06 10:00") for order_id in (None, *map(str, range(n_empty)))]
+    data_dir = sales(tmp_path, empty + empty[:2], raw_order_changes=[change])
+    build.refresh(large_warehouse.link_raw_tables(data_dir))
+    with recorded_stages(large_warehouse.spark) as stages:
+        apply_order_changes(large_warehouse, read_input(large_warehouse.spark, data_dir, "raw_order_changes"))
+    # The other shuffle is of ids alone, to find the repeated ones.
+    assert sum(stage.shuffleWriteRecords() >= n_empty for stage in stages) == 2
+    assert large_warehouse.read("raw.raw_orders").count() == N_ORDERS + len(empty)
+    assert_fact_equals_a_rebuild(large_warehouse)
