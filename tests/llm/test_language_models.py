@@ -7,11 +7,13 @@ from dataclasses import replace
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import context_mixing, plain_sql, queries
 from orderloom.llm.context_mixing import fit_mixing_model, score_texts
+from orderloom.llm.context_tables import ContextTable
 from orderloom.llm.unigrams import score_unigrams
 from tests.llm.corpus import by_sql, documents, odd_rows, prose, records_of, values_of, with_clashing_columns
 from tests.support import assert_same_rows, recorded_stages
@@ -65,6 +67,57 @@ def test_rare_contexts_are_not_shuffled_one_row_each(spark):
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < n_counts / 10
 
 
+def test_familiar_bytes_get_their_odds_without_a_search_of_the_counts(model, monkeypatch):
+    texts, searched, nearest = [text.encode() for _, text in TRAINING[:20]], [], ContextTable._nearest
+
+    def counted(table, pairs):
+        searched.append(len(pairs))
+        return nearest(table, pairs)
+
+    monkeypatch.setattr(ContextTable, "_nearest", counted)
+    assert len(model.score(texts)) == len(texts)
+    assert sum(searched) < 0.5 * len(context_mixing._count(texts))
+
+
+def test_texts_are_not_stored_while_they_wait_for_rare_odds(spark):
+    cramped = fit_mixing_model(documents(spark, TRAINING), slot_bits=8)
+    texts = [prose(n, 2000) for n in range(20)]
+    with recorded_stages(spark) as stages:
+        assert len(score_texts(documents(spark, list(enumerate(texts))), cramped).collect()) == len(texts)
+    assert 0 < sum(stage.outputBytes() for stage in stages) < sum(map(len, texts)) / 10
+
+
+def test_a_short_text_costs_what_the_counts_say_bit_by_bit(spark):
+    def bits_of(text):
+        padded = bytes(8) + text.encode() + b"\xff"
+        for at in range(8, len(padded)):
+            depth = next((n for n in range(7) if padded[at - 1 - n] <= ord(" ")), 7)
+            contexts, bits = [padded[at - n : at] for n in (1, 2, 4, depth)], f"{padded[at]:08b}"
+            for place, bit in enumerate(bits):
+                yield [(*context, bits[:place]) for context in enumerate(contexts)], int(bit)
+
+    # The texts with control characters are made up for the test.
+    training = [prose(n, 6, "abé") for n in range(30)] + ["\0\0 abcdefghij\0\0", "\3abcd\1abcd", "a" * 60, ""]
+    seen = Counter((node, bit) for text in training for nodes, bit in bits_of(text) for node in nodes)
+    texts, expected = [*training[-6:], prose("new", 5, "abé"), "abcdefgz \0xyz"], []
+    for text in texts:
+        counts = np.array([[(seen[node, bit], seen[node, 1 - bit]) for node in nodes] for nodes, bit in bits_of(text)])
+        odds = np.rint(np.log((counts[..., 0] + 0.1) / (counts[..., 1] + 0.1)) * 127 / 12) * 12 / 127
+        expected.append(-np.log10(1 + np.exp(-odds.mean(axis=1))).sum())
+    for slot_bits in (0, 8, 16):
+        fitted = fit_mixing_model(documents(spark, list(enumerate(training))), slot_bits)
+        even = replace(fitted, weights=np.full_like(fitted.weights, 1 / 4))
+        assert [score for score, _ in even.score([text.encode() for text in texts])] == pytest.approx(expected, 1e-5)
+
+
+def test_counts_are_the_same_however_often_a_task_hands_them_over(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_TALLY_COUNTS", 500)
+    texts = [prose(n, 60, "abcdefgh").encode() for n in range(11)]
+    sent = list(context_mixing._tally((pa.record_batch({"text": [text]}) for text in texts), n_shards=3))
+    total = ContextTable.unpacked(counts for batch in sent for counts in batch["counts"].to_pylist())
+    assert len(sent) > 1 and total.counts().tolist() == context_mixing._count(texts).tolist()
+
+
 def test_starting_weights_are_learned_from_long_texts_too(spark):
     learned = fit_mixing_model(documents(spark, [(n, prose(n, 1000, "abcdefgh")) for n in range(16)]))
     untrained = replace(learned, weights=np.full_like(learned.weights, 1 / 4))
