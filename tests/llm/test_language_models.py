@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 from math import log10
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm import context_mixing, plain_sql, queries
+from orderloom.llm import context_mixing, plain_sql, queries, unigrams
 from orderloom.llm.context_mixing import fit_mixing_model, score_texts
-from orderloom.llm.context_tables import ContextTable
+from orderloom.llm.context_tables import ContextTable, path_counts
+from orderloom.llm.context_windows import FrequentContexts
 from orderloom.llm.unigrams import score_unigrams
 from tests.llm.corpus import by_sql, documents, odd_rows, prose, records_of, values_of, with_clashing_columns
 from tests.support import assert_same_rows, recorded_stages
@@ -182,3 +185,58 @@ def test_the_query_scores_held_out_documents_nearly_as_well_as_the_others(spark,
     assert_same_rows(scored.select(*UNIGRAM_COLUMNS), by_sql(plain_sql.UNIGRAM_SCORES, documents=docs))
     bits = dict(scored.groupBy("held_out").agg(F.median("bits_per_byte")).collect())
     assert bits[False] < bits[True] < 2.6
+
+
+def test_the_query_hashes_no_text_only_to_test_its_key_for_null(spark, tmp_path, capsys):
+    documents(spark, TRAINING[:10]).write.parquet(str(tmp_path / "documents.parquet"))
+    queries.language_model_scores(spark, str(tmp_path)).explain("formatted")
+    conditions = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Condition")]
+    assert conditions and not any("sha2" in line for line in conditions)
+
+
+def test_a_task_does_not_go_through_all_its_counts_again_for_each_batch(monkeypatch):
+    texts, added, summed = [prose(n, 60).encode() for n in range(40)], [], ContextTable.summed
+    n_counts = len(context_mixing._count(texts))
+
+    def recorded(parts):
+        parts = list(parts)
+        added.extend(len(n) for _, n in parts)
+        return summed(parts)
+
+    monkeypatch.setattr(ContextTable, "summed", recorded)
+    assert list(context_mixing._tally((pa.record_batch({"text": [text]}) for text in texts), n_shards=3))
+    assert sum(added) < 2 * n_counts
+
+
+def test_batches_share_a_look_up_of_the_broadcast_words(monkeypatch):
+    monkeypatch.setattr(pc, "index_in", Mock(wraps=pc.index_in))
+    frequent = Mock(value=pa.table({"word": ["a", "b"], "n": [9, 99]}))
+    batches = [pa.record_batch({"key": [b""], "text": [text]}) for text in ("a B c", "", "d", "b b", " ")]
+    scored = pa.Table.from_batches(unigrams._score_frequent_words(iter(batches), frequent, smoothing=1))
+    assert scored["log_counts"].to_pylist() == pytest.approx([3, 0, 0, 4, 0])
+    assert scored["rare_words"].to_pylist() == [["c"], [], ["d"], [], []]
+    assert pc.index_in.call_count < len(batches)
+
+
+@pytest.mark.parametrize("n_texts", [0, 1, 100])
+def test_the_index_takes_no_window_for_another(n_texts):
+    counts = context_mixing._count([text.encode() for _, text in TRAINING[:n_texts]])
+    frequent = FrequentContexts.unpacked([counts.tobytes()])
+    texts = [*(bytes([byte]) for byte in range(256)), TRAINING[0][1].encode(), prose("new", 999, "abcdefghi").encode()]
+    windows = np.concatenate(list(context_mixing._windows_in(texts, 999)))
+    numbers, is_missing = frequent.find(windows)
+    assert frequent.windows[numbers[~is_missing]].tolist() == windows[~is_missing].tolist()
+    assert (~is_missing).sum() >= 0.75 * np.isin(windows, frequent.windows).sum()
+
+
+def test_path_counts_are_sums_over_the_pairs_that_begin_alike():
+    random = np.random.default_rng(0)
+    lists = [np.unique(random.integers(0, 1024, size, np.uint64)) for size in (1, 20, 3000)]
+    counts = [random.integers(0, 2**34, len(pairs)) for pairs in lists]
+    expected = [
+        [n[pairs >> n_open == pair >> n_open].sum() for n_open in range(9)]
+        for pairs, n in zip(lists, counts, strict=True)
+        for pair in pairs
+    ]
+    found = path_counts(np.concatenate(lists), np.concatenate(counts), np.cumsum([0, *map(len, lists)]))
+    assert found.T.tolist() == expected
